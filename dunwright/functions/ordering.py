@@ -36,7 +36,13 @@ def latest(date_column: str) -> SortTerm:
     return SortTerm(date_column, f"-unix_date({date_column})")
 
 
-def first_by(value: Column | str, order: Sequence[SortTerm]) -> Column:
-    """Aggregate: `value` on the group's first row in `order`."""
-    terms = ", ".join(f"{term.column} IS NULL, {term.expression}" for term in order)
-    return F.min_by(value, F.expr(f"struct({terms})"))
+def ranked_row(columns: Sequence[str], order: Sequence[SortTerm]) -> Column:
+    """A struct with `columns` among its fields that is least for the row that comes first in `order`."""
+    fields = [field for term in order for field in (f"{term.column} IS NULL", term.expression)]
+    fields += [name for name in columns if name not in fields]
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def first_by(column: str, order: Sequence[SortTerm]) -> Column:
+    """Aggregate: the value of `column` on the group's first row in `order`."""
+    return F.min(ranked_row([column], order))[column]

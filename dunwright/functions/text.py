@@ -17,6 +17,16 @@ def plain_email(email: Column) -> Column:
     return F.lower(F.trim(email))
 
 
+def is_real_phone(digits: Column) -> Column:
+    """Whether `phone_digits` could be dialled: there are 10 or 11 of them, and they are not all the same."""
+    return F.length(digits).between(10, 11) & ~digits.rlike(r"^(.)\1*\z")
+
+
+def is_real_email(plain: Column) -> Column:
+    """Whether a `plain_email` could be written to: it has an `@`, and is not in the placeholder domain."""
+    return plain.contains("@") & ~plain.endswith(".invalid")
+
+
 def plain_name(name: Column) -> Column:
     """A name in upper case, without accents, and with single spaces between its words."""
 

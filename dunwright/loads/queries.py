@@ -1,4 +1,4 @@
-"""Entry points for the loads that start from a whole table."""
+"""Entry points for the loads."""
 
 from __future__ import annotations
 
@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
+from dunwright.loads.caps import upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
-from dunwright.loads.notices import load_actioned_notices
+from dunwright.loads.notices import load_actioned_notices, load_ncor_feed, read_ncor_feed
 from dunwright.loads.portfolio import load_portfolio
 from dunwright.session import scratch_folder
+from dunwright.sources.files import Folder
 from dunwright.sources.tables import Source, read_table
 
 
+def ncor_feed_load(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Load the text files of the first notice feed, setting aside header lines and unusable rows."""
+    return load_ncor_feed(read_ncor_feed(spark, landing), output, config)
+
+
+def cap_current_upsert(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Bring the current interest-cap verdicts up to date from the loads that have not been applied yet.
+
+    Each load is a folder of Parquet files under `landing`, named by a rising number such as its day of arrival.
+    """
+    loads = {int(name): spark.read.parquet(f"{landing}/{name}") for name in Folder(spark, landing).names("[0-9]*")}
+    return upsert_verdicts(spark, loads, output, config)
+
+
 def actioned_notices(
     spark: SparkSession,
     source: Source,

@@ -13,22 +13,20 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.measurement import attribution, bootstrap, design, regression, uplift
 from dunwright.measurement.members import members_of
 from dunwright.operators.delivery import debtors
-from dunwright.plans.mailing import cohort_files
-from dunwright.plans.queries import export_cohorts
+from dunwright.plans.mailing import stored_cohorts
 from dunwright.plans.runs import salts_of
-from dunwright.sources.tables import Source, read_table, read_tables
+from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
-def stored_members(spark: SparkSession, source: Source, config: CampaignConfig, cohorts: str | None) -> DataFrame:
-    """The members of the stored treatment and control groups."""
-    return members_of(cohort_files(spark, cohorts).read() if cohorts else export_cohorts(spark, source, config), config)
+def _stored_members(spark: SparkSession, source: Source, config: CampaignConfig, cohorts: str | None) -> DataFrame:
+    return members_of(stored_cohorts(tables_of(spark, source), config, cohorts), config)
 
 
 def campaign_uplift(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """Treatment against control in share of payers and money recovered."""
-    members = stored_members(spark, source, config, cohorts)
+    members = _stored_members(spark, source, config, cohorts)
     return uplift.campaign_uplift(members, read_table(spark, source, "payments"), config)
 
 
@@ -36,7 +34,7 @@ def uplift_by_segment(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """For which age of debt and which means of contact the letter raises the share of payers."""
-    members = stored_members(spark, source, config, cohorts)
+    members = _stored_members(spark, source, config, cohorts)
     return uplift.uplift_by_segment(members, read_table(spark, source, "payments"), config)
 
 
@@ -44,7 +42,7 @@ def recovery_curve(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """Day by day since the mailing, how many of each cohort have paid and how much."""
-    members = stored_members(spark, source, config, cohorts)
+    members = _stored_members(spark, source, config, cohorts)
     return uplift.recovery_curve(members, read_table(spark, source, "payments"), config)
 
 
@@ -52,7 +50,7 @@ def uplift_bootstrap(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """The gain in share of debt recovered, with a resampled 95% interval."""
-    members = stored_members(spark, source, config, cohorts)
+    members = _stored_members(spark, source, config, cohorts)
     return bootstrap.uplift_bootstrap(members, read_table(spark, source, "payments"), config)
 
 
@@ -60,7 +58,7 @@ def adjusted_letter_effect(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """The letter's effect on paying, adjusted for size of debt and earlier payments."""
-    members = stored_members(spark, source, config, cohorts)
+    members = _stored_members(spark, source, config, cohorts)
     return regression.adjusted_letter_effect(members, read_table(spark, source, "payments"), config)
 
 
@@ -68,7 +66,7 @@ def cohort_balance(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """Whether treatment and control are alike in debt, age of debt and means of contact."""
-    return design.cohort_balance(stored_members(spark, source, config, cohorts))
+    return design.cohort_balance(_stored_members(spark, source, config, cohorts))
 
 
 def bucket_uniformity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

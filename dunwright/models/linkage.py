@@ -6,7 +6,8 @@ A *mention* is a distinct contract, taxpayer root and name. Two mentions are the
 * they share a full name of three or more words that at most one real root is known under.
 
 A mention without a name joins the most notified mention of its root, or else of its contract. No pairs are
-compared: each rule gives match keys, and the mentions that share keys form connected components.
+compared: each rule gives match keys, and the mentions that share keys form connected components. Mentions
+and keys are 64-bit hashes, which collide far more rarely than the rules themselves err.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     """
     records = materialize(_records(bpf, ncor), "linkage")
     mentions = records.where("mention IS NOT NULL").select("mention", "contract", "root", "name", "notices")
-    anchored = mentions.selectExpr("*", "stack(2, true, root, false, contract) AS (is_root, anchor)").where(
-        "anchor IS NOT NULL"
-    )
-    edges = stack(_similar_name_edges(anchored), _unambiguous_name_edges(mentions), _nameless_edges(anchored))
-    debtors = component_roots(edges.distinct()).toDF("mention", "debtor_id")
+    # Roots and contracts are both positive, so the sign keeps them apart in one column.
+    anchored = mentions.selectExpr("*", "explode(array_compact(array(root, -contract))) AS anchor")
+    keys = stack(_similar_name_keys(anchored), _unambiguous_name_keys(mentions))
+    edges = stack(edges_of_shared(keys, "mention", "key"), _nameless_edges(anchored))
+    debtors = component_roots(edges).toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
     resolved = _commonest(linked, "root").join(_commonest(linked, "name"), "debtor_id", "full")
@@ -51,29 +52,30 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
 
 
 def _records(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
+    ncor_notices = ncor.where(~F.col("product_code").eqNullSafe(NCOR_HEADER))
     feeds = stack(
         bpf.selectExpr("'bpf' AS feed", "contract_key", "person_root AS stated_id", "debtor_name"),
-        ncor.where(~F.col("product_code").eqNullSafe(NCOR_HEADER)).selectExpr("'ncor' AS feed", "contract_key", "tax_id AS stated_id", "debtor_name"),
-    )
-    stated = F.col("stated_id")
-    read = feeds.groupBy(*RECORD).agg(F.count("*").alias("notices"))
-    read = read.withColumns(
-        {
-            "contract": read_integer(F.col("contract_key")),
-            "root": F.when(F.col("feed") == "bpf", read_integer(stated)).otherwise(root_of_tax_id(stated)),
-            "name": plain_name(F.col("debtor_name")),
-        }
+        ncor_notices.selectExpr("'ncor' AS feed", "contract_key", "tax_id AS stated_id", "debtor_name"),
     )
-    contract, root = F.col("contract"), F.col("root")
-    usable = read.withColumns(
-        {
-            "contract": F.when(contract > 0, contract),
-            "root": F.when((root > 0) & (root != PLACEHOLDER_ROOT), root),
-            "name": _name_words(F.col("name")),
-        }
+    stated, contract, root, name = map(F.col, ("stated_id", "contract", "root", "name"))
+    as_read = {
+        "contract": read_integer(F.col("contract_key")),
+        "root": F.when(F.col("feed") == "bpf", read_integer(stated)).otherwise(root_of_tax_id(stated)),
+        "name": plain_name(F.col("debtor_name")),
+    }
+    if_usable = {
+        "contract": F.when(contract > 0, contract),
+        "root": F.when((root > 0) & (root != PLACEHOLDER_ROOT), root),
+        "name": _name_words(name),
+    }
+    has_identity = contract.isNotNull() | root.isNotNull() | name.isNotNull()
+    return (
+        feeds.groupBy(*RECORD)
+        .agg(F.count("*").alias("notices"))
+        .withColumns(as_read)
+        .withColumns(if_usable)
+        .withColumn("mention", F.when(has_identity, F.xxhash64(-contract, root, name)))
     )
-    has_identity = contract.isNotNull() | root.isNotNull() | F.col("name").isNotNull()
-    return usable.withColumn("mention", F.when(has_identity, F.md5(F.to_json(F.struct("contract", "root", "name")))))
 
 
 def _name_words(name: Column) -> Column:
@@ -83,47 +85,47 @@ def _name_words(name: Column) -> Column:
     return F.nullif(F.array_join(words, " "), F.lit(""))
 
 
-def _with_one_slip(word: Column, other_word: Column, place: str) -> Column:
-    """Match keys for a word, whole and with each letter left out, next to another word that must be exact.
+def _slip_keys(word: str, exact_word: str) -> Column:
+    """Match keys for one end of a name, whole and with each letter left out, while the other end is exact.
 
-    Two words share a key when they differ by one dropped, added, changed or swapped letter.
+    Two words share a key when they differ by one dropped, added, changed or moved letter.
     """
     length = F.length(word)
-    return F.transform(
-        F.sequence(F.lit(0), length),
-        lambda at: F.xxhash64(
-            F.lit(place), F.concat(F.substring(word, 1, at), F.substring(word, at + 2, length)), other_word
-        ),
-    )
+
+    def without_letter(at: Column) -> Column:
+        rest = F.concat(F.substring(word, 1, at), F.substring(word, at + 2, length))
+        return F.xxhash64("anchor", F.lit(word), rest, exact_word)
+
+    return F.transform(F.sequence(F.lit(0), length), without_letter)
 
 
-def _similar_name_edges(anchored: DataFrame) -> DataFrame:
-    anchor, ends = ["is_root", "anchor"], ["first", "last"]
+def _similar_name_keys(anchored: DataFrame) -> DataFrame:
+    spelling = ["anchor", "first", "last"]
     named = anchored.where("name IS NOT NULL").selectExpr(
-        "mention", *anchor, "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
+        "mention", "anchor", "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
     )
     # Slips are looked for only where a root or contract has several spellings, and once per spelling.
-    spellings = named.groupBy(*anchor, *ends).agg(F.min("mention").alias("mention"))
-    disputed = spellings.groupBy(*anchor).count().where("count > 1")
-    first, last = map(F.col, ends)
-    keys = F.array_union(_with_one_slip(first, last, "first"), _with_one_slip(last, first, "last"))
-    slips = lookup(spellings, disputed, anchor, "left_semi").select("mention", *anchor, F.explode(keys).alias("key"))
-    return stack(edges_of_shared(named, "mention", [*anchor, *ends]), edges_of_shared(slips, "mention", [*anchor, "key"]))
+    spellings = named.groupBy(*spelling).agg(F.min("mention").alias("mention"))
+    disputed = spellings.groupBy("anchor").agg(F.expr("min(mention) < max(mention) AS several")).where("several")
+    # Each grows into a dozen keys, so those of a crowded anchor are spread out first.
+    spread = lookup(spellings, disputed, ["anchor"], "left_semi").repartition("mention")
+    slips = F.explode(F.array_union(_slip_keys("first", "last"), _slip_keys("last", "first")))
+    exact = named.select("mention", F.xxhash64(*spelling).alias("key"))
+    return stack(exact, spread.select("mention", slips.alias("key")))
 
 
-def _unambiguous_name_edges(mentions: DataFrame) -> DataFrame:
-    full_names = mentions.where(F.regexp_count("name", F.lit(" ")) >= 2)
-    namesakes = full_names.groupBy("name").agg(F.expr("min(root) < max(root) AS several_roots")).where("several_roots")
-    return edges_of_shared(lookup(full_names, namesakes, ["name"], "left_anti"), "mention", ["name"])
+def _unambiguous_name_keys(mentions: DataFrame) -> DataFrame:
+    full_names = mentions.where("name LIKE '% % %'").selectExpr("mention", "root", "xxhash64(name) AS key")
+    namesakes = full_names.groupBy("key").agg(F.expr("min(root) < max(root) AS several")).where("several")
+    return lookup(full_names.drop("root"), namesakes, ["key"], "left_anti")
 
 
 def _nameless_edges(anchored: DataFrame) -> DataFrame:
     """One edge per nameless mention, so that it can never bridge two debtors."""
-    anchor = ["is_root", "anchor"]
     ranked = anchored.selectExpr("*", "name IS NULL AS nameless")
     order = (ascending("nameless"), descending("notices"), ascending("mention"))
-    leaders = ranked.groupBy(*anchor).agg(first_by("mention", order).alias("leader"))
-    followers = lookup(ranked.where("nameless AND is_root = (root IS NOT NULL)"), leaders, anchor, "inner")
+    leaders = ranked.groupBy("anchor").agg(first_by("mention", order).alias("leader"))
+    followers = lookup(ranked.where("nameless AND anchor = coalesce(root, -contract)"), leaders, ["anchor"], "inner")
     return followers.where("mention <> leader").selectExpr(
         "greatest(mention, leader) AS node", "least(mention, leader) AS lower"
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.measurement.queries import stored_members
+from dunwright.measurement.members import members_of
 from dunwright.models import accounts, linkage, segments, uplift
+from dunwright.plans.mailing import stored_cohorts
 from dunwright.session import materialize, scratch_folder
-from dunwright.sources.tables import Source, read_table, read_tables
+from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
 def payment_propensity(
@@ -45,8 +46,9 @@ def letter_uplift_model(
     cohorts: str | None = None,
 ) -> DataFrame:
     """How much the letter raises each member's chance of paying, learned from treatment and control."""
-    members, payments = stored_members(spark, source, config, cohorts), read_table(spark, source, "payments")
-    return uplift.letter_uplift_model(members, payments, output or scratch_folder(spark, "model"), config)
+    tables = tables_of(spark, source)
+    members = members_of(stored_cohorts(tables, config, cohorts), config)
+    return uplift.letter_uplift_model(members, tables["payments"], output or scratch_folder(spark, "model"), config)
 
 
 def debtor_record_linkage(spark: SparkSession, source: Source) -> DataFrame:

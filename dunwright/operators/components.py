@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +9,13 @@ from dunwright.operators.keyed import lookup
 from dunwright.session import materialize
 
 
-def edges_of_shared(listings: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
+def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
     """Edges that connect all nodes listing the same value.
 
     Each node is tied to the least of them, so a value listed by n nodes gives n - 1 edges, not every pair.
     """
-    least = listings.groupBy(*value).agg(F.min(node).alias("lower"))
-    edges = lookup(listings, least, value, "inner").select(F.col(node).alias("node"), "lower")
+    least = listings.groupBy(value).agg(F.min(node).alias("lower"))
+    edges = lookup(listings, least, [value], "inner").select(F.col(node).alias("node"), "lower")
     return edges.where("node <> lower").distinct()
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunwright.functions.ordering import SortTerm, first_by
+from dunwright.functions.ordering import SortTerm, ranked_row
 
 # Spark trims each input task to its own leaders only for limits below this setting.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -39,9 +39,10 @@ def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortTerm]) -> DataFrame:
-    """The first row of every key. For a repeatable result, `order` must fix all the other columns."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(first_by(values, order).alias("_first")).select(*keys, "_first.*")
+    """The first row of every key. Ties in `order` are broken by the other columns, never by chance."""
+    values = [name for name in rows.columns if name not in keys]
+    first = F.min(ranked_row(values, [term for term in order if term.column not in keys]))
+    return rows.groupBy(*keys).agg(first.alias("_first")).selectExpr(*keys, *(f"_first.{name}" for name in values))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:

@@ -65,7 +65,8 @@ def least_name(names: DataFrame) -> DataFrame:
 
 def match_bpf(debts: DataFrame, names: DataFrame) -> DataFrame:
     """Pair debts with the names notified for the same person and contract; `in_bpf` is 1 on a match."""
-    return lookup(debts, names.selectExpr("*", "1 AS in_bpf"), BPF_KEY)
+    matched = debts.join(names.selectExpr("*", "1 AS in_bpf"), list(BPF_KEY), "left")
+    return matched.select(*debts.columns, "bpf_name", "in_bpf")
 
 
 def match_ncor(debts: DataFrame, names: DataFrame) -> DataFrame:

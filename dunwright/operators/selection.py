@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.functions.ordering import ascending, descending, first_by, latest
+from dunwright.functions.ordering import ascending, descending, latest, ranked_row
 from dunwright.operators.contracts import ACCOUNT_KEY, DEBT_COLUMNS
 from dunwright.operators.keyed import first_per_key, lookup
 
@@ -74,22 +74,20 @@ def apply_person_caps(debts: DataFrame, verdicts: DataFrame) -> DataFrame:
     A person with a history is represented by their first-ranked debt. For anybody else, debts with a
     phone or an address rank ahead of those without.
     """
-    debt = F.struct(*(name for name in debts.columns if name != "person_root"))
     leaders = (
         debts.where("person_root IS NOT NULL")
-        .selectExpr("*", "NOT contactable AS unreachable")
+        .select("person_root", "contactable", ranked_row(debts.columns, RANKING).alias("debt"))
         .groupBy("person_root")
         .agg(
-            first_by(debt, RANKING).alias("largest"),
-            first_by(debt, (ascending("unreachable"), *RANKING)).alias("largest_reachable"),
+            F.expr("min(debt) FILTER (WHERE contactable) AS reachable"),
+            F.expr("min(debt) FILTER (WHERE NOT contactable) AS unreachable"),
         )
     )
     chosen = leaders.join(verdicts, "person_root", "left").selectExpr(
-        "*", "if(latest_breach IS NULL, largest_reachable, largest) AS debt"
+        "*", "if(latest_breach IS NULL, coalesce(reachable, unreachable), least(reachable, unreachable)) AS debt"
     )
     return chosen.selectExpr(
-        "person_root",
-        "debt.*",
+        *(f"debt.{name}" for name in debts.columns),
         "greatest(0, latest_breach, if(debt.contactable, undated_breach, 0)) AS npc_breach",
         "latest_breach IS NOT NULL AS has_history",
     )

@@ -21,6 +21,11 @@ def mailed_accounts(sent_letters: DataFrame) -> DataFrame:
     return _entries(sent_letters).where("exact").select("account_no").distinct()
 
 
+def listed_accounts(sent_letters: DataFrame) -> DataFrame:
+    """Every account that an entry reads as. `exact` is false when all its entries are padded."""
+    return _entries(sent_letters).groupBy("account_no").agg(F.bool_or("exact").alias("exact"))
+
+
 def dated_letters(sent_letters: DataFrame) -> DataFrame:
     """The account and date of every entry that has both, however its number is padded. Copies stay."""
     return _entries(sent_letters).select("account_no", "sent_date").dropna()
@@ -45,9 +50,8 @@ def unsuppressed_accounts(portfolio: DataFrame, sent_letters: DataFrame, config:
         .groupBy("account_no")
         .agg(to_cents(F.max("book_balance")).alias("book_balance"))
     )
-    listed = _entries(sent_letters).groupBy("account_no").agg(F.bool_or("exact").alias("exact"))
     return (
-        accounts.join(listed, "account_no", "left")
+        accounts.join(listed_accounts(sent_letters), "account_no", "left")
         .where("exact IS NOT TRUE")
         .selectExpr("account_no", "book_balance", "exact IS NOT NULL AS near_miss")
     )

@@ -6,27 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.functions.cohorts import cohort_name
+from dunwright.functions.cohorts import TREATMENT, cohort_name
 from dunwright.operators.upserts import append_new
-from dunwright.sources.formats import PARQUET, FileFormat
+from dunwright.plans.campaign import Campaign
+from dunwright.session import scratch_folder
+from dunwright.sources.formats import FileFormat, delimited_text
 from dunwright.sources.store import StoredTable
+from dunwright.sources.tables import Tables
 
 
-def cohort_files(spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> StoredTable:
+def cohort_files(spark: SparkSession, path: str) -> StoredTable:
     """An exported audience: a `cohort=treatment` folder for the vendor and a `cohort=control` folder to keep."""
-    return StoredTable(spark, path, partition_by="cohort", file_format=file_format)
+    return StoredTable(spark, path, partition_by="cohort")
 
 
-def export_cohorts(audience: DataFrame, path: str, file_format: FileFormat = PARQUET) -> StoredTable:
+def export_cohorts(audience: DataFrame, path: str) -> StoredTable:
     """Write both cohorts in one pass and publish them together, replacing any earlier export.
 
     The files hold the vendor's columns and no others. An empty cohort has no folder.
     """
-    export = cohort_files(audience.sparkSession, path, file_format)
+    export = cohort_files(audience.sparkSession, path)
     export.replace(audience.withColumn("cohort", cohort_name(F.col("JA_RECEBEU"))))
     return export
 
 
+def stored_cohorts(tables: Tables, config: CampaignConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """The export at `path`. Without a path, the audience is selected and exported to a scratch folder."""
+    if path:
+        return cohort_files(tables.spark, path).read()
+    return export_cohorts(Campaign(tables, config).audience(), scratch_folder(tables.spark, "cohorts")).read()
+
+
+def write_vendor_text(cohorts: DataFrame, path: str, dialect: FileFormat | None = None) -> StoredTable:
+    """Write the treatment group of an export as delimited text, for a vendor that cannot take Parquet."""
+    files = StoredTable(cohorts.sparkSession, path, file_format=dialect or delimited_text())
+    files.replace(cohorts.where(F.col("cohort") == TREATMENT).drop("cohort"))
+    return files
+
+
 def record_mailing(
     audience: DataFrame, sent_letters: DataFrame, path: str, config: CampaignConfig = DEFAULT
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """Entry points for the campaign and its main stages.
 
 Each takes a session and the place of the input tables. Those that store something also take an
-`output` folder; without one they use a scratch folder that lasts as long as the application.
+`output` folder; without one they use a scratch folder that lasts as long as the application. Those
+that work on an exported audience take its folder as `cohorts`, and without one export it first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
@@ -48,20 +51,40 @@ def export_cohorts(
     return mailing.export_cohorts(audience, output or scratch_folder(spark, "cohorts")).read()
 
 
+def vendor_text_export(
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    cohorts: str | None = None,
+) -> DataFrame:
+    """Write the treatment group as delimited text in the vendor's layout, and read it back."""
+    exported = mailing.stored_cohorts(tables_of(spark, source), config, cohorts)
+    return mailing.write_vendor_text(exported, output or scratch_folder(spark, "vendor-text")).read()
+
+
 def sent_letters_merge(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    cohorts: str | None = None,
 ) -> DataFrame:
     """Add the accounts that this run mails to a stored copy of the suppression list."""
     tables = tables_of(spark, source)
-    audience = Campaign(tables, config).audience()
+    audience = mailing.stored_cohorts(tables, config, cohorts)
     return mailing.record_mailing(audience, tables["sent_letters"], output or scratch_folder(spark, "mailed"), config)
 
 
 def campaign_backfill(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    redo: Collection[int] = (),
 ) -> DataFrame:
     """Run the campaign for every row of the parameter table, skipping the runs that are finished."""
-    stored = runs.backfill(tables_of(spark, source), output or scratch_folder(spark, "backfill"), config)
+    stored = runs.backfill(tables_of(spark, source), output or scratch_folder(spark, "backfill"), config, redo)
     return runs.summary_of(spark, stored)
 
 

@@ -20,9 +20,9 @@ from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 HOLDING = ("person_root", "account_no", "snapshot_day")
 
 
-def scan_table(spark: SparkSession, source: Source, table: str = "customers") -> DataFrame:
+def scan_table(spark: SparkSession, source: Source, name: str = "customers") -> DataFrame:
     """An input table as the campaign sees it: its declared columns, checked for presence and type."""
-    return read_table(spark, source, table)
+    return read_table(spark, source, name)
 
 
 def snapshot_scan(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the input checks must return, in DuckDB SQL."""
 
 from dunwright.functions.expected_sql import CONTRACT_KEY, eleven_digits, integer, number, with_check_digits
+from dunwright.plans.expected_sql import WITH_DEFAULT_RUN
 
 NUMERIC_TEXT_FINDINGS = " UNION ALL ".join(
     f"""(
@@ -114,6 +115,28 @@ NOTICE_IDENTITY_MISMATCHES = f"""
     FROM named JOIN held USING (key) WHERE NOT list_contains(roots, notice_root)
 """
 
+MAILING_PROBLEMS = f"""
+    {WITH_DEFAULT_RUN},
+    records AS (
+        SELECT *, regexp_extract_all(phone, '[0-9]') AS digits, lower(trim(email, ' ')) AS address FROM members
+    )
+""" + " UNION ALL ".join(
+    f"SELECT person_root, account_no, treated, '{problem}' AS problem FROM records WHERE {test}"
+    for problem, test in (
+        ("placeholder_id", "person_root = 999999999"),
+        ("id_was_cut", "person_root > 999999999"),
+        ("no_name", "trim(coalesce(bpf_name, ncor_name, ''), ' ') = ''"),
+        (
+            "no_real_contact",
+            """(len(digits) IN (10, 11) AND list_unique(digits) > 1) IS NOT TRUE
+                AND (address LIKE '%@%' AND address NOT LIKE '%.invalid') IS NOT TRUE""",
+        ),
+        ("nothing_owed", "coalesce(current_balance, 0) <= 0"),
+        ("no_overdue_date", "last_overdue_date IS NULL"),
+        ("mailed_under_padded_number", f"account_no IN (SELECT {integer('document_no')} FROM sent_letters)"),
+    )
+)
+
 # DuckDB cannot decompose text, but its accent stripping gives the same result for Latin letters.
 _PLAIN_NAME = r"trim(regexp_replace(upper(strip_accents(debtor_name)), '[ \t\r\n]+', ' ', 'g'), ' ')"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.quality import identity, links, numbers, snapshots
+from dunwright.plans.campaign import Campaign
+from dunwright.quality import identity, links, numbers, preflight, snapshots
 from dunwright.session import scratch_folder
 from dunwright.sources.tables import Source, read_tables, tables_of
 
@@ -42,6 +43,12 @@ def notice_identity_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     return identity.notice_identity_mismatch(*read_tables(spark, source, "notices_ncor", "portfolio"))
 
 
+def mailing_preflight(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The selected people whose record has a placeholder, a gap or a sign of an earlier letter."""
+    tables = tables_of(spark, source)
+    return preflight.mailing_preflight(Campaign(tables, config).members(), tables["sent_letters"])
+
+
 def notice_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How closely the names that the two feeds give for one contract agree."""
     return identity.notice_name_agreement(*read_tables(spark, source, "notices_bpf", "notices_ncor"))

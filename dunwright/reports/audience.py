@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dunwright.functions.cohorts import cohort_name
 from dunwright.operators.delivery import has_tax_id, with_cohort
-from dunwright.operators.eligibility import on_snapshot
+from dunwright.operators.eligibility import on_snapshot, passing
 from dunwright.operators.keyed import lookup, stack
 from dunwright.operators.numbering import number_by_class
-from dunwright.operators.selection import is_cleared
+from dunwright.operators.selection import apply_account_caps, is_cleared
 from dunwright.operators.suppression import with_mailed_flag, without_mailed
 from dunwright.operators.timeline import pair_successive
 from dunwright.plans.campaign import Campaign
@@ -46,6 +46,35 @@ def audience_funnel(campaign: Campaign) -> DataFrame:
     return counts.selectExpr(f"inline(array({', '.join(lines)}))")
 
 
+def person_outcomes(campaign: Campaign) -> DataFrame:
+    """For every person of the snapshot, the step that left them out, or else their cohort."""
+    tables, config = campaign.tables, campaign.config
+    candidates = materialize(campaign.candidates(), "candidates")
+    snapshot = on_snapshot(tables["portfolio"], config.portfolio_snapshot)
+    base = with_mailed_flag(campaign.analytic_base(candidates), tables["sent_letters"])
+    after_ranking = (
+        F.when(F.col("notified") == 0, "not_notified")
+        .when(~is_cleared(), "over_interest_cap")
+        .when(~has_tax_id(), "no_tax_id")
+        .when(F.col("mailed"), "already_sent")
+        .otherwise(cohort_name(F.col("treated")))
+    )
+    # Those who reach a stage, each with what became of them if they reach no later one.
+    stages = [
+        (snapshot, F.lit("no_eligible_account")),
+        (passing(snapshot, config), F.lit("no_active_contract")),
+        (candidates, F.lit("joint_holder_preferred")),
+        (apply_account_caps(candidates, campaign.lookups.account_verdicts), F.lit("no_contact")),
+        (with_cohort(base, F.lit(config.salt), config), after_ranking),
+    ]
+    reached = [
+        rows.select("person_root", F.lit(number).alias("stage"), outcome.alias("outcome"))
+        for number, (rows, outcome) in enumerate(stages)
+    ]
+    people = stack(*reached).where("person_root IS NOT NULL").groupBy("person_root")
+    return people.agg(F.max_by("outcome", "stage").alias("outcome"))
+
+
 def passed_over_contracts(campaign: Campaign) -> DataFrame:
     """The notified, unmailed accounts that get no letter only because their holder's largest debt failed."""
     sent_letters = campaign.tables["sent_letters"]

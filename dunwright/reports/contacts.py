@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.functions.ordering import ascending, descending, first_by
-from dunwright.functions.text import phone_digits, plain_email
+from dunwright.functions.ordering import ascending, descending, ranked_row
+from dunwright.functions.text import is_real_email, is_real_phone, phone_digits, plain_email
 from dunwright.operators.components import edges_of_shared, label_clusters
 from dunwright.operators.contacts import PHONE_ORDER, phone_candidates
 from dunwright.operators.contracts import active_contracts
@@ -19,11 +19,11 @@ BEST_SCORE_ORDER = (descending("score"), ascending("ref_date"), ascending("phone
 
 def phone_choice_audit(phones: DataFrame) -> DataFrame:
     """The customers for whom the oldest-first rule picks another phone than the best-scored one."""
-    choice = F.struct("phone", "score")
+    used, top = (F.min(ranked_row(["phone", "score"], order)) for order in (PHONE_ORDER, BEST_SCORE_ORDER))
     return (
         phone_candidates(phones)
         .groupBy("customer_key")
-        .agg(first_by(choice, PHONE_ORDER).alias("used"), first_by(choice, BEST_SCORE_ORDER).alias("top"))
+        .agg(used.alias("used"), top.alias("top"))
         .where("used.phone <> top.phone")
         .selectExpr(
             "customer_key",
@@ -65,15 +65,12 @@ def shared_contacts(phones: DataFrame, emails: DataFrame) -> DataFrame:
 def contact_clusters(phones: DataFrame, emails: DataFrame) -> DataFrame:
     """Every customer with the group that chains of shared phones and addresses connect them to.
 
-    Placeholders link nobody: a phone needs 10 or 11 digits that are not all the same, and an address an
-    `@` and a domain that does not end in `.invalid`.
+    Placeholders and junk link nobody.
     """
     listings = contact_listings(phones, emails)
     contact = F.col("contact")
-    real_phone = F.length(contact).between(10, 11) & ~contact.rlike(r"^(.)\1*\z")
-    real_email = contact.contains("@") & ~contact.endswith(".invalid")
-    usable = listings.where(F.when(F.col("kind") == "phone", real_phone).otherwise(real_email))
-    edges = edges_of_shared(usable.select("customer_key", "contact").distinct(), "customer_key", ["contact"])
+    usable = listings.where(F.when(F.col("kind") == "phone", is_real_phone(contact)).otherwise(is_real_email(contact)))
+    edges = edges_of_shared(usable.select("customer_key", "contact").distinct(), "customer_key", "contact")
     return label_clusters(listings.select("customer_key").distinct(), "customer_key", edges)
 
 

@@ -24,6 +24,21 @@ AUDIENCE_FUNNEL = f"""
     SELECT *, lag(people) OVER (ORDER BY stage_no) - people AS lost FROM stages
 """
 
+PERSON_OUTCOMES = f"""
+    {WITH_DEFAULT_RUN}
+    SELECT person_root, CASE
+        WHEN treated IS NOT NULL THEN if(treated = 1, 'treatment', 'control')
+        WHEN notified = 0 THEN 'not_notified'
+        WHEN vq_breach + npc_breach > 0 THEN 'over_interest_cap'
+        WHEN notified = 1 THEN if(person_root < 0, 'no_tax_id', 'already_sent')
+        WHEN person_root IN (SELECT person_root FROM after_account_caps) THEN 'no_contact'
+        WHEN person_root IN (SELECT person_root FROM eligible) THEN 'joint_holder_preferred'
+        WHEN person_root IN (SELECT person_root FROM accounts) THEN 'no_active_contract'
+        ELSE 'no_eligible_account' END AS outcome
+    FROM (SELECT DISTINCT person_root FROM portfolio WHERE snapshot_day = 20260109 AND person_root IS NOT NULL)
+    LEFT JOIN base USING (person_root) LEFT JOIN (SELECT person_root, treated FROM members) USING (person_root)
+"""
+
 PASSED_OVER_CONTRACTS = f"""
     {WITH_DEFAULT_RUN},
     failed AS (

@@ -17,6 +17,11 @@ def audience_funnel(spark: SparkSession, source: Source, config: CampaignConfig
     return audience.audience_funnel(Campaign(tables_of(spark, source), config))
 
 
+def person_outcomes(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Why each person of the snapshot does or does not get a letter."""
+    return audience.person_outcomes(Campaign(tables_of(spark, source), config))
+
+
 def passed_over_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The notified accounts that get no letter only because their holder's largest debt failed a check."""
     return audience.passed_over_contracts(Campaign(tables_of(spark, source), config))

@@ -13,6 +13,7 @@ Readers follow the newest commit file, so they see the old table or the new one.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from dunwright.session import small_table
 from dunwright.sources.files import Folder
 from dunwright.sources.formats import PARQUET, FileFormat
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -106,6 +109,8 @@ class StoredTable:
         number = last.number + 1
         added = self._write(rows, f"commit={number:06d}-{uuid.uuid4().hex[:8]}")
         self._publish(_Commit(number, rows.schema.jsonValue(), kept + added, progress))
+        for name in added:
+            log.info("Stored %s/%s", self._root.path, name)
 
     def _publish(self, commit: _Commit) -> None:
         self._root.publish_text(f"_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))

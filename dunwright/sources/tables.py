@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,9 +35,10 @@ class Tables:
             self._opened[name] = conform(self._read(name), name)
         return self._opened[name]
 
-    def open(self, names: Iterable[str]) -> list[DataFrame]:
+    def open(self, names: Collection[str]) -> list[DataFrame]:
         """Open several tables at once, so that their files are listed side by side."""
-        return in_parallel(self.spark, self.__getitem__, names, at_once=len(SCHEMAS))
+        in_parallel(self.spark, self.__getitem__, set(names) - set(self._opened), at_once=len(SCHEMAS))
+        return [self[name] for name in names]
 
     def _read(self, name: str) -> DataFrame:
         location = self._locations.get(name)
