@@ -27,7 +27,7 @@ def run_configs(campaign_runs: DataFrame, base: CampaignConfig = DEFAULT) -> dic
     for row in collect_small(campaign_runs, "campaign runs", MAX_RUNS):
         parameters = row.asDict()
         run_id = parameters.pop("run_id")
-        if None in row or run_id in configs:
+        if None in (run_id, *parameters.values()) or run_id in configs:
             raise ValueError(f"Run {run_id} lacks a parameter or is listed twice.")
         configs[run_id] = replace(base, **parameters)
     return dict(sorted(configs.items()))

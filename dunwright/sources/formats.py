@@ -33,11 +33,11 @@ PARQUET = FileFormat("parquet")
 def delimited_text(separator: str = ";", line_end: str = "\n", header: bool = True) -> FileFormat:
     """Quoted text that keeps outer spaces, quotes and line breaks, and tells null from empty text.
 
-    A null is an empty field and empty text is `""`. As values may span lines, a file is read by one
-    task, so large feeds should come in many files.
+    A null is an empty field and empty text is `""`. `line_end` is for writing; a reader goes by each file's
+    first line. As values may span lines, a file is read by one task, so large feeds should come in many.
     """
-    dialect = {"sep": separator, "lineSep": line_end, "quote": '"', "escape": '"', "header": str(header)}
+    dialect = {"sep": separator, "header": str(header), "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
     # Spark reads text equal to nullValue as null, so that option is set to something no file holds.
     reading = {"multiLine": "true", "nullValue": uuid.uuid4().hex}
-    writing = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    writing = {"lineSep": line_end, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return FileFormat("csv", {**dialect, **reading}, {**dialect, **writing})
