@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from typing import Any
 
@@ -80,6 +81,10 @@ class CampaignConfig:
         """The portfolio snapshot as a calendar date."""
         return date.fromisoformat(str(self.portfolio_snapshot))
 
+    def as_settings(self) -> dict[str, Any]:
+        """The configuration as plain JSON values, which `from_settings` reads back."""
+        return json.loads(json.dumps(asdict(self), default=str))
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> CampaignConfig:
         """Build a configuration from parsed TOML or JSON. Fields left out keep their defaults."""

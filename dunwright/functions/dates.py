@@ -15,7 +15,7 @@ SECONDS_PER_DAY = 86_400
 def date_in_month(month: Column, day: Column) -> Column:
     """A day of a yyyyMM month, or null when there is no such date."""
     year, month_of_year = divide_whole(month, 100), month % 100
-    is_month = year.between(1, 9999) & month_of_year.between(1, 12)
+    is_month = year.between(1000, 9999) & month_of_year.between(1, 12)
     first = F.when(is_month, F.make_date(year, month_of_year, F.lit(1)))
     return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.functions.numbers import read_integer
@@ -47,12 +47,11 @@ def _daily_states(contracts: DataFrame) -> DataFrame:
 
 
 def _versions(states: DataFrame) -> DataFrame:
-    numbered = states.withColumn("closed_versions", F.max("closed_versions").over(Window.partitionBy("contract_no")))
-    return stretches(numbered, "contract_no", "snapshot_day", [*TRACKED, "closed_versions"]).selectExpr(
+    return stretches(states, "contract_no", "snapshot_day", TRACKED).selectExpr(
         "contract_no",
-        "int(closed_versions + stretch_no) AS version_no",
+        "stretch_no + max(closed_versions) OVER (PARTITION BY contract_no) AS version_no",
         *TRACKED,
-        "first_seen AS valid_from",
+        "snapshot_day AS valid_from",
         "ended_on AS valid_to",
         "if(ended_on IS NULL, 'open', 'closed') AS status",
     )

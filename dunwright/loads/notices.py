@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_integer
 from dunwright.operators.notices import NCOR_HEADER, actioned_notices, went_out
-from dunwright.operators.timeline import in_periods_of
+from dunwright.operators.timeline import calendar_of
 from dunwright.operators.upserts import append_new
 from dunwright.quality.numbers import require_readable
 from dunwright.session import materialize
@@ -51,8 +51,9 @@ def load_ncor_feed(lines: DataFrame, output: str, config: CampaignConfig = DEFAU
     append_new(set_aside, judged.where("reason IS NOT NULL"), judged.columns)
 
     notices = StoredTable(spark, f"{output}/notices", partition_by="notice_month")
-    kept = judged.where("reason IS NULL").select(*NCOR_COLUMNS, read_integer(F.col("contract_key")).alias("contract_id"))
-    append_new(notices, kept, NCOR_COLUMNS, within=in_periods_of(kept, "notice_month"))
+    contract_id = read_integer(F.col("contract_key")).alias("contract_id")
+    kept = judged.where("reason IS NULL").select(*NCOR_COLUMNS, contract_id)
+    append_new(notices, kept, NCOR_COLUMNS, within=calendar_of(kept, "notice_month"))
     return notices.read()
 
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunwright.operators.payments import distinct_payments
+from dunwright.operators.payments import REACH_DAYS, distinct_payments
 from dunwright.operators.suppression import dated_letters
 from dunwright.operators.timeline import join_in_period
 
-# A payment counts as an answer to a letter for this many days after it was sent.
-REACH_DAYS = 30
-
 
 def payment_attribution(payments: DataFrame, sent_letters: DataFrame, reach_days: int = REACH_DAYS) -> DataFrame:
     """Every payment, with the last letter that its account was sent in the `reach_days` before, if any.
@@ -22,6 +19,6 @@ def payment_attribution(payments: DataFrame, sent_letters: DataFrame, reach_days
     next_letter = F.lead("sent_date").over(Window.partitionBy("account_no").orderBy("sent_date"))
     last_day = F.least(F.date_add("sent_date", reach_days), F.date_sub(next_letter, 1))
     periods = dated_letters(sent_letters).distinct().withColumn("last_day", last_day)
-    paid = distinct_payments(payments)
-    credited = join_in_period(paid, periods, "account_no", "pay_date", ("sent_date", "last_day"), reach_days + 1, "left")
+    paid, span = distinct_payments(payments), ("sent_date", "last_day")
+    credited = join_in_period(paid, periods, "account_no", "pay_date", span, reach_days + 1, "left")
     return credited.selectExpr(*paid.columns, "sent_date AS letter_date", "datediff(pay_date, sent_date) AS days_after")

@@ -31,7 +31,9 @@ def payment_propensity(
     return learn_and_score(materialize(examples, "propensity"), features, "paid", output)
 
 
-def cap_breach_risk(portfolio: DataFrame, cap_vq: DataFrame, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+def cap_breach_risk(
+    portfolio: DataFrame, cap_vq: DataFrame, output: str, config: CampaignConfig = DEFAULT
+) -> DataFrame:
     """For each account that was under the cap on the snapshot day, its probability of a later breach."""
     known, breach = F.col("load_date") <= config.portfolio_date, F.col("breach")
     history = (

@@ -27,6 +27,9 @@ INTERCEPT = "intercept"
 # The ridge penalty is this divided by the number of examples, so it only matters while they are few.
 PRIOR_STRENGTH = 5.0
 
+# Weights are stored at this many decimals, which hides the order in which tasks happened to finish.
+WEIGHT_DECIMALS = 6
+
 # Scores are ranked at this many decimals, which bounds the table from which the ROC curve is drawn.
 SCORE_DECIMALS = 4
 
@@ -47,7 +50,7 @@ def fit_and_store(examples: DataFrame, features: Features, label: str, path: str
     else:
         weights = [math.log((positives + 1) / (count - positives + 1))] + [0.0] * len(features)
     spark = examples.sparkSession
-    terms = zip([INTERCEPT, *features], weights, strict=True)
+    terms = zip([INTERCEPT, *features], (round(weight, WEIGHT_DECIMALS) for weight in weights), strict=True)
     StoredTable(spark, path).replace(small_table(spark, terms, "term string, weight double").coalesce(1))
 
 

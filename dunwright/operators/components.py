@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.operators.keyed import lookup
+from dunwright.operators.keyed import lookup, stack
 from dunwright.session import materialize
 
 
@@ -24,14 +24,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` holds pairs of a `node` and a `lower` one. This is the alternating star contraction of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never grows, and a
-    chain of n nodes takes about log n passes. Each pass is written to the shared folder, which cuts the
-    lineage and survives the loss of executors.
+    chain of n nodes takes about log n passes. Most components are small and settle at once, and later
+    passes leave those out. Each pass is written to the shared folder, which cuts the lineage and survives
+    the loss of executors.
     """
-    edges = materialize(edges, "components")
+    unsettled, stars = materialize(edges, "components"), []
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "components")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("node", "lower AS root")
+        edges = materialize(_mark_settled(_small_star(_large_star(unsettled))), "components")
+        stars.append(edges.where("settled").selectExpr("node", "lower AS root"))
+        unsettled = edges.where("NOT settled").drop("settled")
+        if unsettled.isEmpty():
+            return stack(*stars)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -52,6 +55,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
 
 
+def _mark_settled(edges: DataFrame) -> DataFrame:
+    """A component has become a star, and will stay as it is, when no edge that moved touches its root."""
+    ends = edges.where("moved").selectExpr("explode(array(node, lower)) AS lower").distinct()
+    marked = lookup(edges, ends.selectExpr("lower", "true AS touched"), ["lower"])
+    return marked.selectExpr("node", "lower", "touched IS NULL AS settled")
+
+
 def label_clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `cluster_key`, the least node of each row's component, and `cluster_size`, its number of nodes."""
     roots = component_roots(edges).toDF(node, "cluster_key")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import SortTerm, ranked_row
+from dunwright.session import shuffle_tasks
 
 # Spark trims each input task to its own leaders only for limits below this setting.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -20,17 +21,44 @@ def lookup(
     """Join `rows` to an already reduced `table` in a way that lets Spark split a hot key over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later
-    step relies on the join's partitioning. A table that was just grouped by the key breaks the first
-    condition, so its key is matched through `greatest(key, key)`, which has the same value but asks for
-    a shuffle of its own. Joining on copies of the keys, which are then dropped, meets the second.
+    step relies on the join's partitioning. A side that was just grouped by the key breaks the first
+    condition, so keys are matched through `greatest(key, key)`, which has the same value but asks for a
+    shuffle of its own. Joining on copies of the keys, which are then dropped, meets the second. When both
+    sides have few rows per key, a plain join is cheaper.
     """
     probe = rows.selectExpr("*", *(f"{key} AS _probe_{key}" for key in keys))
     match = table.withColumnsRenamed({key: f"_match_{key}" for key in keys})
-    same_key = F.expr(" AND ".join(f"_probe_{key} = greatest(_match_{key}, _match_{key})" for key in keys))
+    equal = [f"greatest(_probe_{key}, _probe_{key}) = greatest(_match_{key}, _match_{key})" for key in keys]
+    same_key = F.expr(" AND ".join(equal))
     copies = [f"_{side}_{key}" for side in ("probe", "match") for key in keys]
     return probe.join(match, same_key if provided is None else same_key & provided, how).drop(*copies)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int = 128) -> DataFrame:
+    """An inner join of distinct rows that spreads a key's matches evenly even if both sides have many.
+
+    Such a key is small going in and large coming out, so adaptive execution does not notice it. Each side's
+    rows are cut into bands of about `tile_side`, and every two bands meet under a join key of their own.
+    """
+    sides = {"left": left, "right": right}
+    tagged = stack(*(rows.selectExpr(key, f"'{side}' AS side") for side, rows in sides.items()))
+    bands = tagged.groupBy(key).agg(
+        *(F.expr(f"ceil(count_if(side = '{side}') / {tile_side}) AS {side}_bands") for side in sides)
+    )
+    tile = [key, "left_band", "right_band"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        placed = lookup(rows, bands.where("left_bands > 0 AND right_bands > 0"), [key], "inner").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), {side}_bands) AS {side}_band",
+            f"explode(sequence(0, {other}_bands - 1)) AS {other}_band",
+        )
+        return placed.repartition(shuffle_tasks(rows.sparkSession), *tile)
+
+    return tiled("left", "right").join(tiled("right", "left"), tile).drop(*tile[1:])
+
+
 def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null is a value like any other. The keys are taken from `rows`."""
     renamed = {key: f"_match_{key}" for key in keys}
@@ -55,9 +83,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    settings = rows.sparkSession.conf
-    if limit >= int(settings.get(GROUP_LIMIT_SETTING)):
-        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    spark = rows.sparkSession
+    if limit >= int(spark.conf.get(GROUP_LIMIT_SETTING)):
+        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(spark)))
         rows = leaders(rows.withColumn("_shard", shard), [*keys, "_shard"]).drop("_shard", "place")
     return leaders(rows, keys)
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunwright.session import collect_small, materialize, small_table
+from dunwright.session import collect_small, materialize, shuffle_tasks, small_table
+
+# Several shards per task even out the tasks. The upper bound keeps the table of offsets small.
+SHARDS_PER_TASK = 8
+MAX_SHARDS = 50_000
 
 
 def number_by_class(rows: DataFrame, class_column: str, key: str, position: str) -> DataFrame:
@@ -16,7 +20,7 @@ def number_by_class(rows: DataFrame, class_column: str, key: str, position: str)
     numbers depend on the rows alone, so a task that is run again gives the same ones.
     """
     spark = rows.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = min(SHARDS_PER_TASK * shuffle_tasks(spark), MAX_SHARDS)
     group = [class_column, "_shard"]
     sharded = materialize(rows.withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards))), "numbering")
     sizes = sharded.groupBy(*group).count()

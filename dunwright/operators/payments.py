@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.dates import utc_date, utc_midnight
 
+# A payment counts as an answer to a letter for this many days after it was sent.
+REACH_DAYS = 30
+
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Each payment once, with the UTC day on which it was paid."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwright.operators.keyed import lookup
@@ -18,11 +18,6 @@ def calendar_of(rows: DataFrame, period: str) -> list:
     return sorted(row[0] for row in collect_small(periods, f"values of {period}"))
 
 
-def in_periods_of(rows: DataFrame, period: str) -> Column:
-    """A filter that prunes a table divided by `period` to the days or months that `rows` touch."""
-    return F.col(period).isin(calendar_of(rows, period))
-
-
 def pair_successive(rows: DataFrame, key: str, period: str, calendar: Sequence, values: Sequence[str]) -> DataFrame:
     """One row per key and pair of successive periods in which the key appears at least once.
 
@@ -42,21 +37,30 @@ def pair_successive(rows: DataFrame, key: str, period: str, calendar: Sequence,
 
 
 def stretches(rows: DataFrame, key: str, period: str, state: Sequence[str]) -> DataFrame:
-    """Collapse each key's successive periods of equal state into one row.
+    """Keep only the first row of each key's successive periods of equal state.
 
-    Adds `stretch_no`, `first_seen`, `last_seen`, `times_seen` and `ended_on`, the start of the next stretch.
+    Adds `stretch_no`, `last_seen`, `times_seen` and `ended_on`, the start of the next stretch.
     `rows` must have one row per key and period, so that no key has more rows than the calendar has periods.
     """
     in_time = Window.partitionBy(key).orderBy(period)
+    all_time = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     current = F.struct(*state)
-    marked = rows.withColumn("_changed", ~current.eqNullSafe(F.lag(current).over(in_time)))
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = (
-        marked.withColumn("stretch_no", F.count_if("_changed").over(so_far))
-        .groupBy(key, "stretch_no", *state)
-        .agg(F.min(period).alias("first_seen"), F.max(period).alias("last_seen"), F.count("*").alias("times_seen"))
+    starts = rows.withColumns(
+        {
+            "_changed": ~current.eqNullSafe(F.lag(current).over(in_time)),
+            "_previous": F.lag(period).over(in_time),
+            "_final": F.last(period).over(all_time),
+            "_rows_before": F.row_number().over(in_time) - 1,
+            "_rows": F.count("*").over(all_time),
+        }
+    ).where("_changed")
+    return starts.select(
+        *rows.columns,
+        F.row_number().over(in_time).alias("stretch_no"),
+        F.coalesce(F.lead("_previous").over(in_time), "_final").alias("last_seen"),
+        (F.coalesce(F.lead("_rows_before").over(in_time), "_rows") - F.col("_rows_before")).alias("times_seen"),
+        F.lead(period).over(in_time).alias("ended_on"),
     )
-    return spans.withColumn("ended_on", F.lead("first_seen").over(Window.partitionBy(key).orderBy("stretch_no")))
 
 
 def join_in_period(

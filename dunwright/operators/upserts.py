@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dunwright.functions.ordering import SortTerm, descending
 from dunwright.operators.keyed import first_per_key, join_nulls_equal
-from dunwright.sources.store import StoredTable
+from dunwright.sources.store import Partitions, StoredTable
 
-# Changes are merged into the main folder once they are this many, or this large compared with it.
-MAX_PENDING_BATCHES = 32
+# The folders that batches leave behind are merged once there are this many.
+MAX_FOLDERS = 32
+
+# A keyed table is also merged once its pending changes are this large compared with the rest.
 MAX_PENDING_SHARE = 0.5
 
 
@@ -54,17 +56,23 @@ class KeyedTable:
 
     def _is_merge_due(self) -> bool:
         main, *pending = self._table.folder_sizes() or [0]
-        return len(pending) >= MAX_PENDING_BATCHES or sum(pending) > MAX_PENDING_SHARE * main
+        return len(pending) >= MAX_FOLDERS or sum(pending) > MAX_PENDING_SHARE * main
 
 
-def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> None:
+def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], within: Partitions | None = None) -> None:
     """Add those of the distinct `rows` whose key the table does not hold yet. Null keys are equal.
 
-    `within` is a filter on the partition column that all `rows` meet. Only those partitions are then
-    read, however long the table has grown.
+    `within` names the partitions that all `rows` fall into. Only those are then read, however long the
+    table has grown.
     """
     fresh = rows.distinct()
-    if table.folders():
-        stored = table.read() if within is None else table.read().where(within)
-        fresh = join_nulls_equal(fresh, stored.select(*keys), keys, "left_anti")
+    if table.folders(within):
+        fresh = join_nulls_equal(fresh, table.read(within).select(*keys), keys, "left_anti")
     table.append(fresh)
+    compact(table, within or ())
+
+
+def compact(table: StoredTable, partitions: Partitions) -> None:
+    """Rewrite those of the `partitions` that many small appends have scattered. Their rows stay the same."""
+    if scattered := [value for value in partitions if len(table.folders([value])) > MAX_FOLDERS]:
+        table.append(table.read(scattered).hint("rebalance"), table.progress(), replacing=scattered)

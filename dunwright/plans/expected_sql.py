@@ -133,7 +133,8 @@ _STAGES = f"""
         SELECT after_account_caps.*, {NPC_BREACH} AS npc_breach, load_date, tax_id IS NOT NULL AS has_history,
             coalesce(phone, email) IS NOT NULL AS contactable,
             has_history AND 1 = row_number() OVER (
-                PARTITION BY run_id, tax_id, client_id ORDER BY load_date DESC, {_RANKING}, npc_breach DESC) AS is_latest
+                PARTITION BY run_id, tax_id, client_id ORDER BY load_date DESC, {_RANKING}, npc_breach DESC
+            ) AS is_latest
         FROM after_account_caps LEFT JOIN cap_npc ON person_root = {integer("left(tax_id, 9)")}
         WHERE person_root IS NOT NULL
     ),
@@ -156,7 +157,9 @@ WITH_DEFAULT_RUN = f"""
         VALUES (1, 20260109, '20260115', 202512, 202501, 'campaign_a')
     ), {_STAGES}
 """
-WITH_ALL_RUNS = f"WITH RECURSIVE runs AS (SELECT *, rank() OVER (ORDER BY run_id) AS turn FROM campaign_runs), {_STAGES}"
+WITH_ALL_RUNS = f"""
+    WITH RECURSIVE runs AS (SELECT *, rank() OVER (ORDER BY run_id) AS turn FROM campaign_runs), {_STAGES}
+"""
 
 ELIGIBLE_CONTRACTS = f"""
     {WITH_DEFAULT_RUN} SELECT {_DEBT}, product_group, franchise, channel, days_overdue, holder_type FROM eligible
@@ -247,7 +250,9 @@ TARGET_POPULATION = f"""
     WHERE reason NOT IN ('person_type', 'area', 'days_overdue')
 """
 
-UNBLOCKED_HOLDINGS = f"SELECT {_HOLDING}, block_code FROM portfolio WHERE (block_code IN ('H', 'T', 'C', 'Y')) IS NOT TRUE"
+UNBLOCKED_HOLDINGS = f"""
+    SELECT {_HOLDING}, block_code FROM portfolio WHERE (block_code IN ('H', 'T', 'C', 'Y')) IS NOT TRUE
+"""
 
 HOLDINGS_AT_MINIMUM = f"""
     SELECT {_HOLDING}, franchise, channel, book_balance, min_balance FROM ({_JUDGED_PORTFOLIO})
@@ -297,7 +302,9 @@ FEED_WITHOUT_COPIES = "SELECT DISTINCT * FROM notices_ncor"
 
 FEED_KEYS_AS_INTEGERS = f"SELECT contract_key, notice_month, {integer('contract_key')} AS contract_id FROM notices_ncor"
 
-KEYS_AS_TEXT = f"SELECT {_HOLDING}, person_root::VARCHAR AS root_text, account_no::VARCHAR AS document_no FROM portfolio"
+KEYS_AS_TEXT = f"""
+    SELECT {_HOLDING}, person_root::VARCHAR AS root_text, account_no::VARCHAR AS document_no FROM portfolio
+"""
 
 _LEADING_ACCOUNTS = """
     (SELECT person_root, account_no, product_code, contract_key, max(book_balance) AS book_balance

@@ -41,23 +41,25 @@ def salts_of(campaign_runs: DataFrame) -> list[str]:
 def backfill(
     tables: Tables, output: str, base: CampaignConfig = DEFAULT, redo: Collection[int] = (), at_once: int = 4
 ) -> dict[int, StoredTable]:
-    """Store the members of every run that is not finished yet, or is named in `redo`.
+    """Store the members of every run that has not finished with its present settings, or is named in `redo`.
 
-    Each run has a table of its own under `output`, whose commit is the record that the run has finished.
+    Each run has a table of its own under `output`, whose commit records the settings that it finished with.
     Runs do not depend on each other, so several are under way at once, and the contact and cap tables
     are reduced a single time for all of them.
     """
     spark = tables.spark
     configs = run_configs(tables["campaign_runs"], base)
     stored = {run_id: StoredTable(spark, f"{output}/run-{run_id}") for run_id in configs}
-    pending = [run_id for run_id in configs if run_id in redo or not stored[run_id].exists()]
+    finished = {run_id for run_id, config in configs.items() if stored[run_id].progress() == config.as_settings()}
+    pending = [run_id for run_id in configs if run_id in redo or run_id not in finished]
     if pending:
         tables.open(CAMPAIGN_TABLES)
     lookups = Lookups.of(tables, base).materialized() if len(pending) > 1 else None
 
     def run(run_id: int) -> None:
-        members = Campaign(tables, configs[run_id], lookups).members()
-        stored[run_id].replace(members.select(F.lit(run_id).cast("long").alias("run_id"), "*"))
+        config = configs[run_id]
+        members = Campaign(tables, config, lookups).members()
+        stored[run_id].replace(members.select(F.lit(run_id).cast("long").alias("run_id"), "*"), config.as_settings())
 
     in_parallel(spark, run, pending, at_once)
     return stored
@@ -73,7 +75,7 @@ def waves(tables: Tables, output: str, base: CampaignConfig = DEFAULT) -> dict[i
     spark = tables.spark
     mailed = StoredTable(spark, f"{output}/suppression_list")
     if not mailed.exists():
-        entries = tables["sent_letters"].where("document_no IS NOT NULL").select("document_no").distinct()
+        entries = tables["sent_letters"].where("document_no IS NOT NULL").distinct()
         mailed.replace(entries.selectExpr("*", "bigint(NULL) AS person_root", "bigint(NULL) AS run_id"))
 
     stored = {}
@@ -82,8 +84,8 @@ def waves(tables: Tables, output: str, base: CampaignConfig = DEFAULT) -> dict[i
         finished = mailed.progress()
         if finished is None or run_id > finished:
             wave.replace(_next_wave(selected.read(), mailed.read()))
-            letters = wave.read().where("treated = 1")
-            mailed.append(letters.selectExpr("string(account_no) AS document_no", "person_root", "run_id"), run_id)
+            entry = ["string(account_no) AS document_no", "date(NULL) AS sent_date", "person_root", "run_id"]
+            mailed.append(wave.read().where("treated = 1").selectExpr(*entry), run_id)
         elif not wave.exists():
             raise ValueError(f"Run {run_id} cannot be added, because the later run {finished} has been mailed.")
     return stored

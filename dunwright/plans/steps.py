@@ -20,59 +20,59 @@ from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 HOLDING = ("person_root", "account_no", "snapshot_day")
 
 
-def scan_table(spark: SparkSession, source: Source, name: str = "customers") -> DataFrame:
+def input_table(spark: SparkSession, source: Source, name: str = "customers") -> DataFrame:
     """An input table as the campaign sees it: its declared columns, checked for presence and type."""
     return read_table(spark, source, name)
 
 
-def snapshot_scan(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def portfolio_snapshot(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The portfolio on the pinned snapshot."""
     return eligibility.on_snapshot(read_table(spark, source, "portfolio"), config.portfolio_snapshot)
 
 
-def population_filter(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def target_population(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings of individuals, in the managed areas, whose debt is of the campaign's age."""
     kept = eligibility.passing(read_table(spark, source, "portfolio"), config, ["person_type", "area", "days_overdue"])
     return kept.select(*HOLDING, "managing_area", "days_overdue")
 
 
-def exclude_codes(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def unblocked_holdings(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings that no contact block applies to. Having no code is not a block."""
     kept = eligibility.passing(read_table(spark, source, "portfolio"), config, ["blocked"])
     return kept.select(*HOLDING, "block_code")
 
 
-def threshold_eligibility(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def holdings_at_minimum(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings that reach the minimum balance of their franchise and channel."""
     kept = eligibility.passing(read_table(spark, source, "portfolio"), config, ["balance"])
     minimum = eligibility.minimum_balance(config).alias("min_balance")
     return kept.select(*HOLDING, "franchise", "channel", "book_balance", minimum)
 
 
-def product_group(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def product_groups(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings of a product that gets the letter, with the group it is reported under."""
     kept = eligibility.passing(read_table(spark, source, "portfolio"), config, ["product"])
     return kept.select(*HOLDING, eligibility.product_group(F.col("product")).alias("product_group"))
 
 
-def project_columns(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def eligible_accounts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The snapshot's eligible rows, narrowed to the columns that the campaign carries into its joins."""
     return eligibility.eligible_accounts(read_table(spark, source, "portfolio"), config)
 
 
-def round_money(spark: SparkSession, source: Source) -> DataFrame:
+def rounded_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Each holding's balance as it is tested against the minimum, and in cents, as it is ranked."""
     cents = to_cents(F.col("book_balance")).alias("rounded_balance")
     return read_table(spark, source, "portfolio").select(*HOLDING, "book_balance", cents)
 
 
-def contract_key(spark: SparkSession, source: Source) -> DataFrame:
+def notice_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The key under which each holding is looked up in the notice feeds."""
     key = keys.contract_key(F.col("account_no"), F.col("product")).alias("contract_key")
     return read_table(spark, source, "portfolio").select(*HOLDING, "product", key)
 
 
-def key_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
+def contract_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each contract's number and product as integers, with the account that the number belongs to."""
     keyed = contracts.with_account_key(read_table(spark, source, "contracts"))
     return keyed.select("contract_no", *contracts.ACCOUNT_KEY, "snapshot_day")
@@ -84,63 +84,63 @@ def active_contracts(spark: SparkSession, source: Source) -> DataFrame:
     return active.select("contract_no", "customer_key", "current_balance", "snapshot_day")
 
 
-def holder_type(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def holder_types(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Whether each customer of the master snapshot has, lacks or once had a current account."""
     return contracts.holder_types(read_table(spark, source, "customers"), config)
 
 
-def join_scaled_key(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def accounts_with_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The distinct eligible accounts with their active contracts, before customers are required."""
     portfolio, contract_rows = read_tables(spark, source, "portfolio", "contracts")
     return contracts.join_contracts(eligibility.eligible_accounts(portfolio, config).distinct(), contract_rows, config)
 
 
-def join_customer(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def contracts_with_customers(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The active contracts whose customer is in the same snapshot, with the holder type."""
     contract_rows, customers = read_tables(spark, source, "contracts", "customers")
     return contracts.join_customers(contracts.open_contracts(contract_rows, config), customers, config)
 
 
-def group_min(spark: SparkSession, source: Source) -> DataFrame:
+def lowest_email_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """The lowest e-mail rank of each customer."""
     return contacts.lowest_ranks(read_table(spark, source, "emails"))
 
 
-def drop_header_rows(spark: SparkSession, source: Source) -> DataFrame:
+def feed_without_headers(spark: SparkSession, source: Source) -> DataFrame:
     """The text notice feed without its stray header lines."""
     return notices.drop_header_rows(read_table(spark, source, "notices_ncor"))
 
 
-def cooldown_filter(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def feed_outside_cooldown(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The text notice feed without the month that is still in its cooldown."""
     return notices.outside_cooldown(read_table(spark, source, "notices_ncor"), config)
 
 
-def distinct_rows(spark: SparkSession, source: Source) -> DataFrame:
+def feed_without_copies(spark: SparkSession, source: Source) -> DataFrame:
     """The text notice feed without its repeated rows."""
     return read_table(spark, source, "notices_ncor").distinct()
 
 
-def lenient_cast(spark: SparkSession, source: Source) -> DataFrame:
+def feed_keys_as_integers(spark: SparkSession, source: Source) -> DataFrame:
     """Each key of the text notice feed beside the integer it is read as, which is null if it is not one."""
     contract_id = read_integer(F.col("contract_key")).alias("contract_id")
     return read_table(spark, source, "notices_ncor").select("contract_key", "notice_month", contract_id)
 
 
-def strict_cast(spark: SparkSession, source: Source) -> DataFrame:
+def keys_as_text(spark: SparkSession, source: Source) -> DataFrame:
     """Each holding's keys as the text that is hashed and that the suppression list is matched on."""
     return read_table(spark, source, "portfolio").selectExpr(
         *HOLDING, "string(person_root) AS root_text", "string(account_no) AS document_no"
     )
 
 
-def match_composite(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def bpf_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the second feed notified for that person and contract."""
     portfolio, bpf = read_tables(spark, source, "portfolio", "notices_bpf")
     return notices.match_bpf(_leading_accounts(portfolio, config), notices.bpf_names(bpf, config).distinct())
 
 
-def match_lenient(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def ncor_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the text feed notified for that contract."""
     portfolio, ncor = read_tables(spark, source, "portfolio", "notices_ncor")
     return notices.match_ncor(_leading_accounts(portfolio, config), notices.ncor_names(ncor, config).distinct())
@@ -150,42 +150,42 @@ def _leading_accounts(portfolio: DataFrame, config: CampaignConfig) -> DataFrame
     return selection.leading_accounts(eligibility.eligible_accounts(portfolio, config))
 
 
-def any_flag(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def notified_flags(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """For each eligible account, which feeds have notified it, and whether any has."""
     accounts = Campaign(tables_of(spark, source), config).notified_accounts()
     return accounts.select("person_root", "account_no", "contract_key", "in_bpf", "in_ncor", "notified")
 
 
-def name_fallback(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def printed_names(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """For each eligible account, both feeds' names and the one that its letter would carry."""
     named = delivery.with_debtor_name(Campaign(tables_of(spark, source), config).notified_accounts())
     return named.select("person_root", "account_no", "bpf_name", "ncor_name", "debtor_name")
 
 
-def cap_breach_flag(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def breach_flags(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Each row of the account-level cap history, with its status read as safe (0) or a breach (1)."""
     return read_table(spark, source, "cap_vq").withColumn("breach", caps.breach_flag(config.vq_safe_text))
 
 
-def rank_latest(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def ranked_loads(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The loads of each account and client, numbered from the newest, whose verdict the campaign uses."""
     return caps.ranked_loads(read_table(spark, source, "cap_vq"), config)
 
 
-def slice_and_concat(spark: SparkSession, source: Source) -> DataFrame:
+def recompleted_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Each id of the person-level cap history, cut to the root that it is linked by and completed again."""
     ids = read_table(spark, source, "cap_npc").selectExpr("tax_id AS stated_id").distinct()
     return delivery.with_tax_id(ids.withColumn("person_root", leading_root(F.col("stated_id"))))
 
 
-def join_latest_by_account(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def holdings_after_account_caps(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings that are left after the account-level cap history, each with its worst verdict."""
     campaign = Campaign(tables_of(spark, source), config)
     debts = selection.apply_account_caps(campaign.candidates(), campaign.lookups.account_verdicts)
     return debts.groupBy("person_root", "account_no").agg(F.max("vq_breach").alias("vq_breach"))
 
 
-def join_latest_by_prefix(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def people_before_contact_gate(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Each person's chosen debt with the verdict of the person-level cap history, before the contact gate."""
     campaign = Campaign(tables_of(spark, source), config)
     debts = selection.apply_account_caps(campaign.candidates(), campaign.lookups.account_verdicts)
@@ -193,35 +193,35 @@ def join_latest_by_prefix(spark: SparkSession, source: Source, config: CampaignC
     return people.select("person_root", "account_no", "book_balance", "contactable", "has_history", "npc_breach")
 
 
-def contact_gate(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def people_after_contact_gate(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The people who pass the contact gate, by having a contact or a person-level cap history."""
-    return selection.contact_gate(join_latest_by_prefix(spark, source, config))
+    return selection.contact_gate(people_before_contact_gate(spark, source, config))
 
 
-def final_gate(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def cleared_people(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The people whose largest debt has had a notice and stays under both caps, before suppression."""
     return selection.final_gate(Campaign(tables_of(spark, source), config).analytic_base())
 
 
-def zero_pad(spark: SparkSession, source: Source) -> DataFrame:
+def padded_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Every debtor's root as exactly nine digits. `was_cut` marks the roots that were longer."""
     root = F.col("person_root")
     people = delivery.debtors(read_table(spark, source, "portfolio"))
     return people.select(root, padded_root(root).alias("padded_root"), (root >= 10**ROOT_DIGITS).alias("was_cut"))
 
 
-def attach_tax_id(spark: SparkSession, source: Source) -> DataFrame:
+def holdings_with_tax_id(spark: SparkSession, source: Source) -> DataFrame:
     """Every holding with its holder's full taxpayer id. Holdings whose holder has none are dropped."""
     holdings = read_table(spark, source, "portfolio").where(delivery.has_tax_id()).select(*HOLDING)
     return delivery.with_tax_id(holdings).drop("padded_root")
 
 
-def hash_bucket(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def hash_buckets(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Every debtor's hash bucket under this run's salt."""
     people = delivery.debtors(read_table(spark, source, "portfolio"))
     return delivery.with_cohort(people, F.lit(config.salt), config).drop("treated")
 
 
-def delivery_layout(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+def treatment_records(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """A preview of the vendor's file: the treatment group's records, without writing anything."""
     return delivery.delivery_layout(Campaign(tables_of(spark, source), config).members().where("treated = 1"))

@@ -54,7 +54,8 @@ TAX_ID_VERDICTS = f"""
     FROM (
         SELECT table_name, tax_id, {eleven_digits("tax_id")} AS normal_id, count(*) AS row_count
         FROM (
-            SELECT 'notices_ncor' AS table_name, tax_id FROM notices_ncor UNION ALL SELECT 'cap_npc', tax_id FROM cap_npc
+            SELECT 'notices_ncor' AS table_name, tax_id FROM notices_ncor
+            UNION ALL SELECT 'cap_npc', tax_id FROM cap_npc
         )
         WHERE tax_id IS NOT NULL GROUP BY ALL
     )
@@ -69,7 +70,8 @@ JOIN_KEY_COVERAGE = " UNION ALL ".join(
         SELECT '{link}' AS link, (SELECT count(DISTINCT k) FROM l) AS left_keys,
             (SELECT count(DISTINCT k) FROM l SEMI JOIN r USING (k)) AS matched_keys,
             (SELECT count(DISTINCT k) FROM r ANTI JOIN l USING (k)) AS orphan_keys,
-            (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM r SEMI JOIN l USING (k) GROUP BY k)) AS max_fanout,
+            (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM r SEMI JOIN l USING (k) GROUP BY k))
+                AS max_fanout,
             (SELECT count(*) FROM l JOIN r USING (k)) AS joined_rows
     )"""
     for link, left, right in (

@@ -11,12 +11,9 @@ from dunwright.functions.keys import contract_key
 from dunwright.functions.numbers import read_integer
 from dunwright.functions.tax_ids import ROOT_DIGITS, complete_tax_id, normal_tax_id, root_of_tax_id
 from dunwright.functions.text import plain_name
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import join_in_tiles, lookup, stack
 from dunwright.session import materialize
 
-# A contract's names from the second feed are compared in shards of about this many.
-NAMES_PER_SHARD = 32
-
 
 def tax_id_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct `tax_id` of each named table, with its normal form and a verdict on its check digits."""
@@ -61,29 +58,15 @@ def notice_identity_mismatch(ncor: DataFrame, portfolio: DataFrame) -> DataFrame
 
 
 def notice_name_agreement(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
-    """The edit distance between each name that one feed gives for a contract and each that the other gives.
-
-    Names are normalised and made distinct first. A contract that still has many is cut into shards, and
-    the comparisons are spread over all tasks by shard, because their cost is not visible in their bytes.
-    """
+    """The edit distance between each distinct name that one feed gives for a contract and each of the other's."""
     feeds = {"bpf_name": bpf, "ncor_name": ncor}
     key = read_integer(F.col("contract_key")).alias("contract_key")
     raw = stack(*(rows.select(key, F.lit(feed).alias("feed"), "debtor_name") for feed, rows in feeds.items()))
-    plain = raw.dropna().distinct().select("contract_key", "feed", plain_name(F.col("debtor_name")).alias("name"))
+    plain = raw.dropna().select("contract_key", "feed", plain_name(F.col("debtor_name")).alias("name"))
     names = materialize(plain.where("name <> ''").distinct(), "notice-names")
-    left, right = (names.where(F.col("feed") == feed).selectExpr("contract_key", f"name AS {feed}") for feed in feeds)
-
-    shards = left.groupBy("contract_key").agg(F.ceil(F.count("*") / NAMES_PER_SHARD).alias("shards"))
-    own_shard = lookup(left, shards, ["contract_key"], "inner").selectExpr(
-        "contract_key", "bpf_name", "pmod(xxhash64(bpf_name), shards) AS shard"
-    )
-    every_shard = lookup(right, shards, ["contract_key"], "inner").selectExpr(
-        "contract_key", "ncor_name", "explode(sequence(0, shards - 1)) AS shard"
-    )
-    group = ["contract_key", "shard"]
-    tasks = int(bpf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = own_shard.repartition(tasks, *group).join(every_shard.repartition(tasks, *group), group)
-    measured = pairs.selectExpr(
-        "contract_key", *feeds, "if(bpf_name = ncor_name, 0, levenshtein(bpf_name, ncor_name)) AS distance"
+    sides = [names.where(F.col("feed") == feed).selectExpr("contract_key", f"name AS {feed}") for feed in feeds]
+    return (
+        join_in_tiles(*sides, "contract_key")
+        .selectExpr("*", "if(bpf_name = ncor_name, 0, levenshtein(bpf_name, ncor_name)) AS distance")
+        .selectExpr("*", "1 - distance / greatest(length(bpf_name), length(ncor_name)) AS similarity")
     )
-    return measured.selectExpr("*", "1 - distance / greatest(length(bpf_name), length(ncor_name)) AS similarity")

@@ -46,5 +46,5 @@ def status_as_of(portfolio: DataFrame, cap_vq: DataFrame, config: CampaignConfig
 def status_periods(cap_vq: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The unbroken periods that each account has spent under or over the cap."""
     return stretches(daily_verdicts(cap_vq, config), "account_no", "load_date", ["breach"]).selectExpr(
-        "account_no", "first_seen AS first_load", "last_seen AS last_load", "breach", "times_seen AS loads", "ended_on"
+        "account_no", "load_date AS first_load", "last_seen AS last_load", "breach", "times_seen AS loads", "ended_on"
     )

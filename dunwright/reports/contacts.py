@@ -39,12 +39,10 @@ def contact_listings(phones: DataFrame, emails: DataFrame) -> DataFrame:
     """Every phone and address of a known customer, as it was written (`spelling`) and in comparable form."""
     sources = {"phone": (phones, phone_digits), "email": (emails, plain_email)}
     listings = [
-        rows.select(
-            "customer_key", F.lit(kind).alias("kind"), F.col(kind).alias("spelling"), plain(F.col(kind)).alias("contact")
-        )
+        rows.withColumns({"kind": F.lit(kind), "spelling": F.col(kind), "contact": plain(F.col(kind))})
         for kind, (rows, plain) in sources.items()
     ]
-    return stack(*listings).where("customer_key IS NOT NULL")
+    return stack(*listings).where("customer_key IS NOT NULL").select("customer_key", "kind", "spelling", "contact")
 
 
 def shared_contacts(phones: DataFrame, emails: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ AUDIENCE_CHANGES = f"""
 THRESHOLD_SENSITIVITY = f"""
     WITH tried AS (
         SELECT *, book_balance::DECIMAL(38, 4) * 100 >= min_balance * pct AS qualifies,
-            1 = row_number() OVER (PARTITION BY pct, franchise, channel, account_no ORDER BY book_balance DESC) AS is_top
+            1 = row_number() OVER (PARTITION BY pct, franchise, channel, account_no ORDER BY book_balance DESC)
+                AS is_top
         FROM (SELECT *, unnest([50, 75, 100, 125, 150, 200]) AS pct FROM ({EXCLUSION_REASONS}))
         WHERE reason IN ('eligible', 'balance') AND account_no IS NOT NULL
     )
@@ -113,8 +114,10 @@ PERSON_EXPOSURE = """
         (sum(balance) - lag(sum(balance)) OVER (PARTITION BY person_root ORDER BY snapshot_day))::DECIMAL(29, 4)
             AS balance_change
     FROM (
-        SELECT person_root, snapshot_day, account_no, coalesce(max(book_balance), 0) AS balance, max(days_overdue) AS days
-        FROM portfolio WHERE person_root IS NOT NULL AND account_no IS NOT NULL AND snapshot_day IS NOT NULL GROUP BY ALL
+        SELECT person_root, snapshot_day, account_no, coalesce(max(book_balance), 0) AS balance,
+            max(days_overdue) AS days
+        FROM portfolio WHERE person_root IS NOT NULL AND account_no IS NOT NULL AND snapshot_day IS NOT NULL
+        GROUP BY ALL
     )
     GROUP BY person_root, snapshot_day
 """
@@ -143,13 +146,16 @@ AUDIT_SAMPLE = """
             SELECT DISTINCT franchise, channel, account_no FROM portfolio
             WHERE snapshot_day = 20260109 AND account_no IS NOT NULL
         )
-        QUALIFY 25 >= row_number() OVER (PARTITION BY franchise, channel ORDER BY md5(account_no || 'audit'), account_no)
+        QUALIFY 25 >= row_number() OVER (
+            PARTITION BY franchise, channel ORDER BY md5(account_no || 'audit'), account_no
+        )
     )
 """
 
 _MONTHLY_MOVES = """
     monthly AS (
-        SELECT account_no, snapshot_day, max(book_balance) AS balance, dense_rank() OVER (ORDER BY snapshot_day) AS turn,
+        SELECT account_no, snapshot_day, max(book_balance) AS balance,
+            dense_rank() OVER (ORDER BY snapshot_day) AS turn,
             CASE WHEN max(days_overdue) < 90 THEN 'early' WHEN max(days_overdue) < 365 THEN 'campaign' ELSE 'late' END
                 AS band
         FROM portfolio WHERE account_no IS NOT NULL AND days_overdue IS NOT NULL AND snapshot_day::VARCHAR LIKE '%09'
@@ -284,7 +290,8 @@ CAP_STATUS_PERIODS = f"""
     FROM (
         SELECT *, (
             SELECT min(load_date) FROM verdicts later
-            WHERE later.account_no = this.account_no AND later.load_date > this.load_date AND later.breach <> this.breach
+            WHERE later.account_no = this.account_no AND later.load_date > this.load_date
+                AND later.breach <> this.breach
         ) AS ended_on
         FROM verdicts this
     )

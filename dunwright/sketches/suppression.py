@@ -27,8 +27,8 @@ def _block(blocks: int) -> Column:
 
 def _mask(word: int) -> Column:
     """The two bits that an account sets in one word of its block."""
-    first, second = (f"shiftleft(1L, int(pmod(xxhash64(account_no, {word}, {bit}), {BITS_PER_WORD})))" for bit in (0, 1))
-    return F.expr(f"{first} | {second}")
+    places = [f"int(pmod(xxhash64(account_no, {word}, {bit}), {BITS_PER_WORD}))" for bit in (0, 1)]
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
 def store_suppression_filter(sent_letters: DataFrame, output: str) -> None:

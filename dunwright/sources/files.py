@@ -18,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._resolve(name))
+
     def names(self, pattern: str) -> list[str]:
         """The base names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._resolve(pattern)) or ()]

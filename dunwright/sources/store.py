@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -28,6 +28,9 @@ from dunwright.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+# Values of the partition column: integers or plain words.
+Partitions = Collection[int | str | None]
+
 # The folder name that Spark gives to the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +43,10 @@ class _Commit:
     progress: Any = None
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"
+
+
 class StoredTable:
     """A table of files that changes in atomic steps, optionally divided by one column."""
 
@@ -50,6 +57,7 @@ class StoredTable:
         self._root = Folder(spark, path)
         self._partition_by = partition_by
         self._format = file_format
+        self._known = _Commit()
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Start the table without rows, unless it exists already."""
@@ -59,16 +67,16 @@ class StoredTable:
         return self
 
     def exists(self) -> bool:
-        """Whether a write has ever been completed."""
+        """Whether the table has been created, or a write to it completed."""
         return self._last_commit().number > 0
 
     def progress(self) -> Any:
         """The JSON value that was committed with the last write, which tells a restart where to resume."""
         return self._last_commit().progress
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self._root.path}/{name}" for name in self._last_commit().folders]
+    def folders(self, partitions: Partitions | None = None) -> list[str]:
+        """The folders that hold the current rows of the given partitions, or of the whole table."""
+        return [f"{self._root.path}/{name}" for name in self._folder_names(self._last_commit(), partitions)]
 
     def folder_sizes(self) -> list[int]:
         """The bytes in each current folder, oldest first."""
@@ -79,15 +87,15 @@ class StoredTable:
         used = {name.split("/")[0] for name in self._last_commit().folders}
         return [f"{self._root.path}/{name}" for name in self._root.names("commit=*") if name not in used]
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the partition column reads only the matching folders."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows. A filter on the partition column skips the other folders; `partitions` never lists them."""
         commit = self._last_commit()
         if not commit.number:
             raise FileNotFoundError(f"No write to {self._root.path} has been completed.")
         schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
+        paths = [f"{self._root.path}/{name}" for name in self._folder_names(commit, partitions)]
+        if not paths:
             return small_table(self._spark, [], schema)
-        paths = [f"{self._root.path}/{name}" for name in commit.folders]
         reader = self._format.reader(self._spark, schema).option("basePath", self._root.path)
         return reader.load(paths).select(*schema.names)
 
@@ -95,15 +103,23 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._commit(self._last_commit(), [], rows, progress)
 
-    def append(self, rows: DataFrame, progress: Any = None, replacing: Iterable[int | str | None] = ()) -> None:
+    def append(self, rows: DataFrame, progress: Any = None, replacing: Partitions = ()) -> None:
         """Add `rows`, and in the same step drop what the partitions in `replacing` held before."""
         last = self._last_commit()
-        dropped = tuple(f"/{self._partition_by}={NULL_PARTITION if value is None else value}" for value in replacing)
-        self._commit(last, [name for name in last.folders if not name.endswith(dropped)], rows, progress)
+        dropped = set(self._folder_names(last, replacing))
+        self._commit(last, [name for name in last.folders if name not in dropped], rows, progress)
+
+    def _folder_names(self, commit: _Commit, partitions: Partitions | None) -> list[str]:
+        if partitions is None:
+            return commit.folders
+        wanted = {f"{self._partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
+        return [name for name in commit.folders if name.split("/")[-1] in wanted]
 
     def _last_commit(self) -> _Commit:
-        name = self._root.last_name("_commits/*.json")
-        return _Commit(**json.loads(self._root.read_text(f"_commits/{name}"))) if name else _Commit()
+        may_be_stale = not self._known.number or self._root.has(_commit_file(self._known.number + 1))
+        if may_be_stale and (name := self._root.last_name("_commits/*.json")):
+            self._known = _Commit(**json.loads(self._root.read_text(f"_commits/{name}")))
+        return self._known
 
     def _commit(self, last: _Commit, kept: list[str], rows: DataFrame, progress: Any) -> None:
         number = last.number + 1
@@ -113,7 +129,8 @@ class StoredTable:
             log.info("Stored %s/%s", self._root.path, name)
 
     def _publish(self, commit: _Commit) -> None:
-        self._root.publish_text(f"_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._root.publish_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._known = commit
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         writer = self._format.writer(rows)

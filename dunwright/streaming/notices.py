@@ -10,7 +10,7 @@ from dunwright.functions.keys import contract_key
 from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.notices import BPF_KEY, actioned_notices
 from dunwright.operators.suppression import without_mailed
-from dunwright.operators.timeline import in_periods_of
+from dunwright.operators.timeline import calendar_of
 from dunwright.operators.upserts import append_new
 from dunwright.session import materialize
 from dunwright.sources.store import StoredTable
@@ -39,7 +39,7 @@ def queue_unsent_notices(
 
     def apply_batch(notices: DataFrame, _batch_no: int) -> None:
         matches = notices.distinct().join(unmailed, list(BPF_KEY)).select("person_root", "account_no", "notice_month")
-        append_new(queue, matches, matches.columns, within=in_periods_of(notices, "notice_month"))
+        append_new(queue, matches, matches.columns, within=calendar_of(notices, "notice_month"))
 
     run_batches(actioned_notices(bpf, config).select(*BPF_KEY, "notice_month"), apply_batch, output, every)
     return queue.read()

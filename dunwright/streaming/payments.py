@@ -7,32 +7,60 @@ what they have seen in a table divided by month instead, and a batch reads only
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.functions.dates import month_of, utc_date
 from dunwright.functions.numbers import exact_sum
-from dunwright.measurement.attribution import REACH_DAYS
 from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.payments import REACH_DAYS
 from dunwright.operators.suppression import dated_letters
 from dunwright.operators.timeline import calendar_of, join_in_period
-from dunwright.operators.upserts import KeyedTable
+from dunwright.operators.upserts import compact
 from dunwright.sources.store import StoredTable
 from dunwright.streaming.runner import run_batches
 
 # A payment that is booked more than this long after it was paid counts as late.
 LATE_AFTER = timedelta(hours=24)
 
-RESPONSE_SCHEMA = "payment_id bigint, sent_date date, account_no bigint, amount decimal(18,2), days_after int"
+TOTALS_SCHEMA = """
+    pay_date date, pay_method string, entries bigint, received decimal(28,2), reversed decimal(28,2),
+    late_entries bigint
+"""
+RESPONSE_SCHEMA = """
+    payment_id bigint, sent_date date, account_no bigint, amount decimal(18,2), days_after int, month int
+"""
+
+
+class SeenRows:
+    """The rows that a stream has delivered, by the month of their `day`, with the batches that brought them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path, partition_by="month")
+
+    def add(self, batch: DataFrame, batch_no: int, key: str, months: list[int]) -> DataFrame:
+        """Remember a batch, and return the distinct rows of `months` that share a `key` with it.
+
+        `is_new` marks the rows that no earlier batch brought. Adding a batch again gives the same answer.
+        """
+        self._table.append(batch.distinct().withColumns({"batch_no": F.lit(batch_no), "month": month_of(F.col("day"))}))
+        compact(self._table, months)
+        related = lookup(self._table.read(months), batch.select(key).distinct(), [key], "left_semi")
+        return related.groupBy(*batch.columns).agg((F.min("batch_no") == batch_no).alias("is_new"))
+
+
+def _months_near(batch: DataFrame, days: int = 0) -> list[int]:
+    """The months that have a date at most `days` from one of the batch's."""
+    months = F.transform(F.sequence(F.date_sub("day", days), F.date_add("day", days)), month_of)
+    return calendar_of(batch.select("day").distinct().select(F.explode(months).alias("month")), "month")
 
 
 def track_daily_recovery(payments: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """The money received and reversed per UTC day and payment method, each payment counted once.
+    """The money received and reversed per UTC day and payment method.
 
-    The totals of every day that a batch touches are worked out anew, which corrects them for late rows.
+    Each payment is added once to the stored totals of the day on which it was paid, however late it comes.
     """
     delay = F.unix_micros("booked_at") - F.unix_micros("paid_at")
     entries = payments.select(
@@ -42,26 +70,36 @@ def track_daily_recovery(payments: DataFrame, output: str, every: str | None = N
         utc_date(F.col("paid_at")).alias("day"),
         (delay > LATE_AFTER // timedelta(microseconds=1)).alias("is_late"),
     )
-    spark = payments.sparkSession
-    seen = StoredTable(spark, f"{output}/seen", partition_by="month")
-    totals = KeyedTable(spark, f"{output}/totals", _daily_totals(entries).schema, ["pay_date", "pay_method"])
+    seen = SeenRows(payments.sparkSession, f"{output}/seen")
+    totals = StoredTable(payments.sparkSession, f"{output}/totals").create(TOTALS_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        seen.append(batch.distinct().withColumn("month", month_of(F.col("day"))))
-        touched = seen.read().where(_on_days(calendar_of(batch, "day")))
-        totals.upsert(_daily_totals(touched.distinct()), batch_no)
+        if totals.progress() != batch_no:
+            new = seen.add(batch, batch_no, "payment_id", _months_near(batch)).where("is_new")
+            totals.replace(_with_payments(totals.read(), new), batch_no)
 
     run_batches(entries, apply_batch, output, every)
     return totals.read()
 
 
-def _daily_totals(entries: DataFrame) -> DataFrame:
-    amount = F.col("amount")
-    return entries.groupBy(F.col("day").alias("pay_date"), "pay_method").agg(
-        F.count("*").alias("entries"),
-        exact_sum(F.when(amount > 0, amount), "decimal(28,2)").alias("received"),
-        exact_sum(F.when(amount < 0, amount), "decimal(28,2)").alias("reversed"),
-        F.count_if("is_late").alias("late_entries"),
+def _with_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
+    additions = payments.selectExpr(
+        "day AS pay_date",
+        "pay_method",
+        "1 AS entries",
+        "greatest(amount, 0) AS received",
+        "least(amount, 0) AS reversed",
+        "int(is_late) AS late_entries",
+    )
+    return (
+        stack(totals, additions)
+        .groupBy("pay_date", "pay_method")
+        .agg(
+            F.sum("entries").alias("entries"),
+            exact_sum(F.col("received"), "decimal(28,2)").alias("received"),
+            exact_sum(F.col("reversed"), "decimal(28,2)").alias("reversed"),
+            F.sum("late_entries").alias("late_entries"),
+        )
     )
 
 
@@ -79,41 +117,26 @@ def match_letter_payments(
             "account_no", utc_date(F.col("paid_at")).alias("day"), "payment_id", "amount"
         ),
     )
-    seen = StoredTable(events.sparkSession, f"{output}/seen", partition_by="month")
-    responses = StoredTable(events.sparkSession, f"{output}/responses").create(RESPONSE_SCHEMA)
+    seen = SeenRows(events.sparkSession, f"{output}/seen")
+    responses = StoredTable(events.sparkSession, f"{output}/responses", partition_by="month").create(RESPONSE_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if responses.progress() == batch_no:
-            return
-        seen.append(batch.distinct().withColumns({"batch_no": F.lit(batch_no), "month": month_of(F.col("day"))}))
-        nearby = seen.read().where(_on_days(_within(calendar_of(batch, "day"), reach_days)))
-        affected = lookup(nearby, batch.select("account_no").distinct(), ["account_no"], "left_semi")
-        first_seen = affected.groupBy(*batch.columns).agg((F.min("batch_no") == batch_no).alias("is_new"))
-        responses.append(_new_pairs(first_seen, reach_days), batch_no)
+        if responses.progress() != batch_no:
+            months = _months_near(batch, reach_days)
+            pairs = _new_pairs(seen.add(batch, batch_no, "account_no", months), reach_days)
+            responses.append(pairs.withColumn("month", month_of(F.col("sent_date"))), batch_no)
+            compact(responses, months)
 
     run_batches(events, apply_batch, output, every)
-    return responses.read()
+    return responses.read().drop("month")
 
 
 def _new_pairs(events: DataFrame, reach_days: int) -> DataFrame:
-    letters = events.where("payment_id IS NULL").selectExpr(
+    letters = events.where("amount IS NULL").selectExpr(
         "account_no", "day AS sent_date", f"date_add(day, {reach_days}) AS last_day", "is_new AS is_new_letter"
     )
-    paid = events.where("payment_id IS NOT NULL")
+    paid = events.where("amount IS NOT NULL")
     pairs = join_in_period(paid, letters, "account_no", "day", ("sent_date", "last_day"), reach_days + 1, "inner")
     return pairs.where("is_new OR is_new_letter").selectExpr(
         "payment_id", "sent_date", "account_no", "amount", "datediff(day, sent_date) AS days_after"
     )
-
-
-def _within(days: Collection[date], distance: int) -> set[date]:
-    """The dates that lie at most `distance` days from one of `days`."""
-    numbers = {day.toordinal() + step for day in days for step in range(-distance, distance + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
-
-
-def _on_days(days: Collection[date]) -> Column:
-    """A filter for `days` that also names their months, so that the other months' folders are skipped."""
-    return F.col("month").isin(sorted({day.year * 100 + day.month for day in days})) & F.expr(
-        f"unix_date(day) IN ({', '.join([str((day - date(1970, 1, 1)).days) for day in days] or ['NULL'])})"
-    )

@@ -155,7 +155,7 @@ LEFT_OUT = {
     "a negative root": Case(portfolio={"person_root": -7}, notices_ncor={}),
     "the larger debt was not notified": Case().and_also("person", portfolio=debt(90_000), notices_bpf=[]),
     "the larger debt was mailed": Case().and_also("person", portfolio=debt(90_000), sent_letters={}),
-    "an unknown joint holder ranks first": Case(cap_vq={}).and_also("account", portfolio=debt(90_000, person_root=None)),
+    "a rootless co-holder ranks first": Case(cap_vq={}).and_also("account", portfolio=debt(90_000, person_root=None)),
 }
 
 PRINTED = {
@@ -168,7 +168,7 @@ PRINTED = {
         {"TELEFONE_COMPLET": "ten"},
     ),
     "tied addresses give one record": (Case(emails=[{"email": "b"}, {"email": "a"}]), {"EMAIL_CLIENTE": "a"}),
-    "the text feed's name fills in": (Case(notices_bpf={"debtor_name": None}, notices_ncor={}), {"RAZAO_SOCIAL": "RUI"}),
+    "the other name fills in": (Case(notices_bpf={"debtor_name": None}, notices_ncor={}), {"RAZAO_SOCIAL": "RUI"}),
     "an empty name is a name": (Case(notices_bpf={"debtor_name": ""}, notices_ncor={}), {"NOME_COMPLETO": ""}),
     "the current balance is printed, rounded": (Case(), {"VALOR_DIVIDA": Decimal("61000.01")}),
     "a treated person": (

@@ -100,6 +100,11 @@ def test_a_backfill_redoes_only_what_it_must(spark, messy, output, stopped_befor
     assert_matches_sql(redone, messy, expected_sql.CAMPAIGN_BACKFILL)
     assert changed_since(finished) == [9]
 
+    finished = folders()
+    new_salt = frame(spark, "campaign_runs", [(*RUNS[0][:-1], "campaign_c"), *RUNS[1:]])
+    runs.backfill(Tables(spark, messy, {"campaign_runs": new_salt}), output)
+    assert changed_since(finished) == [1]
+
 
 def test_waves_continue_with_the_first_unfinished_run(spark, messy, output, stopped_before_commit):
     with stopped_before_commit("suppression_list", after=2):

@@ -33,41 +33,41 @@ STATEMENTS = {
     plans.sent_letters_merge: plans_sql.MERGED_SENT_LETTERS,
     plans.campaign_backfill: plans_sql.CAMPAIGN_BACKFILL,
     plans.campaign_waves: plans_sql.CAMPAIGN_WAVES,
-    steps.scan_table: plans_sql.CUSTOMER_TABLE,
-    steps.snapshot_scan: plans_sql.PORTFOLIO_SNAPSHOT,
-    steps.population_filter: plans_sql.TARGET_POPULATION,
-    steps.exclude_codes: plans_sql.UNBLOCKED_HOLDINGS,
-    steps.threshold_eligibility: plans_sql.HOLDINGS_AT_MINIMUM,
-    steps.product_group: plans_sql.PRODUCT_GROUPS,
-    steps.project_columns: plans_sql.ELIGIBLE_ACCOUNTS,
-    steps.round_money: plans_sql.ROUNDED_BALANCES,
-    steps.contract_key: plans_sql.NOTICE_KEYS,
-    steps.key_arithmetic: plans_sql.CONTRACT_ACCOUNTS,
+    steps.input_table: plans_sql.CUSTOMER_TABLE,
+    steps.portfolio_snapshot: plans_sql.PORTFOLIO_SNAPSHOT,
+    steps.target_population: plans_sql.TARGET_POPULATION,
+    steps.unblocked_holdings: plans_sql.UNBLOCKED_HOLDINGS,
+    steps.holdings_at_minimum: plans_sql.HOLDINGS_AT_MINIMUM,
+    steps.product_groups: plans_sql.PRODUCT_GROUPS,
+    steps.eligible_accounts: plans_sql.ELIGIBLE_ACCOUNTS,
+    steps.rounded_balances: plans_sql.ROUNDED_BALANCES,
+    steps.notice_keys: plans_sql.NOTICE_KEYS,
+    steps.contract_accounts: plans_sql.CONTRACT_ACCOUNTS,
     steps.active_contracts: plans_sql.ACTIVE_CONTRACTS,
-    steps.holder_type: plans_sql.HOLDER_TYPES,
-    steps.join_scaled_key: plans_sql.ACCOUNTS_WITH_CONTRACTS,
-    steps.join_customer: plans_sql.CONTRACTS_WITH_CUSTOMERS,
-    steps.group_min: plans_sql.LOWEST_EMAIL_RANKS,
-    steps.drop_header_rows: plans_sql.FEED_WITHOUT_HEADERS,
-    steps.cooldown_filter: plans_sql.FEED_OUTSIDE_COOLDOWN,
-    steps.distinct_rows: plans_sql.FEED_WITHOUT_COPIES,
-    steps.lenient_cast: plans_sql.FEED_KEYS_AS_INTEGERS,
-    steps.strict_cast: plans_sql.KEYS_AS_TEXT,
-    steps.match_composite: plans_sql.BPF_MATCHES,
-    steps.match_lenient: plans_sql.NCOR_MATCHES,
-    steps.any_flag: plans_sql.NOTIFIED_FLAGS,
-    steps.name_fallback: plans_sql.PRINTED_NAMES,
-    steps.cap_breach_flag: plans_sql.BREACH_FLAGS,
-    steps.rank_latest: plans_sql.RANKED_LOADS,
-    steps.slice_and_concat: plans_sql.RECOMPLETED_TAX_IDS,
-    steps.join_latest_by_account: plans_sql.HOLDINGS_AFTER_ACCOUNT_CAPS,
-    steps.join_latest_by_prefix: plans_sql.PEOPLE_BEFORE_CONTACT_GATE,
-    steps.contact_gate: plans_sql.PEOPLE_AFTER_CONTACT_GATE,
-    steps.final_gate: plans_sql.CLEARED_PEOPLE,
-    steps.zero_pad: plans_sql.PADDED_ROOTS,
-    steps.attach_tax_id: plans_sql.HOLDINGS_WITH_TAX_ID,
-    steps.hash_bucket: plans_sql.HASH_BUCKETS,
-    steps.delivery_layout: plans_sql.TREATMENT_RECORDS,
+    steps.holder_types: plans_sql.HOLDER_TYPES,
+    steps.accounts_with_contracts: plans_sql.ACCOUNTS_WITH_CONTRACTS,
+    steps.contracts_with_customers: plans_sql.CONTRACTS_WITH_CUSTOMERS,
+    steps.lowest_email_ranks: plans_sql.LOWEST_EMAIL_RANKS,
+    steps.feed_without_headers: plans_sql.FEED_WITHOUT_HEADERS,
+    steps.feed_outside_cooldown: plans_sql.FEED_OUTSIDE_COOLDOWN,
+    steps.feed_without_copies: plans_sql.FEED_WITHOUT_COPIES,
+    steps.feed_keys_as_integers: plans_sql.FEED_KEYS_AS_INTEGERS,
+    steps.keys_as_text: plans_sql.KEYS_AS_TEXT,
+    steps.bpf_matches: plans_sql.BPF_MATCHES,
+    steps.ncor_matches: plans_sql.NCOR_MATCHES,
+    steps.notified_flags: plans_sql.NOTIFIED_FLAGS,
+    steps.printed_names: plans_sql.PRINTED_NAMES,
+    steps.breach_flags: plans_sql.BREACH_FLAGS,
+    steps.ranked_loads: plans_sql.RANKED_LOADS,
+    steps.recompleted_tax_ids: plans_sql.RECOMPLETED_TAX_IDS,
+    steps.holdings_after_account_caps: plans_sql.HOLDINGS_AFTER_ACCOUNT_CAPS,
+    steps.people_before_contact_gate: plans_sql.PEOPLE_BEFORE_CONTACT_GATE,
+    steps.people_after_contact_gate: plans_sql.PEOPLE_AFTER_CONTACT_GATE,
+    steps.cleared_people: plans_sql.CLEARED_PEOPLE,
+    steps.padded_roots: plans_sql.PADDED_ROOTS,
+    steps.holdings_with_tax_id: plans_sql.HOLDINGS_WITH_TAX_ID,
+    steps.hash_buckets: plans_sql.HASH_BUCKETS,
+    steps.treatment_records: plans_sql.TREATMENT_RECORDS,
     loads.actioned_notices: loads_sql.ACTIONED_NOTICES,
     loads.portfolio_snapshot_load: loads_sql.PORTFOLIO_CONTROL_TOTALS,
     loads.contract_versions: loads_sql.CONTRACT_VERSIONS,

@@ -93,7 +93,7 @@ def test_buckets_hash_the_salt_as_utf8(check):
 
 
 def test_days_as_dates(check):
-    invalid = dict.fromkeys([20250229, 20261301, 20260100, 20260132, 0, -20260109, 2**31 - 1, None])
+    invalid = dict.fromkeys([20250229, 20261301, 20260100, 20260132, 260109, 0, -20260109, 2**31 - 1, None])
     check(dates.date_of_day, "int", {20240229: date(2024, 2, 29), 20261231: date(2026, 12, 31), **invalid})
 
 

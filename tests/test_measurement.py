@@ -48,7 +48,8 @@ def test_the_adjusted_effect_is_ordinary_least_squares(spark, request, tables):
 @pytest.mark.parametrize(("rows", "second_term"), [(0, "id * id"), (3, "id * id"), (50, "0.1D"), (50, "0.1D * id + 3")])
 def test_a_fit_that_is_not_determined_has_no_estimates(spark, rows, second_term):
     data = spark.range(rows).selectExpr("id % 2 AS y", "id AS a", f"{second_term} AS b")
-    assert rows_of(least_squares(data, "y", ["a", "b"])) == [(term, rows, None, None) for term in ("a", "b", "intercept")]
+    fit = least_squares(data, "y", ["a", "b"])
+    assert rows_of(fit) == [(term, rows, None, None) for term in ("a", "b", "intercept")]
 
 
 @pytest.mark.parametrize("members_per_shard", [50_000, 100])
@@ -73,12 +74,13 @@ def test_the_interval_matches_plain_resampling(spark, sample, cohorts, members_p
 
 def test_there_is_no_interval_without_both_cohorts(spark, sample, empty, cohorts):
     control = members_of(cohort_files(spark, cohorts).read()).where("treated = 0 AND debt > 0")
-    assert rows_of(uplift_bootstrap(control, Tables(spark, sample)["payments"])) == [(control.count(), None, None, None)]
+    one_sided = uplift_bootstrap(control, Tables(spark, sample)["payments"])
+    assert rows_of(one_sided) == [(control.count(), None, None, None)]
     assert rows_of(queries.uplift_bootstrap(spark, empty)) == [(0, None, None, None)]
 
 
 def test_a_constant_feature_has_no_standardised_difference(spark):
-    rows = [(number % 2, Decimal("0.10") + number % 2, None if number > 2 else 5, 1, number % 3) for number in range(300)]
+    rows = [(n % 2, Decimal("0.10") + n % 2, None if n > 2 else 5, 1, n % 3) for n in range(300)]
     members = small_table(spark, rows, "treated int, debt decimal(18,2), age_days int, has_phone int, has_email int")
     assert_same_rows(
         cohort_balance(members.repartition(7)).select("feature", "n_treatment", "std_difference").collect(),

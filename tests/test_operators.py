@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import ascending, descending, latest
 from dunwright.operators.components import component_roots
-from dunwright.operators.keyed import GROUP_LIMIT_SETTING, first_per_key, join_nulls_equal, lookup, top_per_key
+from dunwright.operators.keyed import (
+    GROUP_LIMIT_SETTING,
+    first_per_key,
+    join_in_tiles,
+    join_nulls_equal,
+    lookup,
+    top_per_key,
+)
 from dunwright.operators.numbering import number_by_class
 from dunwright.operators.timeline import join_in_period, pair_successive, stretches
 from dunwright.plans.expected_sql import LARGEST_PER_PERSON
@@ -26,6 +33,14 @@ def test_a_lookup_is_an_ordinary_join(spark, how):
     assert rows_of(lookup(rows, table, ["k", "t"], how)) == rows_of(rows.join(table, ["k", "t"], how))
 
 
+def test_a_tiled_join_gives_every_match_once_and_spreads_them(spark):
+    left = spark.range(100).selectExpr("if(id < 80, 0, nullif(id, 99)) AS k", "id AS x")
+    right = spark.range(50, 150).selectExpr("CASE WHEN id < 90 THEN 0 WHEN id > 120 THEN 85 ELSE id END k", "id AS y")
+    joined = join_in_tiles(left, right, "k", tile_side=4)
+    assert rows_of(joined) == rows_of(left.join(right, "k"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < joined.count() / 4
+
+
 def test_null_keys_can_be_made_to_match(spark):
     rows = small_table(spark, [(None, 1), ("a", 2)], "k string, x int")
     assert rows_of(join_nulls_equal(rows, small_table(spark, [(None, 3)], "k string, y int"), ["k"])) == [(None, 1, 3)]
@@ -60,7 +75,8 @@ def test_successive_periods_include_one_without_rows(spark):
 
 def test_a_stretch_outlasts_gaps_and_may_be_null(spark):
     rows = small_table(spark, [(1, 1, None), (1, 5, None), (1, 6, "x"), (1, 9, None)], "k int, t int, state string")
-    assert rows_of(stretches(rows, "k", "t", ["state"])) == [
+    columns = ["k", "stretch_no", "state", "t", "last_seen", "times_seen", "ended_on"]
+    assert rows_of(stretches(rows, "k", "t", ["state"]), *columns) == [
         (1, 1, None, 1, 5, 2, 6),
         (1, 2, "x", 6, 6, 1, 9),
         (1, 3, None, 9, 9, 1, None),

@@ -38,7 +38,7 @@ def test_a_snapshot_is_read_from_its_own_folder_only(spark, sample, output):
     assert re.search(r"PartitionFilters: \[[^]]*snapshot_day#\d+ = 20260109", plan)
 
 
-def test_a_hot_key_is_split_in_each_of_two_lookups(spark, configure):
+def test_a_hot_key_is_split_whatever_follows_the_lookup(spark, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -48,15 +48,19 @@ def test_a_hot_key_is_split_in_each_of_two_lookups(spark, configure):
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     first, second = (rows.groupBy("key").agg(total("value").alias(total.__name__)) for total in (F.min, F.max))
-    joined = lookup(lookup(rows, first, ["key"]), second, ["key"]).where("value + 0.0 > min OR max IS NULL")
+    joined = lookup(lookup(rows, first, ["key"]), second, ["key"])
     joined.collect()
     assert plan_of(joined).count("skew=true") == 2
 
+    regrouped = lookup(rows, first, ["key"], "left_semi").distinct()
+    regrouped.collect()
+    assert "skew=true" in plan_of(regrouped)
+
 
 def test_a_crowded_account_does_not_multiply(spark, sample):
-    plain = Tables(spark, sample)
+    plain, seven = Tables(spark, sample), F.lit(7).cast("long")
     crowded = {
-        "portfolio": plain["portfolio"].withColumns(dict.fromkeys(["account_no", "product_code"], F.lit(7).cast("long"))),
+        "portfolio": plain["portfolio"].withColumns({"account_no": seven, "product_code": seven}),
         "contracts": plain["contracts"].withColumns({"contract_no": F.lit("70000"), "product_code": F.lit("7")}),
         "notices_ncor": plain["notices_ncor"].withColumn("contract_key", F.lit("70000")),
     }

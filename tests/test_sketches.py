@@ -71,7 +71,7 @@ def test_placeholders_are_found_and_rare_values_are_not(spark, folder):
 
 
 def test_the_cut_holds_among_very_many_values(spark):
-    values = spark.range(1_000_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS v")
+    values = spark.range(1_000_000).selectExpr("if(id % 100 = 0, -1, if(id % 201 = 1, -2, id)) AS v")
     assert rows_of(frequent_values(values, "v"), "key_value") == [("-1",)]
 
 

@@ -22,7 +22,8 @@ CUSTOMERS = [("K1", "1", "20260114"), ("K2", None, "20260115")]
 def test_a_table_can_come_from_a_path_the_catalog_or_a_load(spark, output):
     rows = frame(spark, "customers", CUSTOMERS)
     rows.write.partitionBy("snapshot_day").parquet(f"{output}/by_day")
-    rows.selectExpr("1 AS extra", "snapshot_day", "holder_code", "customer_key AS CUSTOMER_KEY").createTempView("master")
+    rearranged = rows.selectExpr("1 AS extra", "snapshot_day", "holder_code", "customer_key AS CUSTOMER_KEY")
+    rearranged.createTempView("master")
     store(rows, f"{output}/loaded")
     for location in (rows, f"{output}/by_day", "catalog:master", f"stored:{output}/loaded"):
         table = Tables(spark, locations={"customers": location})["customers"]

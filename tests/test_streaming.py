@@ -1,5 +1,7 @@
 """The streaming jobs, fed with late and repeated made-up rows and stopped in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -7,6 +9,7 @@ from functools import partial
 import pytest
 
 from dunwright.config import DEFAULT
+from dunwright.operators import upserts
 from dunwright.streaming import queries, runner
 from tests.building import instant, write_file, write_tables
 from tests.comparing import rows_of
@@ -14,8 +17,12 @@ from tests.comparing import rows_of
 
 @pytest.fixture(params=["before its result is stored", "after its result is stored"])
 def deliver(request, spark, tmp_path, output, stopped_before_commit, monkeypatch):
-    """Run a job once per delivery of files and give its last result. The second batch is stopped once."""
+    """Run a job once per delivery of files and give its last result.
+
+    The second batch is stopped once, and folders are merged as early as they can be.
+    """
     landing = tmp_path / "landing"
+    monkeypatch.setattr(upserts, "MAX_FOLDERS", 1)
 
     def stop_after_storing(job) -> None:
         def run_and_stop(stream, apply_batch, *rest):
@@ -90,7 +97,7 @@ def test_a_notice_is_queued_once(deliver, tmp_path):
     def notice(key, month, root="001"):
         return key, "1", root, None, 1, month
 
-    held = [{"person_root": 1, "account_no": number, "product": "CARTAO", "snapshot_day": 20260109} for number in (7, 8)]
+    held = [{"person_root": 1, "account_no": no, "product": "CARTAO", "snapshot_day": 20260109} for no in (7, 8)]
     static = write_tables(tmp_path / "static", {"portfolio": held * 2, "sent_letters": [("8", None), ("07", None)]})
     result = deliver(
         partial(queries.stream_unsent_notices, source=static),
@@ -125,6 +132,23 @@ def test_letters_and_payments_match_whichever_comes_first(deliver):
     assert result == [(1, january, 7, 5, 30), (1, march, 7, 5, 0), (3, march, 7, 6, 1)]
 
 
+def test_a_watching_job_takes_up_files_until_it_is_stopped(spark, tmp_path, output):
+    (tmp_path / "phones").mkdir()
+    write_file(tmp_path / "upload.parquet", "phones", [("K1", "first", None, None)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(queries.stream_best_phone, spark, str(tmp_path), output, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            (tmp_path / "phones" / "new.parquet").hardlink_to(tmp_path / "upload.parquet")
+            while query.isActive and not any(report.numInputRows for report in query.recentProgress):
+                time.sleep(0.05)
+        finally:
+            query.stop()
+    assert rows_of(job.result()) == [("K1", "first", 1)]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, output):
     (tmp_path / "phones").mkdir()
     result = queries.stream_best_phone(spark, str(tmp_path), output)
