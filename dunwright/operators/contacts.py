@@ -9,7 +9,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_decimal, read_integer
 from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import first_per_key, lookup, stack
+from dunwright.operators.keyed import first_per_key, lookup, restore_copies, stack
 
 # The oldest scoring date wins, and the score only breaks ties within it.
 PHONE_ORDER = (ascending("ref_date"), descending("score"), ascending("phone"))
@@ -38,9 +38,14 @@ def lowest_ranks(emails: DataFrame) -> DataFrame:
 
 def best_email(emails: DataFrame) -> DataFrame:
     """Every row at its customer's lowest rank, ties included. Customers without a rank get one empty row."""
-    lowest = lowest_ranks(emails)
-    ranked = lookup(emails, lowest, ["customer_key", "email_rank"], "left_semi")
-    return stack(ranked, lowest.where("email_rank IS NULL"))
+    unranked = lowest_ranks(emails).where("email_rank IS NULL")
+    return stack(restore_copies(_tied_addresses(emails), "count"), unranked)
+
+
+def _tied_addresses(emails: DataFrame) -> DataFrame:
+    """The distinct rows at each customer's lowest rank, with their `count`."""
+    counted = emails.groupBy(*emails.columns).count()
+    return lookup(counted, lowest_ranks(emails), ["customer_key", "email_rank"], "inner")
 
 
 def preferred_email(emails: DataFrame) -> DataFrame:
@@ -73,5 +78,5 @@ def contact_book(
 
 def attach_contacts(rows: DataFrame, phones: DataFrame, emails: DataFrame) -> DataFrame:
     """Add the customer's phone, and give a row for each of their distinct best-ranked addresses."""
-    addresses = best_email(emails.distinct()).drop("email_rank")
+    addresses = _tied_addresses(emails).select("customer_key", "email")
     return lookup(lookup(rows, preferred_phone(phones), ["customer_key"]), addresses, ["customer_key"])

@@ -23,8 +23,10 @@ def lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. A side that was just grouped by the key breaks the first
     condition, so keys are matched through `greatest(key, key)`, which has the same value but asks for a
-    shuffle of its own. Joining on copies of the keys, which are then dropped, meets the second. When both
-    sides have few rows per key, a plain join is cheaper.
+    shuffle of its own. Joining on copies of the keys, which are then dropped, meets the second.
+
+    Skew is detected by compressed size, and copies of one row compress to almost nothing, so remove or
+    count them first. When both sides have few rows per key, a plain join is cheaper.
     """
     probe = rows.selectExpr("*", *(f"{key} AS _probe_{key}" for key in keys))
     match = table.withColumnsRenamed({key: f"_match_{key}" for key in keys})
@@ -90,6 +92,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
     return leaders(rows, keys)
 
 
+def restore_copies(counted: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
+    """Undo a count of equal rows: each row as often as its `copies` column says, made in chunks by many tasks."""
+    columns = [name for name in counted.columns if name != copies]
+    chunks = counted.where(f"{copies} > 1").selectExpr("*", f"explode(sequence(2, {copies}, {chunk})) AS _first")
+    spread = chunks.repartition(shuffle_tasks(counted.sparkSession), *columns, "_first")
+    further = spread.selectExpr(*columns, f"explode(sequence(_first, least(_first + {chunk} - 1, {copies})))")
+    return stack(counted.select(*columns), further.select(*columns))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

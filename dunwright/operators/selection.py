@@ -42,7 +42,7 @@ def leading_contracts(contracts: DataFrame, contact_book: DataFrame) -> DataFram
     the contact, so no other contract can be chosen. This keeps the join with the portfolio linear even
     when an account has a great many holders and contracts.
     """
-    with_contacts = lookup(contracts, contact_book, ["customer_key"], "inner")
+    with_contacts = lookup(contracts.distinct(), contact_book, ["customer_key"], "inner")
     return first_per_key(with_contacts, [*ACCOUNT_KEY, "contactable"], CONTRACT_RANKING)
 
 

@@ -291,7 +291,7 @@ ACCOUNTS_WITH_CONTRACTS = f"""
 """
 
 CONTRACTS_WITH_CUSTOMERS = f"""
-    {WITH_DEFAULT_RUN} SELECT * EXCLUDE (run_id) FROM open_contracts JOIN holders USING (run_id, customer_key)
+    {WITH_DEFAULT_RUN} SELECT DISTINCT * EXCLUDE (run_id) FROM open_contracts JOIN holders USING (run_id, customer_key)
 """
 
 FEED_WITHOUT_HEADERS = "SELECT * FROM notices_ncor WHERE product_code <> 'codigoproduto'"

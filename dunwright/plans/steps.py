@@ -96,9 +96,9 @@ def accounts_with_contracts(spark: SparkSession, source: Source, config: Campaig
 
 
 def contracts_with_customers(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The active contracts whose customer is in the same snapshot, with the holder type."""
+    """The distinct active contracts whose customer is in the same snapshot, with the holder type."""
     contract_rows, customers = read_tables(spark, source, "contracts", "customers")
-    return contracts.join_customers(contracts.open_contracts(contract_rows, config), customers, config)
+    return contracts.join_customers(contracts.open_contracts(contract_rows, config).distinct(), customers, config)
 
 
 def lowest_email_ranks(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,6 +13,7 @@ from dunwright.quality import expected_sql as quality_sql
 from dunwright.quality import queries as quality
 from dunwright.reports import expected_sql as reports_sql
 from dunwright.reports import queries as reports
+from dunwright.session import in_parallel
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -108,5 +109,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_gives_what_its_statement_says(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), any_tables, STATEMENTS[query])
+def test_query_gives_what_its_statement_says(spark, sample, messy, empty, query):
+    def compare(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+
+    in_parallel(spark, compare, [sample, messy, empty])

@@ -16,6 +16,7 @@ from dunwright.operators.keyed import (
     join_in_tiles,
     join_nulls_equal,
     lookup,
+    restore_copies,
     top_per_key,
 )
 from dunwright.operators.numbering import number_by_class
@@ -41,6 +42,11 @@ def test_a_tiled_join_gives_every_match_once_and_spreads_them(spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < joined.count() / 4
 
 
+def test_counted_copies_are_restored(spark):
+    rows = small_table(spark, [(None,)] * 4 + [(value,) for value in range(9) for _ in range(value)], "value int")
+    assert rows_of(restore_copies(rows.groupBy("value").count(), "count", chunk=3)) == rows_of(rows)
+
+
 def test_null_keys_can_be_made_to_match(spark):
     rows = small_table(spark, [(None, 1), ("a", 2)], "k string, x int")
     assert rows_of(join_nulls_equal(rows, small_table(spark, [(None, 3)], "k string, y int"), ["k"])) == [(None, 1, 3)]
