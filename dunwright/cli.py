@@ -19,11 +19,10 @@ from dunwright.models import queries as models
 from dunwright.plans import queries as plans
 from dunwright.plans import steps
 from dunwright.quality import queries as quality
-from dunwright.quality.numbers import UnreadableNumbers
 from dunwright.reports import queries as reports
 from dunwright.session import build_session
 from dunwright.sketches import queries as sketches
-from dunwright.sources.schemas import SCHEMAS, SchemaError
+from dunwright.sources.schemas import SCHEMAS, InputError
 from dunwright.sources.store import store
 from dunwright.sources.tables import Tables
 from dunwright.streaming import queries as streaming
@@ -113,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         rows = given["job"](spark, **_job_arguments(spark, given["job"], given))
-    except (SchemaError, UnreadableNumbers) as refusal:
+    except InputError as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if "result" in given:

@@ -9,7 +9,7 @@ from dunwright.functions.numbers import read_integer
 from dunwright.functions.ordering import ascending
 from dunwright.operators.keyed import first_per_key, stack
 from dunwright.operators.timeline import calendar_of, stretches
-from dunwright.sources.schemas import conform
+from dunwright.sources.schemas import InputError, conform
 from dunwright.sources.store import StoredTable
 
 TRACKED = ("customer_key", "in_litigation", "writeoff_reason")
@@ -27,7 +27,7 @@ def merge_contract_snapshots(contracts: DataFrame, output: str) -> DataFrame:
     rows = conform(contracts, "contracts")
     new_days = [day for day in calendar_of(rows, "snapshot_day") if day not in merged]
     if merged and new_days and new_days[0] < merged[-1]:
-        raise ValueError(f"Snapshot {new_days[0]} is older than {merged[-1]}. Build the history anew to include it.")
+        raise InputError(f"Snapshot {new_days[0]} is older than {merged[-1]}. Build the history anew to include it.")
 
     if new_days or not history.exists():
         states = _daily_states(rows.where(F.col("snapshot_day").isin(new_days)))

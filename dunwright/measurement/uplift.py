@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.cohorts import CONTROL, TREATMENT, cohort_name
 from dunwright.measurement.members import with_payment_flags, with_recovery
-from dunwright.operators.keyed import lookup
 from dunwright.operators.payments import responses
 
 # A debt is recent when its last overdue date lies fewer than this many days before the mailing.

@@ -14,8 +14,9 @@ def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
 
     Each node is tied to the least of them, so a value listed by n nodes gives n - 1 edges, not every pair.
     """
-    least = listings.groupBy(value).agg(F.min(node).alias("lower"))
-    edges = lookup(listings, least, [value], "inner").select(F.col(node).alias("node"), "lower")
+    ends = listings.groupBy(value).agg(F.min(node).alias("lower"), F.max(node).alias("upper"))
+    shared = ends.where("lower < upper").drop("upper")
+    edges = lookup(listings, shared, [value], "inner").select(F.col(node).alias("node"), "lower")
     return edges.where("node <> lower").distinct()
 
 

@@ -9,7 +9,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_decimal, read_integer
 from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import first_per_key, lookup, restore_copies, stack
+from dunwright.operators.keyed import first_per_key, lookup, lookup_all, restore_copies, stack
 
 # The oldest scoring date wins, and the score only breaks ties within it.
 PHONE_ORDER = (ascending("ref_date"), descending("score"), ascending("phone"))
@@ -79,4 +79,4 @@ def contact_book(
 def attach_contacts(rows: DataFrame, phones: DataFrame, emails: DataFrame) -> DataFrame:
     """Add the customer's phone, and give a row for each of their distinct best-ranked addresses."""
     addresses = _tied_addresses(emails).select("customer_key", "email")
-    return lookup(lookup(rows, preferred_phone(phones), ["customer_key"]), addresses, ["customer_key"])
+    return lookup_all(lookup(rows, preferred_phone(phones), ["customer_key"]), addresses, ["customer_key"])

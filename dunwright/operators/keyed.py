@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import SortTerm, ranked_row
-from dunwright.session import shuffle_tasks
+from dunwright.session import materialize, shuffle_tasks
 
 # Spark trims each input task to its own leaders only for limits below this setting.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -36,29 +36,29 @@ def lookup(
     return probe.join(match, same_key if provided is None else same_key & provided, how).drop(*copies)
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int = 128) -> DataFrame:
-    """An inner join of distinct rows that spreads a key's matches evenly even if both sides have many.
+def lookup_all(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", band_size: int = 200
+) -> DataFrame:
+    """A left or inner join to a distinct `table` that may have many rows per key, or most under one key.
 
-    Such a key is small going in and large coming out, so adaptive execution does not notice it. Each side's
-    rows are cut into bands of about `tile_side`, and every two bands meet under a join key of their own.
+    Adaptive execution cannot split the right side of a left join, and does not notice a key that is small
+    going in and large coming out. So a crowded key's rows are salted into bands of about `band_size`, and
+    each of `rows` with that key visits all of its bands. This computes `table` straight away.
     """
-    sides = {"left": left, "right": right}
-    tagged = stack(*(rows.selectExpr(key, f"'{side}' AS side") for side, rows in sides.items()))
-    bands = tagged.groupBy(key).agg(
-        *(F.expr(f"ceil(count_if(side = '{side}') / {tile_side}) AS {side}_bands") for side in sides)
-    )
-    tile = [key, "left_band", "right_band"]
-
-    def tiled(side: str, other: str) -> DataFrame:
-        rows = sides[side]
-        placed = lookup(rows, bands.where("left_bands > 0 AND right_bands > 0"), [key], "inner").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), {side}_bands) AS {side}_band",
-            f"explode(sequence(0, {other}_bands - 1)) AS {other}_band",
-        )
-        return placed.repartition(shuffle_tasks(rows.sparkSession), *tile)
-
-    return tiled("left", "right").join(tiled("right", "left"), tile).drop(*tile[1:])
+    table = materialize(table, "lookup")
+    bands = table.groupBy(*keys).agg(F.ceil(F.count("*") / band_size).alias("_bands"))
+    crowded = bands.dropna().where("_bands > 1")
+    if crowded.isEmpty():
+        return lookup(rows, table, keys, how)
+
+    crowded = materialize(crowded, "crowded-keys")
+    sized_rows, sized_table = (lookup(side, crowded, keys).fillna(1, ["_bands"]) for side in (rows, table))
+    every_band = sized_rows.selectExpr("*", "explode(sequence(0, _bands - 1)) AS _band")
+    own_band = sized_table.selectExpr(*table.columns, "pmod(xxhash64(*), _bands) AS _band", "true AS _found")
+    # A broadcast join would leave all of a row's bands in one task.
+    joined = lookup(every_band, own_band.hint("merge"), [*keys, "_band"], how)
+    # A band may happen to be empty, but a crowded key is never without a match.
+    return joined.where("_found OR _bands = 1").drop("_band", "_bands", "_found")
 
 
 def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

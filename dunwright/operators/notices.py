@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import flag, read_integer
-from dunwright.operators.keyed import lookup
+from dunwright.operators.keyed import lookup, lookup_all
 
 # The title of the product column in the text feed, which marks a header line that was loaded as a row.
 NCOR_HEADER = "codigoproduto"
@@ -45,36 +47,36 @@ def actioned_notices(bpf: DataFrame, config: CampaignConfig = DEFAULT) -> DataFr
 
 
 def bpf_names(bpf: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The person, contract and name of every notice of the second feed that counts."""
+    """The name on every notice of the second feed that counts. It must match on person and contract."""
     keys = [read_integer(F.col(name)).alias(name) for name in BPF_KEY]
-    return went_out(bpf, config).select(*keys, F.col("debtor_name").alias("bpf_name"))
+    return went_out(bpf, config).select(*keys, F.col("debtor_name").alias("bpf_name"), F.lit(1).alias("in_bpf"))
 
 
 def ncor_names(ncor: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The contract and name of every notice of the text feed that counts."""
-    return outside_cooldown(drop_header_rows(ncor), config).select(
-        read_integer(F.col("contract_key")).alias("contract_key"), F.col("debtor_name").alias("ncor_name")
-    )
-
-
-def least_name(names: DataFrame) -> DataFrame:
-    """Reduce `bpf_names` or `ncor_names` to one row per key, with the name that ranks first."""
-    *keys, name = names.columns
-    return names.groupBy(*keys).agg(F.min(name).alias(name))
+    """The name on every notice of the text feed that counts. It matches on the contract, whoever it names."""
+    keys = [read_integer(F.col(name)).alias(name) for name in NCOR_KEY]
+    counted = outside_cooldown(drop_header_rows(ncor), config)
+    return counted.select(*keys, F.col("debtor_name").alias("ncor_name"), F.lit(1).alias("in_ncor"))
 
 
-def match_bpf(debts: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair debts with the names notified for the same person and contract; `in_bpf` is 1 on a match."""
-    matched = debts.join(names.selectExpr("*", "1 AS in_bpf"), list(BPF_KEY), "left")
-    return matched.select(*debts.columns, "bpf_name", "in_bpf")
+def with_least_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each debt the least of the names that a feed gives for it."""
+    least = names.groupBy(*keys).agg(*(F.min(name).alias(name) for name in names.columns if name not in keys))
+    return lookup(debts, least, keys)
 
 
-def match_ncor(debts: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair debts with the names notified for the same contract, whoever was named; `in_ncor` is 1 on a match."""
-    return lookup(debts, names.selectExpr("*", "1 AS in_ncor"), NCOR_KEY)
+def with_every_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each debt a row for every distinct name that a feed gives for it, or one without a name."""
+    return lookup_all(debts, names.distinct(), keys)
 
 
-def match_feeds(debts: DataFrame, bpf: DataFrame, ncor: DataFrame) -> DataFrame:
-    """Pair debts with the names of both feeds. `notified` is 1 when either matches, else 0."""
-    matched = match_ncor(match_bpf(debts, bpf), ncor)
+def match_feeds(
+    debts: DataFrame,
+    bpf: DataFrame,
+    ncor: DataFrame,
+    config: CampaignConfig = DEFAULT,
+    with_names: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = with_least_name,
+) -> DataFrame:
+    """Add both feeds' names. `in_bpf` and `in_ncor` are 1 on a match, else null; `notified` is 1 on either, else 0."""
+    matched = with_names(with_names(debts, bpf_names(bpf, config), BPF_KEY), ncor_names(ncor, config), NCOR_KEY)
     return matched.withColumn("notified", flag(F.expr("in_bpf = 1 OR in_ncor = 1")))

@@ -52,7 +52,7 @@ class Lookups(NamedTuple):
 
 
 class Campaign:
-    """The stages of a run, each a lazy DataFrame that builds on the one before."""
+    """The stages of a run, each a DataFrame that builds on the one before."""
 
     def __init__(self, tables: Tables, config: CampaignConfig = DEFAULT, lookups: Lookups | None = None):
         self.tables = tables
@@ -72,23 +72,16 @@ class Campaign:
         """Every eligible debt with each of its tied addresses and each name that a notice gives for it."""
         phones, emails, bpf, ncor = self.tables.open(["phones", "emails", "notices_bpf", "notices_ncor"])
         debts = self.eligible_contracts().select(*contracts.DEBT_COLUMNS).distinct()
-        matched = notices.match_feeds(
-            contacts.attach_contacts(debts, phones, emails),
-            notices.bpf_names(bpf, self.config).distinct(),
-            notices.ncor_names(ncor, self.config).distinct(),
-        )
-        return matched.select(
+        with_contacts = contacts.attach_contacts(debts, phones, emails)
+        return notices.match_feeds(with_contacts, bpf, ncor, self.config, notices.with_every_name).select(
             *contracts.DEBT_COLUMNS, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified"
         )
 
     def notified_accounts(self) -> DataFrame:
         """One row per holder and eligible account, with the first-ranked name that each feed gives for it."""
         portfolio, bpf, ncor = self.tables.open(["portfolio", "notices_bpf", "notices_ncor"])
-        return notices.match_feeds(
-            selection.leading_accounts(eligibility.eligible_accounts(portfolio, self.config)),
-            notices.least_name(notices.bpf_names(bpf, self.config)),
-            notices.least_name(notices.ncor_names(ncor, self.config)),
-        )
+        accounts = selection.leading_accounts(eligibility.eligible_accounts(portfolio, self.config))
+        return notices.match_feeds(accounts, bpf, ncor, self.config)
 
     def candidates(self) -> DataFrame:
         """The rows of `notice_matches` that can still be chosen: at most two per holder and account.

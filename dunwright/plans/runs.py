@@ -13,6 +13,7 @@ from dunwright.operators.keyed import lookup, stack
 from dunwright.operators.suppression import without_mailed
 from dunwright.plans.campaign import CAMPAIGN_TABLES, Campaign, Lookups
 from dunwright.session import collect_small, in_parallel, small_table
+from dunwright.sources.schemas import InputError
 from dunwright.sources.store import StoredTable
 from dunwright.sources.tables import Tables
 
@@ -28,7 +29,7 @@ def run_configs(campaign_runs: DataFrame, base: CampaignConfig = DEFAULT) -> dic
         parameters = row.asDict()
         run_id = parameters.pop("run_id")
         if None in (run_id, *parameters.values()) or run_id in configs:
-            raise ValueError(f"Run {run_id} lacks a parameter or is listed twice.")
+            raise InputError(f"Run {run_id} lacks a parameter or is listed twice.")
         configs[run_id] = replace(base, **parameters)
     return dict(sorted(configs.items()))
 
@@ -87,7 +88,7 @@ def waves(tables: Tables, output: str, base: CampaignConfig = DEFAULT) -> dict[i
             entry = ["string(account_no) AS document_no", "date(NULL) AS sent_date", "person_root", "run_id"]
             mailed.append(wave.read().where("treated = 1").selectExpr(*entry), run_id)
         elif not wave.exists():
-            raise ValueError(f"Run {run_id} cannot be added, because the later run {finished} has been mailed.")
+            raise InputError(f"Run {run_id} cannot be added, because the later run {finished} has been mailed.")
     return stored
 
 

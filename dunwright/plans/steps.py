@@ -137,13 +137,15 @@ def keys_as_text(spark: SparkSession, source: Source) -> DataFrame:
 def bpf_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the second feed notified for that person and contract."""
     portfolio, bpf = read_tables(spark, source, "portfolio", "notices_bpf")
-    return notices.match_bpf(_leading_accounts(portfolio, config), notices.bpf_names(bpf, config).distinct())
+    names = notices.bpf_names(bpf, config)
+    return notices.with_every_name(_leading_accounts(portfolio, config), names, notices.BPF_KEY)
 
 
 def ncor_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the text feed notified for that contract."""
     portfolio, ncor = read_tables(spark, source, "portfolio", "notices_ncor")
-    return notices.match_ncor(_leading_accounts(portfolio, config), notices.ncor_names(ncor, config).distinct())
+    names = notices.ncor_names(ncor, config)
+    return notices.with_every_name(_leading_accounts(portfolio, config), names, notices.NCOR_KEY)
 
 
 def _leading_accounts(portfolio: DataFrame, config: CampaignConfig) -> DataFrame:

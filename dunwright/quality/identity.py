@@ -11,8 +11,7 @@ from dunwright.functions.keys import contract_key
 from dunwright.functions.numbers import read_integer
 from dunwright.functions.tax_ids import ROOT_DIGITS, complete_tax_id, normal_tax_id, root_of_tax_id
 from dunwright.functions.text import plain_name
-from dunwright.operators.keyed import join_in_tiles, lookup, stack
-from dunwright.session import materialize
+from dunwright.operators.keyed import lookup, lookup_all, stack
 
 
 def tax_id_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,23 +34,13 @@ def tax_id_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def notice_identity_mismatch(ncor: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The text feed's notices that match a contract but name a taxpayer who has never held it."""
     key = contract_key(F.col("account_no"), F.col("product")).alias("contract_key")
-    holders = portfolio.select(key, F.col("person_root").alias("root"), F.lit(True).alias("holds"))
-    named = ncor.select(
-        read_integer(F.col("contract_key")).alias("contract_key"),
-        root_of_tax_id(F.col("tax_id")).alias("root"),
-        F.lit(False).alias("holds"),
-    )
-    strangers = (
-        stack(holders, named)
-        .groupBy("contract_key", "root")
-        .agg(F.bool_or("holds").alias("holds"), F.count("*").alias("notices"))
-        .where("root IS NOT NULL AND NOT holds")
-    )
-    held = (
-        holders.where("root IS NOT NULL")
-        .groupBy("contract_key")
-        .agg(F.count_distinct("root").alias("holders"), F.min("root").alias("least_holder"))
-    )
+    holdings = portfolio.select(key, F.col("person_root").alias("root"))
+    holders = holdings.where("contract_key IS NOT NULL AND root IS NOT NULL").distinct()
+    named = ncor.groupBy(
+        read_integer(F.col("contract_key")).alias("contract_key"), root_of_tax_id(F.col("tax_id")).alias("root")
+    ).agg(F.count("*").alias("notices"))
+    strangers = named.where("root IS NOT NULL").join(holders, ["contract_key", "root"], "left_anti")
+    held = holders.groupBy("contract_key").agg(F.count("*").alias("holders"), F.min("root").alias("least_holder"))
     return lookup(strangers, held, ["contract_key"], "inner").selectExpr(
         "contract_key", "root AS notice_root", "holders", "least_holder", "notices"
     )
@@ -59,14 +48,14 @@ def notice_identity_mismatch(ncor: DataFrame, portfolio: DataFrame) -> DataFrame
 
 def notice_name_agreement(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     """The edit distance between each distinct name that one feed gives for a contract and each of the other's."""
-    feeds = {"bpf_name": bpf, "ncor_name": ncor}
-    key = read_integer(F.col("contract_key")).alias("contract_key")
-    raw = stack(*(rows.select(key, F.lit(feed).alias("feed"), "debtor_name") for feed, rows in feeds.items()))
-    plain = raw.dropna().select("contract_key", "feed", plain_name(F.col("debtor_name")).alias("name"))
-    names = materialize(plain.where("name <> ''").distinct(), "notice-names")
-    sides = [names.where(F.col("feed") == feed).selectExpr("contract_key", f"name AS {feed}") for feed in feeds]
     return (
-        join_in_tiles(*sides, "contract_key")
+        lookup_all(_plain_names(bpf, "bpf_name"), _plain_names(ncor, "ncor_name"), ["contract_key"], "inner")
         .selectExpr("*", "if(bpf_name = ncor_name, 0, levenshtein(bpf_name, ncor_name)) AS distance")
         .selectExpr("*", "1 - distance / greatest(length(bpf_name), length(ncor_name)) AS similarity")
     )
+
+
+def _plain_names(feed: DataFrame, column: str) -> DataFrame:
+    key = read_integer(F.col("contract_key")).alias("contract_key")
+    names = feed.select(key, plain_name(F.col("debtor_name")).alias(column))
+    return names.where(f"contract_key IS NOT NULL AND {column} <> ''").distinct()

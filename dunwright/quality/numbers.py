@@ -16,6 +16,7 @@ from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.keyed import stack
 from dunwright.operators.notices import went_out
 from dunwright.session import collect_small
+from dunwright.sources.schemas import InputError
 from dunwright.sources.store import store
 from dunwright.sources.tables import Tables
 
@@ -32,7 +33,7 @@ NUMERIC_TEXT: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 COLUMN_KEY = ["table_name", "column_name"]
 
 
-class UnreadableNumbers(ValueError):
+class UnreadableNumbers(InputError):
     """A strict run has met text that it cannot read as a number."""
 
 

@@ -47,17 +47,20 @@ def contact_listings(phones: DataFrame, emails: DataFrame) -> DataFrame:
 
 def shared_contacts(phones: DataFrame, emails: DataFrame) -> DataFrame:
     """The phones and addresses that two or more customers list, placeholders included."""
-    per_contact = (
+    # Customers and spellings are made distinct in one shuffle. The plain spelling travels as a null.
+    facts = "stack(2, true, customer_key, false, nullif(spelling, contact)) AS (is_customer, value)"
+    return (
         contact_listings(phones, emails)
-        .where("contact <> ''")
+        .selectExpr("kind", "contact", facts)
+        .distinct()
         .groupBy("kind", "contact")
         .agg(
-            F.count_distinct("customer_key").alias("customer_count"),
-            F.min("customer_key").alias("least_customer"),
-            F.count_distinct("spelling").alias("spellings"),
+            F.expr("count_if(is_customer) AS customer_count"),
+            F.expr("min(value) FILTER (WHERE is_customer) AS least_customer"),
+            F.expr("count_if(NOT is_customer) AS spellings"),
         )
+        .where("contact <> '' AND customer_count > 1")
     )
-    return per_contact.where("customer_count > 1")
 
 
 def contact_clusters(phones: DataFrame, emails: DataFrame) -> DataFrame:

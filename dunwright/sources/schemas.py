@@ -26,7 +26,11 @@ DATE = DateType()
 BALANCE = DecimalType(18, 4)
 
 
-class SchemaError(ValueError):
+class InputError(ValueError):
+    """A job refuses its input. The message tells whoever runs it what to put right."""
+
+
+class SchemaError(InputError):
     """An input table lacks a declared column or holds it in another type."""
 
 

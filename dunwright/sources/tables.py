@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from dunwright.session import in_parallel
 from dunwright.sources.files import Folder
-from dunwright.sources.schemas import SCHEMAS, conform
+from dunwright.sources.schemas import SCHEMAS, InputError, conform
 from dunwright.sources.store import StoredTable
 
 
@@ -28,7 +28,7 @@ class Tables:
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
         if unknown := sorted(set(self._locations) - set(SCHEMAS)):
-            raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
+            raise InputError(f"Unknown tables: {', '.join(unknown)}.")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -46,7 +46,7 @@ class Tables:
             return location
         if location is None:
             if self._folder is None:
-                raise ValueError(f"No location was given for table {name}.")
+                raise InputError(f"No location was given for table {name}.")
             location = f"{self._folder}/{name}.parquet"
         kind, _, place = location.partition(":")
         if kind == "catalog":

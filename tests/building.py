@@ -74,13 +74,13 @@ def messy_tables(seed: int, people: int = 120) -> dict[str, list]:
         return pick(range(1, people), [0, -3, 70000, 2**62, -(2**63)], 0.05)
 
     def customer():
-        return pick([f"K{number:010d}" for number in range(people)], ["", "k1", "K1 ", "￿", "\U0001f600"])
+        return pick([f"K{number:010d}" for number in range(people)], ["", "k1", "K1 ", "\uffff", "\U0001f600"])
 
     def text(number):
         if number is None:
             return None
         odd = [f"{number:012d}", f" {number} ", f"{number:+d}", f"{number}.0", f"{number}\n", f"\t{number}"]
-        return pick([str(number)], [*odd, "", "n/a", "1e3", "9" * 24, "٣"], 0.2)
+        return pick([str(number)], [*odd, "", "n/a", "1e3", "9" * 24, "\u0663"], 0.2)
 
     def notice_key():
         number = account()
@@ -96,7 +96,7 @@ def messy_tables(seed: int, people: int = 120) -> dict[str, list]:
         return amount and Decimal(amount)
 
     def name():
-        odd = ["", " ", 'ANA; "LIMA" \\', "ANA\r\nLIMA", " ana\t lima ", "JOÃO LIMA", "null", "\\N"]
+        odd = ["", " ", 'ANA; "LIMA" \\', "ANA\r\nLIMA", " ana\t lima ", "JOA\u0303O LIMA", "null", "\\N"]
         return pick(["ANA LIMA", "JOÃO LIMA", "Joao Lima", "RUI DIAS"], odd, 0.3)
 
     def day(*days):

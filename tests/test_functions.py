@@ -27,7 +27,7 @@ def check(spark):
 
 def test_integers_in_text(check):
     readable = {" 007 ": 7, "+7": 7, "-0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}
-    unreadable = [None, "", " ", "7.0", "1e3", "7\n", "\t7", "1 000", "- 7", "٣", str(2**63), "7L"]
+    unreadable = [None, "", " ", "7.0", "1e3", "7\n", "\t7", "1 000", "- 7", "\u0663", str(2**63), "7L"]
     check(numbers.read_integer, "string", readable | dict.fromkeys(unreadable))
 
 
@@ -103,7 +103,7 @@ def test_instants_fall_on_utc_days(check):
 
 
 def test_plain_names(check):
-    plain = {" João\t\r\nda  Conceição ": "JOAO DA CONCEICAO", "JOÃO": "JOAO", "̃ ": "", None: None}
+    plain = {" João\t\r\nda  Conceição ": "JOAO DA CONCEICAO", "JOA\u0303O": "JOAO", "\u0303 ": "", None: None}
     check(text.plain_name, "string", plain)
 
 

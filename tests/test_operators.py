@@ -13,9 +13,9 @@ from dunwright.operators.components import component_roots
 from dunwright.operators.keyed import (
     GROUP_LIMIT_SETTING,
     first_per_key,
-    join_in_tiles,
     join_nulls_equal,
     lookup,
+    lookup_all,
     restore_copies,
     top_per_key,
 )
@@ -34,12 +34,12 @@ def test_a_lookup_is_an_ordinary_join(spark, how):
     assert rows_of(lookup(rows, table, ["k", "t"], how)) == rows_of(rows.join(table, ["k", "t"], how))
 
 
-def test_a_tiled_join_gives_every_match_once_and_spreads_them(spark):
-    left = spark.range(100).selectExpr("if(id < 80, 0, nullif(id, 99)) AS k", "id AS x")
-    right = spark.range(50, 150).selectExpr("CASE WHEN id < 90 THEN 0 WHEN id > 120 THEN 85 ELSE id END k", "id AS y")
-    joined = join_in_tiles(left, right, "k", tile_side=4)
-    assert rows_of(joined) == rows_of(left.join(right, "k"))
-    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < joined.count() / 4
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("band_size", [1, 1000])
+def test_banding_crowded_keys_changes_no_match(spark, how, band_size):
+    rows = spark.range(100).selectExpr("if(id < 80, 0, nullif(id, 99)) AS k", "id AS x")
+    table = spark.range(50, 150).selectExpr("CASE WHEN id < 90 THEN 0 WHEN id < 120 THEN id - id % 2 END k", "id AS y")
+    assert rows_of(lookup_all(rows, table, ["k"], how, band_size)) == rows_of(rows.join(table, "k", how))
 
 
 def test_counted_copies_are_restored(spark):
@@ -54,7 +54,8 @@ def test_null_keys_can_be_made_to_match(spark):
 
 def test_the_first_row_is_the_one_that_a_sort_with_nulls_last_gives(spark):
     chance = random.Random(0)
-    choices = [[None, -1, 0, 5], [None, date(1960, 1, 1), date(2026, 1, 1)], [None, "", "Z", "a", "￿", "\U0001f600"]]
+    texts = [None, "", "Z", "a", "\uffff", "\U0001f600"]
+    choices = [[None, -1, 0, 5], [None, date(1960, 1, 1), date(2026, 1, 1)], texts]
     values = [(chance.randrange(200), *map(chance.choice, choices)) for _ in range(800)]
     rows = small_table(spark, values, "k int, n int, d date, t string")
     by_sort = top_per_key(rows, ["k"], [F.desc_nulls_last("n"), F.desc_nulls_last("d"), F.asc_nulls_last("t")], 1)

@@ -91,7 +91,7 @@ def test_storing_touches_no_existing_file(spark, tmp_path):
 def test_any_text_survives_delimited_files(spark, output, dialect):
     # Made-up values, full of the characters that text files are known to trip over.
     chance = random.Random(0)
-    pieces = [*';,"\\\r\n\t #\'aã\0﻿ \U0001f600', "\r\n", '""', "null", "\\N"]
+    pieces = [*';,"\\\r\n\t #\'aã\0\ufeff\u2028\U0001f600', "\r\n", '""', "null", "\\N"]
     texts = [None, "", *pieces, "x" * 20_000, *("".join(chance.choices(pieces, k=4)) for _ in range(1000))]
     values = [(first, chance.choice(texts), last) for first, last in zip(texts, texts)]
     table = StoredTable(spark, output, file_format=dialect)
