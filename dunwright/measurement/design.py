@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.cohorts import BUCKETS
+from dunwright.functions.text import is_real_email, is_real_phone, phone_digits, plain_email
 from dunwright.measurement.uplift import compare_cohorts
 from dunwright.operators.delivery import assign_cohorts
+from dunwright.operators.keyed import lookup
 
 BALANCE_FEATURES = ("debt", "age_days", "has_phone", "has_email")
 
@@ -28,6 +30,29 @@ def cohort_balance(members: DataFrame) -> DataFrame:
     )
 
 
+def control_contamination(members: DataFrame) -> DataFrame:
+    """The control members who share an account, a phone or an address with treated ones, and with how many.
+
+    A letter can reach these people too, which makes the measured uplift look smaller than it is.
+    """
+    phone, email = F.col("phone"), F.col("email")
+    channels = (
+        members.withColumns({"phone": phone_digits(phone), "email": plain_email(email)})
+        .select(
+            "tax_id",
+            "account_no",
+            "treated",
+            F.col("account_no").cast("string").alias("account"),
+            F.when(is_real_phone(phone), phone).alias("phone"),
+            F.when(is_real_email(email), email).alias("email"),
+        )
+        .unpivot(["tax_id", "account_no", "treated"], None, "shares", "value")
+        .where("value IS NOT NULL")
+    )
+    reached = channels.where("treated = 1").groupBy("shares", "value").agg(F.count("*").alias("treated_members"))
+    return lookup(channels.where("treated = 0"), reached, ["shares", "value"], "inner").drop("treated", "value")
+
+
 def bucket_uniformity(people: DataFrame, salts: Sequence[str], config: CampaignConfig = DEFAULT) -> DataFrame:
     """Per salt, a z test of the treated share and a chi-square test of the spread over all buckets."""
     first, last = config.treated_buckets

@@ -1,6 +1,6 @@
 """What the measurements must return, in DuckDB SQL."""
 
-from dunwright.functions.expected_sql import PAY_DATE
+from dunwright.functions.expected_sql import PAY_DATE, nine_digits, with_check_digits
 from dunwright.plans.expected_sql import COHORT_ASSIGNMENTS, WITH_DEFAULT_RUN
 from dunwright.reports.expected_sql import LETTERS
 
@@ -79,6 +79,26 @@ RECOVERY_CURVE = f"""
     GROUP BY treated, day
 """
 
+CONTROL_CONTAMINATION = f"""
+    {WITH_DEFAULT_RUN},
+    channels AS (
+        SELECT {with_check_digits(nine_digits("person_root"))} AS tax_id, treated, account_no AS account,
+            if(len(digits) IN (10, 11) AND list_unique(digits) > 1, digits, NULL) AS phone,
+            if(address LIKE '%@%' AND address NOT LIKE '%.invalid', address, NULL) AS email
+        FROM (SELECT *, regexp_extract_all(phone, '[0-9]') AS digits, lower(trim(email, ' ')) AS address FROM members)
+    )
+""" + " UNION ALL ".join(
+    f"""
+        SELECT * FROM (
+            SELECT tax_id, account AS account_no, '{channel}' AS shares,
+                (SELECT count(*) FROM channels WHERE treated = 1 AND {channel} = control.{channel}) AS treated_members
+            FROM channels control WHERE treated = 0
+        )
+        WHERE treated_members > 0
+    """
+    for channel in ("account", "phone", "email")
+)
+
 BUCKET_UNIFORMITY = f"""
     WITH assigned AS ({COHORT_ASSIGNMENTS}),
     every_bucket AS (

@@ -19,6 +19,8 @@ def members_of(audience: DataFrame, config: CampaignConfig = DEFAULT) -> DataFra
         F.col("JA_RECEBEU").alias("treated"),
         F.col("VALOR_DIVIDA").alias("debt"),
         F.datediff(F.lit(config.mailing_date), "DTA_ATU").alias("age_days"),
+        F.col("TELEFONE_COMPLET").alias("phone"),
+        F.col("EMAIL_CLIENTE").alias("email"),
         flag(F.col("TELEFONE_COMPLET").isNotNull()).alias("has_phone"),
         flag(F.col("EMAIL_CLIENTE").isNotNull()).alias("has_email"),
     )

@@ -69,6 +69,13 @@ def cohort_balance(
     return design.cohort_balance(_stored_members(spark, source, config, cohorts))
 
 
+def control_contamination(
+    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
+) -> DataFrame:
+    """The control members whom a letter could reach through a shared account, phone or address."""
+    return design.control_contamination(_stored_members(spark, source, config, cohorts))
+
+
 def bucket_uniformity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Whether each run's salt spreads the debtors evenly and treats the intended share."""
     portfolio, campaign_runs = read_tables(spark, source, "portfolio", "campaign_runs")

@@ -27,7 +27,7 @@ def letter_uplift_model(
     """
     spark = members.sparkSession
     outcomes = with_payment_flags(members, payments, config).withColumn("held_out", is_held_out(F.col("account_no")))
-    examples = materialize(outcomes, "uplift-model")
+    examples = materialize(outcomes.drop("phone", "email"), "uplift-model")
     fit_and_store(examples.where("NOT held_out"), _features(F.col("treated")), "paid", f"{output}/model")
 
     weights = load_weights(spark, f"{output}/model")

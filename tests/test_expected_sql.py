@@ -103,6 +103,7 @@ STATEMENTS = {
     measurement.uplift_by_segment: measurement_sql.UPLIFT_BY_SEGMENT,
     measurement.recovery_curve: measurement_sql.RECOVERY_CURVE,
     measurement.cohort_balance: measurement_sql.COHORT_BALANCE,
+    measurement.control_contamination: measurement_sql.CONTROL_CONTAMINATION,
     measurement.bucket_uniformity: measurement_sql.BUCKET_UNIFORMITY,
     measurement.payment_attribution: measurement_sql.PAYMENT_ATTRIBUTION,
 }
