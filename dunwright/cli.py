@@ -38,6 +38,8 @@ PLAIN_OPTIONS = {
     "landing": {"metavar": "FOLDER", "help": "where new files arrive"},
     "every": {"metavar": "INTERVAL", "help": "keep watching, for example every '5 minutes'"},
     "strict": {"action": "store_true", "help": "stop on text that cannot be read as a number"},
+    "score_only": {"action": "store_true", "help": "apply the model in the output folder instead of fitting one"},
+    "separator": {"metavar": "CHARACTER", "help": "what stands between the fields of a line; ';' by default"},
     "redo": {"type": int, "nargs": "+", "metavar": "RUN_ID", "help": "finished runs to select again"},
     "name": {"choices": list(SCHEMAS), "help": "the table to read"},
 }
@@ -53,10 +55,14 @@ RUN_OPTIONS = {
 }
 
 
+def _hyphenated(name: str) -> str:
+    return name.replace("_", "-")
+
+
 def jobs() -> dict[str, Job]:
     """The public functions of the entry point modules, by subcommand."""
     return {
-        name.replace("_", "-"): job
+        _hyphenated(name): job
         for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
@@ -86,9 +92,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "config":
             command.add_argument("--config", type=Path, metavar="FILE", help="campaign settings in TOML")
             for field, option in RUN_OPTIONS.items():
-                command.add_argument(f"--{field.replace('_', '-')}", **option)
+                command.add_argument(f"--{_hyphenated(field)}", **option)
         elif name != "spark":
-            command.add_argument(f"--{name}", required=parameter.default is parameter.empty, **PLAIN_OPTIONS[name])
+            required = parameter.default is parameter.empty
+            command.add_argument(f"--{_hyphenated(name)}", required=required, **PLAIN_OPTIONS[name])
     command.add_argument("--result", metavar="FOLDER", help="store the returned rows instead of showing the first few")
 
 

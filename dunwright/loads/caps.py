@@ -18,18 +18,18 @@ VERDICT_KEY = ("account_no", "client_id")
 VERDICT_ORDER = (latest("load_date"), descending("breach"), ascending("status"))
 
 
+def current_verdicts(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of current verdicts. The newest wins whenever it arrives, so a late older row changes nothing."""
+    return KeyedTable(spark, path, StructType.fromDDL(VERDICT_SCHEMA), VERDICT_KEY, VERDICT_ORDER)
+
+
 def upsert_verdicts(
-    spark: SparkSession, batches: Mapping[int, DataFrame], output: str, config: CampaignConfig = DEFAULT
+    current: KeyedTable, batches: Mapping[int, DataFrame], config: CampaignConfig = DEFAULT
 ) -> DataFrame:
-    """Apply numbered batches of the account history to the table at `output`, and return it.
-
-    Batches that an earlier call completed are not read again. The newest verdict wins whenever it
-    arrives, so a late older row never replaces a newer one.
-    """
-    current = KeyedTable(spark, output, StructType.fromDDL(VERDICT_SCHEMA), VERDICT_KEY, VERDICT_ORDER)
-    completed = current.last_batch()
+    """Apply numbered batches of the account history, and return the table. Completed ones are not read again."""
     breach = breach_flag(config.vq_safe_text).alias("breach")
-    for batch_no in sorted(number for number in batches if completed is None or number > completed):
-        rows = conform(batches[batch_no], "cap_vq").where("account_no IS NOT NULL")
-        current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), batch_no)
+    for batch_no in sorted(batches):
+        if not current.has_applied(batch_no):
+            rows = conform(batches[batch_no], "cap_vq").where("account_no IS NOT NULL")
+            current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), batch_no)
     return current.read()

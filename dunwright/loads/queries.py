@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.loads.caps import upsert_verdicts
+from dunwright.loads.caps import current_verdicts, upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
 from dunwright.loads.notices import load_actioned_notices, load_ncor_feed, read_ncor_feed
 from dunwright.loads.portfolio import load_portfolio
 from dunwright.session import scratch_folder
 from dunwright.sources.files import Folder
+from dunwright.sources.formats import delimited_text
 from dunwright.sources.tables import Source, read_table
 
 
-def ncor_feed_load(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+def ncor_feed_load(
+    spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT, separator: str = ";"
+) -> DataFrame:
     """Load the text files of the first notice feed, setting aside header lines and unusable rows."""
-    return load_ncor_feed(read_ncor_feed(spark, landing), output, config)
+    return load_ncor_feed(read_ncor_feed(spark, landing, delimited_text(separator)), output, config)
 
 
 def cap_current_upsert(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -25,8 +28,9 @@ def cap_current_upsert(spark: SparkSession, landing: str, output: str, config: C
 
     Each load is a folder of Parquet files under `landing`, named by a rising number such as its day of arrival.
     """
-    loads = {int(name): spark.read.parquet(f"{landing}/{name}") for name in Folder(spark, landing).names("[0-9]*")}
-    return upsert_verdicts(spark, loads, output, config)
+    current = current_verdicts(spark, output)
+    pending = [name for name in Folder(spark, landing).names("[0-9]*") if not current.has_applied(int(name))]
+    return upsert_verdicts(current, {int(name): spark.read.parquet(f"{landing}/{name}") for name in pending}, config)
 
 
 def actioned_notices(

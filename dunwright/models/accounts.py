@@ -2,39 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import flag
-from dunwright.models.logistic import learn_and_score
+from dunwright.models.logistic import Features, fit_and_store, held_out_quality, is_held_out, load_weights, probability
 from dunwright.operators.caps import dated_rows
 from dunwright.operators.eligibility import RENEGOTIATED, on_snapshot
 from dunwright.operators.payments import paying_accounts
-from dunwright.session import materialize
+from dunwright.sources.store import store
 
 # Days overdue beyond ten years, like negative ones, are fillers for an age that is not known.
 MAX_PLAUSIBLE_DAYS = 3650
 
 
-def payment_propensity(
-    portfolio: DataFrame, payments: DataFrame, output: str, config: CampaignConfig = DEFAULT
-) -> DataFrame:
-    """Each account's probability of paying in the response period, from what was known at the mailing."""
+@dataclass(frozen=True)
+class AccountModel:
+    """A logistic model of one 0/1 label of an account. A null label is one that is not known yet."""
+
+    label: str
+    features: Features
+
+    def fit(self, examples: DataFrame, output: str) -> None:
+        """Learn `<output>/model` from the accounts that are not held out, and judge it in `<output>/quality`."""
+        training = examples.where(~F.col("held_out") & F.col(self.label).isNotNull())
+        fit_and_store(training, self.features, self.label, f"{output}/model")
+        store(held_out_quality(self.score(examples, output), self.label), f"{output}/quality")
+
+    def score(self, examples: DataFrame, output: str) -> DataFrame:
+        """Every account's probability under the stored model."""
+        score = probability(load_weights(examples.sparkSession, f"{output}/model"), self.features)
+        return examples.select("account_no", "held_out", self.label, score.alias("score"))
+
+
+def payment_examples(portfolio: DataFrame, payments: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The snapshot's accounts with what was known at the mailing, and whether they `paid` after it."""
     ledger = paying_accounts(payments, config).select("account_no", "paid", "known_payments")
-    examples = _accounts(portfolio, config).join(ledger, "account_no", "left").fillna(0, ["paid", "known_payments"])
-    features = {
-        **_debt_features(),
-        "renegotiated": F.col("renegotiated"),
-        "log_payments": F.log1p("known_payments"),
-    }
-    return learn_and_score(materialize(examples, "propensity"), features, "paid", output)
+    return _accounts(portfolio, config).join(ledger, "account_no", "left").fillna(0, ["paid", "known_payments"])
+
+
+def payment_model() -> AccountModel:
+    """The model for `payment_examples`."""
+    history = {"renegotiated": F.col("renegotiated"), "log_payments": F.log1p("known_payments")}
+    return AccountModel("paid", _debt_features() | history)
 
 
-def cap_breach_risk(
-    portfolio: DataFrame, cap_vq: DataFrame, output: str, config: CampaignConfig = DEFAULT
-) -> DataFrame:
-    """For each account that was under the cap on the snapshot day, its probability of a later breach."""
+def breach_examples(portfolio: DataFrame, cap_vq: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The accounts that were under the cap on the snapshot day, and whether they `breached` it later."""
     known, breach = F.col("load_date") <= config.portfolio_date, F.col("breach")
     history = (
         dated_rows(cap_vq, config)
@@ -46,15 +63,18 @@ def cap_breach_risk(
         )
     )
     under_cap = history.where("last_load IS NOT NULL AND last_breach IS DISTINCT FROM last_load")
+    return _accounts(portfolio, config).join(under_cap, "account_no")
+
+
+def breach_model() -> AccountModel:
+    """The model for `breach_examples`."""
     debt = _debt_features()
-    features = {
-        **debt,
+    risks = {
         # Interest compounds, so the risk climbs faster once a debt is older than half a year.
         "years_beyond_half": F.greatest(debt["years_overdue"] - 0.5, F.lit(0.0)),
         "breached_before": flag(F.col("last_breach").isNotNull()),
     }
-    examples = materialize(_accounts(portfolio, config).join(under_cap, "account_no"), "cap-risk")
-    return learn_and_score(examples, features, "breached", output)
+    return AccountModel("breached", debt | risks)
 
 
 def _accounts(portfolio: DataFrame, config: CampaignConfig) -> DataFrame:
@@ -67,6 +87,7 @@ def _accounts(portfolio: DataFrame, config: CampaignConfig) -> DataFrame:
             F.max("book_balance").cast("double").alias("book_balance"),
             F.max(flag(F.col("product") == RENEGOTIATED)).alias("renegotiated"),
         )
+        .withColumn("held_out", is_held_out(F.col("account_no")))
     )
 
 

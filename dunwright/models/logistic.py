@@ -67,20 +67,6 @@ def probability(weights: Mapping[str, float], features: Features) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def learn_and_score(examples: DataFrame, features: Features, label: str, output: str) -> DataFrame:
-    """Learn from the labelled accounts that are not held out, and score all accounts from the stored model.
-
-    The model goes to `<output>/model`, and its `held_out_quality` to `<output>/quality`.
-    """
-    spark = examples.sparkSession
-    accounts = examples.withColumn("held_out", is_held_out(F.col("account_no")))
-    fit_and_store(accounts.where(~F.col("held_out") & F.col(label).isNotNull()), features, label, f"{output}/model")
-    score = probability(load_weights(spark, f"{output}/model"), features)
-    scored = accounts.select("account_no", "held_out", label, score.alias("score"))
-    StoredTable(spark, f"{output}/quality").replace(held_out_quality(scored, label))
-    return scored
-
-
 def held_out_quality(scored: DataFrame, label: str) -> DataFrame:
     """One row on the labelled held-out accounts: mean label, mean score, and the area under the ROC curve."""
     levels = (

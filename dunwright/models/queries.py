@@ -1,4 +1,8 @@
-"""Entry points for the models. Each stores what it has learned under `output`, and scores from that copy."""
+"""Entry points for the models.
+
+Each stores what it has learned under `output`, and scores from that copy. With `score_only` nothing is
+fitted, and the model that is already there is applied, for example to a later snapshot.
+"""
 
 from __future__ import annotations
 
@@ -13,29 +17,39 @@ from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
 def payment_propensity(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """How likely each overdue account is to pay within the response period."""
-    portfolio, payments = read_tables(spark, source, "portfolio", "payments")
-    return accounts.payment_propensity(portfolio, payments, output or scratch_folder(spark, "model"), config)
+    examples = accounts.payment_examples(*read_tables(spark, source, "portfolio", "payments"), config)
+    return _fit_and_score(accounts.payment_model(), examples, output, score_only)
 
 
 def cap_breach_risk(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """How likely each account that is under the interest cap is to go over it."""
-    portfolio, cap_vq = read_tables(spark, source, "portfolio", "cap_vq")
-    return accounts.cap_breach_risk(portfolio, cap_vq, output or scratch_folder(spark, "model"), config)
+    examples = accounts.breach_examples(*read_tables(spark, source, "portfolio", "cap_vq"), config)
+    return _fit_and_score(accounts.breach_model(), examples, output, score_only)
 
 
 def debtor_segments(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Debtors in six segments by size of debt, its age and their number of accounts."""
-    output = output or scratch_folder(spark, "model")
-    profiles = materialize(segments.debtor_profiles(read_table(spark, source, "portfolio"), config), "profiles")
-    segments.fit_segments(profiles, output)
-    return segments.assign_segments(profiles, output)
+    profiles = segments.debtor_profiles(read_table(spark, source, "portfolio"), config)
+    return _fit_and_score(segments.SegmentModel(), profiles, output, score_only)
 
 
 def letter_uplift_model(
@@ -43,14 +57,29 @@ def letter_uplift_model(
     source: Source,
     config: CampaignConfig = DEFAULT,
     output: str | None = None,
+    score_only: bool = False,
     cohorts: str | None = None,
 ) -> DataFrame:
     """How much the letter raises each member's chance of paying, learned from treatment and control."""
     tables = tables_of(spark, source)
     members = members_of(stored_cohorts(tables, config, cohorts), config)
-    return uplift.letter_uplift_model(members, tables["payments"], output or scratch_folder(spark, "model"), config)
+    examples = uplift.uplift_examples(members, tables["payments"], config)
+    return _fit_and_score(uplift.UpliftModel(), examples, output, score_only)
 
 
 def debtor_record_linkage(spark: SparkSession, source: Source) -> DataFrame:
     """The notice records of both feeds, linked into debtors despite misspelt names and wrong ids."""
     return linkage.link_debtors(*read_tables(spark, source, "notices_bpf", "notices_ncor"))
+
+
+def _fit_and_score(
+    model: accounts.AccountModel | segments.SegmentModel | uplift.UpliftModel,
+    examples: DataFrame,
+    output: str | None,
+    score_only: bool,
+) -> DataFrame:
+    output = output or scratch_folder(examples.sparkSession, "model")
+    if not score_only:
+        examples = materialize(examples, "examples")
+        model.fit(examples, output)
+    return model.score(examples, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.operators.eligibility import on_snapshot
 from dunwright.session import collect_small, in_parallel, materialize, small_table
-from dunwright.sources.store import StoredTable
+from dunwright.sources.store import StoredTable, store
 
 TRAITS = ("accounts", "debt", "worst_days")
 
@@ -36,48 +37,55 @@ def debtor_profiles(portfolio: DataFrame, config: CampaignConfig = DEFAULT) -> D
     )
 
 
-def fit_segments(profiles: DataFrame, path: str, segments: int = 6, starts: int = 3) -> None:
-    """Cluster the standardised logarithms of the traits, and store the centres with the scaling.
-
-    K-means runs on the centroids of a fine grid, weighted by their people. The grid's size depends on the
-    range of the traits and not on the number of debtors, so iterating costs the same at any scale.
-    """
-    spark = profiles.sparkSession
-    logs = [F.log(trait) for trait in TRAITS]
-    means, spreads = profiles.agg(
-        F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in logs)),
-        F.array(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in logs)),
-    ).first()
-    point = _point(means, spreads)
-    pooled = profiles.groupBy(*(F.floor(axis / CELL_WIDTH).alias(trait) for axis, trait in zip(point, TRAITS)))
-    cells = materialize(pooled.agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("people")), "cells")
-
-    centres = [row.centre for row in cells.take(segments + 1)] or [[0.0] * len(TRAITS)]
-    if len(centres) > segments:
+@dataclass(frozen=True)
+class SegmentModel:
+    """The best of several k-means runs on the standardised logarithms of the traits."""
+
+    segments: int = 6
+    starts: int = 3
+
+    def fit(self, profiles: DataFrame, output: str) -> None:
+        """Store the centres, with the scaling that they are measured in, as `<output>/model`.
+
+        K-means runs on the centroids of a fine grid, weighted by their people. The grid's size depends on
+        the range of the traits and not on the number of debtors, so iterating costs the same at any scale.
+        """
+        logs = [F.log(trait) for trait in TRAITS]
+        means, spreads = profiles.agg(
+            F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in logs)),
+            F.array(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in logs)),
+        ).first()
+        point = _point(means, spreads)
+        pooled = profiles.groupBy(*(F.floor(axis / CELL_WIDTH).alias(trait) for axis, trait in zip(point, TRAITS)))
+        cells = pooled.agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("people"))
+        centres = sorted(self._centres(materialize(cells, "cells")), key=sum)
+        model = [(segment, centre, means, spreads) for segment, centre in enumerate(centres)]
+        store(small_table(profiles.sparkSession, model, MODEL_SCHEMA).coalesce(1), f"{output}/model")
+
+    def score(self, profiles: DataFrame, output: str) -> DataFrame:
+        """Add the `segment` whose stored centre is nearest."""
+        model = collect_small(StoredTable(profiles.sparkSession, f"{output}/model").read(), "segments")
+        point = _point(model[0].means, model[0].spreads)
+        distances = [
+            F.struct(
+                reduce(operator.add, ((axis - at) ** 2 for axis, at in zip(point, row.centre))).alias("distance"),
+                F.lit(row.segment).alias("segment"),
+            )
+            for row in model
+        ]
+        return profiles.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+
+    def _centres(self, cells: DataFrame) -> list[list[float]]:
+        first_cells = [row.centre for row in cells.take(self.segments + 1)]
+        if len(first_cells) <= self.segments:
+            return first_cells or [[0.0] * len(TRAITS)]
         training = cells.select(array_to_vector("centre").alias("features"), "people")
 
         def cluster(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, weightCol="people", maxIter=100, tol=0.005).fit(training)
+            return KMeans(k=self.segments, seed=seed, weightCol="people", maxIter=100, tol=0.005).fit(training)
 
-        best = min(in_parallel(spark, cluster, range(starts)), key=lambda model: model.summary.trainingCost)
-        centres = [centre.tolist() for centre in best.clusterCenters()]
-
-    model = [(segment, centre, means, spreads) for segment, centre in enumerate(sorted(centres, key=sum))]
-    StoredTable(spark, path).replace(small_table(spark, model, MODEL_SCHEMA).coalesce(1))
-
-
-def assign_segments(profiles: DataFrame, path: str) -> DataFrame:
-    """Add the `segment` whose stored centre is nearest. The profiles may come from a later snapshot."""
-    model = collect_small(StoredTable(profiles.sparkSession, path).read(), "segments")
-    point = _point(model[0].means, model[0].spreads)
-    distances = [
-        F.struct(
-            reduce(operator.add, ((axis - at) ** 2 for axis, at in zip(point, row.centre))).alias("distance"),
-            F.lit(row.segment).alias("segment"),
-        )
-        for row in model
-    ]
-    return profiles.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+        runs = in_parallel(cells.sparkSession, cluster, range(self.starts))
+        return [centre.tolist() for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]
 
 
 def _point(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:

@@ -9,39 +9,41 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import flag
 from dunwright.measurement.members import with_payment_flags
 from dunwright.models.logistic import fit_and_store, is_held_out, load_weights, probability
-from dunwright.session import materialize
-from dunwright.sources.store import StoredTable
+from dunwright.sources.store import store
 
 QUALITY_TIERS = 4
 
 
-def letter_uplift_model(
-    members: DataFrame, payments: DataFrame, output: str, config: CampaignConfig = DEFAULT
-) -> DataFrame:
-    """Each member's chance of paying with and without the letter, and the difference, `uplift`.
+def uplift_examples(members: DataFrame, payments: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The members of an experiment with what was known at the mailing, and whether they `paid` after it."""
+    outcomes = with_payment_flags(members.drop("phone", "email"), payments, config)
+    return outcomes.withColumn("held_out", is_held_out(F.col("account_no")))
 
-    One logistic model is fitted to both cohorts, with every trait also multiplied by the treatment (Lo,
-    "The True Lift Model", 2002). Because the cohorts are drawn at random, scoring a person once as treated
-    and once as not estimates what the letter does for them. The model goes to `<output>/model`, and its
-    `uplift_by_tier` on the held-out members to `<output>/quality`.
+
+class UpliftModel:
+    """One logistic model for both cohorts, in which every trait is also multiplied by the treatment.
+
+    Because the cohorts are drawn at random, scoring a person once as treated and once as not estimates what
+    the letter does for them (Lo, "The True Lift Model", 2002).
     """
-    spark = members.sparkSession
-    outcomes = with_payment_flags(members, payments, config).withColumn("held_out", is_held_out(F.col("account_no")))
-    examples = materialize(outcomes.drop("phone", "email"), "uplift-model")
-    fit_and_store(examples.where("NOT held_out"), _features(F.col("treated")), "paid", f"{output}/model")
 
-    weights = load_weights(spark, f"{output}/model")
-    scored = examples.select(
-        "tax_id",
-        "account_no",
-        "treated",
-        "paid",
-        "held_out",
-        probability(weights, _features(F.lit(1))).alias("chance_with_letter"),
-        probability(weights, _features(F.lit(0))).alias("chance_without"),
-    ).selectExpr("*", "chance_with_letter - chance_without AS uplift")
-    StoredTable(spark, f"{output}/quality").replace(uplift_by_tier(scored.where("held_out")))
-    return scored
+    def fit(self, examples: DataFrame, output: str) -> None:
+        """Learn `<output>/model` from the members that are not held out, and judge it in `<output>/quality`."""
+        fit_and_store(examples.where("NOT held_out"), _features(F.col("treated")), "paid", f"{output}/model")
+        store(uplift_by_tier(self.score(examples.where("held_out"), output)), f"{output}/quality")
+
+    def score(self, examples: DataFrame, output: str) -> DataFrame:
+        """Each member's chance of paying with and without the letter, and the difference, `uplift`."""
+        weights = load_weights(examples.sparkSession, f"{output}/model")
+        return examples.select(
+            "tax_id",
+            "account_no",
+            "treated",
+            "paid",
+            "held_out",
+            probability(weights, _features(F.lit(1))).alias("chance_with_letter"),
+            probability(weights, _features(F.lit(0))).alias("chance_without"),
+        ).selectExpr("*", "chance_with_letter - chance_without AS uplift")
 
 
 def _features(treated: Column) -> dict[str, Column]:

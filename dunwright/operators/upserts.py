@@ -34,9 +34,10 @@ class KeyedTable:
         self._keys = keys
         self._order = order
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was completed."""
-        return self._table.progress()
+    def has_applied(self, batch_no: int) -> bool:
+        """Whether a batch has been completed. Batches are applied in rising order."""
+        last = self._table.progress()
+        return last is not None and batch_no <= last
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Apply a batch. Applying it again changes nothing."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dunwright import StoredTable, Tables
 from dunwright.config import DEFAULT
 from dunwright.loads import expected_sql, queries
-from dunwright.loads.caps import upsert_verdicts
+from dunwright.loads.caps import current_verdicts, upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
 from dunwright.loads.notices import load_actioned_notices
 from dunwright.loads.portfolio import load_portfolio
@@ -90,7 +90,7 @@ def test_reloading_a_day_replaces_that_day_only(spark, output, stopped_before_co
     assert rows_of(as_input, "account_no") == [(12,)]
 
 
-def current_verdicts(history) -> list[tuple]:
+def newest_rows(history) -> list[tuple]:
     rows = [(*row[:2], row[3], row[2], int(row[2] not in (None, DEFAULT.vq_safe_text))) for row in history]
     rows.sort(key=lambda row: (-(row[2] or date.min).toordinal(), -row[4], row[3] is None, row[3]), reverse=True)
     return list({row[:2]: row for row in rows if row[0] is not None}.values())
@@ -104,14 +104,15 @@ def test_verdicts_do_not_depend_on_how_the_history_is_cut(spark, tmp_path, outpu
     with stopped_before_commit("output", after=3):
         queries.cap_current_upsert(spark, str(tmp_path / "landing"), output)
     current = queries.cap_current_upsert(spark, str(tmp_path / "landing"), output)
-    assert_same_rows(current.collect(), current_verdicts(history))
+    assert_same_rows(current.collect(), newest_rows(history))
 
 
 def test_completed_batches_are_not_read_again(spark, output):
     newer, older = (frame(spark, "cap_vq", [(1, None, None, date(2026, month, 1))]) for month in (2, 1))
-    upsert_verdicts(spark, {1: newer}, output)
+    upsert_verdicts(current_verdicts(spark, output), {1: newer})
     unreadable = newer.withColumn("status", F.raise_error("read again").cast("string"))
-    assert rows_of(upsert_verdicts(spark, {1: unreadable, 2: older}, output), "load_date") == [(date(2026, 2, 1),)]
+    current = upsert_verdicts(current_verdicts(spark, output), {1: unreadable, 2: older})
+    assert rows_of(current, "load_date") == [(date(2026, 2, 1),)]
 
 
 def test_small_batches_leave_a_large_table_unwritten(spark, output):

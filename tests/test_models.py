@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dunwright import StoredTable, Tables
+from dunwright import CampaignConfig, StoredTable, Tables
 from dunwright.functions.expected_sql import CONTRACT_KEY, PAY_DATE, VQ_BREACH, integer
-from dunwright.models import accounts, logistic, queries, segments
+from dunwright.models import logistic, queries
 from dunwright.models.linkage import link_debtors
-from dunwright.models.uplift import letter_uplift_model
+from dunwright.models.segments import SegmentModel
+from dunwright.models.uplift import UpliftModel, uplift_examples
 from dunwright.session import small_table
 from tests.building import frame, instant
 from tests.comparing import assert_same_rows, rows_of, sql_rows
@@ -70,15 +71,23 @@ def test_breach_risk_ranks_about_as_well_as_age(spark, large_sample):
     assert auc(scores, breached) >= auc(days, breached) - 0.03
 
 
-def test_scores_ignore_held_out_outcomes_and_later_snapshots(spark, sample, output):
+def test_scores_ignore_held_out_outcomes_and_later_snapshots(spark, sample):
     portfolio, payments = Tables(spark, sample).open(["portfolio", "payments"])
     hidden = (F.col("account_no") % 5 == 0) & (F.col("booked_at") >= F.lit(instant("2026-01-16")))
-    full = accounts.payment_propensity(portfolio, payments, f"{output}/full")
-    blind = accounts.payment_propensity(portfolio.where("snapshot_day <= 20260109"), payments.where(~hidden), output)
+    reduced = {"portfolio": portfolio.where("snapshot_day <= 20260109"), "payments": payments.where(~hidden)}
+    full, blind = (queries.payment_propensity(spark, source) for source in (sample, Tables(spark, locations=reduced)))
     assert rows_of(blind.where("held_out").select("paid").distinct()) == [(0,)]
     assert rows_of(blind, "account_no", "score") == rows_of(full, "account_no", "score")
 
 
+def test_a_stored_model_scores_a_later_snapshot_without_being_refitted(spark, sample, output):
+    queries.cap_breach_risk(spark, sample, output=output)
+    fitted = StoredTable(spark, f"{output}/model").folders()
+    later = queries.cap_breach_risk(spark, sample, CampaignConfig(portfolio_snapshot=20260309), output, score_only=True)
+    assert later.where("score BETWEEN 0 AND 1").count() == later.count() > 0
+    assert StoredTable(spark, f"{output}/model").folders() == fitted
+
+
 def test_examples_of_one_label_give_the_smoothed_base_rate(spark, output):
     features = {"x": F.col("id")}
     logistic.fit_and_store(spark.range(8).withColumn("y", F.lit(0)), features, "y", output)
@@ -101,7 +110,9 @@ def test_the_uplift_model_finds_whom_the_letter_moves(spark, output):
     payers = [n for n in range(size) if chance.random() < 0.2 + 0.3 * treated[n] * has_phone[n]]
     payments = frame(spark, "payments", [(n, n, 5, None, instant("2026-02-01"), instant("2026-02-01")) for n in payers])
 
-    held_out = letter_uplift_model(members, payments, output).where("held_out").collect()
+    examples = uplift_examples(members, payments)
+    UpliftModel().fit(examples, output)
+    held_out = UpliftModel().score(examples, output).where("held_out").collect()
     for phone, effect in ((1, 0.3), (0, 0.0)):
         predicted = [row.uplift for row in held_out if has_phone[row.account_no] == phone]
         assert np.mean(predicted) == pytest.approx(effect, abs=0.04)
@@ -153,8 +164,8 @@ def test_stored_segments_serve_a_later_snapshot(spark, output):
     def profiles(*debts):
         return small_table(spark, [(1, debt, 90) for debt in debts], "accounts bigint, debt double, worst_days int")
 
-    segments.fit_segments(profiles(10.0, 10.0, 1e6), output)
-    assert rows_of(segments.assign_segments(profiles(20.0, 5e5), output), "debt", "segment") == [(20.0, 0), (5e5, 1)]
+    SegmentModel().fit(profiles(10.0, 10.0, 1e6), output)
+    assert rows_of(SegmentModel().score(profiles(20.0, 5e5), output), "debt", "segment") == [(20.0, 0), (5e5, 1)]
 
 
 def test_linkage_rules(spark):
