@@ -72,10 +72,14 @@ def contact_book(
         .distinct()
         .join(phone_of, "customer_key", "left")
         .join(email_of, "customer_key", "left")
-        .selectExpr("*", "phone IS NOT NULL OR email IS NOT NULL AS contactable")
     )
 
 
+def with_contactable(rows: DataFrame) -> DataFrame:
+    """Add whether a row has a phone or an address. Empty text counts as one."""
+    return rows.selectExpr("*", "phone IS NOT NULL OR email IS NOT NULL AS contactable")
+
+
 def attach_contacts(rows: DataFrame, phones: DataFrame, emails: DataFrame) -> DataFrame:
     """Add the customer's phone, and give a row for each of their distinct best-ranked addresses."""
     addresses = _tied_addresses(emails).select("customer_key", "email")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +59,21 @@ def ncor_names(ncor: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     return counted.select(*keys, F.col("debtor_name").alias("ncor_name"), F.lit(1).alias("in_ncor"))
 
 
-def with_least_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each debt the least of the names that a feed gives for it."""
-    least = names.groupBy(*keys).agg(*(F.min(name).alias(name) for name in names.columns if name not in keys))
-    return lookup(debts, least, keys)
+def with_bpf_notice(holdings: DataFrame, bpf: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Add `in_bpf`, which is 1 on a match and else null, and the least name that the second feed gives.
+
+    `holdings` must be distinct. A person and contract then have one row per product at most, so no key is hot.
+    """
+    return holdings.join(_least_names(bpf_names(bpf, config), BPF_KEY), list(BPF_KEY), "left")
+
+
+def with_ncor_notice(debts: DataFrame, ncor: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Add `in_ncor`, which is 1 on a match and else null, and the least name that the text feed gives."""
+    return lookup(debts, _least_names(ncor_names(ncor, config), NCOR_KEY), NCOR_KEY)
+
+
+def _least_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return names.groupBy(*keys).agg(*(F.min(name).alias(name) for name in names.columns if name not in keys))
 
 
 def with_every_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,13 +81,6 @@ def with_every_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) ->
     return lookup_all(debts, names.distinct(), keys)
 
 
-def match_feeds(
-    debts: DataFrame,
-    bpf: DataFrame,
-    ncor: DataFrame,
-    config: CampaignConfig = DEFAULT,
-    with_names: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = with_least_name,
-) -> DataFrame:
-    """Add both feeds' names. `in_bpf` and `in_ncor` are 1 on a match, else null; `notified` is 1 on either, else 0."""
-    matched = with_names(with_names(debts, bpf_names(bpf, config), BPF_KEY), ncor_names(ncor, config), NCOR_KEY)
-    return matched.withColumn("notified", flag(F.expr("in_bpf = 1 OR in_ncor = 1")))
+def with_notified(debts: DataFrame) -> DataFrame:
+    """Add `notified` to debts that have been matched with both feeds: 1 on a match in either, else 0."""
+    return debts.withColumn("notified", flag(F.expr("in_bpf = 1 OR in_ncor = 1")))

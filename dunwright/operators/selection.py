@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import ascending, descending, latest, ranked_row
+from dunwright.operators.contacts import with_contactable
 from dunwright.operators.contracts import ACCOUNT_KEY, DEBT_COLUMNS
 from dunwright.operators.keyed import first_per_key, lookup
 
@@ -13,15 +14,14 @@ from dunwright.operators.keyed import first_per_key, lookup
 CONTRACT_RANKING = (ascending("customer_key"), descending("current_balance"), latest("last_overdue_date"))
 
 # The largest debt comes first. The other terms break every tie, so that no result depends on row order.
+# The address follows from the customer and the text feed's name from the contract key, so neither is needed.
 RANKING = (
     descending("book_balance"),
     ascending("account_no"),
     ascending("product_code"),
     ascending("contract_key"),
     *CONTRACT_RANKING,
-    ascending("email"),
     ascending("bpf_name"),
-    ascending("ncor_name"),
     descending("vq_breach"),
     ascending("person_root"),
 )
@@ -42,30 +42,27 @@ def leading_contracts(contracts: DataFrame, contact_book: DataFrame) -> DataFram
     the contact, so no other contract can be chosen. This keeps the join with the portfolio linear even
     when an account has a great many holders and contracts.
     """
-    with_contacts = lookup(contracts.distinct(), contact_book, ["customer_key"], "inner")
-    return first_per_key(with_contacts, [*ACCOUNT_KEY, "contactable"], CONTRACT_RANKING)
+    of_known_customers = with_contactable(lookup(contracts.distinct(), contact_book, ["customer_key"], "inner"))
+    return first_per_key(of_known_customers.drop("phone", "email"), [*ACCOUNT_KEY, "contactable"], CONTRACT_RANKING)
 
 
-def apply_account_caps(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add `vq_breach`, and drop the candidates that lose their account's verdict to a better one.
+def apply_account_caps(candidates: DataFrame) -> DataFrame:
+    """Turn the account's verdicts into `vq_breach`, and drop the candidates that lose them to a better one.
 
     An account's latest verdict goes to its first-ranked candidate alone, so only one holder of a joint
     account stays. An undated verdict, or having no history at all, lets every candidate stay. Each
-    candidate therefore makes up to two claims, and a single grouping settles both kinds.
+    candidate therefore makes up to two claims: one that it shares with the whole account, and one in its
+    own name as `claimant`. A single grouping settles both kinds.
     """
-    claims = (
-        lookup(candidates, verdicts, ["account_no"])
-        .selectExpr(
-            *candidates.columns,
-            """stack(2,
-                NULL, latest_breach,
-                struct(person_root, product_code, contract_key, contactable),
-                if(latest_breach IS NULL, 0, undated_breach)
-            ) AS (claimant, vq_breach)""",
-        )
-        .where("vq_breach IS NOT NULL")
+    claims = candidates.selectExpr(
+        "*",
+        """stack(2,
+            NULL, latest_breach,
+            struct(person_root, product_code, contract_key, contactable), if(latest_breach IS NULL, 0, undated_breach)
+        ) AS (claimant, vq_breach)""",
     )
-    return first_per_key(claims, ["account_no", "claimant"], RANKING).drop("claimant")
+    made = claims.where("vq_breach IS NOT NULL").drop("latest_breach", "undated_breach")
+    return first_per_key(made, ["account_no", "claimant"], RANKING).drop("claimant")
 
 
 def apply_person_caps(debts: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -98,10 +95,9 @@ def contact_gate(people: DataFrame) -> DataFrame:
     return people.where("contactable OR has_history")
 
 
-def largest_per_person(candidates: DataFrame, account_verdicts: DataFrame, person_verdicts: DataFrame) -> DataFrame:
-    """The analytic base: each person's largest debt, with its notice and both cap verdicts."""
-    people = apply_person_caps(apply_account_caps(candidates, account_verdicts), person_verdicts)
-    return contact_gate(people).select(*BASE_COLUMNS)
+def largest_per_person(candidates: DataFrame, person_verdicts: DataFrame) -> DataFrame:
+    """Each person's largest debt among those that both cap histories and the contact gate leave."""
+    return contact_gate(apply_person_caps(apply_account_caps(candidates), person_verdicts))
 
 
 def is_cleared() -> Column:

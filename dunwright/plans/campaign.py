@@ -64,6 +64,11 @@ class Campaign:
         """The lookups that were given, or else this run's own."""
         return self._shared_lookups or Lookups.of(self.tables, self.config)
 
+    @cached_property
+    def contact_book(self) -> DataFrame:
+        """The run's customers with their phone and address. It is joined twice, from one shuffle."""
+        return contacts.contact_book(self.tables["customers"], self.lookups.phones, self.lookups.emails, self.config)
+
     def eligible_contracts(self) -> DataFrame:
         """The debts that pass the portfolio rules and have an active contract and a known customer."""
         return contracts.eligible_contracts(*self.tables.open(["portfolio", "contracts", "customers"]), self.config)
@@ -72,45 +77,59 @@ class Campaign:
         """Every eligible debt with each of its tied addresses and each name that a notice gives for it."""
         phones, emails, bpf, ncor = self.tables.open(["phones", "emails", "notices_bpf", "notices_ncor"])
         debts = self.eligible_contracts().select(*contracts.DEBT_COLUMNS).distinct()
-        with_contacts = contacts.attach_contacts(debts, phones, emails)
-        return notices.match_feeds(with_contacts, bpf, ncor, self.config, notices.with_every_name).select(
-            *contracts.DEBT_COLUMNS, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified"
+        return (
+            debts.transform(contacts.attach_contacts, phones, emails)
+            .transform(notices.with_every_name, notices.bpf_names(bpf, self.config), notices.BPF_KEY)
+            .transform(notices.with_every_name, notices.ncor_names(ncor, self.config), notices.NCOR_KEY)
+            .transform(notices.with_notified)
+            .select(*debts.columns, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified")
         )
 
-    def notified_accounts(self) -> DataFrame:
-        """One row per holder and eligible account, with the first-ranked name that each feed gives for it."""
-        portfolio, bpf, ncor = self.tables.open(["portfolio", "notices_bpf", "notices_ncor"])
-        accounts = selection.leading_accounts(eligibility.eligible_accounts(portfolio, self.config))
-        return notices.match_feeds(accounts, bpf, ncor, self.config)
+    def holdings(self) -> DataFrame:
+        """One row per holder and account that passes the portfolio rules."""
+        return selection.leading_accounts(eligibility.eligible_accounts(self.tables["portfolio"], self.config))
 
     def candidates(self) -> DataFrame:
-        """The rows of `notice_matches` that can still be chosen: at most two per holder and account.
+        """The debts that can still be chosen: at most two per holder and account, with what ranks them.
 
-        Every side is reduced to its first-ranked rows before it is joined. The choice made from these
-        is the one that the full combination of addresses, names and contracts would give.
+        Every side is reduced to its first-ranked rows before it is joined. The choice made from these is
+        the one that all rows of `notice_matches` would give. Phones, addresses and the text feed's names
+        decide no rank, so they stay out of these shuffles and are added to the chosen debts only.
         """
         tables, config = self.tables, self.config
         tables.open(BASE_TABLES)
-        accounts = self.notified_accounts().drop("in_bpf", "in_ncor")
-        book = contacts.contact_book(tables["customers"], self.lookups.phones, self.lookups.emails, config)
-        leading = selection.leading_contracts(contracts.open_contracts(tables["contracts"], config), book)
-        return lookup(accounts, leading, contracts.ACCOUNT_KEY, "inner")
+        leading = selection.leading_contracts(contracts.open_contracts(tables["contracts"], config), self.contact_book)
+        return (
+            self.holdings()
+            .transform(lookup, self.lookups.account_verdicts, ["account_no"])
+            .transform(notices.with_bpf_notice, tables["notices_bpf"], config)
+            .transform(lookup, leading, contracts.ACCOUNT_KEY, "inner")
+        )
+
+    def with_notified(self, debts: DataFrame) -> DataFrame:
+        """Match debts that have met the second feed with the text feed too, and add `notified`."""
+        return notices.with_notified(notices.with_ncor_notice(debts, self.tables["notices_ncor"], self.config))
 
-    def analytic_base(self, candidates: DataFrame | None = None) -> DataFrame:
+    def chosen_debts(self, candidates: DataFrame | None = None) -> DataFrame:
         """Each person's largest debt with its flags. Pass `candidates` if they have been computed already."""
-        return selection.largest_per_person(
-            self.candidates() if candidates is None else candidates,
-            self.lookups.account_verdicts,
-            self.lookups.person_verdicts,
-        )
+        if candidates is None:
+            candidates = self.candidates()
+        return self.with_notified(selection.largest_per_person(candidates, self.lookups.person_verdicts))
+
+    def analytic_base(self) -> DataFrame:
+        """The chosen debts with their phone and address."""
+        return self._with_contacts(self.chosen_debts())
 
     def members(self) -> DataFrame:
         """The people of the analytic base who pass every check, with their bucket and cohort."""
         self.tables.open(CAMPAIGN_TABLES)
-        cleared = selection.final_gate(self.analytic_base()).where(delivery.has_tax_id())
+        cleared = selection.final_gate(self.chosen_debts()).where(delivery.has_tax_id())
         unmailed = suppression.without_mailed(cleared, self.tables["sent_letters"])
-        return delivery.with_cohort(unmailed, F.lit(self.config.salt), self.config)
+        return delivery.with_cohort(self._with_contacts(unmailed), F.lit(self.config.salt), self.config)
 
     def audience(self) -> DataFrame:
         """Treatment and control together, in the mailing vendor's layout."""
         return delivery.delivery_layout(self.members())
+
+    def _with_contacts(self, chosen: DataFrame) -> DataFrame:
+        return lookup(chosen, self.contact_book, ["customer_key"], "inner").select(*selection.BASE_COLUMNS)

@@ -129,7 +129,8 @@ def best_email(spark: SparkSession, source: Source) -> DataFrame:
 def enrich_contacts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """A contact book with one phone and one address for every current customer."""
     customers, phones, emails = read_tables(spark, source, "customers", "phones", "emails")
-    return contacts.contact_book(customers, contacts.preferred_phone(phones), contacts.preferred_email(emails), config)
+    book = contacts.contact_book(customers, contacts.preferred_phone(phones), contacts.preferred_email(emails), config)
+    return contacts.with_contactable(book)
 
 
 def latest_cap_by_person(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

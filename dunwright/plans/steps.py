@@ -136,34 +136,35 @@ def keys_as_text(spark: SparkSession, source: Source) -> DataFrame:
 
 def bpf_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the second feed notified for that person and contract."""
-    portfolio, bpf = read_tables(spark, source, "portfolio", "notices_bpf")
-    names = notices.bpf_names(bpf, config)
-    return notices.with_every_name(_leading_accounts(portfolio, config), names, notices.BPF_KEY)
+    tables = tables_of(spark, source)
+    names = notices.bpf_names(tables["notices_bpf"], config)
+    return notices.with_every_name(Campaign(tables, config).holdings(), names, notices.BPF_KEY)
 
 
 def ncor_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The eligible accounts with each name that the text feed notified for that contract."""
-    portfolio, ncor = read_tables(spark, source, "portfolio", "notices_ncor")
-    names = notices.ncor_names(ncor, config)
-    return notices.with_every_name(_leading_accounts(portfolio, config), names, notices.NCOR_KEY)
-
-
-def _leading_accounts(portfolio: DataFrame, config: CampaignConfig) -> DataFrame:
-    return selection.leading_accounts(eligibility.eligible_accounts(portfolio, config))
+    tables = tables_of(spark, source)
+    names = notices.ncor_names(tables["notices_ncor"], config)
+    return notices.with_every_name(Campaign(tables, config).holdings(), names, notices.NCOR_KEY)
 
 
 def notified_flags(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """For each eligible account, which feeds have notified it, and whether any has."""
-    accounts = Campaign(tables_of(spark, source), config).notified_accounts()
-    return accounts.select("person_root", "account_no", "contract_key", "in_bpf", "in_ncor", "notified")
+    holdings = _holdings_with_notices(Campaign(tables_of(spark, source), config))
+    return holdings.select("person_root", "account_no", "contract_key", "in_bpf", "in_ncor", "notified")
 
 
 def printed_names(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """For each eligible account, both feeds' names and the one that its letter would carry."""
-    named = delivery.with_debtor_name(Campaign(tables_of(spark, source), config).notified_accounts())
+    named = delivery.with_debtor_name(_holdings_with_notices(Campaign(tables_of(spark, source), config)))
     return named.select("person_root", "account_no", "bpf_name", "ncor_name", "debtor_name")
 
 
+def _holdings_with_notices(campaign: Campaign) -> DataFrame:
+    holdings = notices.with_bpf_notice(campaign.holdings(), campaign.tables["notices_bpf"], campaign.config)
+    return campaign.with_notified(holdings)
+
+
 def breach_flags(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Each row of the account-level cap history, with its status read as safe (0) or a breach (1)."""
     return read_table(spark, source, "cap_vq").withColumn("breach", caps.breach_flag(config.vq_safe_text))
@@ -182,15 +183,14 @@ def recompleted_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 def holdings_after_account_caps(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings that are left after the account-level cap history, each with its worst verdict."""
-    campaign = Campaign(tables_of(spark, source), config)
-    debts = selection.apply_account_caps(campaign.candidates(), campaign.lookups.account_verdicts)
+    debts = selection.apply_account_caps(Campaign(tables_of(spark, source), config).candidates())
     return debts.groupBy("person_root", "account_no").agg(F.max("vq_breach").alias("vq_breach"))
 
 
 def people_before_contact_gate(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Each person's chosen debt with the verdict of the person-level cap history, before the contact gate."""
     campaign = Campaign(tables_of(spark, source), config)
-    debts = selection.apply_account_caps(campaign.candidates(), campaign.lookups.account_verdicts)
+    debts = selection.apply_account_caps(campaign.candidates())
     people = selection.apply_person_caps(debts, campaign.lookups.person_verdicts)
     return people.select("person_root", "account_no", "book_balance", "contactable", "has_history", "npc_breach")
 

@@ -25,7 +25,7 @@ def audience_funnel(campaign: Campaign) -> DataFrame:
     """How many people each stage of the campaign keeps, and how many it loses."""
     tables, config = campaign.tables, campaign.config
     candidates = materialize(campaign.candidates(), "candidates")
-    base = with_mailed_flag(campaign.analytic_base(candidates), tables["sent_letters"])
+    base = with_mailed_flag(campaign.chosen_debts(candidates), tables["sent_letters"])
     selected = is_cleared() & has_tax_id() & ~F.col("mailed")
     people = F.count_distinct("person_root")
     counts = stack(
@@ -51,7 +51,7 @@ def person_outcomes(campaign: Campaign) -> DataFrame:
     tables, config = campaign.tables, campaign.config
     candidates = materialize(campaign.candidates(), "candidates")
     snapshot = on_snapshot(tables["portfolio"], config.portfolio_snapshot)
-    base = with_mailed_flag(campaign.analytic_base(candidates), tables["sent_letters"])
+    base = with_mailed_flag(campaign.chosen_debts(candidates), tables["sent_letters"])
     after_ranking = (
         F.when(F.col("notified") == 0, "not_notified")
         .when(~is_cleared(), "over_interest_cap")
@@ -64,7 +64,7 @@ def person_outcomes(campaign: Campaign) -> DataFrame:
         (snapshot, F.lit("no_eligible_account")),
         (passing(snapshot, config), F.lit("no_active_contract")),
         (candidates, F.lit("joint_holder_preferred")),
-        (apply_account_caps(candidates, campaign.lookups.account_verdicts), F.lit("no_contact")),
+        (apply_account_caps(candidates), F.lit("no_contact")),
         (with_cohort(base, F.lit(config.salt), config), after_ranking),
     ]
     reached = [
@@ -85,11 +85,11 @@ def passed_over_contracts(campaign: Campaign) -> DataFrame:
         .when(F.col("mailed"), "already_sent")
     )
     failed = (
-        with_mailed_flag(campaign.analytic_base(candidates).where("npc_breach = 0"), sent_letters)
+        with_mailed_flag(campaign.chosen_debts(candidates).where("npc_breach = 0"), sent_letters)
         .select("person_root", F.col("account_no").alias("top_account_no"), reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
-    notified = candidates.where("notified = 1").groupBy("person_root", "account_no")
+    notified = campaign.with_notified(candidates).where("notified = 1").groupBy("person_root", "account_no")
     others = without_mailed(notified.agg(F.max("book_balance").alias("book_balance")), sent_letters)
     return lookup(others, failed, ["person_root"], "inner").where("account_no <> top_account_no")
 

@@ -37,7 +37,7 @@ def audience_changes(
 
 def order_by_flag(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The analytic base as a numbered worklist, with the people who still lack a notice first."""
-    return audience.notice_worklist(Campaign(tables_of(spark, source), config).analytic_base())
+    return audience.notice_worklist(Campaign(tables_of(spark, source), config).chosen_debts())
 
 
 def threshold_sensitivity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

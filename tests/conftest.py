@@ -18,6 +18,11 @@ from tests.building import RUNS, messy_tables, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are tiny, so small pages and the quick compiler alone make the tests finish sooner.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -24,7 +24,9 @@ def large_tables(configure):
 
 
 def test_the_campaign_reads_each_table_once_and_stays_parallel(spark, sample):
-    plan = plan_of(Campaign(Tables(spark, sample)).audience())
+    audience = Campaign(Tables(spark, sample)).audience()
+    audience.collect()
+    plan = plan_of(audience).partition("== Initial Plan ==")[0]
     assert sorted(re.findall(r"/(\w+)\.parquet", plan)) == sorted(CAMPAIGN_TABLES)
     for operator in ("Window", "SinglePartition", "Broadcast", "CartesianProduct", "Python"):
         assert operator not in plan
@@ -65,7 +67,7 @@ def test_a_crowded_account_does_not_multiply(spark, sample):
         "notices_ncor": plain["notices_ncor"].withColumn("contract_key", F.lit("70000")),
     }
     campaign = Campaign(Tables(spark, sample, crowded))
-    assert 0 < campaign.candidates().count() <= 2 * campaign.notified_accounts().count()
+    assert 0 < campaign.candidates().count() <= 2 * campaign.holdings().count()
 
 
 @pytest.mark.parametrize("report", [reports.top_debtors, reports.audit_sample])
