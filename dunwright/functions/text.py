@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode decomposition, but it ships ICU, whose method can be called inside the JVM.
+DECOMPOSE = ("com.ibm.icu.text.Normalizer", "decompose")
+
 
 def phone_digits(phone: Column) -> Column:
     """A phone number without anything but its ASCII digits."""
@@ -29,12 +31,6 @@ def is_real_email(plain: Column) -> Column:
 
 def plain_name(name: Column) -> Column:
     """A name in upper case, without accents, and with single spaces between its words."""
-
-    # Spark has no Unicode decomposition. The function is nested so that it travels with the query.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
-
-    # Marked nondeterministic only so that a later filter on the result does not run it a second time.
-    unaccented = F.regexp_replace(decompose.asNondeterministic()(name), r"\p{M}+", "")
+    decomposed = F.when(name.isNotNull(), F.reflect(*map(F.lit, DECOMPOSE), name, F.lit(False)))
+    unaccented = F.regexp_replace(decomposed, r"\p{M}+", "")
     return F.trim(F.regexp_replace(F.upper(unaccented), r"[ \t\r\n]+", " "))

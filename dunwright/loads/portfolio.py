@@ -28,12 +28,13 @@ def load_portfolio(extract: DataFrame, output: str) -> DataFrame:
     rows_read = collect_small(per_day, "snapshot days")
     days = [day for day, _ in rows_read]
 
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in REQUIRED_COLUMNS))
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     quarantine = StoredTable(spark, f"{output}/quarantine", partition_by="snapshot_day")
-    quarantine.append(distinct.withColumn("reason", reason).where(reason.isNotNull()), replacing=days)
+    quarantine.append(distinct.where(incomplete).withColumn("reason", reason), replacing=days)
     snapshots = StoredTable(spark, f"{output}/snapshots", partition_by="snapshot_day")
-    snapshots.append(distinct.where(reason.isNull()), replacing=days)
+    snapshots.append(distinct.where(~incomplete), replacing=days)
 
     day = F.col("snapshot_day")
     in_extract = day.isin(days) | day.isNull() if None in days else day.isin(days)

@@ -19,7 +19,7 @@ from dunwright.functions.numbers import read_integer
 from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.functions.tax_ids import PLACEHOLDER_ROOT, root_of_tax_id
 from dunwright.functions.text import plain_name
-from dunwright.operators.components import component_roots, edges_of_shared
+from dunwright.operators.components import component_labels, edges_of_shared
 from dunwright.operators.keyed import lookup, stack
 from dunwright.operators.notices import NCOR_HEADER
 from dunwright.session import materialize
@@ -44,7 +44,7 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     anchored = mentions.selectExpr("*", "explode(array_compact(array(root, -contract))) AS anchor")
     keys = stack(_similar_name_keys(anchored), _unambiguous_name_keys(mentions))
     edges = stack(edges_of_shared(keys, "mention", "key"), _nameless_edges(anchored))
-    debtors = component_roots(edges).toDF("mention", "debtor_id")
+    debtors = component_labels(edges).toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
     resolved = _commonest(linked, "root").join(_commonest(linked, "name"), "debtor_id", "full")

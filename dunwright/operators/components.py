@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup
 from dunwright.session import materialize
 
+# After one pass the hub of a star is its first node, so a second pass in the same order swallows it whole.
+PASSES_PER_ORDER = 2
+
 
 def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
-    """Edges that connect all nodes listing the same value.
+    """Edges from a `node` to a `lower` one that connect all nodes listing the same value.
 
     Each node is tied to the least of them, so a value listed by n nodes gives n - 1 edges, not every pair.
     """
@@ -20,52 +23,55 @@ def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
     return edges.where("node <> lower").distinct()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """The least node, `root`, of each `node`'s connected component. Roots have no row of their own.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every `node` of `edges`, with a `label` that it shares with exactly the nodes it is connected to.
 
-    `edges` holds pairs of a `node` and a `lower` one. This is the alternating star contraction of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014): the number of edges never grows, and a
-    chain of n nodes takes about log n passes. Most components are small and settle at once, and later
-    passes leave those out. Each pass is written to the shared folder, which cuts the lineage and survives
-    the loss of executors.
+    Each pass merges every node into the first of its neighbours and itself, and keeps only the edges between
+    different merged nodes. Stars, however large, vanish at once. The order is then drawn anew, so that a chain
+    of n nodes takes about log n passes however it is numbered (Bögeholz, Brand and Todor, "In-database
+    Connected Component Analysis", 2020). Each pass is written to the shared folder, which cuts the lineage
+    and survives the loss of executors.
     """
-    unsettled, stars = materialize(edges, "components"), []
-    while True:
-        edges = materialize(_mark_settled(_small_star(_large_star(unsettled))), "components")
-        stars.append(edges.where("settled").selectExpr("node", "lower AS root"))
-        unsettled = edges.where("NOT settled").drop("settled")
-        if unsettled.isEmpty():
-            return stack(*stars)
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of every edge on to that end's own least neighbour."""
-    onward = lookup(edges, _least_neighbours(edges).withColumnRenamed("node", "lower"), ["lower"])
-    return onward.selectExpr("node", "coalesce(least, lower) AS lower", "least IS NOT NULL AS moved")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep a node's edge to its least neighbour, and tie its other lower neighbours to that one."""
-    rewired = lookup(edges, _least_neighbours(edges), ["node"]).selectExpr(
-        "if(lower = least, node, lower) AS node", "least AS lower", "moved OR lower <> least AS moved"
+    edges = materialize(edges, "components")
+    passes = [_merges(edges, order=0)]
+    while not (edges := materialize(_contracted(edges, passes[-1]), "components")).isEmpty():
+        passes.append(_merges(edges, order=len(passes) // PASSES_PER_ORDER))
+
+    labels = passes.pop()
+    for merges in reversed(passes):
+        followed = lookup(merges, labels.toDF("label", "final_label"), ["label"])
+        labels = followed.select("node", F.coalesce("final_label", "label").alias("label"))
+    return materialize(labels, "components")
+
+
+def _merges(edges: DataFrame, order: int) -> DataFrame:
+    """Label each node with the first of its neighbours and itself. Order 0 is the nodes' own, the others hashed."""
+
+    def place(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(order)) if order else node
+
+    node, lower = F.col("node"), F.col("lower")
+    first_end = F.when(place(node) < place(lower), node).otherwise(lower)
+    offers = edges.select(first_end.alias("label"), F.explode(F.array(node, lower)).alias("end"))
+    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("label", place(F.col("label"))).alias("label"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that are left when both ends are replaced by their labels."""
+    for end in ("node", "lower"):
+        edges = lookup(edges, merges.toDF(end, f"{end}_label"), [end], "inner")
+    return (
+        edges.where("node_label <> lower_label")
+        .selectExpr("greatest(node_label, lower_label) AS node", "least(node_label, lower_label) AS lower")
+        .distinct()
     )
-    return rewired.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
-
-
-def _mark_settled(edges: DataFrame) -> DataFrame:
-    """A component has become a star, and will stay as it is, when no edge that moved touches its root."""
-    ends = edges.where("moved").selectExpr("explode(array(node, lower)) AS lower").distinct()
-    marked = lookup(edges, ends.selectExpr("lower", "true AS touched"), ["lower"])
-    return marked.selectExpr("node", "lower", "touched IS NULL AS settled")
 
 
 def label_clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add `cluster_key`, the least node of each row's component, and `cluster_size`, its number of nodes."""
-    roots = component_roots(edges).toDF(node, "cluster_key")
-    sizes = roots.groupBy("cluster_key").agg((F.count("*") + 1).alias("cluster_size"))
-    labelled = lookup(nodes, roots, [node]).withColumn("cluster_key", F.coalesce("cluster_key", node))
-    return lookup(labelled, sizes, ["cluster_key"]).withColumn("cluster_size", F.coalesce("cluster_size", F.lit(1)))
+    """Add to distinct `nodes` the least node of their component, `cluster_key`, and its `cluster_size`."""
+    labels = component_labels(edges).toDF(node, "label")
+    clusters = labels.groupBy("label").agg(F.min(node).alias("cluster_key"), F.count("*").alias("cluster_size"))
+    linked = lookup(labels, clusters, ["label"], "inner").drop("label")
+    return nodes.join(linked, node, "left").withColumns(
+        {"cluster_key": F.coalesce("cluster_key", node), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
+    )

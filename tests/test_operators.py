@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import ascending, descending, latest
-from dunwright.operators.components import component_roots
+from dunwright.operators import components
 from dunwright.operators.keyed import (
     GROUP_LIMIT_SETTING,
     first_per_key,
@@ -23,7 +24,7 @@ from dunwright.operators.numbering import number_by_class
 from dunwright.operators.timeline import join_in_period, pair_successive, stretches
 from dunwright.plans.expected_sql import LARGEST_PER_PERSON
 from dunwright.reports.queries import contact_clusters, order_by_flag
-from dunwright.session import small_table
+from dunwright.session import materialize, small_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -131,7 +132,20 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     pairs += [chance.sample(range(2000, 2600), 2) for _ in range(300)]
     edges = small_table(spark, [(max(pair), min(pair)) for pair in pairs * 2], "node int, lower int")
     expected = least_reachable({node for pair in pairs for node in pair}, pairs)
-    assert_same_rows(component_roots(edges).collect(), [pair for pair in expected.items() if pair[0] != pair[1]])
+    nodes = small_table(spark, [(node,) for node in expected], "node int")
+    assert rows_of(components.label_clusters(nodes, "node", edges), "node", "cluster_key") == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("node", "lower", "most_tables"),
+    [("id + 1", "0L", 3), ("500L", "id", 4), ("id + 1", "id", 20)],
+    ids=["star around the least node", "star around the greatest node", "chain in rising order"],
+)
+def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, most_tables):
+    monkeypatch.setattr(components, "materialize", written := Mock(wraps=materialize))
+    labels = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
+    assert rows_of(labels.groupBy("label").count(), "count") == [(501,)]
+    assert written.call_count <= most_tables
 
 
 def test_contact_clusters_follow_every_chain(spark, any_tables):

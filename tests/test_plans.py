@@ -1,6 +1,7 @@
 """The physical plans have the shape that large and lopsided tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -40,7 +41,9 @@ def test_a_snapshot_is_read_from_its_own_folder_only(spark, sample, output):
     assert re.search(r"PartitionFilters: \[[^]]*snapshot_day#\d+ = 20260109", plan)
 
 
-def test_a_hot_key_is_split_whatever_follows_the_lookup(spark, configure):
+@pytest.fixture
+def lopsided(spark, configure) -> DataFrame:
+    """Rows of which one key holds a third, under settings at which so few rows already count as skew."""
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -48,17 +51,28 @@ def test_a_hot_key_is_split_whatever_follows_the_lookup(spark, configure):
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    first, second = (rows.groupBy("key").agg(total("value").alias(total.__name__)) for total in (F.min, F.max))
-    joined = lookup(lookup(rows, first, ["key"]), second, ["key"])
+    return spark.range(100_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+
+
+def test_a_hot_key_is_split_whatever_follows_the_lookup(lopsided):
+    first, second = (lopsided.groupBy("key").agg(total("value").alias(total.__name__)) for total in (F.min, F.max))
+    joined = lookup(lookup(lopsided, first, ["key"]), second, ["key"])
     joined.collect()
     assert plan_of(joined).count("skew=true") == 2
 
-    regrouped = lookup(rows, first, ["key"], "left_semi").distinct()
+    regrouped = lookup(lopsided, first, ["key"], "left_semi").distinct()
     regrouped.collect()
     assert "skew=true" in plan_of(regrouped)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_key_is_split_when_the_table_turns_out_empty(lopsided, how):
+    nothing = lopsided.groupBy("key").count().where("count = 0")
+    rows = lookup(lopsided, nothing, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    hot_rows = Counter(row.task for row in rows if row.key == 0)
+    assert max(hot_rows.values()) < hot_rows.total() / 4
+
+
 def test_a_crowded_account_does_not_multiply(spark, sample):
     plain, seven = Tables(spark, sample), F.lit(7).cast("long")
     crowded = {
