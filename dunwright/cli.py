@@ -89,6 +89,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(
                 "--table", action="append", nargs=2, metavar=("NAME", "LOCATION"), help="a table that lies elsewhere"
             )
+            command.add_argument("--tables", type=Path, metavar="FILE", help="locations and column names in TOML")
         elif name == "config":
             command.add_argument("--config", type=Path, metavar="FILE", help="campaign settings in TOML")
             for field, option in RUN_OPTIONS.items():
@@ -103,14 +104,34 @@ def _job_arguments(spark: SparkSession, job: Job, given: dict) -> dict:
     parameters = inspect.signature(job).parameters
     arguments = {name: given[name] for name in PLAIN_OPTIONS if name in given}
     if "source" in parameters:
-        arguments["source"] = Tables(spark, given.get("data"), dict(given.get("table", ())))
+        arguments["source"] = _tables(spark, given)
     if "config" in parameters:
-        settings = tomllib.loads(given["config"].read_text(encoding="utf-8")) if "config" in given else {}
-        overrides = {name: given[name] for name in RUN_OPTIONS if name in given}
-        arguments["config"] = CampaignConfig.from_settings(settings | overrides)
+        arguments["config"] = _config(given)
     return arguments
 
 
+def _tables(spark: SparkSession, given: dict) -> Tables:
+    listed = _read_toml(given.get("tables"))
+    locations = {name: table["location"] for name, table in listed.items() if "location" in table}
+    columns = {name: table.get("columns", {}) for name, table in listed.items()}
+    return Tables(spark, given.get("data"), locations | dict(given.get("table", ())), columns)
+
+
+def _config(given: dict) -> CampaignConfig:
+    settings = _read_toml(given.get("config")) | {name: given[name] for name in RUN_OPTIONS if name in given}
+    try:
+        return CampaignConfig.from_settings(settings)
+    except ValueError as mistake:
+        raise InputError(f"The settings are wrong: {mistake}.") from mistake
+
+
+def _read_toml(path: Path | None) -> dict:
+    try:
+        return tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
+    except (OSError, tomllib.TOMLDecodeError) as failure:
+        raise InputError(f"{path} cannot be read: {failure}.") from failure
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 when the input is refused."""
     given = vars(build_parser().parse_args(argv))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date, timedelta
 from typing import Any
 
+# People are hashed into this many buckets, of which a range gets the letter.
+BUCKETS = 10_000
+
 
 @dataclass(frozen=True)
 class MinimumBalance:
@@ -66,8 +69,8 @@ class CampaignConfig:
     def __post_init__(self) -> None:
         if self.min_days_overdue > self.max_days_overdue:
             raise ValueError("min_days_overdue is greater than max_days_overdue")
-        if self.treated_buckets[0] > self.treated_buckets[1]:
-            raise ValueError("treated_buckets must be given as (first, last)")
+        if not 0 <= self.treated_buckets[0] <= self.treated_buckets[1] < BUCKETS:
+            raise ValueError(f"treated_buckets must be given as (first, last), from 0 to {BUCKETS - 1}")
         if self.response_days < 1:
             raise ValueError("response_days must be at least 1")
 
@@ -88,6 +91,8 @@ class CampaignConfig:
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> CampaignConfig:
         """Build a configuration from parsed TOML or JSON. Fields left out keep their defaults."""
+        if unknown := sorted(set(settings) - {field.name for field in fields(cls)}):
+            raise ValueError(f"there is no setting called {', '.join(unknown)}")
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
         if "minimum_balances" in values:
             values["minimum_balances"] = tuple(

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dunwright.config import DEFAULT, CampaignConfig
+from dunwright.config import BUCKETS, DEFAULT, CampaignConfig
 from dunwright.functions.numbers import flag
 
-BUCKETS = 10_000
 TREATMENT = "treatment"
 CONTROL = "control"
 

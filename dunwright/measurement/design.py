@@ -1,16 +1,19 @@
-"""Checking, before the letters go out, that the split into treatment and control is fair."""
+"""Checking, before the letters go out, that the split into treatment and control is fair and large enough."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.functions.cohorts import BUCKETS
+from dunwright.config import BUCKETS, DEFAULT, CampaignConfig
 from dunwright.functions.text import is_real_email, is_real_phone, phone_digits, plain_email
-from dunwright.measurement.uplift import compare_cohorts
+from dunwright.measurement.members import with_recovery
+from dunwright.measurement.uplift import METRICS, compare_cohorts
 from dunwright.operators.delivery import assign_cohorts
 from dunwright.operators.keyed import lookup
 
@@ -30,6 +33,36 @@ def cohort_balance(members: DataFrame) -> DataFrame:
     )
 
 
+def experiment_power(
+    members: DataFrame,
+    payments: DataFrame,
+    config: CampaignConfig = DEFAULT,
+    treated_percents: Sequence[int] = (10, 20, 30, 40, 50),
+    significance: float = 0.05,
+    power: float = 0.8,
+) -> DataFrame:
+    """Per metric and size of the treatment group, the least uplift that a two-sided test is likely to detect.
+
+    How much the metrics vary is taken from the members' own payments in a period as long as the response
+    period that ends before the mailing. If a plausible effect is below `detectable_uplift`, more people
+    should be treated, or the result will not tell whether the letter works.
+    """
+    before = replace(config, mailing_date=config.mailing_date - timedelta(days=config.response_days))
+    baselines = (
+        with_recovery(members, payments, before)
+        .select(*(F.col(metric).cast("double") for metric in METRICS))
+        .unpivot([], None, "metric", "value")
+        .groupBy("metric")
+        .agg(F.count("*").alias("members"), F.avg("value").alias("baseline"), F.var_samp("value").alias("variance"))
+    )
+    standard_errors = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    share = F.col("treated_pct") / 100
+    detectable = standard_errors * F.sqrt(F.col("variance") / (F.col("members") * share * (1 - share)))
+    return baselines.withColumn("treated_pct", F.explode(F.lit(list(treated_percents)))).select(
+        "metric", "treated_pct", "members", "baseline", detectable.alias("detectable_uplift")
+    )
+
+
 def control_contamination(members: DataFrame) -> DataFrame:
     """The control members who share an account, a phone or an address with treated ones, and with how many.
 

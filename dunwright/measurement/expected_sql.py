@@ -79,6 +79,42 @@ RECOVERY_CURVE = f"""
     GROUP BY treated, day
 """
 
+ARREARS_EXIT_UPLIFT = f"""
+    {WITH_DEFAULT_RUN},
+    member_days AS (
+        SELECT account_no, treated,
+            unnest((SELECT list(DISTINCT snapshot_day) FROM portfolio WHERE snapshot_day > 20260116)) AS snapshot_day
+        FROM members
+    ),
+    exits AS (
+        SELECT *, NOT EXISTS (FROM portfolio WHERE account_no = m.account_no AND snapshot_day = m.snapshot_day) AS gone
+        FROM member_days m
+    )
+    SELECT snapshot_day, count(*) FILTER (treated = 1) AS n_treatment, count(*) FILTER (treated = 0) AS n_control,
+        count(*) FILTER (gone AND treated = 1) AS exits_treatment,
+        count(*) FILTER (gone AND treated = 0) AS exits_control,
+        avg(gone::INT) FILTER (treated = 1) - avg(gone::INT) FILTER (treated = 0) AS uplift
+    FROM exits GROUP BY snapshot_day
+"""
+
+# The two constants are the 97.5th and 80th percentiles of the normal distribution.
+DETECTABLE_UPLIFT = f"""
+    {WITH_DEFAULT_RUN},
+    earlier AS (FROM ({DISTINCT_PAYMENTS}) WHERE pay_date BETWEEN '2025-11-17' AND '2026-01-15'),
+    outcomes AS (
+        SELECT coalesce(max(amount) > 0, false)::DOUBLE AS paid, coalesce(sum(amount), 0)::DOUBLE AS recovered
+        FROM members LEFT JOIN earlier USING (account_no) GROUP BY person_root
+    )
+    SELECT metric, treated_pct, count(*) AS members, avg(value) AS baseline,
+        (1.959963984540054 + 0.841621233572914) * stddev_samp(value)
+            * sqrt(100 / (count(*) * treated_pct) + 100 / (count(*) * (100 - treated_pct))) AS detectable_uplift
+    FROM (
+        SELECT *, unnest([10, 20, 30, 40, 50]) AS treated_pct
+        FROM outcomes UNPIVOT (value FOR metric IN (paid, recovered))
+    )
+    GROUP BY metric, treated_pct
+"""
+
 CONTROL_CONTAMINATION = f"""
     {WITH_DEFAULT_RUN},
     channels AS (

@@ -46,6 +46,14 @@ def recovery_curve(
     return uplift.recovery_curve(members, read_table(spark, source, "payments"), config)
 
 
+def arrears_exit_uplift(
+    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
+) -> DataFrame:
+    """Treatment against control in accounts that have left arrears, on each snapshot after the mailing."""
+    members = _stored_members(spark, source, config, cohorts)
+    return uplift.arrears_exit_uplift(members, read_table(spark, source, "portfolio"), config)
+
+
 def uplift_bootstrap(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
@@ -69,6 +77,14 @@ def cohort_balance(
     return design.cohort_balance(_stored_members(spark, source, config, cohorts))
 
 
+def experiment_power(
+    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
+) -> DataFrame:
+    """The least effect that the experiment could detect with a smaller or larger treatment group."""
+    members = _stored_members(spark, source, config, cohorts)
+    return design.experiment_power(members, read_table(spark, source, "payments"), config)
+
+
 def control_contamination(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The difference that the letter makes: overall, by segment, and day by day."""
+"""The difference that the letter makes: overall, by segment, day by day, and in leaving arrears."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from dunwright.functions.cohorts import CONTROL, TREATMENT, cohort_name
 from dunwright.measurement.members import with_payment_flags, with_recovery
 from dunwright.operators.payments import responses
 
+# What the experiment is judged by: whether a member paid at all, and how much.
+METRICS = ("paid", "recovered")
+
 # A debt is recent when its last overdue date lies fewer than this many days before the mailing.
 RECENT_DAYS = 180
 
@@ -37,7 +40,7 @@ def compare_cohorts(members: DataFrame, measures: Sequence[str], label: str) ->
 
 def campaign_uplift(members: DataFrame, payments: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Treatment against control in share of payers and money recovered, with unpooled standard errors."""
-    return compare_cohorts(with_recovery(members, payments, config), ["paid", "recovered"], "metric").selectExpr(
+    return compare_cohorts(with_recovery(members, payments, config), METRICS, "metric").selectExpr(
         "metric",
         "n_treatment",
         "n_control",
@@ -105,3 +108,29 @@ def recovery_curve(members: DataFrame, payments: DataFrame, config: CampaignConf
         F.coalesce(F.sum("net").over(so_far), F.lit(0)).cast("decimal(38,2)").alias("recovered"),
     )
     return curve.selectExpr("*", "payers / members AS payer_share")
+
+
+def arrears_exit_uplift(members: DataFrame, portfolio: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per snapshot after the mailing, how many of each cohort have an account that is no longer in arrears.
+
+    A payment may be a token one, so this tells whether the letter also settles debts. Accounts also drop out
+    of an extract for other reasons, but equally in both cohorts. `members` is read twice and should be stored.
+    """
+    sizes = [F.expr("count_if(treated = 1) AS n_treatment"), F.expr("count_if(treated = 0) AS n_control")]
+    n_treatment, n_control = (F.lit(size).cast("long") for size in members.agg(*sizes).first())
+    later = portfolio.where(F.col("snapshot_day") > int(f"{config.mailing_date:%Y%m%d}"))
+    still_in_arrears = (
+        later.select("account_no", "snapshot_day")
+        .distinct()
+        .join(members.groupBy("account_no").agg(*sizes), "account_no", "left")
+        .fillna(0, ["n_treatment", "n_control"])
+    )
+    exits = still_in_arrears.groupBy("snapshot_day").agg(
+        n_treatment.alias("n_treatment"),
+        n_control.alias("n_control"),
+        (n_treatment - F.sum("n_treatment")).alias("exits_treatment"),
+        (n_control - F.sum("n_control")).alias("exits_control"),
+    )
+    return exits.withColumn(
+        "uplift", F.try_divide("exits_treatment", "n_treatment") - F.try_divide("exits_control", "n_control")
+    )

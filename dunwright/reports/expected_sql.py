@@ -175,6 +175,17 @@ ROLL_RATES = f"""
     FROM moves GROUP BY snapshot_day, band_from, band_to
 """
 
+ARREARS_VINTAGES = f"""
+    WITH {_MONTHLY_MOVES},
+    vintages AS (
+        SELECT *, count(*) OVER (PARTITION BY vintage) AS size
+        FROM (SELECT account_no, min(snapshot_day) AS vintage FROM monthly GROUP BY account_no)
+    )
+    SELECT vintage, snapshot_day, count(*) AS accounts, count(*) FILTER (band = 'campaign') AS in_campaign_range,
+        coalesce(sum(balance), 0) AS balance, count(*) / size AS remaining_share
+    FROM monthly JOIN vintages USING (account_no) GROUP BY vintage, size, snapshot_day
+"""
+
 ARREARS_FORECAST = f"""
     WITH RECURSIVE {_MONTHLY_MOVES},
     rates AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import exact_sum
+from dunwright.operators.eligibility import in_overdue_range
 from dunwright.operators.timeline import calendar_of, pair_successive
 from dunwright.session import collect_small, small_table
 
@@ -59,6 +60,29 @@ def roll_rates(
     return moves.withColumn("roll_rate", F.col("accounts") / in_band)
 
 
+def arrears_vintages(
+    portfolio: DataFrame, config: CampaignConfig = DEFAULT, day_of_month: int = MONTHLY_SNAPSHOT_DAY
+) -> DataFrame:
+    """Per vintage and monthly snapshot, the accounts that are still or again in arrears, and what they owe.
+
+    An account's vintage is the first monthly snapshot that shows it, so the oldest vintage also holds all
+    earlier debts. Comparing vintages at the same age tells whether new arrears are getting harder to collect.
+    """
+    account_months = (
+        _monthly_rows(portfolio, day_of_month)
+        .groupBy("account_no", "snapshot_day")
+        .agg(F.max("days_overdue").alias("days_overdue"), F.max("book_balance").alias("balance"))
+        .withColumn("vintage", F.min("snapshot_day").over(Window.partitionBy("account_no")))
+    )
+    vintage_months = account_months.groupBy("vintage", "snapshot_day").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(in_overdue_range(config)).alias("in_campaign_range"),
+        exact_sum(F.col("balance"), "decimal(38,4)").alias("balance"),
+    )
+    at_start = F.first("accounts").over(Window.partitionBy("vintage").orderBy("snapshot_day"))
+    return vintage_months.withColumn("remaining_share", F.col("accounts") / at_start)
+
+
 def arrears_forecast(
     portfolio: DataFrame,
     config: CampaignConfig = DEFAULT,

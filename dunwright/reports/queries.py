@@ -75,6 +75,11 @@ def roll_rates(spark: SparkSession, source: Source, config: CampaignConfig = DEF
     return migration.roll_rates(read_table(spark, source, "portfolio"), config)
 
 
+def arrears_vintages(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """How many of the accounts that fell into arrears in one month are still there in each later one."""
+    return migration.arrears_vintages(read_table(spark, source, "portfolio"), config)
+
+
 def arrears_forecast(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Where today's overdue accounts are expected to be in each of the next twelve months."""
     return migration.arrears_forecast(read_table(spark, source, "portfolio"), config)

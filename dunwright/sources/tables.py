@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dunwright.session import in_parallel
@@ -17,22 +19,33 @@ class Tables:
     """The input tables, each checked against its declared schema when it is first used.
 
     A table is read from `<folder>/<name>.parquet` unless `locations` gives it another place: a Parquet
-    path, `catalog:<database>.<table>`, `stored:<path>` for the output of a load job, or a DataFrame.
+    path, `catalog:<database>.<table>`, `stored:<path>` for the output of a load job, or a DataFrame. Where
+    a table names or types a column differently, `columns` gives the SQL expression that yields the declared one.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, str | DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        locations: Mapping[str, str | DataFrame] | None = None,
+        columns: Mapping[str, Mapping[str, str]] | None = None,
     ):
         self.spark = spark
         self._folder = folder
         self._locations = dict(locations or {})
+        self._columns = dict(columns or {})
         self._opened: dict[str, DataFrame] = {}
-        if unknown := sorted(set(self._locations) - set(SCHEMAS)):
+        if unknown := sorted({*self._locations, *self._columns} - set(SCHEMAS)):
             raise InputError(f"Unknown tables: {', '.join(unknown)}.")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(self._read(name), name)
+            derived = {column: F.expr(sql) for column, sql in self._columns.get(name, {}).items()}
+            try:
+                rows = self._read(name)
+                self._opened[name] = conform(rows.withColumns(derived) if derived else rows, name)
+            except (AnalysisException, FileNotFoundError) as failure:
+                raise InputError(f"Table {name} cannot be read: {str(failure).splitlines()[0]}") from failure
         return self._opened[name]
 
     def open(self, names: Collection[str]) -> list[DataFrame]:

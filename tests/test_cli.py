@@ -11,6 +11,7 @@ from dunwright.cli import build_parser, jobs, main
 from dunwright.config import DEFAULT
 from dunwright.measurement.expected_sql import CAMPAIGN_UPLIFT
 from dunwright.plans.expected_sql import CAMPAIGN_BACKFILL
+from dunwright.session import small_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 REPOSITORY = Path(__file__).parents[1]
@@ -60,3 +61,29 @@ def test_an_export_is_measured_later(spark, messy, output):
 def test_refused_input_is_explained(spark, messy, capsys):
     assert main(["best-phone", "--table", "phones", f"{messy}/emails.parquet"]) == 1
     assert "Table phones: phone is missing" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("option", "content", "explanation"),
+    [
+        ("--config", "sallt = 'x'", "no setting called sallt"),
+        ("--config", "treated_buckets = [1, 10000]", "from 0 to 9999"),
+        ("--config", "salt = ", "given.toml cannot be read"),
+        ("--tables", "portfolio.location = 'catalog:nowhere'", "Table portfolio cannot be read"),
+        ("--tables", "portfolio.columns.channel = 'no_such_column'", "no_such_column"),
+    ],
+)
+def test_a_mistake_in_a_file_is_explained(spark, messy, tmp_path, capsys, option, content, explanation):
+    (tmp_path / "given.toml").write_text(content)
+    assert main(["exclusion-reasons", "--data", messy, option, str(tmp_path / "given.toml")]) == 1
+    assert explanation in capsys.readouterr().err
+
+
+def test_a_table_is_read_under_its_own_column_names(spark, output):
+    # Made-up phone numbers.
+    scored = [("K1", "11", "900000001", 9.5, date(2025, 6, 1)), ("K1", "11", "900000002", 2.0, date(2025, 1, 1))]
+    schema = "client_ref string, area_code string, number string, rating double, scored_on date"
+    spark.sql("CREATE DATABASE crm")
+    small_table(spark, scored, schema).write.saveAsTable("crm.scored_phones")
+    assert main(["best-phone", "--tables", str(REPOSITORY / "tables.example.toml"), "--result", output]) == 0
+    assert rows_of(StoredTable(spark, output).read()) == [("K1", "11900000002", 20250101, 2.0)]

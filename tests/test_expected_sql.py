@@ -91,6 +91,7 @@ STATEMENTS = {
     reports.top_debtors: reports_sql.TOP_DEBTORS,
     reports.audit_sample: reports_sql.AUDIT_SAMPLE,
     reports.roll_rates: reports_sql.ROLL_RATES,
+    reports.arrears_vintages: reports_sql.ARREARS_VINTAGES,
     reports.arrears_forecast: reports_sql.ARREARS_FORECAST,
     reports.phone_choice_audit: reports_sql.PHONE_CHOICE_AUDIT,
     reports.shared_contacts: reports_sql.SHARED_CONTACTS,
@@ -103,6 +104,8 @@ STATEMENTS = {
     measurement.uplift_by_segment: measurement_sql.UPLIFT_BY_SEGMENT,
     measurement.recovery_curve: measurement_sql.RECOVERY_CURVE,
     measurement.cohort_balance: measurement_sql.COHORT_BALANCE,
+    measurement.arrears_exit_uplift: measurement_sql.ARREARS_EXIT_UPLIFT,
+    measurement.experiment_power: measurement_sql.DETECTABLE_UPLIFT,
     measurement.control_contamination: measurement_sql.CONTROL_CONTAMINATION,
     measurement.bucket_uniformity: measurement_sql.BUCKET_UNIFORMITY,
     measurement.payment_attribution: measurement_sql.PAYMENT_ATTRIBUTION,
