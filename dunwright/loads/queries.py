@@ -19,7 +19,11 @@ from dunwright.sources.tables import Source, read_table
 def ncor_feed_load(
     spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT, separator: str = ";"
 ) -> DataFrame:
-    """Load the text files of the first notice feed, setting aside header lines and unusable rows."""
+    """Load the text files of the first notice feed, setting aside header lines and unusable rows.
+
+    Returns the stored notices, each once and with its key read as the integer `contract_id`. The cooldown month is
+    set aside too; load its files again once it has passed.
+    """
     return load_ncor_feed(read_ncor_feed(spark, landing, delimited_text(separator)), output, config)
 
 
@@ -40,18 +44,29 @@ def actioned_notices(
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the second feed's notices that really went out, with integer keys."""
+    """Store the second feed's notices that really went out, with integer keys.
+
+    An unreadable key becomes null and marks its row `malformed`. With `strict`, it stops the load.
+    """
     feed = read_table(spark, source, "notices_bpf")
     return load_actioned_notices(feed, output or scratch_folder(spark, "notices"), config, strict)
 
 
 def portfolio_snapshot_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the portfolio into a table divided by snapshot, and return the control totals of each day."""
+    """Load the portfolio into a table divided by snapshot, and return the control totals of each day.
+
+    A campaign then reads one day's files instead of the whole history. Loading a day again replaces that day only.
+    The rows read must equal those repeated, rejected and loaded together.
+    """
     return load_portfolio(read_table(spark, source, "portfolio"), output or scratch_folder(spark, "portfolio"))
 
 
 def contract_versions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Bring the contract history up to date: first any backlog of earlier snapshots, then the newest one."""
+    """Bring the contract history up to date: first any backlog of earlier snapshots, then the newest one.
+
+    A row tells who held a contract, and whether it was in litigation or written off, from `valid_from` until just
+    before `valid_to`. That answers questions about the past without keeping every snapshot.
+    """
     contracts = read_table(spark, source, "contracts")
     output = output or scratch_folder(spark, "contract-history")
     newest = contracts.agg(F.max("snapshot_day")).first()[0]

@@ -25,7 +25,11 @@ def _stored_members(spark: SparkSession, source: Source, config: CampaignConfig,
 def campaign_uplift(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """Treatment against control in share of payers and money recovered."""
+    """Treatment against control in share of payers and money recovered.
+
+    One row for each of the two metrics over the response period. An `uplift` of more than about twice its
+    `std_error` is unlikely to be chance.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return uplift.campaign_uplift(members, read_table(spark, source, "payments"), config)
 
@@ -33,7 +37,10 @@ def campaign_uplift(
 def uplift_by_segment(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """For which age of debt and which means of contact the letter raises the share of payers."""
+    """For which age of debt and which means of contact the letter raises the share of payers.
+
+    One row per segment that has members, with `all` for subtotals. Mind the counts: small segments are noisy.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return uplift.uplift_by_segment(members, read_table(spark, source, "payments"), config)
 
@@ -41,7 +48,10 @@ def uplift_by_segment(
 def recovery_curve(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """Day by day since the mailing, how many of each cohort have paid and how much."""
+    """Day by day since the mailing, how many of each cohort have paid and how much.
+
+    The figures are cumulative. If the control group catches up, the letter only brought payments forward.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return uplift.recovery_curve(members, read_table(spark, source, "payments"), config)
 
@@ -57,7 +67,11 @@ def arrears_exit_uplift(
 def uplift_bootstrap(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """The gain in share of debt recovered, with a resampled 95% interval."""
+    """The gain in share of debt recovered, with a resampled 95% interval.
+
+    A few large debts dominate this figure, so a standard error would mislead. The same input always gives the same
+    interval.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return bootstrap.uplift_bootstrap(members, read_table(spark, source, "payments"), config)
 
@@ -65,7 +79,11 @@ def uplift_bootstrap(
 def adjusted_letter_effect(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """The letter's effect on paying, adjusted for size of debt and earlier payments."""
+    """The letter's effect on paying, adjusted for size of debt and earlier payments.
+
+    The coefficient of `treated` is the gain in the chance of paying. The other terms take out differences between
+    the cohorts that arose by chance.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return regression.adjusted_letter_effect(members, read_table(spark, source, "payments"), config)
 
@@ -73,14 +91,20 @@ def adjusted_letter_effect(
 def cohort_balance(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """Whether treatment and control are alike in debt, age of debt and means of contact."""
+    """Whether treatment and control are alike in debt, age of debt and means of contact.
+
+    Run it before mailing. A `std_difference` beyond about 0.1 would be mistaken for an effect of the letter.
+    """
     return design.cohort_balance(_stored_members(spark, source, config, cohorts))
 
 
 def experiment_power(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """The least effect that the experiment could detect with a smaller or larger treatment group."""
+    """The least effect that the experiment could detect with a smaller or larger treatment group.
+
+    One row per metric and treated percentage, for a 5% test with 80% power. Run it before mailing.
+    """
     members = _stored_members(spark, source, config, cohorts)
     return design.experiment_power(members, read_table(spark, source, "payments"), config)
 
@@ -88,16 +112,25 @@ def experiment_power(
 def control_contamination(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
-    """The control members whom a letter could reach through a shared account, phone or address."""
+    """The control members whom a letter could reach through a shared account, phone or address.
+
+    Many of them make the measured uplift look smaller than it is.
+    """
     return design.control_contamination(_stored_members(spark, source, config, cohorts))
 
 
 def bucket_uniformity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Whether each run's salt spreads the debtors evenly and treats the intended share."""
+    """Whether each run's salt spreads the debtors evenly and treats the intended share.
+
+    With a sound salt, `z_score` lies within about 3 of zero and `chi_square` is near the number of buckets.
+    """
     portfolio, campaign_runs = read_tables(spark, source, "portfolio", "campaign_runs")
     return design.bucket_uniformity(debtors(portfolio), salts_of(campaign_runs), config)
 
 
 def payment_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Each payment, credited to the last letter sent to its account in the 30 days before."""
+    """Each payment, credited to the last letter sent to its account in the 30 days before.
+
+    One row per payment; `letter_date` is null when no letter came before it. This shows timing, not cause.
+    """
     return attribution.payment_attribution(*read_tables(spark, source, "payments", "sent_letters"))

@@ -23,7 +23,11 @@ def payment_propensity(
     output: str | None = None,
     score_only: bool = False,
 ) -> DataFrame:
-    """How likely each overdue account is to pay within the response period."""
+    """How likely each overdue account is to pay within the response period.
+
+    `score` ranks accounts for collection effort, and uses only what was known before the mailing. `paid` is what
+    happened, and the accounts that are `held_out` played no part in fitting.
+    """
     examples = accounts.payment_examples(*read_tables(spark, source, "portfolio", "payments"), config)
     return _fit_and_score(accounts.payment_model(), examples, output, score_only)
 
@@ -35,7 +39,11 @@ def cap_breach_risk(
     output: str | None = None,
     score_only: bool = False,
 ) -> DataFrame:
-    """How likely each account that is under the interest cap is to go over it."""
+    """How likely each account that is under the interest cap is to go over it.
+
+    An account over the cap gets no letter, so those with a high `score` should be written to first. `breached` is
+    what happened after the snapshot, and null while that is not known.
+    """
     examples = accounts.breach_examples(*read_tables(spark, source, "portfolio", "cap_vq"), config)
     return _fit_and_score(accounts.breach_model(), examples, output, score_only)
 
@@ -47,7 +55,11 @@ def debtor_segments(
     output: str | None = None,
     score_only: bool = False,
 ) -> DataFrame:
-    """Debtors in six segments by size of debt, its age and their number of accounts."""
+    """Debtors in six segments by size of debt, its age and their number of accounts.
+
+    One row per person, as a basis for separate collection strategies. Higher numbers are on the whole heavier
+    cases.
+    """
     profiles = segments.debtor_profiles(read_table(spark, source, "portfolio"), config)
     return _fit_and_score(segments.SegmentModel(), profiles, output, score_only)
 
@@ -60,7 +72,10 @@ def letter_uplift_model(
     score_only: bool = False,
     cohorts: str | None = None,
 ) -> DataFrame:
-    """How much the letter raises each member's chance of paying, learned from treatment and control."""
+    """How much the letter raises each member's chance of paying, learned from treatment and control.
+
+    One row per member. The next campaign gains most from people like those with the highest `uplift`.
+    """
     tables = tables_of(spark, source)
     members = members_of(stored_cohorts(tables, config, cohorts), config)
     examples = uplift.uplift_examples(members, tables["payments"], config)
@@ -68,7 +83,10 @@ def letter_uplift_model(
 
 
 def debtor_record_linkage(spark: SparkSession, source: Source) -> DataFrame:
-    """The notice records of both feeds, linked into debtors despite misspelt names and wrong ids."""
+    """The notice records of both feeds, linked into debtors despite misspelt names and wrong ids.
+
+    One row per distinct record, with a `debtor_id` and the root and name that most of that debtor's notices give.
+    """
     return linkage.link_debtors(*read_tables(spark, source, "notices_bpf", "notices_ncor"))
 
 

@@ -59,6 +59,12 @@ def preferred_phone(phones: DataFrame) -> DataFrame:
     return phone_candidates(phones).groupBy("customer_key").agg(first_by("phone", PHONE_ORDER).alias("phone"))
 
 
+def current_customers(customers: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The key of every customer of the master snapshot, once."""
+    known = on_snapshot(customers, config.master_snapshot).where("customer_key IS NOT NULL")
+    return known.select("customer_key").distinct()
+
+
 def contact_book(
     customers: DataFrame, phone_of: DataFrame, email_of: DataFrame, config: CampaignConfig = DEFAULT
 ) -> DataFrame:
@@ -66,13 +72,8 @@ def contact_book(
 
     All three sides have one row per customer and are already partitioned by it, so the joins move no data.
     """
-    current = on_snapshot(customers, config.master_snapshot).where("customer_key IS NOT NULL")
-    return (
-        current.select("customer_key")
-        .distinct()
-        .join(phone_of, "customer_key", "left")
-        .join(email_of, "customer_key", "left")
-    )
+    current = current_customers(customers, config)
+    return current.join(phone_of, "customer_key", "left").join(email_of, "customer_key", "left")
 
 
 def with_contactable(rows: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def with_contactable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "phone IS NOT NULL OR email IS NOT NULL AS contactable")
 
 
-def attach_contacts(rows: DataFrame, phones: DataFrame, emails: DataFrame) -> DataFrame:
-    """Add the customer's phone, and give a row for each of their distinct best-ranked addresses."""
+def with_every_contact(rows: DataFrame, current: DataFrame, phones: DataFrame, emails: DataFrame) -> DataFrame:
+    """Keep the rows of `current` customers, with their phone and once for each distinct best-ranked address."""
+    phone_book = current.join(preferred_phone(phones), "customer_key", "left")
     addresses = _tied_addresses(emails).select("customer_key", "email")
-    return lookup_all(lookup(rows, preferred_phone(phones), ["customer_key"]), addresses, ["customer_key"])
+    return lookup_all(lookup(rows, phone_book, ["customer_key"], "inner"), addresses, ["customer_key"])

@@ -45,9 +45,10 @@ def lookup_all(
     going in and large coming out. So a crowded key's rows are salted into bands of about `band_size`, and
     each of `rows` with that key visits all of its bands. This computes `table` straight away.
     """
-    table = materialize(table, "lookup")
+    # Null keys match nothing, and would all meet in one task.
+    table = materialize(table.dropna(subset=list(keys)), "lookup")
     bands = table.groupBy(*keys).agg(F.ceil(F.count("*") / band_size).alias("_bands"))
-    crowded = bands.dropna().where("_bands > 1")
+    crowded = bands.where("_bands > 1")
     if crowded.isEmpty():
         return lookup(rows, table, keys, how)
 

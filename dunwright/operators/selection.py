@@ -10,6 +10,8 @@ from dunwright.operators.contacts import with_contactable
 from dunwright.operators.contracts import ACCOUNT_KEY, DEBT_COLUMNS
 from dunwright.operators.keyed import first_per_key, lookup
 
+HOLDING_KEY = ("person_root", *ACCOUNT_KEY, "contract_key")
+
 # How the contracts of one account rank among themselves.
 CONTRACT_RANKING = (ascending("customer_key"), descending("current_balance"), latest("last_overdue_date"))
 
@@ -31,8 +33,7 @@ BASE_COLUMNS = (*DEBT_COLUMNS, "email", "phone", "bpf_name", "ncor_name", "notif
 
 def leading_accounts(accounts: DataFrame) -> DataFrame:
     """One row per holder and account. Of repeated or restated rows only the largest can be chosen."""
-    holdings = accounts.groupBy("person_root", *ACCOUNT_KEY, "contract_key")
-    return holdings.agg(F.max("book_balance").alias("book_balance"))
+    return accounts.groupBy(*HOLDING_KEY).agg(F.max("book_balance").alias("book_balance"))
 
 
 def leading_contracts(contracts: DataFrame, contact_book: DataFrame) -> DataFrame:

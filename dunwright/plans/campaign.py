@@ -14,17 +14,9 @@ from dunwright.operators.keyed import lookup
 from dunwright.session import in_parallel, materialize
 from dunwright.sources.tables import Tables
 
-BASE_TABLES = (
-    "portfolio",
-    "contracts",
-    "customers",
-    "phones",
-    "emails",
-    "notices_ncor",
-    "notices_bpf",
-    "cap_vq",
-    "cap_npc",
-)
+# The input tables that the notice matches, the analytic base and the whole campaign need.
+MATCH_TABLES = ("portfolio", "contracts", "customers", "phones", "emails", "notices_ncor", "notices_bpf")
+BASE_TABLES = (*MATCH_TABLES, "cap_vq", "cap_npc")
 CAMPAIGN_TABLES = (*BASE_TABLES, "sent_letters")
 
 
@@ -75,14 +67,19 @@ class Campaign:
 
     def notice_matches(self) -> DataFrame:
         """Every eligible debt with each of its tied addresses and each name that a notice gives for it."""
-        phones, emails, bpf, ncor = self.tables.open(["phones", "emails", "notices_bpf", "notices_ncor"])
-        debts = self.eligible_contracts().select(*contracts.DEBT_COLUMNS).distinct()
+        tables, config = self.tables, self.config
+        tables.open(MATCH_TABLES)
+        accounts = eligibility.eligible_accounts(tables["portfolio"], config)
+        current = contacts.current_customers(tables["customers"], config)
         return (
-            debts.transform(contacts.attach_contacts, phones, emails)
-            .transform(notices.with_every_name, notices.bpf_names(bpf, self.config), notices.BPF_KEY)
-            .transform(notices.with_every_name, notices.ncor_names(ncor, self.config), notices.NCOR_KEY)
+            accounts.select(*selection.HOLDING_KEY, "book_balance")
+            .distinct()
+            .transform(contracts.join_contracts, tables["contracts"], config)
+            .transform(contacts.with_every_contact, current, tables["phones"], tables["emails"])
+            .transform(notices.with_every_name, notices.bpf_names(tables["notices_bpf"], config), notices.BPF_KEY)
+            .transform(notices.with_every_name, notices.ncor_names(tables["notices_ncor"], config), notices.NCOR_KEY)
             .transform(notices.with_notified)
-            .select(*debts.columns, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified")
+            .select(*contracts.DEBT_COLUMNS, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified")
         )
 
     def holdings(self) -> DataFrame:

@@ -34,7 +34,8 @@ def campaign_audience(
 ) -> DataFrame:
     """Select the letter's audience and store it in the mailing vendor's layout.
 
-    Text that should be a number but is not simply matches nothing. With `strict`, it stops the run.
+    One record per person, treatment and control together; `JA_RECEBEU` is 1 for those who get the letter. Text that
+    should be a number but is not simply matches nothing. With `strict`, it stops the run.
     """
     tables = tables_of(spark, source)
     audience = Campaign(tables, config).audience()
@@ -46,7 +47,11 @@ def campaign_audience(
 def export_cohorts(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
 ) -> DataFrame:
-    """Write the treatment group for the vendor and the control group apart, and read both back."""
+    """Write the treatment group for the vendor and the control group apart, and read both back.
+
+    Keep this export: the inputs move on, so it is the only record of who was in which group. Both groups are
+    published in one step, and exporting again replaces both.
+    """
     audience = Campaign(tables_of(spark, source), config).audience()
     return mailing.export_cohorts(audience, output or scratch_folder(spark, "cohorts")).read()
 
@@ -58,7 +63,10 @@ def vendor_text_export(
     output: str | None = None,
     cohorts: str | None = None,
 ) -> DataFrame:
-    """Write the treatment group as delimited text in the vendor's layout, and read it back."""
+    """Write the treatment group as delimited text in the vendor's layout, and read it back.
+
+    Fields are separated by semicolons and quoted where needed, so names with quotes or line breaks arrive whole.
+    """
     exported = mailing.stored_cohorts(tables_of(spark, source), config, cohorts)
     return mailing.write_vendor_text(exported, output or scratch_folder(spark, "vendor-text")).read()
 
@@ -70,7 +78,11 @@ def sent_letters_merge(
     output: str | None = None,
     cohorts: str | None = None,
 ) -> DataFrame:
-    """Add the accounts that this run mails to a stored copy of the suppression list."""
+    """Add the accounts that this run mails to a stored copy of the suppression list.
+
+    Give the stored list to later runs as their `sent_letters`, so that no account is written to twice. Control
+    members are not added. Returns one row per entry; `added` marks those of this mailing.
+    """
     tables = tables_of(spark, source)
     audience = mailing.stored_cohorts(tables, config, cohorts)
     return mailing.record_mailing(audience, tables["sent_letters"], output or scratch_folder(spark, "mailed"), config)
@@ -83,7 +95,11 @@ def campaign_backfill(
     output: str | None = None,
     redo: Collection[int] = (),
 ) -> DataFrame:
-    """Run the campaign for every row of the parameter table, skipping the runs that are finished."""
+    """Run the campaign for every row of the parameter table, skipping the runs that are finished.
+
+    Runs do not affect each other, which suits comparing parameters or rebuilding past audiences. Returns one row
+    per run and selected person. A run is redone when its settings have changed or `redo` names it.
+    """
     stored = runs.backfill(tables_of(spark, source), output or scratch_folder(spark, "backfill"), config, redo)
     return runs.summary_of(spark, stored)
 
@@ -91,66 +107,109 @@ def campaign_backfill(
 def campaign_waves(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
 ) -> DataFrame:
-    """Run the campaigns in order, each leaving out the accounts that earlier ones mailed."""
+    """Run the campaigns in order, each leaving out the accounts that earlier ones mailed.
+
+    Returns one row per run and selected person. Somebody can come back with another account, so `earlier_letters`
+    counts the letters that they have had in earlier waves.
+    """
     stored = runs.waves(tables_of(spark, source), output or scratch_folder(spark, "waves"), config)
     return runs.summary_of(spark, stored, WAVE_SCHEMA)
 
 
 def eligible_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The overdue card and renegotiated debts that reach their minimum and are still collected out of court."""
+    """The overdue card and renegotiated debts that reach their minimum and are still collected out of court.
+
+    This is the pool that the campaign chooses from: one row per distinct combination of holder, account, active
+    contract and holder type, with balances in cents.
+    """
     return Campaign(tables_of(spark, source), config).eligible_contracts()
 
 
 def match_notices(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Each eligible debt with its contacts, and whether either feed shows an earlier notice."""
+    """Each eligible debt with its contacts, and whether either feed shows an earlier notice.
+
+    The letter may only follow such a notice, and this listing shows the evidence. A debt has a row for every
+    combination of its tied addresses and of the names that the feeds give for it.
+    """
     return Campaign(tables_of(spark, source), config).notice_matches()
 
 
 def largest_per_person(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The analytic base: each person's largest debt, with its notice and interest-cap flags."""
+    """The analytic base: each person's largest debt, with its notice and interest-cap flags.
+
+    One row per person who has a phone, an address or a person-level cap history. The audience is the part of it
+    that has been notified, stays under both caps and has not been mailed.
+    """
     return Campaign(tables_of(spark, source), config).analytic_base()
 
 
 def exclusion_reasons(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """For every row of the snapshot, the first portfolio rule that stops it."""
+    """For every row of the snapshot, the first portfolio rule that stops it.
+
+    `reason` is `eligible` when none does. `min_balance` is the minimum that applies to the row, whatever the
+    reason.
+    """
     return eligibility.exclusion_reasons(read_table(spark, source, "portfolio"), config)
 
 
 def best_phone(spark: SparkSession, source: Source) -> DataFrame:
-    """The one phone that the campaign uses for each customer."""
+    """The one phone that the campaign uses for each customer.
+
+    The oldest scoring date wins, then the highest score. Unreadable dates and scores come last.
+    """
     return contacts.best_phone(read_table(spark, source, "phones"))
 
 
 def best_email(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's best-ranked e-mail addresses, ties included."""
+    """Each customer's best-ranked e-mail addresses, ties included.
+
+    Repeated rows stay repeated. A customer whose addresses have no rank gets one row without an address.
+    """
     return contacts.best_email(read_table(spark, source, "emails"))
 
 
 def enrich_contacts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """A contact book with one phone and one address for every current customer."""
+    """A contact book with one phone and one address for every current customer.
+
+    They are the ones that a letter would carry. Customers who have neither stay, with `contactable` false.
+    """
     customers, phones, emails = read_tables(spark, source, "customers", "phones", "emails")
     book = contacts.contact_book(customers, contacts.preferred_phone(phones), contacts.preferred_email(emails), config)
     return contacts.with_contactable(book)
 
 
 def latest_cap_by_person(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The latest person-level interest-cap verdict per tax id and client."""
+    """The latest person-level interest-cap verdict per tax id and client.
+
+    `breach` is 1 when any row of the latest load has a status other than the safe one. `person_root` is the key
+    that links the verdict to the portfolio.
+    """
     verdicts = caps.latest_by_tax_id(read_table(spark, source, "cap_npc"), config)
     return verdicts.select("tax_id", "client_id", "person_root", "load_date", "breach", "history_rows")
 
 
 def suppress_sent(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The accounts that the suppression list lets through, flagging those whose entry is only padded."""
+    """The accounts that the suppression list lets through, flagging those whose entry is only padded.
+
+    The list is compared as text, so an account with `near_miss` has probably had the letter and could get another.
+    Correct its entry before the run.
+    """
     return suppression.unsuppressed_accounts(*read_tables(spark, source, "portfolio", "sent_letters"), config)
 
 
 def check_digits(spark: SparkSession, source: Source) -> DataFrame:
-    """Every debtor's root, completed to the eleven-digit taxpayer id."""
+    """Every debtor's root, completed to the eleven-digit taxpayer id.
+
+    The portfolio holds only roots, while the vendor needs full ids. A negative root has none.
+    """
     return delivery.with_tax_id(delivery.debtors(read_table(spark, source, "portfolio")))
 
 
 def assign_cohort(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Every debtor's hash bucket and treatment flag under the salt of each run."""
+    """Every debtor's hash bucket and treatment flag under the salt of each run.
+
+    The bucket depends on the root and the salt alone, so people keep their cohort for as long as the salt stays.
+    """
     portfolio, campaign_runs = read_tables(spark, source, "portfolio", "campaign_runs")
     assigned = delivery.assign_cohorts(delivery.debtors(portfolio), runs.salts_of(campaign_runs), config)
     return assigned.selectExpr("person_root", "salt", "double(bucket) AS bucket", "treated")

@@ -12,43 +12,71 @@ from dunwright.sources.tables import Source, read_tables, tables_of
 
 
 def numeric_text_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Count, and quarantine, the text values that the campaign must read as numbers but cannot."""
+    """Count, and quarantine, the text values that the campaign must read as numbers but cannot.
+
+    Such a value matches nothing, so a broken feed would shrink the audience unnoticed. Returns one row per checked
+    column, with its commonest bad value.
+    """
     return numbers.validate_numeric_text(tables_of(spark, source), output or scratch_folder(spark, "quarantine"))
 
 
 def snapshot_readiness(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each run's pinned snapshots exist, how large they are, and whether newer ones have come."""
+    """Whether each run's pinned snapshots exist, how large they are, and whether newer ones have come.
+
+    Snapshots are pinned by hand, and a wrong day gives an empty audience instead of an error. Returns one row per
+    run and table, with the verdict `missing`, `stale` or `current`.
+    """
     campaign_runs, *pinned = read_tables(spark, source, "campaign_runs", *snapshots.PINNED_BY)
     return snapshots.snapshot_readiness(campaign_runs, dict(zip(snapshots.PINNED_BY, pinned, strict=True)))
 
 
 def tax_id_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """The full taxpayer ids that the feeds carry, normalised and with their check digits verified."""
+    """The full taxpayer ids that the feeds carry, normalised and with their check digits verified.
+
+    One row per table and spelling of an id, with the verdict `valid`, `wrong_digits` or `malformed`.
+    """
     ncor, cap_npc = read_tables(spark, source, "notices_ncor", "cap_npc")
     return identity.tax_id_validation({"notices_ncor": ncor, "cap_npc": cap_npc})
 
 
 def join_key_coverage(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """For each link between the campaign's tables, how many keys match and how far rows would multiply."""
+    """For each link between the campaign's tables, how many keys match and how far rows would multiply.
+
+    Few `matched_keys` point to a changed key format, and a high `max_fanout` to a placeholder.
+    """
     return links.join_key_coverage(tables_of(spark, source), config)
 
 
 def balance_reconciliation(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The balance that ranks each account against the balance that its letter would print."""
+    """The balance that ranks each account against the balance that its letter would print.
+
+    The two come from different systems. One row per account and product tells whether they `agree` within 5%,
+    `differ`, are `unknown`, or exist on one side only.
+    """
     return links.balance_reconciliation(*read_tables(spark, source, "portfolio", "contracts"), config)
 
 
 def notice_identity_mismatch(spark: SparkSession, source: Source) -> DataFrame:
-    """The notices that match a contract but name another taxpayer."""
+    """The notices that match a contract but name another taxpayer.
+
+    The text feed is matched on the contract alone, so a letter could carry such a stranger's name. Returns one row
+    per contract and named root.
+    """
     return identity.notice_identity_mismatch(*read_tables(spark, source, "notices_ncor", "portfolio"))
 
 
 def mailing_preflight(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The selected people whose record has a placeholder, a gap or a sign of an earlier letter."""
+    """The selected people whose record has a placeholder, a gap or a sign of an earlier letter.
+
+    One row per person and `problem`, to be looked over before the files go to the vendor.
+    """
     tables = tables_of(spark, source)
     return preflight.mailing_preflight(Campaign(tables, config).members(), tables["sent_letters"])
 
 
 def notice_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """How closely the names that the two feeds give for one contract agree."""
+    """How closely the names that the two feeds give for one contract agree.
+
+    A letter may carry either name, so a low `similarity` deserves a look. Case, accents and spacing are ignored.
+    """
     return identity.notice_name_agreement(*read_tables(spark, source, "notices_bpf", "notices_ncor"))

@@ -13,113 +13,191 @@ from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
 def audience_funnel(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """How many people each stage of the campaign keeps and loses."""
+    """How many people each stage of the campaign keeps and loses.
+
+    One row per stage, from the snapshot to the treatment group. Look here first when an audience is of an
+    unexpected size.
+    """
     return audience.audience_funnel(Campaign(tables_of(spark, source), config))
 
 
 def person_outcomes(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Why each person of the snapshot does or does not get a letter."""
+    """Why each person of the snapshot does or does not get a letter.
+
+    One row per person. `outcome` is their cohort, or else the step that left them out.
+    """
     return audience.person_outcomes(Campaign(tables_of(spark, source), config))
 
 
 def passed_over_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The notified accounts that get no letter only because their holder's largest debt failed a check."""
+    """The notified accounts that get no letter only because their holder's largest debt failed a check.
+
+    This is what the campaign gives up by never falling back to a smaller debt. `top_account_no` is the debt that
+    failed, and `reason` the check.
+    """
     return audience.passed_over_contracts(Campaign(tables_of(spark, source), config))
 
 
 def audience_changes(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
 ) -> DataFrame:
-    """Who enters, leaves or changes cohort from run to run. A backfill already at `output` is reused."""
+    """Who enters, leaves or changes cohort from run to run. A backfill already at `output` is reused.
+
+    A move from control to treatment spoils the earlier run's comparison; it can only happen when the salt changes.
+    """
     stored = runs.backfill(tables_of(spark, source), output or scratch_folder(spark, "backfill"), config)
     return audience.audience_changes(runs.summary_of(spark, stored), list(stored))
 
 
 def order_by_flag(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The analytic base as a numbered worklist, with the people who still lack a notice first."""
+    """The analytic base as a numbered worklist, with the people who still lack a notice first.
+
+    `list_position` runs from 1 without gaps, so ranges of it can be handed to the teams that issue notices.
+    """
     return audience.notice_worklist(Campaign(tables_of(spark, source), config).chosen_debts())
 
 
 def threshold_sensitivity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """How many accounts and how much debt would qualify under lower or higher minimum balances."""
+    """How many accounts and how much debt would qualify under lower or higher minimum balances.
+
+    One row per franchise, channel and percentage of today's minimum. A joint account adds its debt once.
+    """
     return portfolio.threshold_sensitivity(read_table(spark, source, "portfolio"), config)
 
 
 def portfolio_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """The accounts that entered arrears, left or improved between successive snapshots."""
+    """The accounts that entered arrears, left or improved between successive snapshots.
+
+    An account has improved when its days overdue or its balance fell. Other accounts give no row, so downstream
+    systems can follow the changes instead of comparing full extracts.
+    """
     return portfolio.snapshot_diff(read_table(spark, source, "portfolio"))
 
 
 def arrears_aging_rollup(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Overdue debt by age on every snapshot, per franchise and channel, with subtotals."""
+    """Overdue debt by age on every snapshot, per franchise and channel, with subtotals.
+
+    Debt is split into before, within and beyond the campaign's overdue range. `grain` tells a subtotal from a
+    franchise or channel that is null in the data.
+    """
     return portfolio.aging_rollup(read_table(spark, source, "portfolio"), config)
 
 
 def person_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """Each debtor's total overdue debt and largest account across the snapshots."""
+    """Each debtor's total overdue debt and largest account across the snapshots.
+
+    One row per person and snapshot, with the change since their previous one. A joint account counts in full for
+    each holder.
+    """
     return portfolio.person_exposure(read_table(spark, source, "portfolio"))
 
 
 def top_debtors(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The hundred individuals who owe most in each franchise and channel."""
+    """The hundred individuals who owe most in each franchise and channel.
+
+    `cumulative_share` is the part of the group's debt that is held down to each place, which shows how concentrated
+    it is.
+    """
     return portfolio.top_debtors(read_table(spark, source, "portfolio"), config)
 
 
 def audit_sample(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """A repeatable, weighted sample of accounts from every franchise and channel, for checking by hand."""
+    """A repeatable, weighted sample of accounts from every franchise and channel, for checking by hand.
+
+    Up to 25 accounts are drawn from each by a hash of their number. `weight` is how many accounts each stands for.
+    """
     return portfolio.audit_sample(read_table(spark, source, "portfolio"), config)
 
 
 def roll_rates(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """How accounts move into, through and out of the campaign's overdue range each month."""
+    """How accounts move into, through and out of the campaign's overdue range each month.
+
+    One row per monthly snapshot, band and band a month later. The rates out of a band add up to 1.
+    """
     return migration.roll_rates(read_table(spark, source, "portfolio"), config)
 
 
 def arrears_vintages(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """How many of the accounts that fell into arrears in one month are still there in each later one."""
+    """How many of the accounts that fell into arrears in one month are still there in each later one.
+
+    One row per vintage and monthly snapshot on which any of its accounts is in arrears.
+    """
     return migration.arrears_vintages(read_table(spark, source, "portfolio"), config)
 
 
 def arrears_forecast(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Where today's overdue accounts are expected to be in each of the next twelve months."""
+    """Where today's overdue accounts are expected to be in each of the next twelve months.
+
+    The observed monthly moves are applied again and again, and no new accounts enter. The `campaign` band indicates
+    the size of the coming pools.
+    """
     return migration.arrears_forecast(read_table(spark, source, "portfolio"), config)
 
 
 def phone_choice_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The customers for whom the oldest-first rule passes over the best-scored phone."""
+    """The customers for whom the oldest-first rule passes over the best-scored phone.
+
+    Shows both phones with their scores, to judge whether the rule should be changed.
+    """
     return contacts.phone_choice_audit(read_table(spark, source, "phones"))
 
 
 def shared_contacts(spark: SparkSession, source: Source) -> DataFrame:
-    """The phones and e-mail addresses that several customers list."""
+    """The phones and e-mail addresses that several customers list.
+
+    A message about a debt could reach the wrong person through them. Phones are compared by their digits, and
+    addresses without regard to case.
+    """
     return contacts.shared_contacts(*read_tables(spark, source, "phones", "emails"))
 
 
 def contact_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers grouped by chains of shared phones and e-mail addresses."""
+    """Customers grouped by chains of shared phones and e-mail addresses.
+
+    A cluster is typically a household or an office, whose notices should be coordinated. One row per customer;
+    `cluster_key` is the least customer of their cluster.
+    """
     return contacts.contact_clusters(*read_tables(spark, source, "phones", "emails"))
 
 
 def contact_coverage(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per billing state and segment, how many active customers can be reached by phone or e-mail."""
+    """Per billing state and segment, how many active customers can be reached by phone or e-mail.
+
+    A low `reach` shows where contact data is worth improving.
+    """
     return contacts.contact_coverage(*read_tables(spark, source, "contracts", "phones", "emails"), config)
 
 
 def notice_feed_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Per month, the contracts notified by one feed, by both, and for the first time."""
+    """Per month, the contracts notified by one feed, by both, and for the first time.
+
+    This tells how much each feed adds to the other. `reached` counts the contracts notified so far.
+    """
     return notices.feed_overlap(*read_tables(spark, source, "notices_bpf", "notices_ncor"))
 
 
 def cooldown_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """The letters that went out less than 30 days after another communication about their account."""
+    """The letters that went out less than 30 days after another communication about their account.
+
+    One row per such letter, with the notice or letter that it followed. The campaign only skips one month of one
+    feed, so it does not rule these out.
+    """
     return notices.cooldown_violations(*read_tables(spark, source, "sent_letters", "notices_ncor"))
 
 
 def cap_status_as_of(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Each account's interest-cap verdict as it was known on each snapshot, beside the latest one."""
+    """Each account's interest-cap verdict as it was known on each snapshot, beside the latest one.
+
+    The campaign always uses the latest verdict. Where the two differ, a run for an old snapshot will not repeat the
+    audience of that time.
+    """
     return caps.status_as_of(*read_tables(spark, source, "portfolio", "cap_vq"), config)
 
 
 def cap_status_periods(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """The periods that each account has spent under or over the interest cap."""
+    """The periods that each account has spent under or over the interest cap.
+
+    One row per unbroken stretch of equal verdicts. A skipped week does not end one, and `ended_on` is null for the
+    current one.
+    """
     return caps.status_periods(read_table(spark, source, "cap_vq"), config)

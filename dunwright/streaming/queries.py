@@ -21,19 +21,28 @@ def _arriving(spark: SparkSession, landing: str, table: str) -> DataFrame:
 def stream_window_entries(
     spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT, every: str | None = None
 ) -> DataFrame:
-    """Track when each individual's account was first and last seen in the campaign's overdue range."""
+    """Track when each individual's account was first and last seen in the campaign's overdue range.
+
+    One row per account, with the balance at which it entered. A late earlier snapshot moves the entry back.
+    """
     return trackers.track_window_entries(_arriving(spark, landing, "portfolio"), output, config, every)
 
 
 def stream_cap_breaches(
     spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT, every: str | None = None
 ) -> DataFrame:
-    """Keep a watch list of the accounts that have gone over the interest cap."""
+    """Keep a watch list of the accounts that have gone over the interest cap.
+
+    One row per account with its first and last breach. `still_over` tells whether its latest load is one.
+    """
     return trackers.track_cap_breaches(_arriving(spark, landing, "cap_vq"), output, config, every)
 
 
 def stream_best_phone(spark: SparkSession, landing: str, output: str, every: str | None = None) -> DataFrame:
-    """Keep each customer's campaign phone current as scored candidates arrive."""
+    """Keep each customer's campaign phone current as scored candidates arrive.
+
+    Only the customers that a batch touches are ranked again.
+    """
     return trackers.track_best_phone(_arriving(spark, landing, "phones"), output, every)
 
 
@@ -45,17 +54,27 @@ def stream_unsent_notices(
     config: CampaignConfig = DEFAULT,
     every: str | None = None,
 ) -> DataFrame:
-    """Queue the newly notified accounts that are still in arrears and have had no letter."""
+    """Queue the newly notified accounts that are still in arrears and have had no letter.
+
+    Each holder, account and notice month is queued once. The portfolio and the suppression list are read when the
+    job starts.
+    """
     static = read_tables(spark, source, "portfolio", "sent_letters")
     return notices.queue_unsent_notices(_arriving(spark, landing, "notices_bpf"), *static, output, config, every)
 
 
 def stream_daily_recovery(spark: SparkSession, landing: str, output: str, every: str | None = None) -> DataFrame:
-    """Keep the totals of money recovered per day and payment method."""
+    """Keep the totals of money recovered per day and payment method.
+
+    A redelivered payment counts once, and a late one corrects the day on which it was paid.
+    """
     return payments.track_daily_recovery(_arriving(spark, landing, "payments"), output, every)
 
 
 def stream_letter_payments(spark: SparkSession, landing: str, output: str, every: str | None = None) -> DataFrame:
-    """Report each payment that follows a letter, as soon as both have arrived."""
+    """Report each payment that follows a letter, as soon as both have arrived.
+
+    One row per letter and positive payment on its account within 30 days, whichever of the two arrives first.
+    """
     streams = [_arriving(spark, landing, table) for table in ("sent_letters", "payments")]
     return payments.match_letter_payments(*streams, output, every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright import Campaign, Tables
-from dunwright.operators.keyed import lookup
+from dunwright.operators.keyed import lookup, lookup_all
 from dunwright.plans.campaign import CAMPAIGN_TABLES
 from dunwright.reports import queries as reports
 from dunwright.sources.store import StoredTable
@@ -73,6 +73,11 @@ def test_a_hot_key_is_split_when_the_table_turns_out_empty(lopsided, how):
     assert max(hot_rows.values()) < hot_rows.total() / 4
 
 
+def test_rows_without_a_key_are_not_sent_into_a_join(spark, lopsided):
+    joined = lookup_all(spark.range(5).toDF("key"), lopsided.selectExpr("nullif(key, 0) AS key", "value"), ["key"])
+    assert spark.read.parquet(*joined.inputFiles()).where("key IS NULL").isEmpty()
+
+
 def test_a_crowded_account_does_not_multiply(spark, sample):
     plain, seven = Tables(spark, sample), F.lit(7).cast("long")
     crowded = {
