@@ -27,6 +27,8 @@ from dunwright.sources.store import store
 from dunwright.sources.tables import Tables
 from dunwright.streaming import queries as streaming
 
+log = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (plans, loads, quality, reports, measurement, sketches, models, streaming, steps)
@@ -76,7 +78,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=about,
+            argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
@@ -103,6 +111,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 def _job_arguments(spark: SparkSession, job: Job, given: dict) -> dict:
     parameters = inspect.signature(job).parameters
     arguments = {name: given[name] for name in PLAIN_OPTIONS if name in given}
+    if "output" in parameters and "output" not in given:
+        log.warning("Without --output, the job's tables are gone when it ends.")
     if "source" in parameters:
         arguments["source"] = _tables(spark, given)
     if "config" in parameters:

@@ -12,7 +12,7 @@ and keys are 64-bit hashes, which collide far more rarely than the rules themsel
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwright.functions.numbers import read_integer
@@ -32,6 +32,9 @@ CARE_OF_NOTE = r"\bA/C\b.*"
 
 RECORD = ("feed", "contract_key", "stated_id", "debtor_name")
 
+# One way of writing a first and last name under an anchor, which is a root or a contract.
+SPELLING = ("anchor", "first", "last")
+
 
 def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     """Every distinct record of both feeds, with its debtor and that debtor's best-supported root and name.
@@ -42,8 +45,11 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     mentions = records.where("mention IS NOT NULL").select("mention", "contract", "root", "name", "notices")
     # Roots and contracts are both positive, so the sign keeps them apart in one column.
     anchored = mentions.selectExpr("*", "explode(array_compact(array(root, -contract))) AS anchor")
-    keys = stack(_similar_name_keys(anchored), _unambiguous_name_keys(mentions))
-    edges = stack(edges_of_shared(keys, "mention", "key"), _nameless_edges(anchored))
+    named = anchored.where("name IS NOT NULL").selectExpr(
+        "mention", "anchor", "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
+    )
+    keys = stack(named.select("mention", F.xxhash64(*SPELLING).alias("key")), _unambiguous_name_keys(mentions))
+    edges = stack(edges_of_shared(keys, "mention", "key"), _slip_edges(named), _nameless_edges(anchored))
     debtors = component_labels(edges).toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
@@ -99,19 +105,16 @@ def _slip_keys(word: str, exact_word: str) -> Column:
     return F.transform(F.sequence(F.lit(0), length), without_letter)
 
 
-def _similar_name_keys(anchored: DataFrame) -> DataFrame:
-    spelling = ["anchor", "first", "last"]
-    named = anchored.where("name IS NOT NULL").selectExpr(
-        "mention", "anchor", "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
-    )
-    # Slips are looked for only where a root or contract has several spellings, and once per spelling.
-    spellings = named.groupBy(*spelling).agg(F.min("mention").alias("mention"))
-    disputed = spellings.groupBy("anchor").agg(F.expr("min(mention) < max(mention) AS several")).where("several")
+def _slip_edges(named: DataFrame) -> DataFrame:
+    """Edges between the spellings of an anchor that are one slip apart. Anchors with one spelling are skipped."""
+    spellings = named.groupBy(*SPELLING).agg(F.min("mention").alias("node"))
+    disputed = spellings.groupBy("anchor").agg(F.expr("min(node) < max(node) AS several")).where("several")
     # Each grows into a dozen keys, so those of a crowded anchor are spread out first.
-    spread = lookup(spellings, disputed, ["anchor"], "left_semi").repartition("mention")
+    spread = lookup(spellings, disputed, ["anchor"], "left_semi").repartition("node")
     slips = F.explode(F.array_union(_slip_keys("first", "last"), _slip_keys("last", "first")))
-    exact = named.select("mention", F.xxhash64(*spelling).alias("key"))
-    return stack(exact, spread.select("mention", slips.alias("key")))
+    # The spellings of one key differ in a single letter, so the alphabet bounds the window.
+    lower = F.min("node").over(Window.partitionBy("key")).alias("lower")
+    return spread.select("node", slips.alias("key")).select("node", lower).where("node <> lower")
 
 
 def _unambiguous_name_keys(mentions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,30 +13,41 @@ from dunwright.operators.upserts import append_new
 from dunwright.plans.campaign import Campaign
 from dunwright.session import scratch_folder
 from dunwright.sources.formats import FileFormat, delimited_text
+from dunwright.sources.schemas import InputError
 from dunwright.sources.store import StoredTable
 from dunwright.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def cohort_files(spark: SparkSession, path: str) -> StoredTable:
     """An exported audience: a `cohort=treatment` folder for the vendor and a `cohort=control` folder to keep."""
     return StoredTable(spark, path, partition_by="cohort")
 
 
-def export_cohorts(audience: DataFrame, path: str) -> StoredTable:
+def export_cohorts(audience: DataFrame, path: str, config: CampaignConfig = DEFAULT) -> StoredTable:
     """Write both cohorts in one pass and publish them together, replacing any earlier export.
 
-    The files hold the vendor's columns and no others. An empty cohort has no folder.
+    The files hold the vendor's columns and no others. An empty cohort has no folder. The settings that the
+    audience was selected with are committed as the table's progress.
     """
     export = cohort_files(audience.sparkSession, path)
-    export.replace(audience.withColumn("cohort", cohort_name(F.col("JA_RECEBEU"))))
+    export.replace(audience.withColumn("cohort", cohort_name(F.col("JA_RECEBEU"))), config.as_settings())
     return export
 
 
 def stored_cohorts(tables: Tables, config: CampaignConfig = DEFAULT, path: str | None = None) -> DataFrame:
     """The export at `path`. Without a path, the audience is selected and exported to a scratch folder."""
-    if path:
-        return cohort_files(tables.spark, path).read()
-    return export_cohorts(Campaign(tables, config).audience(), scratch_folder(tables.spark, "cohorts")).read()
+    if not path:
+        audience = Campaign(tables, config).audience()
+        return export_cohorts(audience, scratch_folder(tables.spark, "cohorts"), config).read()
+    export = cohort_files(tables.spark, path)
+    if not export.exists():
+        raise InputError(f"There is no finished export at {path}.")
+    # Letters may go out later than planned, but more often the wrong settings have been given.
+    if (planned := (export.progress() or {}).get("mailing_date")) != str(config.mailing_date):
+        log.warning("The export at %s was made for a mailing on %s, not %s.", path, planned, config.mailing_date)
+    return export.read()
 
 
 def write_vendor_text(cohorts: DataFrame, path: str, dialect: FileFormat | None = None) -> StoredTable:

@@ -17,8 +17,9 @@ from dunwright.plans import mailing, runs
 from dunwright.plans.campaign import Campaign
 from dunwright.quality.numbers import require_readable_numbers
 from dunwright.session import scratch_folder
+from dunwright.sources.formats import delimited_text
 from dunwright.sources.store import store
-from dunwright.sources.tables import Source, read_table, read_tables, tables_of
+from dunwright.sources.tables import Source, Tables, read_table, read_tables, tables_of
 
 WAVE_SCHEMA = (
     "run_id bigint, person_root bigint, account_no bigint, debt decimal(18,2), treated int, earlier_letters int"
@@ -37,23 +38,30 @@ def campaign_audience(
     One record per person, treatment and control together; `JA_RECEBEU` is 1 for those who get the letter. Text that
     should be a number but is not simply matches nothing. With `strict`, it stops the run.
     """
-    tables = tables_of(spark, source)
-    audience = Campaign(tables, config).audience()
-    if strict:
-        require_readable_numbers(tables, config)
-    return store(audience, output or scratch_folder(spark, "audience"))
+    return store(_audience(tables_of(spark, source), config, strict), output or scratch_folder(spark, "audience"))
 
 
 def export_cohorts(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the treatment group for the vendor and the control group apart, and read both back.
 
     Keep this export: the inputs move on, so it is the only record of who was in which group. Both groups are
     published in one step, and exporting again replaces both.
     """
-    audience = Campaign(tables_of(spark, source), config).audience()
-    return mailing.export_cohorts(audience, output or scratch_folder(spark, "cohorts")).read()
+    audience = _audience(tables_of(spark, source), config, strict)
+    return mailing.export_cohorts(audience, output or scratch_folder(spark, "cohorts"), config).read()
+
+
+def _audience(tables: Tables, config: CampaignConfig, strict: bool) -> DataFrame:
+    audience = Campaign(tables, config).audience()
+    if strict:
+        require_readable_numbers(tables, config)
+    return audience
 
 
 def vendor_text_export(
@@ -62,13 +70,15 @@ def vendor_text_export(
     config: CampaignConfig = DEFAULT,
     output: str | None = None,
     cohorts: str | None = None,
+    separator: str = ";",
 ) -> DataFrame:
     """Write the treatment group as delimited text in the vendor's layout, and read it back.
 
-    Fields are separated by semicolons and quoted where needed, so names with quotes or line breaks arrive whole.
+    Fields are quoted where needed, so names with separators, quotes or line breaks arrive whole.
     """
     exported = mailing.stored_cohorts(tables_of(spark, source), config, cohorts)
-    return mailing.write_vendor_text(exported, output or scratch_folder(spark, "vendor-text")).read()
+    output = output or scratch_folder(spark, "vendor-text")
+    return mailing.write_vendor_text(exported, output, delimited_text(separator)).read()
 
 
 def sent_letters_merge(

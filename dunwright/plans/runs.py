@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup
 from dunwright.operators.suppression import without_mailed
 from dunwright.plans.campaign import CAMPAIGN_TABLES, Campaign, Lookups
 from dunwright.session import collect_small, in_parallel, small_table
@@ -100,7 +100,9 @@ def _next_wave(selected: DataFrame, mailed: DataFrame) -> DataFrame:
 
 
 def summary_of(spark: SparkSession, runs: dict[int, StoredTable], schema: str = RUN_SCHEMA) -> DataFrame:
-    """The stored members of all runs in one table, with the columns of `schema`."""
+    """The stored members of all runs in a single scan, with the columns of `schema`."""
     empty = small_table(spark, [], schema)
-    parts = [run.read().withColumnRenamed("current_balance", "debt").select(*empty.columns) for run in runs.values()]
-    return stack(empty, *parts)
+    folders = [folder for run in runs.values() for folder in run.folders()]
+    if not folders:
+        return empty
+    return spark.read.parquet(*folders).withColumnRenamed("current_balance", "debt").select(*empty.columns)

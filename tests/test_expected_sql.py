@@ -14,6 +14,7 @@ from dunwright.quality import queries as quality
 from dunwright.reports import expected_sql as reports_sql
 from dunwright.reports import queries as reports
 from dunwright.session import in_parallel
+from tests.building import messy_tables, write_tables
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -118,3 +119,15 @@ def test_query_gives_what_its_statement_says(spark, sample, messy, empty, query)
         assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
     in_parallel(spark, compare, [sample, messy, empty])
+
+
+@pytest.mark.parametrize("people", [6, 15, 40])
+def test_the_choice_of_debt_holds_when_few_keys_are_shared_by_many_rows(spark, tmp_path, people):
+    draws = [messy_tables(seed, people) for seed in range(5)]
+    crowded = ("portfolio", "contracts", "notices_bpf", "notices_ncor")
+    folder = write_tables(tmp_path, draws[0] | {table: [row for d in draws for row in d[table]] for table in crowded})
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+
+    in_parallel(spark, compare, [plans.match_notices, plans.largest_per_person, reports.passed_over_contracts])

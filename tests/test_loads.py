@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dunwright import StoredTable, Tables
+from dunwright import Campaign, StoredTable, Tables
 from dunwright.config import DEFAULT
 from dunwright.loads import expected_sql, queries
 from dunwright.loads.caps import current_verdicts, upsert_verdicts
@@ -107,6 +107,14 @@ def test_verdicts_do_not_depend_on_how_the_history_is_cut(spark, tmp_path, outpu
     assert_same_rows(current.collect(), newest_rows(history))
 
 
+def test_the_current_verdicts_can_stand_in_for_a_dated_history(spark, messy, output):
+    history = Tables(spark, messy)["cap_vq"].where("load_date IS NOT NULL")
+    batches = {1: history.where("year(load_date) = 2026"), 2: history.where("year(load_date) < 2026")}
+    upsert_verdicts(current_verdicts(spark, output), batches)
+    whole, current = (Tables(spark, messy, {"cap_vq": location}) for location in (history, f"stored:{output}"))
+    assert rows_of(Campaign(current).analytic_base()) == rows_of(Campaign(whole).analytic_base())
+
+
 def test_completed_batches_are_not_read_again(spark, output):
     newer, older = (frame(spark, "cap_vq", [(1, None, None, date(2026, month, 1))]) for month in (2, 1))
     upsert_verdicts(current_verdicts(spark, output), {1: newer})

@@ -1,19 +1,22 @@
-"""The measurements that SQL cannot state, against NumPy."""
+"""The measurements, against NumPy and cases worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from dunwright import Tables
+from dunwright import CampaignConfig, Tables
 from dunwright.measurement import expected_sql, queries
 from dunwright.measurement.bootstrap import uplift_bootstrap
-from dunwright.measurement.design import cohort_balance
+from dunwright.measurement.design import cohort_balance, experiment_power
 from dunwright.measurement.members import members_of
 from dunwright.measurement.regression import least_squares
+from dunwright.measurement.uplift import arrears_exit_uplift
 from dunwright.plans.mailing import cohort_files
 from dunwright.plans.queries import export_cohorts
 from dunwright.session import small_table
+from tests.building import frame, instant
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -34,6 +37,35 @@ def test_measuring_needs_only_the_stored_groups_and_the_ledger(spark, sample, co
     assert_matches_sql(queries.campaign_uplift(spark, ledger, cohorts=cohorts), sample, expected_sql.CAMPAIGN_UPLIFT)
 
 
+def test_an_export_must_exist_and_should_be_measured_from_its_own_mailing(spark, sample, cohorts, output, caplog):
+    with pytest.raises(ValueError, match="no finished export"):
+        queries.campaign_uplift(spark, sample, cohorts=output)
+    queries.campaign_uplift(spark, sample, cohorts=cohorts)
+    assert "mailing" not in caplog.text
+    queries.campaign_uplift(spark, sample, CampaignConfig(mailing_date=date(2026, 2, 16)), cohorts)
+    assert "a mailing on 2026-01-16, not 2026-02-16" in caplog.text
+
+
+def test_an_effect_of_the_detectable_size_is_found_four_times_in_five(spark):
+    members = spark.range(4000).toDF("account_no")
+    ledger = [(n, n, 5, None, instant("2026-01-15"), instant("2026-01-15")) for n in range(0, 4000, 2)]
+    sized = experiment_power(members, frame(spark, "payments", ledger), treated_percents=[20])
+    plan = sized.where("metric = 'paid'").first()
+
+    chance = np.random.default_rng(0)
+    treated = chance.binomial(800, plan.baseline + plan.detectable_uplift, 20_000) / 800
+    control = chance.binomial(3200, plan.baseline, 20_000) / 3200
+    errors = np.sqrt(treated * (1 - treated) / 800 + control * (1 - control) / 3200)
+    assert np.mean(treated - control > 1.96 * errors) == pytest.approx(0.8, abs=0.02)
+
+
+def test_every_holder_of_a_settled_account_has_left_arrears(spark):
+    members = small_table(spark, [(7, 1), (7, 0), (8, 1), (9, 0)], "account_no bigint, treated int")
+    seen = [(8, 20260116), (7, 20260209), (7, 20260209), (9, 20260209), (None, 20260309)]
+    portfolio = frame(spark, "portfolio", [{"account_no": account, "snapshot_day": day} for account, day in seen])
+    assert rows_of(arrears_exit_uplift(members, portfolio)) == [(20260209, 2, 2, 1, 0, 0.5), (20260309, 2, 2, 2, 2, 0)]
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_the_adjusted_effect_is_ordinary_least_squares(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -46,6 +46,13 @@ def test_a_joint_account_adds_its_debt_once(holdings):
     assert rows_of(report, "pct", "accounts", "people", "balance") == expected
 
 
+def test_an_account_that_falls_back_into_arrears_keeps_its_vintage(holdings):
+    seen = [(1, 109, 10), (1, 309, 90), (2, 109, 10), (2, 209, 40), (3, 208, 5), (3, 209, 6)]
+    report = migration.arrears_vintages(holdings("account_no snapshot_day days_overdue", *seen * 2))
+    expected = [(109, 109, 2, 0, 1), (109, 209, 1, 0, 0.5), (109, 309, 1, 1, 0.5), (209, 209, 1, 0, 1)]
+    assert rows_of(report.drop("balance")) == expected
+
+
 def test_an_account_that_misses_a_snapshot_leaves_and_enters_again(holdings):
     rows = holdings("account_no snapshot_day days_overdue", (1, 1, 5), (1, 7, 5), (2, 1, None), (2, 3, 9), (2, 7, 8))
     changes = rows_of(portfolio.snapshot_diff(rows), "account_no", "snapshot_day", "change_kind")
