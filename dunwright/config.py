@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields
 from datetime import date, timedelta
 from typing import Any
 
@@ -34,6 +34,11 @@ MINIMUM_BALANCES = (
     MinimumBalance("FINANCEIRAS", 50_000),
 )
 
+# The portfolio's names for card and renegotiated debts, and the group that each is reported under.
+CARD = "CARTAO"
+RENEGOTIATED = "COMPOSICAO"
+PRODUCT_GROUPS = {CARD: "CARTAO", RENEGOTIATED: "RENEG"}
+
 
 @dataclass(frozen=True)
 class CampaignConfig:
@@ -54,6 +59,7 @@ class CampaignConfig:
     min_days_overdue: int = 90
     max_days_overdue: int = 364
     block_codes: tuple[str, ...] = ("H", "T", "C", "Y")
+    product_groups: Mapping[str, str] = field(default_factory=PRODUCT_GROUPS.copy, hash=False)
     minimum_balances: tuple[MinimumBalance, ...] = MINIMUM_BALANCES
 
     # The status that means "will stay under the interest cap", per account (vq) and per person (npc).
@@ -71,6 +77,8 @@ class CampaignConfig:
             raise ValueError("min_days_overdue is greater than max_days_overdue")
         if not 0 <= self.treated_buckets[0] <= self.treated_buckets[1] < BUCKETS:
             raise ValueError(f"treated_buckets must be given as (first, last), from 0 to {BUCKETS - 1}")
+        if not self.product_groups:
+            raise ValueError("product_groups must name at least one product")
         if self.response_days < 1:
             raise ValueError("response_days must be at least 1")
 
@@ -91,7 +99,7 @@ class CampaignConfig:
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> CampaignConfig:
         """Build a configuration from parsed TOML or JSON. Fields left out keep their defaults."""
-        if unknown := sorted(set(settings) - {field.name for field in fields(cls)}):
+        if unknown := sorted(set(settings) - {setting.name for setting in fields(cls)}):
             raise ValueError(f"there is no setting called {', '.join(unknown)}")
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
         if "minimum_balances" in values:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dunwright.config import CARD
 from dunwright.functions.numbers import divide_whole
 
-CARD = "CARTAO"
-
 # A full contract number is the account number followed by four digits.
 CONTRACT_SCALE = 10_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunwright.functions.numbers import read_integer
 from dunwright.functions.ordering import ascending
-from dunwright.operators.keyed import first_per_key, stack
+from dunwright.operators.keyed import first_per_key, union_all
 from dunwright.operators.timeline import calendar_of, stretches
 from dunwright.sources.schemas import InputError, conform
 from dunwright.sources.store import StoredTable
@@ -34,7 +34,7 @@ def merge_contract_snapshots(contracts: DataFrame, output: str) -> DataFrame:
         if merged:
             still_open = history.read().where("status = 'open'")
             carried = ["contract_no", "valid_from AS snapshot_day", *TRACKED, "version_no - 1 AS closed_versions"]
-            states = stack(states, still_open.selectExpr(*carried))
+            states = union_all(states, still_open.selectExpr(*carried))
         history.append(_versions(states), progress=merged + new_days, replacing=["open"])
     return history.read().drop("status")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.functions.numbers import exact_sum
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.session import collect_small, small_table
 from dunwright.sources.schemas import conform
 from dunwright.sources.store import StoredTable
@@ -38,7 +38,7 @@ def load_portfolio(extract: DataFrame, output: str) -> DataFrame:
 
     day = F.col("snapshot_day")
     in_extract = day.isin(days) | day.isNull() if None in days else day.isin(days)
-    figures = stack(
+    figures = union_all(
         small_table(spark, rows_read, per_day.schema),
         quarantine.read().where(in_extract).selectExpr("snapshot_day", "copies", "true AS rejected"),
         snapshots.read().where(in_extract).selectExpr("snapshot_day", "copies", "false AS rejected", "book_balance"),

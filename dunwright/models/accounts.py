@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.config import DEFAULT, CampaignConfig
+from dunwright.config import DEFAULT, RENEGOTIATED, CampaignConfig
 from dunwright.functions.numbers import flag
 from dunwright.models.logistic import Features, fit_and_store, held_out_quality, is_held_out, load_weights, probability
 from dunwright.operators.caps import dated_rows
-from dunwright.operators.eligibility import RENEGOTIATED, on_snapshot
+from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.payments import paying_accounts
 from dunwright.sources.store import store
 

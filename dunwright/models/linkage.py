@@ -20,7 +20,7 @@ from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.functions.tax_ids import PLACEHOLDER_ROOT, root_of_tax_id
 from dunwright.functions.text import plain_name
 from dunwright.operators.components import component_labels, edges_of_shared
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup, union_all
 from dunwright.operators.notices import NCOR_HEADER
 from dunwright.session import materialize
 
@@ -48,8 +48,8 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     named = anchored.where("name IS NOT NULL").selectExpr(
         "mention", "anchor", "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
     )
-    keys = stack(named.select("mention", F.xxhash64(*SPELLING).alias("key")), _unambiguous_name_keys(mentions))
-    edges = stack(edges_of_shared(keys, "mention", "key"), _slip_edges(named), _nameless_edges(anchored))
+    keys = union_all(named.select("mention", F.xxhash64(*SPELLING).alias("key")), _unambiguous_name_keys(mentions))
+    edges = union_all(edges_of_shared(keys, "mention", "key"), _slip_edges(named), _nameless_edges(anchored))
     debtors = component_labels(edges).toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
@@ -59,7 +59,7 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
 
 def _records(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     ncor_notices = ncor.where(~F.col("product_code").eqNullSafe(NCOR_HEADER))
-    feeds = stack(
+    feeds = union_all(
         bpf.selectExpr("'bpf' AS feed", "contract_key", "person_root AS stated_id", "debtor_name"),
         ncor_notices.selectExpr("'ncor' AS feed", "contract_key", "tax_id AS stated_id", "debtor_name"),
     )

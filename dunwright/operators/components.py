@@ -58,11 +58,12 @@ def _merges(edges: DataFrame, order: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges that are left when both ends are replaced by their labels."""
-    for end in ("node", "lower"):
-        edges = lookup(edges, merges.toDF(end, f"{end}_label"), [end], "inner")
+    # With one end replaced, the edges of a star are all alike, so its hub never becomes a hot key.
+    halfway = lookup(edges, merges, ["node"], "inner").selectExpr("label AS other", "lower AS node").distinct()
     return (
-        edges.where("node_label <> lower_label")
-        .selectExpr("greatest(node_label, lower_label) AS node", "least(node_label, lower_label) AS lower")
+        lookup(halfway, merges, ["node"], "inner")
+        .where("label <> other")
+        .selectExpr("greatest(label, other) AS node", "least(label, other) AS lower")
         .distinct()
     )
 

@@ -9,7 +9,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_decimal, read_integer
 from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import first_per_key, lookup, lookup_all, restore_copies, stack
+from dunwright.operators.keyed import first_per_key, lookup, lookup_all, restore_copies, union_all
 
 # The oldest scoring date wins, and the score only breaks ties within it.
 PHONE_ORDER = (ascending("ref_date"), descending("score"), ascending("phone"))
@@ -39,7 +39,7 @@ def lowest_ranks(emails: DataFrame) -> DataFrame:
 def best_email(emails: DataFrame) -> DataFrame:
     """Every row at its customer's lowest rank, ties included. Customers without a rank get one empty row."""
     unranked = lowest_ranks(emails).where("email_rank IS NULL")
-    return stack(restore_copies(_tied_addresses(emails), "count"), unranked)
+    return union_all(restore_copies(_tied_addresses(emails), "count"), unranked)
 
 
 def _tied_addresses(emails: DataFrame) -> DataFrame:

@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.functions.keys import CARD, contract_key
+from dunwright.functions.keys import contract_key
 from dunwright.functions.numbers import to_cents
 
-RENEGOTIATED = "COMPOSICAO"
-
-# The products that get the letter, with the group each is reported under.
-PRODUCT_GROUPS = {CARD: "CARTAO", RENEGOTIATED: "RENEG"}
-
 ELIGIBLE = "eligible"
 
 
@@ -36,9 +31,9 @@ def minimum_balance(config: CampaignConfig = DEFAULT) -> Column:
     return minimum
 
 
-def product_group(product: Column) -> Column:
+def product_group(product: Column, config: CampaignConfig = DEFAULT) -> Column:
     """The group of a product that gets the letter, else null."""
-    return F.coalesce(*(F.when(product == name, group) for name, group in PRODUCT_GROUPS.items()))
+    return F.coalesce(*(F.when(product == name, group) for name, group in config.product_groups.items()))
 
 
 def in_overdue_range(config: CampaignConfig = DEFAULT) -> Column:
@@ -54,7 +49,7 @@ def portfolio_rules(config: CampaignConfig = DEFAULT) -> dict[str, Column]:
         "area": F.col("managing_area").isin(*config.managing_areas),
         "days_overdue": in_overdue_range(config),
         "blocked": block_code.isNull() | ~block_code.isin(*config.block_codes),
-        "product": F.col("product").isin(*PRODUCT_GROUPS),
+        "product": F.col("product").isin(*config.product_groups),
         "no_rule": minimum.isNotNull(),
         "balance": F.col("book_balance") >= minimum,
     }
@@ -75,7 +70,7 @@ def eligible_accounts(portfolio: DataFrame, config: CampaignConfig = DEFAULT) ->
         "product_code",
         contract_key(F.col("account_no"), product).alias("contract_key"),
         to_cents(F.col("book_balance")).alias("book_balance"),
-        product_group(product).alias("product_group"),
+        product_group(product, config).alias("product_group"),
         "franchise",
         "channel",
         "days_overdue",

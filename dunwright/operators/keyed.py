@@ -99,9 +99,9 @@ def restore_copies(counted: DataFrame, copies: str, chunk: int = 100_000) -> Dat
     chunks = counted.where(f"{copies} > 1").selectExpr("*", f"explode(sequence(2, {copies}, {chunk})) AS _first")
     spread = chunks.repartition(shuffle_tasks(counted.sparkSession), *columns, "_first")
     further = spread.selectExpr(*columns, f"explode(sequence(_first, least(_first + {chunk} - 1, {copies})))")
-    return stack(counted.select(*columns), further.select(*columns))
+    return union_all(counted.select(*columns), further.select(*columns))
 
 
-def stack(*parts: DataFrame) -> DataFrame:
+def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

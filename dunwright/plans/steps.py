@@ -52,7 +52,7 @@ def holdings_at_minimum(spark: SparkSession, source: Source, config: CampaignCon
 def product_groups(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The holdings of a product that gets the letter, with the group it is reported under."""
     kept = eligibility.passing(read_table(spark, source, "portfolio"), config, ["product"])
-    return kept.select(*HOLDING, eligibility.product_group(F.col("product")).alias("product_group"))
+    return kept.select(*HOLDING, eligibility.product_group(F.col("product"), config).alias("product_group"))
 
 
 def eligible_accounts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

@@ -11,12 +11,12 @@ from dunwright.functions.keys import contract_key
 from dunwright.functions.numbers import read_integer
 from dunwright.functions.tax_ids import ROOT_DIGITS, complete_tax_id, normal_tax_id, root_of_tax_id
 from dunwright.functions.text import plain_name
-from dunwright.operators.keyed import lookup, lookup_all, stack
+from dunwright.operators.keyed import lookup, lookup_all, union_all
 
 
 def tax_id_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct `tax_id` of each named table, with its normal form and a verdict on its check digits."""
-    ids = stack(*(rows.select(F.lit(name).alias("table_name"), "tax_id") for name, rows in feeds.items()))
+    ids = union_all(*(rows.select(F.lit(name).alias("table_name"), "tax_id") for name, rows in feeds.items()))
     counted = ids.where("tax_id IS NOT NULL").groupBy("table_name", "tax_id").agg(F.count("*").alias("row_count"))
     normal = counted.withColumn("normal_id", normal_tax_id(F.col("tax_id")))
     verdict = (

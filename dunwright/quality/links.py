@@ -12,7 +12,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.tax_ids import leading_root
 from dunwright.operators.contracts import ACCOUNT_KEY, with_account_key
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.sources.tables import Tables
 
 
@@ -25,7 +25,7 @@ def key_coverage(left: DataFrame, rights: Mapping[str, DataFrame]) -> DataFrame:
     sides = {"left_side": left, **rights}
     tagged = [keys.toDF("key").withColumn("side", F.lit(number)) for number, keys in enumerate(sides.values())]
     per_key = (
-        stack(*tagged)
+        union_all(*tagged)
         .where("key IS NOT NULL")
         .groupBy("key")
         .agg(*(F.expr(f"count_if(side = {number}) AS {name}") for number, name in enumerate(sides)))
@@ -61,7 +61,7 @@ def join_key_coverage(tables: Tables, config: CampaignConfig = DEFAULT) -> DataF
         "phones": tables["phones"].select("customer_key"),
         "emails": tables["emails"].select("customer_key"),
     }
-    return stack(
+    return union_all(
         key_coverage(portfolio.select("account_no"), by_account),
         key_coverage(portfolio.select("person_root"), by_person),
         key_coverage(contracts.select("customer_key"), by_customer),

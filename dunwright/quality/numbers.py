@@ -13,7 +13,7 @@ from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.functions.tax_ids import leading_root
 from dunwright.operators.contracts import active_contracts
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.operators.notices import went_out
 from dunwright.session import collect_small
 from dunwright.sources.schemas import InputError
@@ -74,14 +74,14 @@ def _row_counts(rows: DataFrame, table: str) -> DataFrame:
 def validate_numeric_text(tables: Tables, quarantine: str) -> DataFrame:
     """Store every offending row at `quarantine`, and return one line of counts per checked column."""
     inputs = dict(zip(NUMERIC_TEXT, tables.open(NUMERIC_TEXT), strict=True))
-    offences = store(stack(*(offending_rows(rows, table) for table, rows in inputs.items())), quarantine)
-    counts = stack(*(_row_counts(rows, table) for table, rows in inputs.items()))
+    offences = store(union_all(*(offending_rows(rows, table) for table, rows in inputs.items())), quarantine)
+    counts = union_all(*(_row_counts(rows, table) for table, rows in inputs.items()))
     return counts.join(_offence_summary(offences), COLUMN_KEY, "left").fillna(0, ["bad_rows"])
 
 
 def require_readable(inputs: Mapping[str, DataFrame]) -> None:
     """Raise `UnreadableNumbers`, naming every column at fault, if any of the given rows offends."""
-    offences = stack(*(offending_rows(rows, table) for table, rows in inputs.items()))
+    offences = union_all(*(offending_rows(rows, table) for table, rows in inputs.items()))
     findings = [
         f"{row.table_name}.{row.column_name} in {row.bad_rows} rows, such as {row.commonest_bad!r}"
         for row in sorted(collect_small(_offence_summary(offences), "checked columns"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 
 # The run parameter that pins each snapshot table.
 PINNED_BY = {"portfolio": "portfolio_snapshot", "contracts": "master_snapshot", "customers": "master_snapshot"}
@@ -24,9 +24,9 @@ def snapshot_readiness(campaign_runs: DataFrame, snapshots: Mapping[str, DataFra
         per_day = rows.where("snapshot_day IS NOT NULL").groupBy("snapshot_day").agg(F.count("*").alias("day_rows"))
         sizes.append(per_day.select(*_day_columns(per_day, name, "snapshot_day"), "day_rows"))
         pins.append(campaign_runs.select(*_day_columns(campaign_runs, name, PINNED_BY[name]), "run_id"))
-    pinned = stack(*pins)
+    pinned = union_all(*pins)
 
-    days = stack(*sizes, pinned).groupBy("table_name", "day_number", "day").agg(F.max("day_rows").alias("day_rows"))
+    days = union_all(*sizes, pinned).groupBy("table_name", "day_number", "day").agg(F.max("day_rows").alias("day_rows"))
     in_order = Window.partitionBy("table_name").orderBy("day_number", "day")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     onward = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dunwright.functions.cohorts import cohort_name
 from dunwright.operators.delivery import has_tax_id, with_cohort
 from dunwright.operators.eligibility import on_snapshot, passing
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup, union_all
 from dunwright.operators.numbering import number_by_class
 from dunwright.operators.selection import apply_account_caps, is_cleared
 from dunwright.operators.suppression import with_mailed_flag, without_mailed
@@ -28,7 +28,7 @@ def audience_funnel(campaign: Campaign) -> DataFrame:
     base = with_mailed_flag(campaign.chosen_debts(candidates), tables["sent_letters"])
     selected = is_cleared() & has_tax_id() & ~F.col("mailed")
     people = F.count_distinct("person_root")
-    counts = stack(
+    counts = union_all(
         on_snapshot(tables["portfolio"], config.portfolio_snapshot).agg(people.alias("snapshot")),
         candidates.agg(people.alias("eligible")),
         with_cohort(base, F.lit(config.salt), config).agg(
@@ -71,7 +71,7 @@ def person_outcomes(campaign: Campaign) -> DataFrame:
         rows.select("person_root", F.lit(number).alias("stage"), outcome.alias("outcome"))
         for number, (rows, outcome) in enumerate(stages)
     ]
-    people = stack(*reached).where("person_root IS NOT NULL").groupBy("person_root")
+    people = union_all(*reached).where("person_root IS NOT NULL").groupBy("person_root")
     return people.agg(F.max_by("outcome", "stage").alias("outcome"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.dates import date_of_day
 from dunwright.operators.caps import daily_verdicts, dated_rows
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.operators.timeline import stretches
 
 
@@ -22,7 +22,7 @@ def status_as_of(portfolio: DataFrame, cap_vq: DataFrame, config: CampaignConfig
         "account_no", "snapshot_day", date_of_day(F.col("snapshot_day")).alias("day")
     )
     days = (
-        stack(snapshots, dated_rows(cap_vq, config).withColumnRenamed("load_date", "day"))
+        union_all(snapshots, dated_rows(cap_vq, config).withColumnRenamed("load_date", "day"))
         .groupBy("account_no", "day")
         .agg(F.max("snapshot_day").alias("snapshot_day"), F.max("breach").alias("breach"))
     )

@@ -12,7 +12,7 @@ from dunwright.operators.components import edges_of_shared, label_clusters
 from dunwright.operators.contacts import PHONE_ORDER, phone_candidates
 from dunwright.operators.contracts import active_contracts
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup, union_all
 
 BEST_SCORE_ORDER = (descending("score"), ascending("ref_date"), ascending("phone"))
 
@@ -42,7 +42,7 @@ def contact_listings(phones: DataFrame, emails: DataFrame) -> DataFrame:
         rows.withColumns({"kind": F.lit(kind), "spelling": F.col(kind), "contact": plain(F.col(kind))})
         for kind, (rows, plain) in sources.items()
     ]
-    return stack(*listings).where("customer_key IS NOT NULL").select("customer_key", "kind", "spelling", "contact")
+    return union_all(*listings).where("customer_key IS NOT NULL").select("customer_key", "kind", "spelling", "contact")
 
 
 def shared_contacts(phones: DataFrame, emails: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def contact_coverage(
     group = ["billing_state", "segment_code"]
     active = active_contracts(on_snapshot(contracts, config.master_snapshot)).where("customer_key IS NOT NULL")
     means = (
-        stack(phones.select("customer_key", "phone"), emails)
+        union_all(phones.select("customer_key", "phone"), emails)
         .groupBy("customer_key")
         .agg(
             F.expr("count(phone) > 0 AS has_phone"),

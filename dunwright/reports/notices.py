@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dunwright.functions.dates import date_in_month
 from dunwright.functions.keys import accounts_of_key
 from dunwright.functions.numbers import read_integer
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.operators.notices import drop_header_rows
 from dunwright.operators.suppression import dated_letters
 
@@ -19,7 +19,7 @@ NCOR_ISSUE_DAY = 20
 def feed_overlap(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     """Per month, the contracts notified by one feed, by both, and for the first time."""
     key = read_integer(F.col("contract_key")).alias("contract")
-    sent = stack(
+    sent = union_all(
         bpf.where("actioned = 1").select(key, "notice_month", F.lit(True).alias("is_bpf")),
         drop_header_rows(ncor).select(key, "notice_month", F.lit(False).alias("is_bpf")),
     )
@@ -54,7 +54,7 @@ def cooldown_violations(sent_letters: DataFrame, ncor: DataFrame, cooldown_days:
         F.explode(accounts_of_key(F.col("key"))).alias("account_no"), "day", F.lit(False).alias("is_letter")
     )
     days = (
-        stack(letters, notices)
+        union_all(letters, notices)
         .groupBy("account_no", "day")
         .agg(F.expr("bool_or(is_letter) AS has_letter"), F.expr("bool_or(NOT is_letter) AS has_notice"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.operators.keyed import stack
+from dunwright.operators.keyed import union_all
 from dunwright.session import scratch_folder
 from dunwright.sketches.balances import balance_quantiles
 from dunwright.sketches.debtors import debtors_by_day, store_debtor_sketches
@@ -42,7 +42,7 @@ def approx_placeholder_keys(spark: SparkSession, source: Source) -> DataFrame:
         frequent_values(rows, column).select(F.lit(f"{table}.{column}").alias("source_column"), "*")
         for rows, (table, column) in zip(tables, WATCHED_COLUMNS.items(), strict=True)
     ]
-    return stack(*findings)
+    return union_all(*findings)
 
 
 def approx_suppression_screen(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dunwright.functions.dates import month_of, utc_date
 from dunwright.functions.numbers import exact_sum
-from dunwright.operators.keyed import lookup, stack
+from dunwright.operators.keyed import lookup, union_all
 from dunwright.operators.payments import REACH_DAYS
 from dunwright.operators.suppression import dated_letters
 from dunwright.operators.timeline import calendar_of, join_in_period
@@ -92,7 +92,7 @@ def _with_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
         "int(is_late) AS late_entries",
     )
     return (
-        stack(totals, additions)
+        union_all(totals, additions)
         .groupBy("pay_date", "pay_method")
         .agg(
             F.sum("entries").alias("entries"),
@@ -111,7 +111,7 @@ def match_letter_payments(
     Both inputs are streams, and either side of a pair may come first. A pair is appended by the batch in
     which its second side is seen for the first time, and so exactly once.
     """
-    events = stack(
+    events = union_all(
         dated_letters(sent_letters).withColumnRenamed("sent_date", "day"),
         payments.where("amount > 0 AND account_no IS NOT NULL").select(
             "account_no", utc_date(F.col("paid_at")).alias("day"), "payment_id", "amount"
