@@ -42,6 +42,7 @@ PLAIN_OPTIONS = {
     "strict": {"action": "store_true", "help": "stop on text that cannot be read as a number"},
     "score_only": {"action": "store_true", "help": "apply the model in the output folder instead of fitting one"},
     "separator": {"metavar": "CHARACTER", "help": "what stands between the fields of a line; ';' by default"},
+    "since": {"type": int, "metavar": "yyyyMMdd", "help": "the first snapshot to read; all of them by default"},
     "redo": {"type": int, "nargs": "+", "metavar": "RUN_ID", "help": "finished runs to select again"},
     "name": {"choices": list(SCHEMAS), "help": "the table to read"},
 }

@@ -10,6 +10,7 @@ from dunwright.loads.caps import current_verdicts, upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
 from dunwright.loads.notices import load_actioned_notices, load_ncor_feed, read_ncor_feed
 from dunwright.loads.portfolio import load_portfolio
+from dunwright.operators.eligibility import from_snapshot
 from dunwright.session import scratch_folder
 from dunwright.sources.files import Folder
 from dunwright.sources.formats import delimited_text
@@ -52,13 +53,16 @@ def actioned_notices(
     return load_actioned_notices(feed, output or scratch_folder(spark, "notices"), config, strict)
 
 
-def portfolio_snapshot_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def portfolio_snapshot_load(
+    spark: SparkSession, source: Source, output: str | None = None, since: int | None = None
+) -> DataFrame:
     """Load the portfolio into a table divided by snapshot, and return the control totals of each day.
 
     A campaign then reads one day's files instead of the whole history. Loading a day again replaces that day only.
     The rows read must equal those repeated, rejected and loaded together.
     """
-    return load_portfolio(read_table(spark, source, "portfolio"), output or scratch_folder(spark, "portfolio"))
+    extract = from_snapshot(read_table(spark, source, "portfolio"), since)
+    return load_portfolio(extract, output or scratch_folder(spark, "portfolio"))
 
 
 def contract_versions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ def on_snapshot(table: DataFrame, day: int | str) -> DataFrame:
     return table.where(F.col("snapshot_day") == day)
 
 
+def from_snapshot(table: DataFrame, day: int | str | None) -> DataFrame:
+    """The rows of one snapshot and all later ones, or the whole table without a `day`."""
+    return table if day is None else table.where(F.col("snapshot_day") >= day)
+
+
 def minimum_balance(config: CampaignConfig = DEFAULT) -> Column:
     """The minimum for a portfolio row's franchise and channel; null if no rule covers it or it has no channel."""
     franchise, channel = F.col("franchise"), F.col("channel")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
+from dunwright.operators.eligibility import from_snapshot
 from dunwright.plans import runs
 from dunwright.plans.campaign import Campaign
 from dunwright.reports import audience, caps, contacts, migration, notices, portfolio
@@ -65,13 +66,14 @@ def threshold_sensitivity(spark: SparkSession, source: Source, config: CampaignC
     return portfolio.threshold_sensitivity(read_table(spark, source, "portfolio"), config)
 
 
-def portfolio_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
+def portfolio_snapshot_diff(spark: SparkSession, source: Source, since: int | None = None) -> DataFrame:
     """The accounts that entered arrears, left or improved between successive snapshots.
 
     An account has improved when its days overdue or its balance fell. Other accounts give no row, so downstream
-    systems can follow the changes instead of comparing full extracts.
+    systems can follow the changes instead of comparing full extracts. With `since`, only the changes after that
+    snapshot are worked out.
     """
-    return portfolio.snapshot_diff(read_table(spark, source, "portfolio"))
+    return portfolio.snapshot_diff(from_snapshot(read_table(spark, source, "portfolio"), since))
 
 
 def arrears_aging_rollup(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

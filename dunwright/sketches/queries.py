@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
+from dunwright.operators.eligibility import from_snapshot
 from dunwright.operators.keyed import union_all
 from dunwright.session import scratch_folder
 from dunwright.sketches.balances import balance_quantiles
@@ -15,12 +16,14 @@ from dunwright.sketches.suppression import screen_accounts, store_suppression_fi
 from dunwright.sources.tables import Source, read_table, read_tables
 
 
-def approx_distinct_debtors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def approx_distinct_debtors(
+    spark: SparkSession, source: Source, output: str | None = None, since: int | None = None
+) -> DataFrame:
     """The estimated number of debtors per franchise on each snapshot and up to it, from stored sketches.
 
-    A daily job need only be given the new snapshot. The estimates are typically within 1%.
+    Snapshots before `since` are not read again; their stored sketches are used. Estimates are typically within 1%.
     """
-    portfolio = read_table(spark, source, "portfolio")
+    portfolio = from_snapshot(read_table(spark, source, "portfolio"), since)
     return debtors_by_day(store_debtor_sketches(portfolio, output or scratch_folder(spark, "debtor-sketches")))
 
 

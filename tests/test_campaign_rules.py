@@ -231,7 +231,7 @@ def test_the_rules_follow_the_configuration(spark, tmp_path):
     changed = {"days_overdue": 30, "block_code": "H", "snapshot_day": 20260209, "franchise": "NOVA"}
     master = {"snapshot_day": "20260215"}
     wanted, too_small = (
-        Case(portfolio=debt(10, channel=channel, **changed), contracts=master, customers=master)
+        Case(portfolio=debt(10, channel=channel, product="LIMITE", **changed), contracts=master, customers=master)
         for channel in ("CH1", "CH2")
     )
     config = replace(
@@ -240,10 +240,12 @@ def test_the_rules_follow_the_configuration(spark, tmp_path):
         master_snapshot="20260215",
         min_days_overdue=30,
         block_codes=(),
+        product_groups={"CARTAO": "CARTAO", "LIMITE": "OVERDRAFT"},
         minimum_balances=(MinimumBalance("NOVA", 10), MinimumBalance("NOVA", 11, ("CH2",))),
     )
     folder = tables_of_cases(tmp_path, [wanted, too_small, Case()])
-    assert rows_of(eligible_contracts(spark, folder, config), "account_no") == [(wanted.account,)]
+    eligible = eligible_contracts(spark, folder, config)
+    assert rows_of(eligible, "account_no", "product_group") == [(wanted.account, "OVERDRAFT")]
 
 
 def test_repeating_and_reordering_rows_changes_nothing(spark, tmp_path):

@@ -12,6 +12,7 @@ from dunwright.config import DEFAULT
 from dunwright.measurement.expected_sql import CAMPAIGN_UPLIFT
 from dunwright.plans.expected_sql import CAMPAIGN_BACKFILL
 from dunwright.session import small_table
+from tests.building import write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 REPOSITORY = Path(__file__).parents[1]
@@ -87,3 +88,24 @@ def test_a_table_is_read_under_its_own_column_names(spark, output):
     small_table(spark, scored, schema).write.saveAsTable("crm.scored_phones")
     assert main(["best-phone", "--tables", str(REPOSITORY / "tables.example.toml"), "--result", output]) == 0
     assert rows_of(StoredTable(spark, output).read()) == [("K1", "11900000002", 20250101, 2.0)]
+
+
+def test_a_daily_run_leaves_earlier_snapshots_alone(spark, tmp_path):
+    def portfolio(name: str, *held: tuple) -> str:
+        rows = [{"snapshot_day": day, "account_no": number, "person_root": number} for day, number in held]
+        return write_tables(tmp_path / name, {"portfolio": rows})
+
+    def result(job: str, *options: str):
+        assert main([job, *options, "--result", str(tmp_path / "result")]) == 0
+        return StoredTable(spark, str(tmp_path / "result")).read()
+
+    yesterday, today = portfolio("yesterday", (1, 7)), portfolio("today", (1, 5), (1, 6), (2, 8), (3, 8), (3, 9))
+    for job, figure, expected in [
+        ("portfolio-snapshot-load", "rows_loaded", [(2, 1), (3, 2)]),
+        ("approx-distinct-debtors", "debtors_to_date", [(1, 1), (2, 2), (3, 3)]),
+    ]:
+        result(job, "--data", yesterday, "--output", str(tmp_path / job))
+        daily = result(job, "--data", today, "--output", str(tmp_path / job), "--since", "2")
+        assert rows_of(daily, "snapshot_day", figure) == expected
+    changes = result("portfolio-snapshot-diff", "--data", today, "--since", "2")
+    assert rows_of(changes, "account_no", "change_kind") == [(9, "entered")]
