@@ -14,7 +14,7 @@ from dunwright.functions.tax_ids import leading_root
 from dunwright.operators.contracts import active_contracts
 from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.keyed import union_all
-from dunwright.operators.notices import went_out
+from dunwright.operators.notices import BPF_KEY, went_out
 from dunwright.session import collect_small
 from dunwright.sources.schemas import InputError
 from dunwright.sources.store import store
@@ -38,11 +38,10 @@ class UnreadableNumbers(InputError):
 
 
 def offending_rows(rows: DataFrame, table: str) -> DataFrame:
-    """One row per unreadable value, with its table, its column and the whole source row as JSON."""
-    failed = [
-        F.when(F.col(name).isNotNull() & read(F.col(name)).isNull(), name) for name, read in NUMERIC_TEXT[table].items()
-    ]
-    value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in NUMERIC_TEXT[table]))
+    """One row per unreadable value in the columns that `rows` has, with its place and the source row as JSON."""
+    readers = {name: read for name, read in NUMERIC_TEXT[table].items() if name in rows.columns}
+    failed = [F.when(F.col(name).isNotNull() & read(F.col(name)).isNull(), name) for name, read in readers.items()]
+    value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in readers))
     return (
         rows.where(F.coalesce(*failed).isNotNull())
         .withColumn("column_name", F.explode(F.array(*failed)))
@@ -91,16 +90,15 @@ def require_readable(inputs: Mapping[str, DataFrame]) -> None:
 
 
 def require_readable_numbers(tables: Tables, config: CampaignConfig = DEFAULT) -> None:
-    """The strict mode of a campaign run. It judges only the rows that the run uses.
+    """The strict mode of a campaign run. It checks only the rows and columns that the run reads as numbers.
 
     The text notice feed is exempt, as unreadable keys are an everyday part of it.
     """
     require_readable(
         {
             "contracts": active_contracts(on_snapshot(tables["contracts"], config.master_snapshot)),
-            "customers": on_snapshot(tables["customers"], config.master_snapshot),
             "phones": tables["phones"].where("customer_key IS NOT NULL AND phone IS NOT NULL"),
-            "notices_bpf": went_out(tables["notices_bpf"], config),
+            "notices_bpf": went_out(tables["notices_bpf"], config).select(*BPF_KEY),
             "cap_npc": tables["cap_npc"],
         }
     )

@@ -8,8 +8,9 @@ import pytest
 from dunwright import Campaign, StoredTable, Tables
 from dunwright.config import DEFAULT
 from dunwright.operators.delivery import VENDOR_LAYOUT
+from dunwright.operators.notices import went_out
 from dunwright.plans import expected_sql, mailing, queries, runs
-from dunwright.quality.numbers import UnreadableNumbers, require_readable_numbers
+from dunwright.quality.numbers import UnreadableNumbers, offending_rows, require_readable_numbers
 from dunwright.session import materialize
 from tests.building import RUNS, frame, write_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -44,6 +45,11 @@ def test_a_strict_run_judges_only_what_it_uses(spark, tmp_path):
     require_readable_numbers(Tables(spark, write_tables(tmp_path, unused)))
 
 
+def test_a_strict_run_is_not_stopped_by_a_column_that_decides_nothing(spark, sample):
+    assert not offending_rows(went_out(Tables(spark, sample)["notices_bpf"]), "notices_bpf").isEmpty()
+    assert_matches_sql(queries.export_cohorts(spark, sample, strict=True), sample, expected_sql.EXPORTED_COHORTS)
+
+
 def test_the_cohorts_lie_in_separate_folders(spark, audience, output, stopped_before_commit):
     with stopped_before_commit("output"):
         mailing.export_cohorts(audience, output)
