@@ -151,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         rows = given["job"](spark, **_job_arguments(spark, given["job"], given))
-    except InputError as refusal:
+    except (InputError, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if "result" in given:

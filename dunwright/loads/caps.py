@@ -23,13 +23,22 @@ def current_verdicts(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, StructType.fromDDL(VERDICT_SCHEMA), VERDICT_KEY, VERDICT_ORDER)
 
 
+def applied_batches(current: KeyedTable) -> list[int | str]:
+    """The names of the batches that have been completed, in that order."""
+    return current.progress() or []
+
+
 def upsert_verdicts(
-    current: KeyedTable, batches: Mapping[int, DataFrame], config: CampaignConfig = DEFAULT
+    current: KeyedTable, batches: Mapping[int | str, DataFrame], config: CampaignConfig = DEFAULT
 ) -> DataFrame:
-    """Apply numbered batches of the account history, and return the table. Completed ones are not read again."""
+    """Apply named batches of the account history in any order, and return the table.
+
+    Each name is committed with its rows, so a completed batch is not read again and a late one is not missed.
+    """
     breach = breach_flag(config.vq_safe_text).alias("breach")
-    for batch_no in sorted(batches):
-        if not current.has_applied(batch_no):
-            rows = conform(batches[batch_no], "cap_vq").where("account_no IS NOT NULL")
-            current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), batch_no)
+    for name, batch in batches.items():
+        applied = applied_batches(current)
+        if name not in applied:
+            rows = conform(batch, "cap_vq").where("account_no IS NOT NULL")
+            current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), len(applied), [*applied, name])
     return current.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
-from dunwright.loads.caps import current_verdicts, upsert_verdicts
+from dunwright.loads.caps import applied_batches, current_verdicts, upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
 from dunwright.loads.notices import load_actioned_notices, load_ncor_feed, read_ncor_feed
 from dunwright.loads.portfolio import load_portfolio
@@ -31,11 +31,12 @@ def ncor_feed_load(
 def cap_current_upsert(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Bring the current interest-cap verdicts up to date from the loads that have not been applied yet.
 
-    Each load is a folder of Parquet files under `landing`, named by a rising number such as its day of arrival.
+    Each load is a folder of Parquet files under `landing`, with a name of its own, and they may come in any order.
+    A name that starts with `_` or `.` marks a load that is still being copied.
     """
     current = current_verdicts(spark, output)
-    pending = [name for name in Folder(spark, landing).names("[0-9]*") if not current.has_applied(int(name))]
-    return upsert_verdicts(current, {int(name): spark.read.parquet(f"{landing}/{name}") for name in pending}, config)
+    pending = sorted(set(Folder(spark, landing).names("[!_.]*")) - set(applied_batches(current)))
+    return upsert_verdicts(current, {name: spark.read.parquet(f"{landing}/{name}") for name in pending}, config)
 
 
 def actioned_notices(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +35,17 @@ class KeyedTable:
         self._keys = keys
         self._order = order
 
-    def has_applied(self, batch_no: int) -> bool:
-        """Whether a batch has been completed. Batches are applied in rising order."""
-        last = self._table.progress()
-        return last is not None and batch_no <= last
+    def progress(self) -> Any:
+        """The JSON value that was committed with the last batch."""
+        return self._table.progress()
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Apply a batch. Applying it again changes nothing."""
+    def upsert(self, rows: DataFrame, batch_no: int, progress: Any = None) -> None:
+        """Apply a batch, numbered after those before it. Applying it again changes nothing."""
         changes = rows.withColumn("_batch", F.lit(batch_no).cast("long"))
         if self._is_merge_due():
-            self._table.replace(self._winners(self._table.read().unionByName(changes)), batch_no)
+            self._table.replace(self._winners(self._table.read().unionByName(changes)), progress)
         else:
-            self._table.append(self._winners(changes) if self._order else changes, batch_no)
+            self._table.append(self._winners(changes) if self._order else changes, progress)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -62,13 +62,12 @@ def record_mailing(
 ) -> DataFrame:
     """Add the treated accounts to the suppression list at `path`, and return the stored list.
 
-    On first use the list is filled from `sent_letters`, with each entry's earliest date. Entries are never
-    changed, so recording a mailing again adds nothing. `added` marks the entries of this mailing.
+    The list first takes up the entries of `sent_letters` that it lacks, each with its earliest date. Entries
+    are never changed, so recording a mailing again adds nothing. `added` marks the entries of this mailing.
     """
     stored = StoredTable(audience.sparkSession, path)
-    if not stored.exists():
-        entries = sent_letters.where("document_no IS NOT NULL").groupBy("document_no")
-        stored.replace(entries.agg(F.min("sent_date").alias("sent_date"), F.lit(False).alias("added")))
+    given = sent_letters.where("document_no IS NOT NULL").groupBy("document_no")
+    append_new(stored, given.agg(F.min("sent_date").alias("sent_date"), F.lit(False).alias("added")), ["document_no"])
     mailed = audience.where("JA_RECEBEU = 1").select(
         F.col("DOCUMENTO_DE_ORIGEM").cast("string").alias("document_no"),
         F.lit(config.mailing_date).alias("sent_date"),

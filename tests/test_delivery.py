@@ -79,6 +79,12 @@ def test_recording_a_mailing_survives_a_stop_and_a_repeat(spark, audience, messy
         assert_matches_sql(merged, messy, expected_sql.MERGED_SENT_LETTERS)
 
 
+def test_letters_that_were_sent_elsewhere_meanwhile_join_the_stored_list(spark, audience, output):
+    for entries in ([("1", date(2025, 10, 1))], [("1", date(2025, 12, 1)), ("2", None)]):
+        merged = mailing.record_mailing(audience.where("JA_RECEBEU = 0"), frame(spark, "sent_letters", entries), output)
+    assert rows_of(merged) == [("1", date(2025, 10, 1), False), ("2", None, False)]
+
+
 def test_a_recorded_mailing_suppresses_the_next_run(spark, audience, messy, output):
     mailing.record_mailing(audience, Tables(spark, messy)["sent_letters"], output)
     tables = Tables(spark, messy, {"sent_letters": f"stored:{output}"})

@@ -107,6 +107,13 @@ def test_verdicts_do_not_depend_on_how_the_history_is_cut(spark, tmp_path, outpu
     assert_same_rows(current.collect(), newest_rows(history))
 
 
+def test_a_load_that_was_overtaken_is_still_applied(spark, tmp_path, output):
+    for account, name in enumerate(["20260112", "_20260119", "20260105"]):
+        write_file(tmp_path / "landing" / name / "load.parquet", "cap_vq", [{"account_no": account}])
+        current = queries.cap_current_upsert(spark, str(tmp_path / "landing"), output)
+    assert rows_of(current, "account_no") == [(0,), (2,)]
+
+
 def test_the_current_verdicts_can_stand_in_for_a_dated_history(spark, messy, output):
     history = Tables(spark, messy)["cap_vq"].where("load_date IS NOT NULL")
     batches = {1: history.where("year(load_date) = 2026"), 2: history.where("year(load_date) < 2026")}
