@@ -13,6 +13,7 @@ from dunwright.operators.contacts import PHONE_ORDER, phone_candidates
 from dunwright.operators.contracts import active_contracts
 from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.keyed import lookup, union_all
+from dunwright.session import materialize
 
 BEST_SCORE_ORDER = (descending("score"), ascending("ref_date"), ascending("phone"))
 
@@ -68,10 +69,12 @@ def contact_clusters(phones: DataFrame, emails: DataFrame) -> DataFrame:
 
     Placeholders and junk link nobody.
     """
-    listings = contact_listings(phones, emails)
     contact = F.col("contact")
-    usable = listings.where(F.when(F.col("kind") == "phone", is_real_phone(contact)).otherwise(is_real_email(contact)))
-    edges = edges_of_shared(usable.select("customer_key", "contact").distinct(), "customer_key", "contact")
+    usable = F.when(F.col("kind") == "phone", is_real_phone(contact)).otherwise(is_real_email(contact))
+    cleaned = contact_listings(phones, emails).select("customer_key", F.when(usable, contact).alias("contact"))
+    # Cleaning the text costs more than any of the three uses below, so it is done once.
+    listings = materialize(cleaned.distinct(), "contacts")
+    edges = edges_of_shared(listings.where(contact.isNotNull()), "customer_key", "contact")
     return label_clusters(listings.select("customer_key").distinct(), "customer_key", edges)
 
 
