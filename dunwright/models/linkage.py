@@ -50,7 +50,7 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     )
     keys = union_all(named.select("mention", F.xxhash64(*SPELLING).alias("key")), _unambiguous_name_keys(mentions))
     edges = union_all(edges_of_shared(keys, "mention", "key"), _slip_edges(named), _nameless_edges(anchored))
-    debtors = component_labels(edges).toDF("mention", "debtor_id")
+    debtors = component_labels(edges)[0].toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
     resolved = _commonest(linked, "root").join(_commonest(linked, "name"), "debtor_id", "full")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.operators.keyed import lookup
-from dunwright.session import materialize
+from dunwright.operators.keyed import lookup, lookup_salted
+from dunwright.session import materialize, materialize_counted
 
 # After one pass the hub of a star is its first node, so a second pass in the same order swallows it whole.
 PASSES_PER_ORDER = 2
@@ -23,25 +25,44 @@ def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
     return edges.where("node <> lower").distinct()
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Pass:
+    """One pass's stored `node`, `label` and `degree`. The degrees tell which nodes need salt in a join."""
+
+    merges: DataFrame
+    n_edges: int
+
+    def labels(self) -> DataFrame:
+        return self.merges.select("node", "label")
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        return lookup_salted(rows, table, key, self.merges.select("node", "degree"), 2 * self.n_edges, how)
+
+
+def component_labels(edges: DataFrame) -> tuple[DataFrame, int]:
     """Every `node` of `edges`, with a `label` that it shares with exactly the nodes it is connected to.
 
-    Each pass merges every node into the first of its neighbours and itself, and keeps only the edges between
-    different merged nodes. Stars, however large, vanish at once. The order is then drawn anew, so that a chain
-    of n nodes takes about log n passes however it is numbered (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", 2020). Each pass is written to the shared folder, which cuts the lineage
-    and survives the loss of executors.
+    Also returns the number of nodes. Each pass merges every node into the first of its neighbours and itself,
+    and keeps only the edges between different merged nodes. Stars, however large, vanish at once. The order is
+    then drawn anew, so that a chain of n nodes takes about log n passes however it is numbered (Bögeholz, Brand
+    and Todor, "In-database Connected Component Analysis", 2020). Each pass is written to the shared folder,
+    which cuts the lineage and survives the loss of executors.
     """
-    edges = materialize(edges, "components")
-    passes = [_merges(edges, order=0)]
-    while not (edges := materialize(_contracted(edges, passes[-1]), "components")).isEmpty():
-        passes.append(_merges(edges, order=len(passes) // PASSES_PER_ORDER))
-
-    labels = passes.pop()
-    for merges in reversed(passes):
-        followed = lookup(merges, labels.toDF("label", "final_label"), ["label"])
+    edges, n_edges = materialize_counted(edges, "components")
+    if not n_edges:
+        return edges.select("node", F.col("lower").alias("label")).limit(0), 0
+
+    passes: list[_Pass] = []
+    while n_edges:
+        merges = materialize(_merges(edges, order=len(passes) // PASSES_PER_ORDER), "merges")
+        passes.append(_Pass(merges, n_edges))
+        edges, n_edges = materialize_counted(_contracted(edges, passes[-1]), "components")
+
+    labels = passes.pop().labels()
+    for earlier in reversed(passes):
+        followed = earlier.join(earlier.labels(), labels.toDF("label", "final_label"), "label", "left")
         labels = followed.select("node", F.coalesce("final_label", "label").alias("label"))
-    return materialize(labels, "components")
+    return materialize_counted(labels, "components")
 
 
 def _merges(edges: DataFrame, order: int) -> DataFrame:
@@ -53,15 +74,15 @@ def _merges(edges: DataFrame, order: int) -> DataFrame:
     node, lower = F.col("node"), F.col("lower")
     first_end = F.when(place(node) < place(lower), node).otherwise(lower)
     offers = edges.select(first_end.alias("label"), F.explode(F.array(node, lower)).alias("end"))
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("label", place(F.col("label"))).alias("label"))
+    first_offer = F.min_by("label", place(F.col("label")))
+    return offers.groupBy(F.col("end").alias("node")).agg(first_offer.alias("label"), F.count("*").alias("degree"))
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, current: _Pass) -> DataFrame:
     """The distinct edges that are left when both ends are replaced by their labels."""
-    # With one end replaced, the edges of a star are all alike, so its hub never becomes a hot key.
-    halfway = lookup(edges, merges, ["node"], "inner").selectExpr("label AS other", "lower AS node").distinct()
+    halfway = current.join(edges, current.labels(), "node", "inner").selectExpr("label AS other", "lower AS node")
     return (
-        lookup(halfway, merges, ["node"], "inner")
+        current.join(halfway, current.labels(), "node", "inner")
         .where("label <> other")
         .selectExpr("greatest(label, other) AS node", "least(label, other) AS lower")
         .distinct()
@@ -70,9 +91,9 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def label_clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to distinct `nodes` the least node of their component, `cluster_key`, and its `cluster_size`."""
-    labels = component_labels(edges).toDF(node, "label")
-    clusters = labels.groupBy("label").agg(F.min(node).alias("cluster_key"), F.count("*").alias("cluster_size"))
-    linked = lookup(labels, clusters, ["label"], "inner").drop("label")
-    return nodes.join(linked, node, "left").withColumns(
+    labels, n_nodes = component_labels(edges)
+    clusters = labels.groupBy("label").agg(F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size"))
+    linked = lookup_salted(labels, clusters, "label", clusters.select("label", "cluster_size"), n_nodes, "inner")
+    return nodes.join(linked.drop("label").withColumnRenamed("node", node), node, "left").withColumns(
         {"cluster_key": F.coalesce("cluster_key", node), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
     )

@@ -14,6 +14,9 @@ from dunwright.session import materialize, shuffle_tasks
 # Spark trims each input task to its own leaders only for limits below this setting.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# A salted key is cut into parts of which this many make up one task's even share.
+SALTS_PER_TASK = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", provided: Column | None = None
@@ -36,6 +39,23 @@ def lookup(
     return probe.join(match, same_key if provided is None else same_key & provided, how).drop(*copies)
 
 
+def lookup_salted(
+    rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, total: int, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that splits hot keys itself, for when their sizes are known.
+
+    `sizes` has two columns: a key, and at least its number of `rows`. They add up to at most `total`. So fewer
+    than `SALTS_PER_TASK` keys per task can be large enough to need salt, which bounds what is broadcast.
+    """
+    rows_per_salt = max(total / (SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)), 1)
+    salts = sizes.toDF(key, "_size").select(key, F.ceil(F.col("_size") / rows_per_salt).alias("_salts"))
+    hot = F.broadcast(salts.where("_salts > 1"))
+    probe, match = (side.join(hot, key, "left").fillna(1, ["_salts"]) for side in (rows, table))
+    own_salt = probe.selectExpr(*rows.columns, "pmod(xxhash64(*), _salts) AS _salt")
+    every_salt = match.selectExpr(*table.columns, "explode(sequence(0, _salts - 1)) AS _salt")
+    return lookup(own_salt, every_salt, [key, "_salt"], how).drop("_salt")
+
+
 def lookup_all(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", band_size: int = 200
 ) -> DataFrame:

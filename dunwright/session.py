@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows, counted as they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    return stored, written.get["rows"]
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = 100_000) -> list[Row]:
     """Fetch a result that is small by nature, such as a calendar. Fail, never truncate, if it is not."""
     fetched = rows.limit(limit + 1).collect()

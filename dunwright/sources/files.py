@@ -18,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._resolve(name))
@@ -35,21 +39,29 @@ class Folder:
         """The number of bytes under an entry."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def publish_text(self, name: str, text: str) -> None:
+        """Publish a UTF-8 file."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is left as it is."""
         target = self._resolve(name)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

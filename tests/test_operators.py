@@ -143,7 +143,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 )
 def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, most_tables):
     monkeypatch.setattr(components, "materialize", written := Mock(wraps=materialize))
-    labels = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
+    labels, _ = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
     assert rows_of(labels.groupBy("label").count(), "count") == [(501,)]
     assert written.call_count <= most_tables
 
