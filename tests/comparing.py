@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from dunwright.sources.schemas import SCHEMAS
-
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each input table in `folder`."""
+    """An in-memory DuckDB with a view of each table in `folder`."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+    for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return connection
 
 
