@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dunwright.llm import embeddings, expected_sql, queries
@@ -71,6 +72,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_gives_what_its_statement_says(spark, tmp_path):
     rows = enumerate([*around_the_threshold(40).tolist(), None, [0.0] * 16])
-    small_table(spark, rows, "vec_id long, embedding array<float>").toPandas().to_parquet(tmp_path / "embeddings.parquet")
+    vectors = small_table(spark, rows, "vec_id long, embedding array<float>")
+    pq.write_table(vectors.toArrow(), tmp_path / "embeddings.parquet")
     found = queries.embedding_duplicates(spark, str(tmp_path))
     assert_matches_sql(found, str(tmp_path), expected_sql.EMBEDDING_COMPONENTS)

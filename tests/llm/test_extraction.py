@@ -24,7 +24,7 @@ LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<section id='comments'><h2>Comments</h2>{COMMENTS}</section></main><aside><p>{ONE}</p></aside><footer>{NOISE}",
     "names only": f"<div id='cookieNotice'><p>{TWO}</p></div><div class='menu'>{LINKS}</div><div class='post'>{STORY}"
-    f"</div><div class='sidebar'><p>{ONE}</p></div><div class='comments'>{COMMENTS}</div><div id='footer'>{NOISE}</div>",
+    f"</div><div class='sidebar'><p>{ONE}</p></div><div class='comments'>{COMMENTS}</div><div id='footer'>{NOISE}",
     "no cues": f"<div>{LINKS}</div><div>{NOISE}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>{NOISE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOISE}</table>",
     "furniture inside": f"<article><header><h1>The title</h1></header><p>{ONE}<div class='ad'>{NOISE}</div>"
@@ -47,8 +47,9 @@ def test_the_article_is_found_in_any_layout(extractor, layout):
 
 def test_blocks_are_decoded_and_tidied():
     page = (
-        "<title>No</title><style>p{}</style><script>x='</p>'</script><!-- no --><![if no]><p>a &amp;&#32;\n b<b>old<br>c"
-        "<p> </p><div>loose<ul><li>one<li>two</ul>after<hr>&lt;p&gt; &eacute;<button>no</button></div>"
+        "<title>No</title><style>p{}</style><script>x='</p>'</script><!-- no --><![if no]>"
+        "<p>a &amp;&#32;\n b<b>old<br>c<p> </p>"
+        "<div>loose<ul><li>one<li>two</ul>after<hr>&lt;p&gt; &eacute;<button>no</button></div>"
     )
     assert list(filter(None, dom.Blocks([page]).texts)) == ["a & bold c", "loose", "one", "two", "after", "<p> é"]
 

@@ -59,5 +59,6 @@ def test_nothing_is_learned_from_an_empty_table(spark):
 
 
 def test_held_out_documents_are_identified(spark, sample):
-    found = queries.document_languages(spark, sample).where("held_out").join(queries.corpus_table(spark, sample), "doc_id")
+    held_out = queries.document_languages(spark, sample).where("held_out")
+    found = held_out.join(queries.corpus_table(spark, sample), "doc_id")
     assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97

@@ -69,5 +69,6 @@ def test_the_job_gives_the_stated_statistics(spark, sample):
 
 def test_held_out_documents_are_judged_right(spark, sample):
     docs, labels = queries.corpus_table(spark, sample), queries.corpus_table(spark, sample, "labels")
-    held_out = judged(fit_quality(docs, labels.where("doc_id % 3 > 0")), docs).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    model = fit_quality(docs, labels.where("doc_id % 3 > 0"))
+    held_out = judged(model, docs).join(labels.where("doc_id % 3 = 0"), "doc_id")
     assert held_out.where("NOT base_failed").selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97

@@ -24,7 +24,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_groups(prints: dict[int, int], distance: int) -> dict[int, int]:
     pairs = itertools.combinations(prints, 2)
-    return least_reachable(prints, (pair for pair in pairs if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= distance))
+    links = [(one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= distance]
+    return least_reachable(prints, links)
 
 
 def crowded_fingerprints() -> list[int]:

@@ -24,7 +24,8 @@ from tests.llm.corpus import ODD_TEXTS, as_ids, documents, prose, with_clashing_
 def library_ids(vocabulary: Vocabulary, texts: list[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.encode_special_tokens = True
-    return [[*one.ids, end_id] for one in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
 
 
 def own_ids(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
@@ -98,7 +99,8 @@ def test_files_hold_odd_documents_in_id_order(spark, output):
 def test_empty_tables_give_no_files_and_no_pieces(spark, output):
     vocabulary = Vocabulary.read(spark, queries.FILE_VOCABULARY)
     write_token_files(documents(spark, []), output, vocabulary, end_id=1)
-    assert read_token_files(spark, output).collect() == pack_documents(documents(spark, []), vocabulary, 0).collect() == []
+    assert read_token_files(spark, output).collect() == []
+    assert pack_documents(documents(spark, []), vocabulary, 0).collect() == []
 
 
 def test_the_file_job_reads_back_the_library_ids(spark, sample, configure):
@@ -127,7 +129,8 @@ def test_a_full_sequence_has_as_many_pieces_as_its_class_says():
 def test_sequences_hold_every_id_of_odd_documents(spark):
     vocabulary, texts = Vocabulary.read(spark, queries.PACKING_VOCABULARY), [*ODD_TEXTS, "word", prose(0, 30_000)]
     docs = with_clashing_columns(documents(spark, texts, [None, *[3] * len(ODD_TEXTS), 4])).repartition(3, "text")
-    sequences = assemble_sequences(pack_documents(docs, vocabulary, 0, capacity=24), pad_id=99_999, capacity=24).collect()
+    pieces = pack_documents(docs, vocabulary, 0, capacity=24)
+    sequences = assemble_sequences(pieces, pad_id=99_999, capacity=24).collect()
     held = Counter(number for row in sequences for number in as_ids(row.ids)[: row.n_tokens])
     assert held == Counter(itertools.chain(*library_ids(vocabulary, texts, 0)))
     for row in sequences:
@@ -135,9 +138,10 @@ def test_sequences_hold_every_id_of_odd_documents(spark):
 
 
 def test_the_packing_job_tiles_documents_and_sequences_with_little_padding(spark, sample):
-    docs, pieces = sorted(queries.corpus_table(spark, sample).collect()), queries.packed_sequences(spark, sample).collect()
-    texts = [row.text for row in docs]
-    ids = dict(zip((row.doc_id for row in docs), library_ids(Vocabulary.read(spark, queries.PACKING_VOCABULARY), texts, 0), strict=True))
+    texts = dict(queries.corpus_table(spark, sample).select("doc_id", "text").collect())
+    vocabulary = Vocabulary.read(spark, queries.PACKING_VOCABULARY)
+    ids = dict(zip(texts, library_ids(vocabulary, list(texts.values()), 0), strict=True))
+    pieces = queries.packed_sequences(spark, sample).collect()
     placed, filled = Counter(), Counter()
     for piece in sorted(pieces):
         own = ids[piece.doc_id]
