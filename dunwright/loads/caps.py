@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.ordering import ascending, descending, latest
@@ -20,7 +19,7 @@ VERDICT_ORDER = (latest("load_date"), descending("breach"), ascending("status"))
 
 def current_verdicts(spark: SparkSession, path: str) -> KeyedTable:
     """The table of current verdicts. The newest wins whenever it arrives, so a late older row changes nothing."""
-    return KeyedTable(spark, path, StructType.fromDDL(VERDICT_SCHEMA), VERDICT_KEY, VERDICT_ORDER)
+    return KeyedTable(spark, path, VERDICT_SCHEMA, VERDICT_KEY, VERDICT_ORDER)
 
 
 def applied_batches(current: KeyedTable) -> list[int | str]:
@@ -40,5 +39,5 @@ def upsert_verdicts(
         applied = applied_batches(current)
         if name not in applied:
             rows = conform(batch, "cap_vq").where("account_no IS NOT NULL")
-            current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), len(applied), [*applied, name])
+            current.upsert(rows.select(*VERDICT_KEY, "load_date", "status", breach), [*applied, name])
     return current.read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,34 +12,52 @@ from pyspark.sql.types import StructField, StructType
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_integer
 from dunwright.operators.notices import NCOR_HEADER, actioned_notices, went_out
-from dunwright.operators.timeline import calendar_of
 from dunwright.operators.upserts import append_new
 from dunwright.quality.numbers import require_readable
-from dunwright.session import materialize
+from dunwright.session import collect_small, materialize, small_table
+from dunwright.sources.files import Folder
 from dunwright.sources.formats import FileFormat, delimited_text
-from dunwright.sources.schemas import SCHEMAS, TEXT, conform
+from dunwright.sources.schemas import SCHEMAS, TEXT, InputError, conform
 from dunwright.sources.store import StoredTable, store
 
 NCOR_COLUMNS = SCHEMAS["notices_ncor"].names
 
 
-def read_ncor_feed(spark: SparkSession, path: str, dialect: FileFormat | None = None) -> DataFrame:
-    """Read the text feed's files. A line that does not fit the schema is kept whole in `broken_line`.
+def read_ncor_feed(spark: SparkSession, paths: Sequence[str], dialect: FileFormat | None = None) -> DataFrame:
+    """Read files of the text feed. A line that does not fit the schema is kept whole in `broken_line`.
 
     Header lines are read like any other, since joined files have them anywhere, or not at all.
     """
     schema = StructType([*SCHEMAS["notices_ncor"], StructField("broken_line", TEXT)])
+    if not paths:
+        return small_table(spark, [], schema)
     reader = (dialect or delimited_text()).reader(spark, schema)
-    return reader.options(header=False, columnNameOfCorruptRecord="broken_line").load(path)
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return reader.options(header=False, columnNameOfCorruptRecord="broken_line").load(literal_paths)
 
 
-def load_ncor_feed(lines: DataFrame, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Add the usable notices of `read_ncor_feed` to `<output>/notices`, by month, and return that table.
+def load_ncor_feed(
+    spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT, dialect: FileFormat | None = None
+) -> DataFrame:
+    """Add the usable notices of the new files in `landing` to `<output>/notices`, by month, and return that table.
 
-    Every other line goes to `<output>/set_aside` with the reason. Neither table takes a row that it
-    already holds, so files may overlap or be loaded again.
+    Every other line goes to `<output>/set_aside` with the reason. Neither table takes a row that it already holds,
+    so files may overlap. Their names and sizes are committed with the notices, and a file is parsed again only if
+    its size has changed. When the cooldown month has moved on, the lines set aside for it are taken up.
     """
-    spark = lines.sparkSession
+    notices, set_aside = (StoredTable(spark, f"{output}/{name}", "notice_month") for name in ("notices", "set_aside"))
+    before = notices.progress() or {"files": {}, "cooldown_month": config.cooldown_month}
+    folder = Folder(spark, landing)
+    if not folder.has(""):
+        raise InputError(f"There is no folder {landing}.")
+    files = folder.file_sizes("[!_.]*")
+    new_paths = [f"{folder.path}/{name}" for name, size in files.items() if before["files"].get(name) != size]
+    lines = read_ncor_feed(spark, new_paths, dialect)
+    if before["cooldown_month"] != config.cooldown_month:
+        lines = lines.union(set_aside.read([before["cooldown_month"]]).where("reason = 'cooldown'").drop("reason"))
+    elif notices.exists() and not new_paths:
+        return notices.read()
+
     product, month = F.col("product_code"), F.col("notice_month")
     reason = (
         F.when(product == NCOR_HEADER, "header_line")
@@ -46,14 +67,12 @@ def load_ncor_feed(lines: DataFrame, output: str, config: CampaignConfig = DEFAU
         .when(month == config.cooldown_month, "cooldown")
     )
     judged = materialize(lines.withColumn("reason", reason), "notice-feed")
+    months = [row[0] for row in collect_small(judged.select(month).distinct(), "notice months")]
+    append_new(set_aside, judged.where("reason IS NOT NULL"), judged.columns, months)
 
-    set_aside = StoredTable(spark, f"{output}/set_aside")
-    append_new(set_aside, judged.where("reason IS NOT NULL"), judged.columns)
-
-    notices = StoredTable(spark, f"{output}/notices", partition_by="notice_month")
     contract_id = read_integer(F.col("contract_key")).alias("contract_id")
     kept = judged.where("reason IS NULL").select(*NCOR_COLUMNS, contract_id)
-    append_new(notices, kept, NCOR_COLUMNS, within=calendar_of(kept, "notice_month"))
+    append_new(notices, kept, NCOR_COLUMNS, months, {"files": files, "cooldown_month": config.cooldown_month})
     return notices.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,16 @@ def load_portfolio(extract: DataFrame, output: str) -> DataFrame:
 
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in REQUIRED_COLUMNS))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     quarantine = StoredTable(spark, f"{output}/quarantine", partition_by="snapshot_day")
-    quarantine.append(distinct.where(incomplete).withColumn("reason", reason), replacing=days)
     snapshots = StoredTable(spark, f"{output}/snapshots", partition_by="snapshot_day")
-    snapshots.append(distinct.where(~incomplete), replacing=days)
+    # Both tables are written from one deduplication. Rebalancing gives each day as many files as its size needs.
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).persist(StorageLevel.DISK_ONLY)
+    try:
+        rejected = distinct.where(incomplete).withColumn("reason", reason)
+        quarantine.append(rejected.hint("rebalance", "snapshot_day"), replacing=days)
+        snapshots.append(distinct.where(~incomplete).hint("rebalance", "snapshot_day"), replacing=days)
+    finally:
+        distinct.unpersist()
 
     day = F.col("snapshot_day")
     in_extract = day.isin(days) | day.isNull() if None in days else day.isin(days)

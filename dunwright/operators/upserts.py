@@ -6,61 +6,57 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dunwright.functions.ordering import SortTerm, descending
-from dunwright.operators.keyed import first_per_key, join_nulls_equal
+from dunwright.functions.ordering import SortTerm
+from dunwright.operators.keyed import join_nulls_equal
 from dunwright.sources.store import Partitions, StoredTable
 
-# The folders that batches leave behind are merged once there are this many.
-MAX_FOLDERS = 32
+# The folders that batches leave behind are merged when more than this many have been merged equally often.
+MAX_FOLDERS = 7
 
-# A keyed table is also merged once its pending changes are this large compared with the rest.
-MAX_PENDING_SHARE = 0.5
 
+class KeyedTable(StoredTable):
+    """A stored table of which every reader sees one row per key.
 
-class KeyedTable:
-    """A stored table with one current row per key.
-
-    By default the row of the newest batch wins, and a batch must not repeat a key. With an `order`, the
-    first row in that order wins whichever batch brought it. A small batch is stored beside the table and
-    applied on reading, so the table is rewritten only when enough changes have come to pay for it.
+    By default the row of the newest batch wins. With an `order`, the first row in that order wins whichever batch
+    brought it. A batch is stored beside the earlier ones, so its cost does not depend on the size of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[SortTerm] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        order: Sequence[SortTerm] = (),
     ):
-        self._table = StoredTable(spark, path).create(StructType([*schema, StructField("_batch", LongType())]))
-        self._keys = keys
-        self._order = order
+        super().__init__(spark, path)
+        self.create(schema, keys, order)
 
-    def progress(self) -> Any:
-        """The JSON value that was committed with the last batch."""
-        return self._table.progress()
+    def upsert(self, rows: DataFrame, progress: Any = None) -> None:
+        """Apply a batch. Applying it again changes nothing."""
+        append_batch(self, rows, progress)
 
-    def upsert(self, rows: DataFrame, batch_no: int, progress: Any = None) -> None:
-        """Apply a batch, numbered after those before it. Applying it again changes nothing."""
-        changes = rows.withColumn("_batch", F.lit(batch_no).cast("long"))
-        if self._is_merge_due():
-            self._table.replace(self._winners(self._table.read().unionByName(changes)), progress)
-        else:
-            self._table.append(self._winners(changes) if self._order else changes, progress)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self._table.read()
-        return (self._winners(rows) if len(self._table.folders()) > 1 else rows).drop("_batch")
+def append_batch(table: StoredTable, rows: DataFrame, progress: Any = None) -> None:
+    """Add one of many batches, and keep the number of folders logarithmic in theirs."""
+    table.append(rows, progress)
+    table.compact(MAX_FOLDERS)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, (*self._order, descending("_batch")))
 
-    def _is_merge_due(self) -> bool:
-        main, *pending = self._table.folder_sizes() or [0]
-        return len(pending) >= MAX_FOLDERS or sum(pending) > MAX_PENDING_SHARE * main
+def append_once(table: StoredTable, rows: DataFrame, batch_no: int) -> None:
+    """Add a stream's batch, unless it was stored just before a stop and is now delivered again."""
+    if table.progress() == batch_no:
+        # The stream's state is brought up to date only by computing the batch.
+        rows.write.format("noop").mode("append").save()
+    else:
+        append_batch(table, rows, batch_no)
 
 
-def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], within: Partitions | None = None) -> None:
+def append_new(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], within: Partitions | None = None, progress: Any = None
+) -> None:
     """Add those of the distinct `rows` whose key the table does not hold yet. Null keys are equal.
 
     `within` names the partitions that all `rows` fall into. Only those are then read, however long the
@@ -69,11 +65,4 @@ def append_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], within:
     fresh = rows.distinct()
     if table.folders(within):
         fresh = join_nulls_equal(fresh, table.read(within).select(*keys), keys, "left_anti")
-    table.append(fresh)
-    compact(table, within or ())
-
-
-def compact(table: StoredTable, partitions: Partitions) -> None:
-    """Rewrite those of the `partitions` that many small appends have scattered. Their rows stay the same."""
-    if scattered := [value for value in partitions if len(table.folders([value])) > MAX_FOLDERS]:
-        table.append(table.read(scattered).hint("rebalance"), table.progress(), replacing=scattered)
+    append_batch(table, fresh, progress)

@@ -35,9 +35,10 @@ class Folder:
         entries = self._files.globStatus(self._resolve(pattern))
         return entries[-1].getPath().getName() if entries else None
 
-    def size(self, name: str) -> int:
-        """The number of bytes under an entry."""
-        return self._files.getContentSummary(self._resolve(name)).getLength()
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The base name and number of bytes of each file that matches a glob pattern."""
+        entries = self._files.globStatus(self._resolve(pattern)) or ()
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""

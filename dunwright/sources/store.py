@@ -8,6 +8,9 @@ new folder, and counts only once a small commit file lists it:
 
 Readers follow the newest commit file, so they see the old table or the new one. Nothing is deleted;
 `unused_folders` names what a retention job may remove. A table has one writer at a time.
+
+The commit file also names the table's keys, if it has any. Every reader then gets one row per key, however the
+rows happen to lie in folders.
 """
 
 from __future__ import annotations
@@ -15,13 +18,17 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dunwright.functions.ordering import SortTerm, descending
+from dunwright.operators.keyed import first_per_key
 from dunwright.session import small_table
 from dunwright.sources.files import Folder
 from dunwright.sources.formats import PARQUET, FileFormat
@@ -34,6 +41,9 @@ Partitions = Collection[int | str | None]
 # The folder name that Spark gives to the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# In the files of a table with keys, the number of the commit that brought a row.
+VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -41,6 +51,15 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: Any = None
+    keys: Sequence[str] = ()
+    order: Sequence[Sequence[str]] = ()
+    # How often the rows of a folder have been merged, where that is not 0.
+    merges: dict[str, int] = field(default_factory=dict)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The first row of each key in the table's order, and the newest of those. Without keys, all rows."""
+        order = [*(SortTerm(*term) for term in self.order), descending(VERSION)]
+        return first_per_key(rows, self.keys, order).select(*rows.columns) if self.keys else rows
 
 
 def _commit_file(number: int) -> str:
@@ -59,11 +78,11 @@ class StoredTable:
         self._format = file_format
         self._known = _Commit()
 
-    def create(self, schema: StructType | str) -> StoredTable:
-        """Start the table without rows, unless it exists already."""
+    def create(self, schema: StructType | str, keys: Sequence[str] = (), order: Sequence[SortTerm] = ()) -> StoredTable:
+        """Start the table without rows, unless it exists already. Of rows with equal `keys`, `order` picks one."""
         if not self.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Commit(1, fields.jsonValue()))
+            self._publish(_Commit(1, fields.jsonValue(), keys=keys, order=order))
         return self
 
     def exists(self) -> bool:
@@ -78,10 +97,6 @@ class StoredTable:
         """The folders that hold the current rows of the given partitions, or of the whole table."""
         return [f"{self._root.path}/{name}" for name in self._folder_names(self._last_commit(), partitions)]
 
-    def folder_sizes(self) -> list[int]:
-        """The bytes in each current folder, oldest first."""
-        return [self._root.size(name) for name in self._last_commit().folders]
-
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes. They can go whenever no job is running."""
         used = {name.split("/")[0] for name in self._last_commit().folders}
@@ -92,22 +107,46 @@ class StoredTable:
         commit = self._last_commit()
         if not commit.number:
             raise FileNotFoundError(f"No write to {self._root.path} has been completed.")
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self._root.path}/{name}" for name in self._folder_names(commit, partitions)]
-        if not paths:
-            return small_table(self._spark, [], schema)
-        reader = self._format.reader(self._spark, schema).option("basePath", self._root.path)
-        return reader.load(paths).select(*schema.names)
+        names = self._folder_names(commit, partitions)
+        rows = self._scan(commit, names)
+        # Within one folder, keys are unique already.
+        return (commit.current(rows) if len(names) > 1 else rows).drop(VERSION)
 
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(self._last_commit(), [], rows, progress)
+        last = self._last_commit()
+        self._commit(last, last.folders, rows, progress)
 
     def append(self, rows: DataFrame, progress: Any = None, replacing: Partitions = ()) -> None:
         """Add `rows`, and in the same step drop what the partitions in `replacing` held before."""
         last = self._last_commit()
-        dropped = set(self._folder_names(last, replacing))
-        self._commit(last, [name for name in last.folders if name not in dropped], rows, progress)
+        self._commit(last, self._folder_names(last, replacing), rows, progress)
+
+    def compact(self, max_folders: int) -> None:
+        """Merge the folders of a partition whenever more than `max_folders` have been merged equally often.
+
+        A row is thus rewritten a logarithmic number of times, and a partition's first folder, usually its large
+        initial load, never. Readers see no difference.
+        """
+        merges = 0
+        while due := self._due_for_merging(last := self._last_commit(), merges, max_folders):
+            merges += 1
+            self._commit(last, due, self._scan(last, due), last.progress, merges)
+
+    @staticmethod
+    def _due_for_merging(commit: _Commit, merges: int, max_folders: int) -> list[str]:
+        by_partition = defaultdict(list)
+        for name in commit.folders:
+            by_partition[name.partition("/")[2]].append(name)
+        alike = ([name for name in own[1:] if commit.merges.get(name, 0) == merges] for own in by_partition.values())
+        return [name for names in alike if len(names) > max_folders for name in names]
+
+    def _scan(self, commit: _Commit, names: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not names:
+            return small_table(self._spark, [], schema)
+        reader = self._format.reader(self._spark, schema).option("basePath", self._root.path)
+        return reader.load([f"{self._root.path}/{name}" for name in names]).select(*schema.names)
 
     def _folder_names(self, commit: _Commit, partitions: Partitions | None) -> list[str]:
         if partitions is None:
@@ -121,10 +160,15 @@ class StoredTable:
             self._known = _Commit(**json.loads(self._root.read_text(f"_commits/{name}")))
         return self._known
 
-    def _commit(self, last: _Commit, kept: list[str], rows: DataFrame, progress: Any) -> None:
-        number = last.number + 1
+    def _commit(self, last: _Commit, dropped: list[str], rows: DataFrame, progress: Any, merges: int = 0) -> None:
+        number, gone = last.number + 1, set(dropped)
+        if last.keys:
+            rows = last.current(rows if merges else rows.withColumn(VERSION, F.lit(number).cast("long")))
         added = self._write(rows, f"commit={number:06d}-{uuid.uuid4().hex[:8]}")
-        self._publish(_Commit(number, rows.schema.jsonValue(), kept + added, progress))
+        counts = {name: last.merges.get(name, 0) for name in last.folders if name not in gone}
+        counts |= dict.fromkeys(added, merges)
+        layout = {"folders": list(counts), "merges": {name: count for name, count in counts.items() if count}}
+        self._publish(replace(last, number=number, schema=rows.schema.jsonValue(), progress=progress, **layout))
         for name in added:
             log.info("Stored %s/%s", self._root.path, name)
 

@@ -10,13 +10,17 @@ from dunwright.functions.keys import contract_key
 from dunwright.operators.eligibility import on_snapshot
 from dunwright.operators.notices import BPF_KEY, actioned_notices
 from dunwright.operators.suppression import without_mailed
-from dunwright.operators.timeline import calendar_of
-from dunwright.operators.upserts import append_new
-from dunwright.session import materialize
+from dunwright.operators.upserts import append_batch
+from dunwright.session import collect_small, materialize
 from dunwright.sources.store import StoredTable
 from dunwright.streaming.runner import run_batches
 
-QUEUE_SCHEMA = "person_root bigint, account_no bigint, notice_month int"
+QUEUED = ["person_root", "account_no", "notice_month"]
+# `notice_keys` is 2 for a holding that the snapshot lists both as a card and as another product, and else 1.
+QUEUE_SCHEMA = "person_root bigint, account_no bigint, notice_month int, notice_keys int"
+
+# The unmailed accounts are stored in the order of this many hash buckets, so that a scan skips all but a batch's.
+KEY_BUCKETS = 4096
 
 
 def queue_unsent_notices(
@@ -29,17 +33,35 @@ def queue_unsent_notices(
 ) -> DataFrame:
     """Queue each notified holder, account and month once, if the account is in arrears and has had no letter.
 
-    `bpf` is a stream. The other two tables are static, and are joined with each other a single time. The
-    queue itself tells which rows have been seen, and a batch reads only the months that it touches.
+    `bpf` is a stream, whose state lets each notice through once. The other two tables are static, and are joined
+    with each other a single time. Only a holding with two notice keys can match again, so only those are looked
+    up in the queue, which keeps them apart.
     """
-    key = contract_key(F.col("account_no"), F.col("product")).alias("contract_key")
-    in_arrears = on_snapshot(portfolio, config.portfolio_snapshot).select("person_root", key, "account_no")
-    unmailed = materialize(without_mailed(in_arrears.dropna().distinct(), sent_letters), "unmailed-accounts")
-    queue = StoredTable(bpf.sparkSession, f"{output}/queue", partition_by="notice_month").create(QUEUE_SCHEMA)
+    bucket = F.pmod(F.hash(*BPF_KEY), F.lit(KEY_BUCKETS))
+    holdings = _unmailed_holdings(portfolio, sent_letters, config).withColumn("bucket", bucket)
+    unmailed = materialize(holdings.repartition("bucket").sortWithinPartitions("bucket"), "unmailed-accounts")
+    queue = StoredTable(bpf.sparkSession, f"{output}/queue", partition_by="notice_keys").create(QUEUE_SCHEMA)
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        batch.persist()
+        try:
+            touched = [str(row.bucket) for row in collect_small(batch.select("bucket").distinct(), "buckets")]
+            if queue.progress() != batch_no:
+                nearby = unmailed.where(f"bucket IN ({', '.join(touched) or 'NULL'})")
+                matches = batch.join(nearby, list(BPF_KEY)).select(*QUEUED, "notice_keys").distinct()
+                append_batch(queue, matches.join(queue.read([2]), QUEUED, "left_anti"), batch_no)
+        finally:
+            batch.unpersist()
+
+    notices = actioned_notices(bpf, config).select(*BPF_KEY, "notice_month").dropna().dropDuplicates()
+    run_batches(notices.withColumn("bucket", bucket), apply_batch, output, every)
+    return queue.read().select(*QUEUED)
 
-    def apply_batch(notices: DataFrame, _batch_no: int) -> None:
-        matches = notices.distinct().join(unmailed, list(BPF_KEY)).select("person_root", "account_no", "notice_month")
-        append_new(queue, matches, matches.columns, within=calendar_of(notices, "notice_month"))
 
-    run_batches(actioned_notices(bpf, config).select(*BPF_KEY, "notice_month"), apply_batch, output, every)
-    return queue.read()
+def _unmailed_holdings(portfolio: DataFrame, sent_letters: DataFrame, config: CampaignConfig) -> DataFrame:
+    key = contract_key(F.col("account_no"), F.col("product"), config)
+    in_arrears = on_snapshot(portfolio, config.portfolio_snapshot).dropna(subset=["person_root", "account_no"])
+    holdings = in_arrears.groupBy("person_root", "account_no").agg(F.collect_set(key).alias("keys"))
+    return without_mailed(holdings, sent_letters).selectExpr(
+        "person_root", "account_no", "size(keys) AS notice_keys", "explode(keys) AS contract_key"
+    )

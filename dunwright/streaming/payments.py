@@ -1,60 +1,31 @@
 """Following the payment ledger as it arrives.
 
-A payment may be delivered again, or for the first time, after any delay, so everything seen must be
-remembered. Streaming state would grow without end and put a busy account into one task. These jobs keep
-what they have seen in a table divided by month instead, and a batch reads only the months near its rows.
+A payment may be delivered again, or for the first time, after any delay, so everything seen must be remembered.
+It is kept in the stream's state store, where a batch looks up its own keys and reads nothing else. With the
+session's RocksDB store, that state lies on disk.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunwright.functions.dates import month_of, utc_date
+from dunwright.functions.dates import utc_date
 from dunwright.functions.numbers import exact_sum
-from dunwright.operators.keyed import lookup, union_all
 from dunwright.operators.payments import REACH_DAYS
 from dunwright.operators.suppression import dated_letters
-from dunwright.operators.timeline import calendar_of, join_in_period
-from dunwright.operators.upserts import compact
+from dunwright.operators.upserts import KeyedTable, append_once
 from dunwright.sources.store import StoredTable
 from dunwright.streaming.runner import run_batches
 
 # A payment that is booked more than this long after it was paid counts as late.
 LATE_AFTER = timedelta(hours=24)
 
-TOTALS_SCHEMA = """
-    pay_date date, pay_method string, entries bigint, received decimal(28,2), reversed decimal(28,2),
-    late_entries bigint
-"""
-RESPONSE_SCHEMA = """
-    payment_id bigint, sent_date date, account_no bigint, amount decimal(18,2), days_after int, month int
-"""
-
-
-class SeenRows:
-    """The rows that a stream has delivered, by the month of their `day`, with the batches that brought them."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, partition_by="month")
-
-    def add(self, batch: DataFrame, batch_no: int, key: str, months: list[int]) -> DataFrame:
-        """Remember a batch, and return the distinct rows of `months` that share a `key` with it.
-
-        `is_new` marks the rows that no earlier batch brought. Adding a batch again gives the same answer.
-        """
-        self._table.append(batch.distinct().withColumns({"batch_no": F.lit(batch_no), "month": month_of(F.col("day"))}))
-        compact(self._table, months)
-        related = lookup(self._table.read(months), batch.select(key).distinct(), [key], "left_semi")
-        return related.groupBy(*batch.columns).agg((F.min("batch_no") == batch_no).alias("is_new"))
-
-
-def _months_near(batch: DataFrame, days: int = 0) -> list[int]:
-    """The months that have a date at most `days` from one of the batch's."""
-    months = F.transform(F.sequence(F.date_sub("day", days), F.date_add("day", days)), month_of)
-    return calendar_of(batch.select("day").distinct().select(F.explode(months).alias("month")), "month")
+# An account's payments are spread over this many keys of the join, and its letters are copied to each.
+ACCOUNT_SALTS = 16
 
 
 def track_daily_recovery(payments: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -63,44 +34,19 @@ def track_daily_recovery(payments: DataFrame, output: str, every: str | None = N
     Each payment is added once to the stored totals of the day on which it was paid, however late it comes.
     """
     delay = F.unix_micros("booked_at") - F.unix_micros("paid_at")
-    entries = payments.select(
-        "payment_id",
-        "amount",
-        "pay_method",
-        utc_date(F.col("paid_at")).alias("day"),
-        (delay > LATE_AFTER // timedelta(microseconds=1)).alias("is_late"),
-    )
-    seen = SeenRows(payments.sparkSession, f"{output}/seen")
-    totals = StoredTable(payments.sparkSession, f"{output}/totals").create(TOTALS_SCHEMA)
-
-    def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if totals.progress() != batch_no:
-            new = seen.add(batch, batch_no, "payment_id", _months_near(batch)).where("is_new")
-            totals.replace(_with_payments(totals.read(), new), batch_no)
-
-    run_batches(entries, apply_batch, output, every)
-    return totals.read()
-
-
-def _with_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
-    additions = payments.selectExpr(
-        "day AS pay_date",
-        "pay_method",
-        "1 AS entries",
-        "greatest(amount, 0) AS received",
-        "least(amount, 0) AS reversed",
-        "int(is_late) AS late_entries",
-    )
-    return (
-        union_all(totals, additions)
-        .groupBy("pay_date", "pay_method")
+    totals = (
+        payments.dropDuplicates(["payment_id"])
+        .groupBy(utc_date(F.col("paid_at")).alias("pay_date"), "pay_method")
         .agg(
-            F.sum("entries").alias("entries"),
-            exact_sum(F.col("received"), "decimal(28,2)").alias("received"),
-            exact_sum(F.col("reversed"), "decimal(28,2)").alias("reversed"),
-            F.sum("late_entries").alias("late_entries"),
+            F.count("*").alias("entries"),
+            exact_sum(F.greatest("amount", F.lit(0)), "decimal(28,2)").alias("received"),
+            exact_sum(F.least("amount", F.lit(0)), "decimal(28,2)").alias("reversed"),
+            F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("late_entries"),
         )
     )
+    table = KeyedTable(payments.sparkSession, f"{output}/totals", totals.schema, ["pay_date", "pay_method"])
+    run_batches(totals, table.upsert, output, every)
+    return table.read()
 
 
 def match_letter_payments(
@@ -108,35 +54,31 @@ def match_letter_payments(
 ) -> DataFrame:
     """Every pair of a letter and a positive payment on its account in the `reach_days` after it.
 
-    Both inputs are streams, and either side of a pair may come first. A pair is appended by the batch in
-    which its second side is seen for the first time, and so exactly once.
+    Both inputs are streams, and either side of a pair may come first. A pair is appended by the batch in which its
+    second side is seen for the first time, and so exactly once. Time is cut into slots as long as a letter's reach,
+    and the slot is part of the key, so a row meets only the nearby part of its account's history.
     """
-    events = union_all(
-        dated_letters(sent_letters).withColumnRenamed("sent_date", "day"),
-        payments.where("amount > 0 AND account_no IS NOT NULL").select(
-            "account_no", utc_date(F.col("paid_at")).alias("day"), "payment_id", "amount"
-        ),
-    )
-    seen = SeenRows(events.sparkSession, f"{output}/seen")
-    responses = StoredTable(events.sparkSession, f"{output}/responses", partition_by="month").create(RESPONSE_SCHEMA)
-
-    def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if responses.progress() != batch_no:
-            months = _months_near(batch, reach_days)
-            pairs = _new_pairs(seen.add(batch, batch_no, "account_no", months), reach_days)
-            responses.append(pairs.withColumn("month", month_of(F.col("sent_date"))), batch_no)
-            compact(responses, months)
 
-    run_batches(events, apply_batch, output, every)
-    return responses.read().drop("month")
+    def slot(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (reach_days + 1))
 
-
-def _new_pairs(events: DataFrame, reach_days: int) -> DataFrame:
-    letters = events.where("amount IS NULL").selectExpr(
-        "account_no", "day AS sent_date", f"date_add(day, {reach_days}) AS last_day", "is_new AS is_new_letter"
+    letters = (
+        dated_letters(sent_letters)
+        .dropDuplicates()
+        .withColumn("slot", F.explode(F.sequence(slot("sent_date"), slot(F.date_add("sent_date", reach_days)))))
+        .withColumn("salt", F.explode(F.lit(list(range(ACCOUNT_SALTS)))))
+    )
+    paid = (
+        payments.where("amount > 0 AND account_no IS NOT NULL")
+        .select("payment_id", "account_no", "amount", utc_date(F.col("paid_at")).alias("day"))
+        .dropDuplicates(["payment_id"])
+        .withColumns({"slot": slot("day"), "salt": F.pmod(F.hash("payment_id"), F.lit(ACCOUNT_SALTS))})
     )
-    paid = events.where("amount IS NOT NULL")
-    pairs = join_in_period(paid, letters, "account_no", "day", ("sent_date", "last_day"), reach_days + 1, "inner")
-    return pairs.where("is_new OR is_new_letter").selectExpr(
-        "payment_id", "sent_date", "account_no", "amount", "datediff(day, sent_date) AS days_after"
+    pairs = (
+        paid.join(letters, ["account_no", "slot", "salt"])
+        .select("payment_id", "sent_date", "account_no", "amount", F.datediff("day", "sent_date").alias("days_after"))
+        .where(F.col("days_after").between(0, reach_days))
     )
+    responses = StoredTable(payments.sparkSession, f"{output}/responses").create(pairs.schema)
+    run_batches(pairs, partial(append_once, responses), output, every, "append")
+    return responses.read()

@@ -5,17 +5,48 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dunwright.sources.schemas import SCHEMAS
 
+# Spark reads a column that a file lacks as null, or as the column's default. These defaults, one for each type,
+# are values that no real row has, so that a missing column can be told from a null.
+ABSENT = {
+    "string": "'<no such column in this file>'",
+    "integer": "-2147480011",
+    "long": "-9223372036854770011L",
+    "decimal": "-99999999990011.01BD",
+    "date": "DATE '9876-05-04'",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
+}
+
 
 def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in `folder`, as a stream with the table's declared schema.
+
+    A file that lacks a declared column stops the stream before its batch has changed anything. The tasks that read
+    the file find this out, so it needs no look at the files that came earlier. Mend the file and start again.
+    """
+    absent = {field.name: ABSENT[field.dataType.typeName()] for field in SCHEMAS[table]}
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
+        for field in SCHEMAS[table]
+    ]
+    rows = spark.readStream.schema(StructType(fields)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    missing = F.coalesce(*(F.when(F.col(name) == F.expr(value), name) for name, value in absent.items()))
+    # `input_file_name` also keeps the optimizer from running a job's own filters ahead of this one.
+    refusal = F.raise_error(F.format_string(f"Table {table}: %s is missing in %s.", missing, F.input_file_name()))
+    checked = rows.where(F.when(missing.isNull(), True).otherwise(refusal))
+    return checked.select(*(F.col(name).alias(name, metadata={"comment": f"{table}.{name}"}) for name in absent))
 
 
 def run_batches(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: str, every: str | None = None
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None = None,
+    mode: str = "update",
 ) -> None:
     """Hand the new or changed rows of each batch to `apply_batch`, which must bear seeing a batch twice.
 
@@ -23,5 +54,5 @@ def run_batches(
     With an interval such as `"5 minutes"` it keeps watching until the query is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer.trigger(**trigger).foreachBatch(apply_batch).start().awaitTermination()

@@ -35,14 +35,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _sample_folder(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
