@@ -39,6 +39,12 @@ CARD = "CARTAO"
 RENEGOTIATED = "COMPOSICAO"
 PRODUCT_GROUPS = {CARD: "CARTAO", RENEGOTIATED: "RENEG"}
 
+# Labels by holder code, for a customer who has, has not or once had a current account.
+HOLDER_TYPES = {1: "Correntista", 2: "Nao Correntista", 3: "Ex Correntista"}
+
+# The tests that a run can do without: days overdue, contact block, litigation, write-off, and the text feed's month.
+WAIVABLE_TESTS = ("days", "block", "litigation", "writeoff", "cooldown")
+
 
 @dataclass(frozen=True)
 class CampaignConfig:
@@ -62,6 +68,24 @@ class CampaignConfig:
     product_groups: Mapping[str, str] = field(default_factory=PRODUCT_GROUPS.copy, hash=False)
     minimum_balances: tuple[MinimumBalance, ...] = MINIMUM_BALANCES
 
+    # The codes of a contract that is collected out of court, that is in court, and that has not been written off.
+    out_of_court_codes: tuple[str, ...] = ("N",)
+    in_court_codes: tuple[str, ...] = ("S",)
+    active_writeoff_codes: tuple[str, ...] = ("00",)
+
+    # Those of the WAIVABLE_TESTS that every value passes, null included.
+    waived_tests: tuple[str, ...] = ()
+
+    # A contract number is its account number times the scale, plus a remainder. So is a card's key in the feeds.
+    card_product: str = CARD
+    contract_scale: int = 10_000
+
+    # How holder codes are reported, and the notice band and group that the vendor's record carries.
+    holder_types: Mapping[int, str] = field(default_factory=HOLDER_TYPES.copy, hash=False)
+    other_holder_type: str = "Não Correntista"
+    notice_band: str = "31 - 40"
+    vendor_group: int = 2
+
     # The status that means "will stay under the interest cap", per account (vq) and per person (npc).
     vq_safe_text: str = "Cliente nao atingira o CAP"
     npc_safe_text: str = "Cliente nao vai estourar o CAP"
@@ -81,6 +105,10 @@ class CampaignConfig:
             raise ValueError("product_groups must name at least one product")
         if self.response_days < 1:
             raise ValueError("response_days must be at least 1")
+        if self.contract_scale < 1:
+            raise ValueError("contract_scale must be at least 1")
+        if not set(self.waived_tests) <= set(WAIVABLE_TESTS):
+            raise ValueError(f"waived_tests may name only {', '.join(WAIVABLE_TESTS)}")
 
     @property
     def last_response_date(self) -> date:
@@ -107,6 +135,8 @@ class CampaignConfig:
                 MinimumBalance(rule["franchise"], rule["amount"], tuple(rule.get("channels", ())))
                 for rule in values["minimum_balances"]
             )
+        if "holder_types" in values:
+            values["holder_types"] = {int(code): label for code, label in values["holder_types"].items()}
         if "master_snapshot" in values:
             values["master_snapshot"] = str(values["master_snapshot"])
         if "mailing_date" in values:

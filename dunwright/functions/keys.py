@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dunwright.config import CARD
+from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import divide_whole
 
-# A full contract number is the account number followed by four digits.
-CONTRACT_SCALE = 10_000
 
+def contract_key(account_no: Column, product: Column, config: CampaignConfig = DEFAULT) -> Column:
+    """The key under which the notice feeds list an account: a card's number is scaled up. Null on overflow."""
+    scaled = F.try_multiply(account_no, F.lit(config.contract_scale))
+    return F.when(product == config.card_product, scaled).otherwise(account_no)
 
-def contract_key(account_no: Column, product: Column) -> Column:
-    """The key under which the notice feeds list an account: cards get four more zeros. Null on overflow."""
-    return F.when(product == CARD, F.try_multiply(account_no, F.lit(CONTRACT_SCALE))).otherwise(account_no)
 
-
-def account_of_contract(contract_no: Column) -> Column:
+def account_of_contract(contract_no: Column, config: CampaignConfig = DEFAULT) -> Column:
     """The account that a full contract number belongs to."""
-    return divide_whole(contract_no, CONTRACT_SCALE)
+    return divide_whole(contract_no, config.contract_scale)
 
 
-def accounts_of_key(key: Column) -> Column:
+def accounts_of_key(key: Column, config: CampaignConfig = DEFAULT) -> Column:
     """The one or two accounts that a notice key can stand for when the product is not known."""
-    return F.array_compact(F.array(key, F.when(key % CONTRACT_SCALE == 0, account_of_contract(key))))
+    return F.array_compact(F.array(key, F.when(key % config.contract_scale == 0, account_of_contract(key, config))))

@@ -15,6 +15,12 @@ def read_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
+def require_integer(text: Column, what: str) -> Column:
+    """Like `read_integer`, but text that is no integer stops the job, naming `what` and the value."""
+    refusal = F.raise_error(F.format_string(f"Unreadable number in {what}: '%s'.", text))
+    return F.coalesce(read_integer(text), F.when(text.isNotNull(), refusal))
+
+
 def read_decimal(text: Column) -> Column:
     """Text as a double, or null. Exponents, decimal commas and words such as `NaN` are not numbers."""
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))

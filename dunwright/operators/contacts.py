@@ -9,7 +9,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import read_decimal, read_integer
 from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.operators.eligibility import on_snapshot
-from dunwright.operators.keyed import first_per_key, lookup, lookup_all, restore_copies, union_all
+from dunwright.operators.keyed import first_per_key, lookup, lookup_all, restore_copies
 
 # The oldest scoring date wins, and the score only breaks ties within it.
 PHONE_ORDER = (ascending("ref_date"), descending("score"), ascending("phone"))
@@ -38,14 +38,16 @@ def lowest_ranks(emails: DataFrame) -> DataFrame:
 
 def best_email(emails: DataFrame) -> DataFrame:
     """Every row at its customer's lowest rank, ties included. Customers without a rank get one empty row."""
-    unranked = lowest_ranks(emails).where("email_rank IS NULL")
-    return union_all(restore_copies(_tied_addresses(emails), "count"), unranked)
+    return restore_copies(_tied_addresses(emails), "copies")
 
 
 def _tied_addresses(emails: DataFrame) -> DataFrame:
-    """The distinct rows at each customer's lowest rank, with their `count`."""
-    counted = emails.groupBy(*emails.columns).count()
-    return lookup(counted, lowest_ranks(emails), ["customer_key", "email_rank"], "inner")
+    """The distinct rows of `best_email`, with their number of `copies`."""
+    ranked = F.col("email_rank").isNotNull()
+    alike = emails.groupBy("customer_key", "email_rank", F.when(ranked, F.col("email")).alias("email"))
+    counted = alike.agg(F.when(ranked, F.count("*")).otherwise(1).alias("copies"))
+    lowest = lowest_ranks(emails).withColumnRenamed("email_rank", "lowest")
+    return lookup(counted, lowest, ["customer_key"], "left_semi", provided=F.expr("email_rank <=> lowest"))
 
 
 def preferred_email(emails: DataFrame) -> DataFrame:

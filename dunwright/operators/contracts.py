@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.keys import account_of_contract
-from dunwright.functions.numbers import read_integer, to_cents
-from dunwright.operators.eligibility import eligible_accounts, on_snapshot
-from dunwright.operators.keyed import lookup
-
-# The codes of a contract that is not in litigation, and of one that has not been written off.
-NOT_IN_LITIGATION = "N"
-NOT_WRITTEN_OFF = "00"
-
-# Labels for a customer who has, has not or once had a current account, and the label for any other code.
-HOLDER_TYPES = {1: "Correntista", 2: "Nao Correntista", 3: "Ex Correntista"}
-OTHER_HOLDER_TYPE = "Não Correntista"
+from dunwright.functions.numbers import read_integer, require_integer, to_cents
+from dunwright.operators.eligibility import eligible_accounts, on_snapshot, unless_waived
+from dunwright.operators.keyed import lookup, lookup_all
 
 ACCOUNT_KEY = ("account_no", "product_code")
 
@@ -34,30 +28,36 @@ DEBT_COLUMNS = (
 )
 
 
-def active_contracts(contracts: DataFrame) -> DataFrame:
+def active_contracts(contracts: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The contracts that are still collected out of court."""
-    return contracts.where(
-        (F.col("in_litigation") == NOT_IN_LITIGATION) & (F.col("writeoff_reason") == NOT_WRITTEN_OFF)
-    )
+    out_of_court = unless_waived("litigation", F.col("in_litigation").isin(*config.out_of_court_codes), config)
+    on_the_books = unless_waived("writeoff", F.col("writeoff_reason").isin(*config.active_writeoff_codes), config)
+    return contracts.where(out_of_court & on_the_books)
 
 
-def with_account_key(contracts: DataFrame) -> DataFrame:
-    """Read a contract's number and product as integers, and add the account that the portfolio knows it by."""
-    typed = contracts.withColumns({name: read_integer(F.col(name)) for name in ("contract_no", "product_code")})
-    return typed.withColumn("account_no", account_of_contract(F.col("contract_no")))
+def with_account_key(contracts: DataFrame, config: CampaignConfig = DEFAULT, strict: bool = False) -> DataFrame:
+    """Read a contract's number and product as integers, and add the account that the portfolio knows it by.
 
+    Text that is no integer becomes null, or with `strict` stops the job.
+    """
+    numbers = {
+        name: require_integer(F.col(name), f"contracts.{name}") if strict else read_integer(F.col(name))
+        for name in ("contract_no", "product_code")
+    }
+    return contracts.withColumns(numbers).withColumn("account_no", account_of_contract(F.col("contract_no"), config))
 
-def open_contracts(contracts: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """What a letter says about each active contract of the master snapshot, by account and product."""
-    return with_account_key(active_contracts(on_snapshot(contracts, config.master_snapshot))).select(
-        *ACCOUNT_KEY, "customer_key", to_cents(F.col("current_balance")).alias("current_balance"), "last_overdue_date"
-    )
+
+def open_contracts(contracts: DataFrame, config: CampaignConfig = DEFAULT, carried: Sequence[str] = ()) -> DataFrame:
+    """What a letter says about each active contract of the master snapshot, and any `carried` columns."""
+    active = with_account_key(active_contracts(on_snapshot(contracts, config.master_snapshot), config), config)
+    balance = to_cents(F.col("current_balance")).alias("current_balance")
+    return active.select(*ACCOUNT_KEY, "customer_key", balance, "last_overdue_date", *carried)
 
 
 def holder_types(customers: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The customers of the master snapshot, once for each holder type that their rows give."""
-    code = F.col("code")
-    label = F.coalesce(*(F.when(code == key, name) for key, name in HOLDER_TYPES.items()), F.lit(OTHER_HOLDER_TYPE))
+    labels = (F.when(F.col("code") == code, name) for code, name in config.holder_types.items())
+    label = F.coalesce(*labels, F.lit(config.other_holder_type))
     return (
         on_snapshot(customers, config.master_snapshot)
         .withColumn("code", read_integer(F.col("holder_code")))
@@ -68,7 +68,7 @@ def holder_types(customers: DataFrame, config: CampaignConfig = DEFAULT) -> Data
 
 def join_contracts(accounts: DataFrame, contracts: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Pair accounts with each of their distinct active contracts. Accounts without one are dropped."""
-    return lookup(accounts, open_contracts(contracts, config).distinct(), ACCOUNT_KEY, "inner")
+    return lookup_all(accounts, open_contracts(contracts, config).distinct(), ACCOUNT_KEY, "inner")
 
 
 def join_customers(rows: DataFrame, customers: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:

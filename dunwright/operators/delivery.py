@@ -26,11 +26,11 @@ VENDOR_LAYOUT = {
     "NUM_CNPJ_RAIZ": "tax_id",
     "DOCUMENTO_DE_ORIGEM": "account_no",
     "VALOR_DIVIDA": "current_balance",
-    "NOTIFICA": "'31 - 40'",
+    "NOTIFICA": "notice_band",
     "DATA_VALOR": "last_overdue_date",
     "JA_RECEBEU": "treated",
     "HDG_APROX_AVAP": "double(bucket)",
-    "grupo_APROX_AVAP": "2",
+    "grupo_APROX_AVAP": "vendor_group",
 }
 
 
@@ -67,7 +67,8 @@ def assign_cohorts(people: DataFrame, salts: Sequence[str], config: CampaignConf
     return with_cohort(salted, F.col("salt"), config)
 
 
-def delivery_layout(members: DataFrame) -> DataFrame:
+def delivery_layout(members: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The vendor's record for each selected person who has been assigned a cohort."""
-    named = with_tax_id(with_debtor_name(members))
+    settings = {"notice_band": F.lit(config.notice_band), "vendor_group": F.lit(config.vendor_group)}
+    named = with_tax_id(with_debtor_name(members)).withColumns(settings)
     return named.selectExpr(*(f"{value} AS {field}" for field, value in VENDOR_LAYOUT.items()))

@@ -46,14 +46,19 @@ def in_overdue_range(config: CampaignConfig = DEFAULT) -> Column:
     return F.col("days_overdue").between(config.min_days_overdue, config.max_days_overdue)
 
 
+def unless_waived(name: str, test: Column, config: CampaignConfig) -> Column:
+    """The test, or one that every row passes if the run waives it."""
+    return F.lit(True) if name in config.waived_tests else test
+
+
 def portfolio_rules(config: CampaignConfig = DEFAULT) -> dict[str, Column]:
     """The tests that a portfolio row must pass, by name, in the order in which failures are reported."""
     minimum, block_code = minimum_balance(config), F.col("block_code")
     return {
         "person_type": F.col("person_type") == config.person_type,
         "area": F.col("managing_area").isin(*config.managing_areas),
-        "days_overdue": in_overdue_range(config),
-        "blocked": block_code.isNull() | ~block_code.isin(*config.block_codes),
+        "days_overdue": unless_waived("days", in_overdue_range(config), config),
+        "blocked": unless_waived("block", block_code.isNull() | ~block_code.isin(*config.block_codes), config),
         "product": F.col("product").isin(*config.product_groups),
         "no_rule": minimum.isNotNull(),
         "balance": F.col("book_balance") >= minimum,
@@ -73,7 +78,7 @@ def eligible_accounts(portfolio: DataFrame, config: CampaignConfig = DEFAULT) ->
         "person_root",
         "account_no",
         "product_code",
-        contract_key(F.col("account_no"), product).alias("contract_key"),
+        contract_key(F.col("account_no"), product, config).alias("contract_key"),
         to_cents(F.col("book_balance")).alias("book_balance"),
         product_group(product, config).alias("product_group"),
         "franchise",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import SortTerm, ranked_row
-from dunwright.session import materialize, shuffle_tasks
+from dunwright.session import shuffle_tasks
 
 # Spark trims each input task to its own leaders only for limits below this setting.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -31,6 +31,9 @@ def lookup(
     Skew is detected by compressed size, and copies of one row compress to almost nothing, so remove or
     count them first. When both sides have few rows per key, a plain join is cheaper.
     """
+    # The optimizer cannot tell from the disguised keys that nulls never match.
+    table = _with_keys(table, keys)
+    rows = _with_keys(rows, keys) if how in ("inner", "left_semi") else rows
     probe = rows.selectExpr("*", *(f"{key} AS _probe_{key}" for key in keys))
     match = table.withColumnsRenamed({key: f"_match_{key}" for key in keys})
     equal = [f"greatest(_probe_{key}, _probe_{key}) = greatest(_match_{key}, _match_{key})" for key in keys]
@@ -39,6 +42,10 @@ def lookup(
     return probe.join(match, same_key if provided is None else same_key & provided, how).drop(*copies)
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def lookup_salted(
     rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, total: int, how: str = "left"
 ) -> DataFrame:
@@ -57,29 +64,31 @@ def lookup_salted(
 
 
 def lookup_all(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", band_size: int = 200
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", band_size: int = 16
 ) -> DataFrame:
     """A left or inner join to a distinct `table` that may have many rows per key, or most under one key.
 
-    Adaptive execution cannot split the right side of a left join, and does not notice a key that is small
-    going in and large coming out. So a crowded key's rows are salted into bands of about `band_size`, and
-    each of `rows` with that key visits all of its bands. This computes `table` straight away.
+    Adaptive execution does not notice a key that is small going in and large coming out. So a key with more than
+    `band_size` squared rows in `table` is cut into bands of about `band_size`. A first `lookup` gives each of `rows`
+    its matches, or for such a key the numbers of its bands. The rows are then dealt out by band and get the rest.
     """
-    # Null keys match nothing, and would all meet in one task.
-    table = materialize(table.dropna(subset=list(keys)), "lookup")
-    bands = table.groupBy(*keys).agg(F.ceil(F.count("*") / band_size).alias("_bands"))
-    crowded = bands.where("_bands > 1")
-    if crowded.isEmpty():
-        return lookup(rows, table, keys, how)
-
-    crowded = materialize(crowded, "crowded-keys")
-    sized_rows, sized_table = (lookup(side, crowded, keys).fillna(1, ["_bands"]) for side in (rows, table))
-    every_band = sized_rows.selectExpr("*", "explode(sequence(0, _bands - 1)) AS _band")
-    own_band = sized_table.selectExpr(*table.columns, "pmod(xxhash64(*), _bands) AS _band", "true AS _found")
-    # A broadcast join would leave all of a row's bands in one task.
-    joined = lookup(every_band, own_band.hint("merge"), [*keys, "_band"], how)
+    tasks = shuffle_tasks(rows.sparkSession)
+    values = [name for name in table.columns if name not in keys]
+    matches = _with_keys(table, keys).select(*keys, F.struct(*values).alias("_values"))
+    bands = matches.groupBy(*keys).agg(F.ceil(F.count("*") / band_size).alias("_bands"))
+    crowded = bands.where(F.col("_bands") > band_size)
+    sized = lookup(matches, crowded, keys)
+
+    every_band = crowded.selectExpr(*keys, "explode(sequence(0, _bands - 1)) AS _band")
+    visits = lookup(rows, union_all(sized.where("_bands IS NULL").drop("_bands"), every_band), keys, how)
+    # Rows that need no band get a negative one, which matches nothing and keeps them spread.
+    band = F.coalesce("_band", -1 - F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_TASK * tasks)))
+    dealt = visits.withColumn("_band", band).repartition(tasks, *keys, "_band")
+    own_band = "pmod(xxhash64(_values), _bands) AS _band"
+    banded = sized.where("_bands IS NOT NULL").selectExpr(*keys, own_band, "_values AS _more")
     # A band may happen to be empty, but a crowded key is never without a match.
-    return joined.where("_found OR _bands = 1").drop("_band", "_bands", "_found")
+    joined = dealt.join(banded, [*keys, "_band"], "left").where("_band < 0 OR _more IS NOT NULL")
+    return joined.selectExpr(*rows.columns, *(f"coalesce(_more, _values).{name} AS {name}" for name in values))
 
 
 def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -116,10 +125,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
 def restore_copies(counted: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
     """Undo a count of equal rows: each row as often as its `copies` column says, made in chunks by many tasks."""
     columns = [name for name in counted.columns if name != copies]
-    chunks = counted.where(f"{copies} > 1").selectExpr("*", f"explode(sequence(2, {copies}, {chunk})) AS _first")
+    chunks = counted.selectExpr("*", f"explode(sequence(1, {copies}, {chunk})) AS _first")
     spread = chunks.repartition(shuffle_tasks(counted.sparkSession), *columns, "_first")
-    further = spread.selectExpr(*columns, f"explode(sequence(_first, least(_first + {chunk} - 1, {copies})))")
-    return union_all(counted.select(*columns), further.select(*columns))
+    each = F.explode(F.expr(f"sequence(_first, least(_first + {chunk} - 1, {copies}))"))
+    return spread.select(*columns, each.alias("_copy")).drop("_copy")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.numbers import flag, read_integer
+from dunwright.operators.eligibility import unless_waived
 from dunwright.operators.keyed import lookup, lookup_all
 
 # The title of the product column in the text feed, which marks a header line that was loaded as a row.
@@ -26,7 +27,7 @@ def drop_header_rows(ncor: DataFrame) -> DataFrame:
 
 def outside_cooldown(ncor: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Drop notices without a month, and those of the one month that is too recent for a letter to follow."""
-    return ncor.where(F.col("notice_month") != config.cooldown_month)
+    return ncor.where(unless_waived("cooldown", F.col("notice_month") != config.cooldown_month, config))
 
 
 def went_out(bpf: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:

@@ -37,8 +37,8 @@ def without_mailed(rows: DataFrame, sent_letters: DataFrame) -> DataFrame:
 
 
 def with_mailed_flag(rows: DataFrame, sent_letters: DataFrame) -> DataFrame:
-    """Add `mailed`, which tells whether the row's account is suppressed."""
-    marked = lookup(rows, mailed_accounts(sent_letters).selectExpr("*", "true AS mailed"), ["account_no"])
+    """Add `mailed`, which tells whether the row's account is suppressed. No account may have many `rows`."""
+    marked = rows.join(mailed_accounts(sent_letters).selectExpr("*", "true AS mailed"), "account_no", "left")
     return marked.withColumn("mailed", F.col("mailed").isNotNull())
 
 

@@ -86,22 +86,24 @@ class Campaign:
         """One row per holder and account that passes the portfolio rules."""
         return selection.leading_accounts(eligibility.eligible_accounts(self.tables["portfolio"], self.config))
 
-    def candidates(self) -> DataFrame:
+    def candidates(self, flag_mailed: bool = False) -> DataFrame:
         """The debts that can still be chosen: at most two per holder and account, with what ranks them.
 
         Every side is reduced to its first-ranked rows before it is joined. The choice made from these is
         the one that all rows of `notice_matches` would give. Phones, addresses and the text feed's names
         decide no rank, so they stay out of these shuffles and are added to the chosen debts only.
+
+        What is known per account is added to its leading contracts, where no key can be hot and a plain join
+        will do: the cap verdicts, and with `flag_mailed` whether the account has been `mailed`.
         """
         tables, config = self.tables, self.config
-        tables.open(BASE_TABLES)
+        tables.open(CAMPAIGN_TABLES if flag_mailed else BASE_TABLES)
         leading = selection.leading_contracts(contracts.open_contracts(tables["contracts"], config), self.contact_book)
-        return (
-            self.holdings()
-            .transform(lookup, self.lookups.account_verdicts, ["account_no"])
-            .transform(notices.with_bpf_notice, tables["notices_bpf"], config)
-            .transform(lookup, leading, contracts.ACCOUNT_KEY, "inner")
-        )
+        leading = leading.join(self.lookups.account_verdicts, "account_no", "left")
+        if flag_mailed:
+            leading = suppression.with_mailed_flag(leading, tables["sent_letters"])
+        holdings = notices.with_bpf_notice(self.holdings(), tables["notices_bpf"], config)
+        return lookup(holdings, leading, contracts.ACCOUNT_KEY, "inner")
 
     def with_notified(self, debts: DataFrame) -> DataFrame:
         """Match debts that have met the second feed with the text feed too, and add `notified`."""
@@ -117,16 +119,19 @@ class Campaign:
         """The chosen debts with their phone and address."""
         return self._with_contacts(self.chosen_debts())
 
+    def selected(self) -> DataFrame:
+        """The chosen debts that pass every check, with their holder's bucket and cohort."""
+        cleared = selection.final_gate(self.chosen_debts(self.candidates(flag_mailed=True)))
+        unmailed = cleared.where(delivery.has_tax_id() & ~F.col("mailed"))
+        return delivery.with_cohort(unmailed, F.lit(self.config.salt), self.config)
+
     def members(self) -> DataFrame:
-        """The people of the analytic base who pass every check, with their bucket and cohort."""
-        self.tables.open(CAMPAIGN_TABLES)
-        cleared = selection.final_gate(self.chosen_debts()).where(delivery.has_tax_id())
-        unmailed = suppression.without_mailed(cleared, self.tables["sent_letters"])
-        return delivery.with_cohort(self._with_contacts(unmailed), F.lit(self.config.salt), self.config)
+        """The selected people's rows of the analytic base, with their bucket and cohort."""
+        return self._with_contacts(self.selected(), "bucket", "treated")
 
     def audience(self) -> DataFrame:
         """Treatment and control together, in the mailing vendor's layout."""
-        return delivery.delivery_layout(self.members())
+        return delivery.delivery_layout(self.members(), self.config)
 
-    def _with_contacts(self, chosen: DataFrame) -> DataFrame:
-        return lookup(chosen, self.contact_book, ["customer_key"], "inner").select(*selection.BASE_COLUMNS)
+    def _with_contacts(self, chosen: DataFrame, *kept: str) -> DataFrame:
+        return lookup(chosen, self.contact_book, ["customer_key"], "inner").select(*selection.BASE_COLUMNS, *kept)

@@ -66,21 +66,21 @@ def rounded_balances(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "portfolio").select(*HOLDING, "book_balance", cents)
 
 
-def notice_keys(spark: SparkSession, source: Source) -> DataFrame:
+def notice_keys(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The key under which each holding is looked up in the notice feeds."""
-    key = keys.contract_key(F.col("account_no"), F.col("product")).alias("contract_key")
+    key = keys.contract_key(F.col("account_no"), F.col("product"), config).alias("contract_key")
     return read_table(spark, source, "portfolio").select(*HOLDING, "product", key)
 
 
-def contract_accounts(spark: SparkSession, source: Source) -> DataFrame:
+def contract_accounts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Each contract's number and product as integers, with the account that the number belongs to."""
-    keyed = contracts.with_account_key(read_table(spark, source, "contracts"))
+    keyed = contracts.with_account_key(read_table(spark, source, "contracts"), config)
     return keyed.select("contract_no", *contracts.ACCOUNT_KEY, "snapshot_day")
 
 
-def active_contracts(spark: SparkSession, source: Source) -> DataFrame:
+def active_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The contracts that are neither in litigation nor written off."""
-    active = contracts.active_contracts(read_table(spark, source, "contracts"))
+    active = contracts.active_contracts(read_table(spark, source, "contracts"), config)
     return active.select("contract_no", "customer_key", "current_balance", "snapshot_day")
 
 
@@ -127,11 +127,11 @@ def feed_keys_as_integers(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "notices_ncor").select("contract_key", "notice_month", contract_id)
 
 
-def keys_as_text(spark: SparkSession, source: Source) -> DataFrame:
-    """Each holding's keys as the text that is hashed and that the suppression list is matched on."""
-    return read_table(spark, source, "portfolio").selectExpr(
-        *HOLDING, "string(person_root) AS root_text", "string(account_no) AS document_no"
-    )
+def strict_contract_keys(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The keys of the master snapshot's active contracts as integers. Text that is not one stops the job."""
+    master = eligibility.on_snapshot(read_table(spark, source, "contracts"), config.master_snapshot)
+    keyed = contracts.with_account_key(contracts.active_contracts(master, config), config, strict=True)
+    return keyed.select("contract_no", *contracts.ACCOUNT_KEY, "customer_key")
 
 
 def bpf_matches(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -226,4 +226,4 @@ def hash_buckets(spark: SparkSession, source: Source, config: CampaignConfig = D
 
 def treatment_records(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """A preview of the vendor's file: the treatment group's records, without writing anything."""
-    return delivery.delivery_layout(Campaign(tables_of(spark, source), config).members().where("treated = 1"))
+    return delivery.delivery_layout(Campaign(tables_of(spark, source), config).members().where("treated = 1"), config)

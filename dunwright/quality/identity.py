@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.keys import contract_key
 from dunwright.functions.numbers import read_integer
 from dunwright.functions.tax_ids import ROOT_DIGITS, complete_tax_id, normal_tax_id, root_of_tax_id
@@ -31,9 +32,9 @@ def tax_id_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def notice_identity_mismatch(ncor: DataFrame, portfolio: DataFrame) -> DataFrame:
+def notice_identity_mismatch(ncor: DataFrame, portfolio: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The text feed's notices that match a contract but name a taxpayer who has never held it."""
-    key = contract_key(F.col("account_no"), F.col("product")).alias("contract_key")
+    key = contract_key(F.col("account_no"), F.col("product"), config).alias("contract_key")
     holdings = portfolio.select(key, F.col("person_root").alias("root"))
     holders = holdings.where("contract_key IS NOT NULL AND root IS NOT NULL").distinct()
     named = ncor.groupBy(

@@ -52,7 +52,7 @@ def join_key_coverage(tables: Tables, config: CampaignConfig = DEFAULT) -> DataF
     portfolio = on_snapshot(tables["portfolio"], config.portfolio_snapshot)
     contracts = on_snapshot(tables["contracts"], config.master_snapshot)
     by_account = {
-        "contracts": with_account_key(contracts).select("account_no"),
+        "contracts": with_account_key(contracts, config).select("account_no"),
         "cap_vq": tables["cap_vq"].select("account_no"),
     }
     by_person = {"cap_npc": tables["cap_npc"].select(leading_root(F.col("tax_id")))}
@@ -82,7 +82,7 @@ def balance_reconciliation(
         .agg(F.max("book_balance").alias("book_balance"), F.lit(True).alias("in_portfolio"))
     )
     current = (
-        with_account_key(on_snapshot(contracts, config.master_snapshot))
+        with_account_key(on_snapshot(contracts, config.master_snapshot), config)
         .dropna(subset=list(ACCOUNT_KEY))
         .groupBy(*ACCOUNT_KEY, "contract_no")
         .agg(F.max("current_balance").alias("balance"))

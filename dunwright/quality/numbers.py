@@ -96,7 +96,7 @@ def require_readable_numbers(tables: Tables, config: CampaignConfig = DEFAULT) -
     """
     require_readable(
         {
-            "contracts": active_contracts(on_snapshot(tables["contracts"], config.master_snapshot)),
+            "contracts": active_contracts(on_snapshot(tables["contracts"], config.master_snapshot), config),
             "phones": tables["phones"].where("customer_key IS NOT NULL AND phone IS NOT NULL"),
             "notices_bpf": went_out(tables["notices_bpf"], config).select(*BPF_KEY),
             "cap_npc": tables["cap_npc"],

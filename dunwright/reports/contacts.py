@@ -83,7 +83,7 @@ def contact_coverage(
 ) -> DataFrame:
     """Per billing state and segment, how many customers with active contracts the campaign can reach."""
     group = ["billing_state", "segment_code"]
-    active = active_contracts(on_snapshot(contracts, config.master_snapshot)).where("customer_key IS NOT NULL")
+    active = active_contracts(on_snapshot(contracts, config.master_snapshot), config).where("customer_key IS NOT NULL")
     means = (
         union_all(phones.select("customer_key", "phone"), emails)
         .groupBy("customer_key")

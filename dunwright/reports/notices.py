@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.dates import date_in_month
 from dunwright.functions.keys import accounts_of_key
 from dunwright.functions.numbers import read_integer
@@ -39,7 +40,9 @@ def feed_overlap(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     return months.withColumn("reached", F.sum("first_time").over(Window.orderBy("notice_month")))
 
 
-def cooldown_violations(sent_letters: DataFrame, ncor: DataFrame, cooldown_days: int = 30) -> DataFrame:
+def cooldown_violations(
+    sent_letters: DataFrame, ncor: DataFrame, cooldown_days: int = 30, config: CampaignConfig = DEFAULT
+) -> DataFrame:
     """The letters that followed a notice or another letter about their account by less than the cooldown.
 
     Letters and notices are merged into one row per account and day, so the window over an account is no
@@ -51,7 +54,7 @@ def cooldown_violations(sent_letters: DataFrame, ncor: DataFrame, cooldown_days:
         date_in_month(F.col("notice_month"), F.lit(NCOR_ISSUE_DAY)).alias("day"),
     )
     notices = issued.where("day IS NOT NULL").select(
-        F.explode(accounts_of_key(F.col("key"))).alias("account_no"), "day", F.lit(False).alias("is_letter")
+        F.explode(accounts_of_key(F.col("key"), config)).alias("account_no"), "day", F.lit(False).alias("is_letter")
     )
     days = (
         union_all(letters, notices)

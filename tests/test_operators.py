@@ -137,15 +137,15 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 
 
 @pytest.mark.parametrize(
-    ("node", "lower", "most_tables"),
-    [("id + 1", "0L", 3), ("500L", "id", 4), ("id + 1", "id", 20)],
+    ("node", "lower", "most_passes"),
+    [("id + 1", "0L", 1), ("500L", "id", 2), ("id + 1", "id", 18)],
     ids=["star around the least node", "star around the greatest node", "chain in rising order"],
 )
-def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, most_tables):
+def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, most_passes):
     monkeypatch.setattr(components, "materialize", written := Mock(wraps=materialize))
     labels, _ = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
     assert rows_of(labels.groupBy("label").count(), "count") == [(501,)]
-    assert written.call_count <= most_tables
+    assert written.call_count <= most_passes
 
 
 def test_contact_clusters_follow_every_chain(spark, any_tables):

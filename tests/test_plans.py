@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dunwright import Campaign, Tables
 from dunwright.operators.keyed import lookup, lookup_all
 from dunwright.plans.campaign import CAMPAIGN_TABLES
+from dunwright.plans.queries import best_email
 from dunwright.reports import queries as reports
 from dunwright.sources.store import StoredTable
 
@@ -33,6 +34,12 @@ def test_the_campaign_reads_each_table_once_and_stays_parallel(spark, sample):
         assert operator not in plan
     assert "EqualTo(snapshot_day,20260109)" in plan and plan.count("EqualTo(snapshot_day,20260115)") == 2
     assert "managed_balance" not in plan and "billing_city" not in plan
+    assert len(re.findall(r"- Exchange ", plan)) <= 24
+    assert "IsNotNull(customer_key)" in next(line for line in plan.splitlines() if "/contracts.parquet" in line)
+
+
+def test_the_best_addresses_take_two_scans(spark, sample):
+    assert plan_of(best_email(spark, sample)).count("/emails.parquet") == 2
 
 
 def test_a_snapshot_is_read_from_its_own_folder_only(spark, sample, output):
@@ -73,9 +80,18 @@ def test_a_hot_key_is_split_when_the_table_turns_out_empty(lopsided, how):
     assert max(hot_rows.values()) < hot_rows.total() / 4
 
 
-def test_rows_without_a_key_are_not_sent_into_a_join(spark, lopsided):
-    joined = lookup_all(spark.range(5).toDF("key"), lopsided.selectExpr("nullif(key, 0) AS key", "value"), ["key"])
-    assert spark.read.parquet(*joined.inputFiles()).where("key IS NULL").isEmpty()
+def test_rows_without_a_key_are_not_sent_into_a_join(spark, sample):
+    joined = lookup_all(spark.range(5).toDF("account_no"), Tables(spark, sample)["cap_vq"], ["account_no"])
+    scans = [line for line in plan_of(joined).splitlines() if "FileScan" in line]
+    assert scans and all("IsNotNull(account_no)" in scan and "/cap_vq.parquet" in scan for scan in scans)
+
+
+def test_a_key_that_is_crowded_on_both_sides_is_paired_by_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows, table = (spark.range(n).selectExpr("if(id % 5 = 0, 0, id) AS key", f"id AS id{n}") for n in (2000, 15_000))
+    joined = lookup_all(rows, table, ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 3000 + 1600 and max(per_task) < sum(per_task) / 10
 
 
 def test_a_crowded_account_does_not_multiply(spark, sample):
