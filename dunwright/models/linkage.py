@@ -2,17 +2,22 @@
 
 A *mention* is a distinct contract, taxpayer root and name. Two mentions are the same debtor when
 
-* they share a real root or a contract, and their first and last names agree but for one slip; or
+* they share a real root or a contract, and their whole names agree; or
 * they share a full name of three or more words that at most one real root is known under.
 
-A mention without a name joins the most notified mention of its root, or else of its contract. No pairs are
-compared: each rule gives match keys, and the mentions that share keys form connected components. Mentions
-and keys are 64-bit hashes, which collide far more rarely than the rules themselves err.
+Two names agree if every word of the shorter has its like in the longer: first with first, last with last, and each
+middle name with a middle name or its initial. A word may have a slip, but not if the mentions have two different
+real roots, since relatives often have nearly the same name. A mention without a name joins the most notified
+mention of its root, or else of its contract.
+
+No group's pairs are compared. Similar spellings share a block, each is compared with the fullest name of its
+blocks, and it follows the nearest one that agrees, so a short name cannot bridge two people. Mentions and keys are
+64-bit hashes, which collide far more rarely than the rules themselves err.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.functions.numbers import read_integer
@@ -20,7 +25,7 @@ from dunwright.functions.ordering import ascending, descending, first_by
 from dunwright.functions.tax_ids import PLACEHOLDER_ROOT, root_of_tax_id
 from dunwright.functions.text import plain_name
 from dunwright.operators.components import component_labels, edges_of_shared
-from dunwright.operators.keyed import lookup, union_all
+from dunwright.operators.keyed import first_per_key, lookup, union_all
 from dunwright.operators.notices import NCOR_HEADER
 from dunwright.session import materialize
 
@@ -32,9 +37,6 @@ CARE_OF_NOTE = r"\bA/C\b.*"
 
 RECORD = ("feed", "contract_key", "stated_id", "debtor_name")
 
-# One way of writing a first and last name under an anchor, which is a root or a contract.
-SPELLING = ("anchor", "first", "last")
-
 
 def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     """Every distinct record of both feeds, with its debtor and that debtor's best-supported root and name.
@@ -45,11 +47,8 @@ def link_debtors(bpf: DataFrame, ncor: DataFrame) -> DataFrame:
     mentions = records.where("mention IS NOT NULL").select("mention", "contract", "root", "name", "notices")
     # Roots and contracts are both positive, so the sign keeps them apart in one column.
     anchored = mentions.selectExpr("*", "explode(array_compact(array(root, -contract))) AS anchor")
-    named = anchored.where("name IS NOT NULL").selectExpr(
-        "mention", "anchor", "substring_index(name, ' ', 1) AS first", "substring_index(name, ' ', -1) AS last"
-    )
-    keys = union_all(named.select("mention", F.xxhash64(*SPELLING).alias("key")), _unambiguous_name_keys(mentions))
-    edges = union_all(edges_of_shared(keys, "mention", "key"), _slip_edges(named), _nameless_edges(anchored))
+    same_name = edges_of_shared(_unambiguous_name_keys(mentions), "mention", "key")
+    edges = union_all(same_name, _spelling_edges(anchored.dropna(subset="name")), _nameless_edges(anchored))
     debtors = component_labels(edges)[0].toDF("mention", "debtor_id")
 
     linked = lookup(records, debtors, ["mention"]).withColumn("debtor_id", F.coalesce("debtor_id", "mention"))
@@ -105,16 +104,52 @@ def _slip_keys(word: str, exact_word: str) -> Column:
     return F.transform(F.sequence(F.lit(0), length), without_letter)
 
 
-def _slip_edges(named: DataFrame) -> DataFrame:
-    """Edges between the spellings of an anchor that are one slip apart. Anchors with one spelling are skipped."""
-    spellings = named.groupBy(*SPELLING).agg(F.min("mention").alias("node"))
-    disputed = spellings.groupBy("anchor").agg(F.expr("min(node) < max(node) AS several")).where("several")
-    # Each grows into a dozen keys, so those of a crowded anchor are spread out first.
-    spread = lookup(spellings, disputed, ["anchor"], "left_semi").repartition("node")
-    slips = F.explode(F.array_union(_slip_keys("first", "last"), _slip_keys("last", "first")))
-    # The spellings of one key differ in a single letter, so the alphabet bounds the window.
-    lower = F.min("node").over(Window.partitionBy("key")).alias("lower")
-    return spread.select("node", slips.alias("key")).select("node", lower).where("node <> lower")
+def _spelling_edges(named: DataFrame) -> DataFrame:
+    """One edge at most per mention and anchor, to the nearest name there that agrees with its own."""
+    mentions = named.groupBy("anchor", "mention", "root", "name").agg(F.sum("notices").alias("notices"))
+    disputed = named.groupBy("anchor").agg(F.expr("min(mention) < max(mention) AS several")).where("several")
+    # Each mention enters dozens of blocks, so those of a crowded anchor are spread out first.
+    spread = lookup(mentions, disputed, ["anchor"], "left_semi").repartition("mention")
+
+    words = F.split("name", " ")
+    ends = {"first": F.element_at(words, 1), "last": F.element_at(words, -1), "n_words": F.size(words)}
+    initials = F.transform(_middle_names(words), lambda word: F.substring(word, 1, 1))
+    blocked = (
+        spread.withColumns(ends)
+        .withColumn("ends", F.explode(F.array_union(_slip_keys("first", "last"), _slip_keys("last", "first"))))
+        # The narrower blocks let the spellings of one person meet where a relative's name leads the wide one.
+        .withColumn("block", F.explode(F.array("ends", F.xxhash64("ends", initials), F.xxhash64("anchor", "name"))))
+        .select("block", "anchor", "n_words", "notices", "mention", "root", "name")
+        .distinct()
+    )
+    blocked = materialize(blocked, "name-blocks")
+    leaders = first_per_key(blocked, ["block"], (descending("n_words"), descending("notices"), ascending("mention")))
+    pairs = lookup(blocked, leaders.selectExpr("block", "struct(mention, root, name) AS leader"), ["block"], "inner")
+    agreeing = pairs.where("mention <> leader.mention").drop("block").distinct().where(_agrees_with_leader())
+    nearest = agreeing.groupBy("anchor", "mention").agg(
+        F.min(F.struct(F.levenshtein("name", "leader.name"), "leader.mention"))["mention"].alias("leader")
+    )
+    return nearest.selectExpr("greatest(mention, leader) AS node", "least(mention, leader) AS lower")
+
+
+def _middle_names(words: Column) -> Column:
+    return F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0)))
+
+
+def _agrees_with_leader() -> Column:
+    """Whether a name agrees with its `leader`'s. Sharing a block, their ends are at most one slip apart."""
+    own, other = F.split("name", " "), F.split("leader.name", " ")
+    may_slip = F.expr("(root <> leader.root) IS NOT TRUE")
+
+    def alike(one: Column, another: Column) -> Column:
+        is_initial = (one == F.substring(another, 1, 1)) | (another == F.substring(one, 1, 1))
+        same_letters = F.array_sort(F.split(one, "")) == F.array_sort(F.split(another, ""))
+        is_slip = F.levenshtein(one, another) <= F.when(same_letters, 2).otherwise(1)
+        return (one == another) | is_initial | (may_slip & is_slip)
+
+    same_ends = (F.element_at(own, 1) == F.element_at(other, 1)) & (F.element_at(own, -1) == F.element_at(other, -1))
+    middles_agree = F.forall(_middle_names(own), lambda one: F.exists(_middle_names(other), lambda to: alike(one, to)))
+    return (same_ends | may_slip) & middles_agree
 
 
 def _unambiguous_name_keys(mentions: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def test_linkage_rules(spark):
             ("10", "1", "JOÃO PEREIRA DA LUZ"),
             ("10", "001", "Joao  Pereira da Luz"),
             ("11", "1", "LUZ, JAO"),
-            ("11", "2", "JOAO LUZ; A/C PORTARIA"),
+            ("10", "2", "JOAO LUZ; A/C PORTARIA"),
             ("12", "999999999", "JOAO PEREIRA LUZ E/OU JOAO PEREIRA LUZ"),
             ("12", None, None),
             ("n/a", "1", ""),
@@ -186,6 +186,13 @@ def test_linkage_rules(spark):
         [("0", "4", "ANA MOTA LIMA")],
         [("0", "5", "ANA MOTA LIMA")],
         [("30", "6", None), ("31", "6", None)],
+        # Relatives who share a contract. Their middle names or their roots keep them apart.
+        [("40", "111", "MARIA PEREIRA SILVA"), ("41", "111", "MARIA PEREIRA SILVA"), ("40", None, "MARIA SILVA")],
+        [("40", "222", "MARIO COSTA SILVA"), ("42", "222", "MARIO COSTA SILVA"), ("42", None, "MARIO C. SILVA")],
+        [("50", None, "LIA PINTO REIS"), ("50", None, "LIA PITNO REIS")],
+        [("50", None, "LIA COSTA REIS"), ("50", None, "LIA COTA REIS")],
+        [("60", "7", "PAULA ROCHA")],
+        [("60", "8", "PAULO ROCHA")],
     ]
     notices = [(key, "1", root, name, 1, 202501) for records in debtors for key, root, name in records]
     ncor = [("13", "1", 202501, "JOAO LUS", "1-91"), ("contrato", "codigoproduto", None, "nome", "cpf"), {}]
