@@ -8,6 +8,7 @@ import logging
 import sys
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,19 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (plans, loads, quality, reports, measurement, sketches, models, streaming, steps)
 
+
+def _dated_run(text: str) -> tuple[int, date]:
+    run_id, _, day = text.partition("=")
+    return int(run_id), date.fromisoformat(day)
+
+
+def _scenarios_in(path: str) -> dict:
+    try:
+        return _read_toml(Path(path))
+    except InputError as refusal:
+        raise argparse.ArgumentTypeError(str(refusal)) from refusal
+
+
 # The job parameters that are passed on as they are given, each under an option of its own name.
 PLAIN_OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "where the job keeps its tables; give it again to resume"},
@@ -45,6 +59,9 @@ PLAIN_OPTIONS = {
     "since": {"type": int, "metavar": "yyyyMMdd", "help": "the first snapshot to read; all of them by default"},
     "redo": {"type": int, "nargs": "+", "metavar": "RUN_ID", "help": "finished runs to select again"},
     "name": {"choices": list(SCHEMAS), "help": "the table to read"},
+    "only": {"nargs": 2, "metavar": ("TABLE", "DELIVERY"), "help": "load one delivery, and fail if it is refused"},
+    "mailing_dates": {"type": _dated_run, "nargs": "+", "metavar": "RUN_ID=yyyy-MM-dd", "help": "when runs are mailed"},
+    "scenarios": {"type": _scenarios_in, "metavar": "FILE", "help": "a TOML table of changed settings per scenario"},
 }
 
 # The configuration fields that change from run to run. They override the configuration file.

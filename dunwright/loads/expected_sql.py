@@ -1,6 +1,6 @@
 """What the loads must leave in their tables, in DuckDB SQL."""
 
-from dunwright.functions.expected_sql import integer
+from dunwright.functions.expected_sql import integer, number
 
 ACTIONED_NOTICES = f"""
     SELECT typed[1] AS contract_key, typed[2] AS product_code, typed[3] AS person_root, debtor_name, notice_month,
@@ -41,3 +41,29 @@ CONTRACT_VERSIONS = f"""
         writeoff_reason, snapshot_day AS valid_from, lead(snapshot_day) OVER in_time AS valid_to
     FROM changes WINDOW in_time AS (PARTITION BY number ORDER BY snapshot_day)
 """
+
+DELIVERY_VERDICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, delivery, count(*) AS rows_read, count(*) FILTER (is_bad) AS bad_rows,
+        if(bad_rows = 0, 'loaded', 'refused') AS verdict, if(bad_rows = 0, rows_read, 0) AS rows_loaded,
+        if(bad_rows = 0, coalesce(sum(list_sum(typed)), 0), 0)::DECIMAL(38, 0) AS checksum
+    FROM (
+        SELECT {delivery} AS delivery, [{integer("text")} FOR text IN [{columns}]] AS typed,
+            list_count(typed) < list_count([{columns}]) OR {also_bad} AS is_bad
+        FROM {table} WHERE {counted}
+    )
+    GROUP BY delivery
+    """
+    for table, delivery, counted, columns, also_bad in (
+        ("contracts", "snapshot_day", "true", "contract_no, product_code", "false"),
+        ("customers", "snapshot_day", "true", "holder_code", "false"),
+        (
+            "notices_bpf",
+            "notice_month::VARCHAR",
+            "actioned = 1 AND notice_month >= 202501",
+            "contract_key, product_code, person_root",
+            "false",
+        ),
+        ("phones", "'all'", "phone IS NOT NULL", "ref_date", f"(score IS NOT NULL AND {number('score')} IS NULL)"),
+    )
+)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.loads.caps import applied_batches, current_verdicts, upsert_verdicts
 from dunwright.loads.contracts import merge_contract_snapshots
-from dunwright.loads.notices import load_actioned_notices, load_ncor_feed, read_ncor_feed
+from dunwright.loads.notices import load_actioned_notices, load_ncor_feed
 from dunwright.loads.portfolio import load_portfolio
-from dunwright.operators.eligibility import from_snapshot
+from dunwright.loads.typed import load_all_deliveries, load_delivery
 from dunwright.session import scratch_folder
 from dunwright.sources.files import Folder
 from dunwright.sources.formats import delimited_text
-from dunwright.sources.tables import Source, read_table
+from dunwright.sources.tables import Source, read_table, tables_of
 
 
 def ncor_feed_load(
@@ -22,10 +24,10 @@ def ncor_feed_load(
 ) -> DataFrame:
     """Load the text files of the first notice feed, setting aside header lines and unusable rows.
 
-    Returns the stored notices, each once and with its key read as the integer `contract_id`. The cooldown month is
-    set aside too; load its files again once it has passed.
+    Returns the stored notices, each once and with its key read as the integer `contract_id`. Files that have been
+    loaded are not read again. The cooldown month is set aside too, and taken up by the first load after it.
     """
-    return load_ncor_feed(read_ncor_feed(spark, landing, delimited_text(separator)), output, config)
+    return load_ncor_feed(spark, landing, output, config, delimited_text(separator))
 
 
 def cap_current_upsert(spark: SparkSession, landing: str, output: str, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -60,9 +62,12 @@ def portfolio_snapshot_load(
     """Load the portfolio into a table divided by snapshot, and return the control totals of each day.
 
     A campaign then reads one day's files instead of the whole history. Loading a day again replaces that day only.
-    The rows read must equal those repeated, rejected and loaded together.
+    The rows read must equal those repeated, rejected and loaded together. Rows without a day are quarantined and
+    counted whatever `since` says.
     """
-    extract = from_snapshot(read_table(spark, source, "portfolio"), since)
+    extract = read_table(spark, source, "portfolio")
+    if since is not None:
+        extract = extract.where((F.col("snapshot_day") >= since) | F.isnull("snapshot_day"))
     return load_portfolio(extract, output or scratch_folder(spark, "portfolio"))
 
 
@@ -77,3 +82,22 @@ def contract_versions(spark: SparkSession, source: Source, output: str | None =
     newest = contracts.agg(F.max("snapshot_day")).first()[0]
     merge_contract_snapshots(contracts.where(F.col("snapshot_day") < F.lit(newest)), output)
     return merge_contract_snapshots(contracts.where(F.col("snapshot_day") == F.lit(newest)), output)
+
+
+def strict_typed_load(
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store the inputs that hold numbers as text with real numbers, refusing each delivery that has a bad one.
+
+    A delivery is a snapshot of a master, a month of the second notice feed, or all phones. Returns one row for each,
+    with a `checksum` of what is stored. `only` names one table and delivery, whose refusal is then an error.
+    """
+    tables, output = tables_of(spark, source), output or scratch_folder(spark, "typed")
+    if only is None:
+        return load_all_deliveries(tables, output, config)
+    table, delivery = only
+    return load_delivery(tables[table], table, delivery, output, config)

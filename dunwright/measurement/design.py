@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import BUCKETS, DEFAULT, CampaignConfig
+from dunwright.functions.ordering import ascending, descending
 from dunwright.functions.text import is_real_email, is_real_phone, phone_digits, plain_email
 from dunwright.measurement.members import with_recovery
 from dunwright.measurement.uplift import METRICS, compare_cohorts
 from dunwright.operators.delivery import assign_cohorts
-from dunwright.operators.keyed import lookup
+from dunwright.operators.eligibility import eligible_accounts
+from dunwright.operators.keyed import first_per_key, lookup
+from dunwright.operators.payments import before_mailing
 
 BALANCE_FEATURES = ("debt", "age_days", "has_phone", "has_email")
 
@@ -35,6 +38,7 @@ def cohort_balance(members: DataFrame) -> DataFrame:
 
 def experiment_power(
     members: DataFrame,
+    portfolio: DataFrame,
     payments: DataFrame,
     config: CampaignConfig = DEFAULT,
     treated_percents: Sequence[int] = (10, 20, 30, 40, 50),
@@ -43,26 +47,40 @@ def experiment_power(
 ) -> DataFrame:
     """Per metric and size of the treatment group, the least uplift that a two-sided test is likely to detect.
 
-    How much the metrics vary is taken from the members' own payments in a period as long as the response
-    period that ends before the mailing. If a plausible effect is below `detectable_uplift`, more people
-    should be treated, or the result will not tell whether the letter works.
+    If a plausible effect is below `detectable_uplift`, more people should be treated, or the result will not tell
+    whether the letter works.
+
+    Members still owe their debts, so their own past lacks the settlements that make up most of the variance. It is
+    taken from the debts that would have qualified earlier instead: each person's largest on the last snapshot
+    before a response period that ends with the eve of the mailing. Only payments booked by then are used.
     """
-    before = replace(config, mailing_date=config.mailing_date - timedelta(days=config.response_days))
+    earlier = replace(config, mailing_date=config.mailing_date - timedelta(days=config.response_days))
+    known_payments = payments.where(before_mailing("booked_at", config))
     baselines = (
-        with_recovery(members, payments, before)
+        with_recovery(_comparable_debts(portfolio, earlier), known_payments, earlier)
         .select(*(F.col(metric).cast("double") for metric in METRICS))
         .unpivot([], None, "metric", "value")
         .groupBy("metric")
-        .agg(F.count("*").alias("members"), F.avg("value").alias("baseline"), F.var_samp("value").alias("variance"))
+        .agg(F.avg("value").alias("baseline"), F.var_samp("value").alias("variance"))
+        .withColumn("members", F.lit(members.count()).cast("long"))
     )
     standard_errors = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
     share = F.col("treated_pct") / 100
-    detectable = standard_errors * F.sqrt(F.col("variance") / (F.col("members") * share * (1 - share)))
+    detectable = standard_errors * F.sqrt(F.try_divide("variance", F.col("members") * share * (1 - share)))
     return baselines.withColumn("treated_pct", F.explode(F.lit(list(treated_percents)))).select(
         "metric", "treated_pct", "members", "baseline", detectable.alias("detectable_uplift")
     )
 
 
+def _comparable_debts(portfolio: DataFrame, earlier: CampaignConfig) -> DataFrame:
+    """Each person's largest eligible account on the last snapshot before an earlier mailing date."""
+    history = portfolio.where(F.col("snapshot_day") < int(f"{earlier.mailing_date:%Y%m%d}"))
+    last_day = history.agg(F.max("snapshot_day")).first()[0]
+    accounts = eligible_accounts(history, replace(earlier, portfolio_snapshot=last_day))
+    debts = accounts.select("person_root", "account_no", "book_balance").dropna()
+    return first_per_key(debts, ["person_root"], (descending("book_balance"), ascending("account_no")))
+
+
 def control_contamination(members: DataFrame) -> DataFrame:
     """The control members who share an account, a phone or an address with treated ones, and with how many.
 

@@ -1,7 +1,7 @@
 """What the measurements must return, in DuckDB SQL."""
 
 from dunwright.functions.expected_sql import PAY_DATE, nine_digits, with_check_digits
-from dunwright.plans.expected_sql import COHORT_ASSIGNMENTS, WITH_DEFAULT_RUN
+from dunwright.plans.expected_sql import COHORT_ASSIGNMENTS, JUDGED_PORTFOLIO, WITH_DEFAULT_RUN
 from dunwright.reports.expected_sql import LETTERS
 
 DISTINCT_PAYMENTS = f"SELECT DISTINCT ON (payment_id) *, {PAY_DATE} AS pay_date FROM payments"
@@ -100,16 +100,25 @@ ARREARS_EXIT_UPLIFT = f"""
 # The two constants are the 97.5th and 80th percentiles of the normal distribution.
 DETECTABLE_UPLIFT = f"""
     {WITH_DEFAULT_RUN},
-    earlier AS (FROM ({DISTINCT_PAYMENTS}) WHERE pay_date BETWEEN '2025-11-17' AND '2026-01-15'),
+    earlier AS (
+        FROM ({DISTINCT_PAYMENTS})
+        WHERE pay_date BETWEEN '2025-11-17' AND '2026-01-15' AND make_timestamp(epoch_us(booked_at)) < '2026-01-16'
+    ),
+    comparable AS (
+        SELECT DISTINCT ON (person_root) person_root, account_no FROM ({JUDGED_PORTFOLIO})
+        WHERE snapshot_day = (SELECT max(snapshot_day) FROM portfolio WHERE snapshot_day < 20251117)
+            AND reason = 'eligible' AND person_root IS NOT NULL AND account_no IS NOT NULL
+        ORDER BY round(book_balance, 2) DESC, account_no
+    ),
     outcomes AS (
         SELECT coalesce(max(amount) > 0, false)::DOUBLE AS paid, coalesce(sum(amount), 0)::DOUBLE AS recovered
-        FROM members LEFT JOIN earlier USING (account_no) GROUP BY person_root
+        FROM comparable LEFT JOIN earlier USING (account_no) GROUP BY person_root
     )
-    SELECT metric, treated_pct, count(*) AS members, avg(value) AS baseline,
+    SELECT metric, treated_pct, max(size) AS members, avg(value) AS baseline,
         (1.959963984540054 + 0.841621233572914) * stddev_samp(value)
-            * sqrt(100 / (count(*) * treated_pct) + 100 / (count(*) * (100 - treated_pct))) AS detectable_uplift
+            * sqrt((100 / treated_pct + 100 / (100 - treated_pct)) / nullif(max(size), 0)) AS detectable_uplift
     FROM (
-        SELECT *, unnest([10, 20, 30, 40, 50]) AS treated_pct
+        SELECT *, (SELECT count(*) FROM members) AS size, unnest([10, 20, 30, 40, 50]) AS treated_pct
         FROM outcomes UNPIVOT (value FOR metric IN (paid, recovered))
     )
     GROUP BY metric, treated_pct

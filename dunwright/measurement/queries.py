@@ -18,8 +18,11 @@ from dunwright.plans.runs import salts_of
 from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
-def _stored_members(spark: SparkSession, source: Source, config: CampaignConfig, cohorts: str | None) -> DataFrame:
-    return members_of(stored_cohorts(tables_of(spark, source), config, cohorts), config)
+def _stored_members(
+    spark: SparkSession, source: Source, config: CampaignConfig, cohorts: str | None
+) -> tuple[DataFrame, CampaignConfig]:
+    audience, config = stored_cohorts(tables_of(spark, source), config, cohorts)
+    return members_of(audience, config), config
 
 
 def campaign_uplift(
@@ -30,7 +33,7 @@ def campaign_uplift(
     One row for each of the two metrics over the response period. An `uplift` of more than about twice its
     `std_error` is unlikely to be chance.
     """
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return uplift.campaign_uplift(members, read_table(spark, source, "payments"), config)
 
 
@@ -41,7 +44,7 @@ def uplift_by_segment(
 
     One row per segment that has members, with `all` for subtotals. Mind the counts: small segments are noisy.
     """
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return uplift.uplift_by_segment(members, read_table(spark, source, "payments"), config)
 
 
@@ -52,7 +55,7 @@ def recovery_curve(
 
     The figures are cumulative. If the control group catches up, the letter only brought payments forward.
     """
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return uplift.recovery_curve(members, read_table(spark, source, "payments"), config)
 
 
@@ -60,7 +63,7 @@ def arrears_exit_uplift(
     spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
 ) -> DataFrame:
     """Treatment against control in accounts that have left arrears, on each snapshot after the mailing."""
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return uplift.arrears_exit_uplift(members, read_table(spark, source, "portfolio"), config)
 
 
@@ -72,7 +75,7 @@ def uplift_bootstrap(
     A few large debts dominate this figure, so a standard error would mislead. The same input always gives the same
     interval.
     """
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return bootstrap.uplift_bootstrap(members, read_table(spark, source, "payments"), config)
 
 
@@ -84,7 +87,7 @@ def adjusted_letter_effect(
     The coefficient of `treated` is the gain in the chance of paying. The other terms take out differences between
     the cohorts that arose by chance.
     """
-    members = _stored_members(spark, source, config, cohorts)
+    members, config = _stored_members(spark, source, config, cohorts)
     return regression.adjusted_letter_effect(members, read_table(spark, source, "payments"), config)
 
 
@@ -95,7 +98,8 @@ def cohort_balance(
 
     Run it before mailing. A `std_difference` beyond about 0.1 would be mistaken for an effect of the letter.
     """
-    return design.cohort_balance(_stored_members(spark, source, config, cohorts))
+    members, _ = _stored_members(spark, source, config, cohorts)
+    return design.cohort_balance(members)
 
 
 def experiment_power(
@@ -103,10 +107,11 @@ def experiment_power(
 ) -> DataFrame:
     """The least effect that the experiment could detect with a smaller or larger treatment group.
 
-    One row per metric and treated percentage, for a 5% test with 80% power. Run it before mailing.
+    One row per metric and treated percentage, for a 5% test with 80% power. Run it before mailing. It needs a
+    portfolio snapshot from more than a response period earlier, and returns no rows without one.
     """
-    members = _stored_members(spark, source, config, cohorts)
-    return design.experiment_power(members, read_table(spark, source, "payments"), config)
+    members, config = _stored_members(spark, source, config, cohorts)
+    return design.experiment_power(members, *read_tables(spark, source, "portfolio", "payments"), config)
 
 
 def control_contamination(
@@ -116,7 +121,8 @@ def control_contamination(
 
     Many of them make the measured uplift look smaller than it is.
     """
-    return design.control_contamination(_stored_members(spark, source, config, cohorts))
+    members, _ = _stored_members(spark, source, config, cohorts)
+    return design.control_contamination(members)
 
 
 def bucket_uniformity(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:

@@ -77,8 +77,8 @@ def letter_uplift_model(
     One row per member. The next campaign gains most from people like those with the highest `uplift`.
     """
     tables = tables_of(spark, source)
-    members = members_of(stored_cohorts(tables, config, cohorts), config)
-    examples = uplift.uplift_examples(members, tables["payments"], config)
+    audience, config = stored_cohorts(tables, config, cohorts)
+    examples = uplift.uplift_examples(members_of(audience, config), tables["payments"], config)
     return _fit_and_score(uplift.UpliftModel(), examples, output, score_only)
 
 

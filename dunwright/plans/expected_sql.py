@@ -23,7 +23,7 @@ _MINIMUM_BALANCE = """
     END)
 """
 
-_JUDGED_PORTFOLIO = f"""
+JUDGED_PORTFOLIO = f"""
     SELECT *, {_MINIMUM_BALANCE} AS min_balance,
         CASE
             WHEN (person_type = 'F') IS NOT TRUE THEN 'person_type'
@@ -40,7 +40,7 @@ _JUDGED_PORTFOLIO = f"""
 
 EXCLUSION_REASONS = f"""
     SELECT person_root, account_no, franchise, channel, book_balance, min_balance, reason
-    FROM ({_JUDGED_PORTFOLIO}) WHERE snapshot_day = 20260109
+    FROM ({JUDGED_PORTFOLIO}) WHERE snapshot_day = 20260109
 """
 
 PHONE_CANDIDATES = f"""
@@ -85,7 +85,7 @@ _STAGES = f"""
         SELECT run_id, person_root, account_no, product_code, {CONTRACT_KEY} AS contract_key,
             round(p.book_balance, 2)::DECIMAL(18, 2) AS book_balance,
             if(product = 'CARTAO', 'CARTAO', 'RENEG') AS product_group, franchise, channel, days_overdue
-        FROM runs JOIN ({_JUDGED_PORTFOLIO}) p ON snapshot_day = portfolio_snapshot
+        FROM runs JOIN ({JUDGED_PORTFOLIO}) p ON snapshot_day = portfolio_snapshot
         WHERE reason = 'eligible'
     ),
     open_contracts AS (
@@ -246,7 +246,7 @@ CUSTOMER_TABLE = "SELECT customer_key, holder_code, snapshot_day FROM customers"
 PORTFOLIO_SNAPSHOT = "SELECT * FROM portfolio WHERE snapshot_day = 20260109"
 
 TARGET_POPULATION = f"""
-    SELECT {_HOLDING}, managing_area, days_overdue FROM ({_JUDGED_PORTFOLIO})
+    SELECT {_HOLDING}, managing_area, days_overdue FROM ({JUDGED_PORTFOLIO})
     WHERE reason NOT IN ('person_type', 'area', 'days_overdue')
 """
 
@@ -255,7 +255,7 @@ UNBLOCKED_HOLDINGS = f"""
 """
 
 HOLDINGS_AT_MINIMUM = f"""
-    SELECT {_HOLDING}, franchise, channel, book_balance, min_balance FROM ({_JUDGED_PORTFOLIO})
+    SELECT {_HOLDING}, franchise, channel, book_balance, min_balance FROM ({JUDGED_PORTFOLIO})
     WHERE book_balance >= min_balance
 """
 
@@ -302,8 +302,10 @@ FEED_WITHOUT_COPIES = "SELECT DISTINCT * FROM notices_ncor"
 
 FEED_KEYS_AS_INTEGERS = f"SELECT contract_key, notice_month, {integer('contract_key')} AS contract_id FROM notices_ncor"
 
-KEYS_AS_TEXT = f"""
-    SELECT {_HOLDING}, person_root::VARCHAR AS root_text, account_no::VARCHAR AS document_no FROM portfolio
+STRICT_CONTRACT_KEYS = f"""
+    SELECT {integer("c.contract_no")} AS contract_no, {integer("c.contract_no")} // 10000 AS account_no,
+        {integer("c.product_code")} AS product_code, customer_key
+    FROM contracts c WHERE snapshot_day = '20260115' AND in_litigation = 'N' AND writeoff_reason = '00'
 """
 
 _LEADING_ACCOUNTS = """
@@ -380,3 +382,25 @@ HOLDINGS_WITH_TAX_ID = f"""
 HASH_BUCKETS = f"""SELECT person_root, {bucket("'campaign_a'")} AS bucket FROM {_DEBTORS}"""
 
 TREATMENT_RECORDS = f"SELECT * FROM ({CAMPAIGN_AUDIENCE}) WHERE JA_RECEBEU = 1"
+
+# Each scenario's test as the stages state it, and what stands there when it is waived.
+_WAIVERS = {
+    "days": ("days_overdue BETWEEN 90 AND 364", "true"),
+    "block": ("block_code IN ('H', 'T', 'C', 'Y')", "false"),
+    "litigation": ("in_litigation = 'N'", "true"),
+    "writeoff": ("writeoff_reason = '00'", "true"),
+    "cooldown": ("notice_month <> cooldown_month", "true"),
+}
+
+AUDIENCE_UNDER_WAIVERS = " UNION ALL ".join(
+    f"""(
+    WITH b AS ({WITH_DEFAULT_RUN} FROM members), a AS ({WITH_DEFAULT_RUN.replace(*waiver)} FROM members)
+    SELECT '{scenario}' AS scenario, person_root,
+        if(b.treated IS NULL, 'entered', if(a.treated IS NULL, 'left', 'switched')) AS change_kind,
+        b.account_no AS account_before, a.account_no AS account_after,
+        b.current_balance AS debt_before, a.current_balance AS debt_after, coalesce(b.treated, a.treated) AS treated
+    FROM b FULL JOIN a USING (person_root)
+    WHERE a.account_no IS DISTINCT FROM b.account_no
+    )"""
+    for scenario, waiver in _WAIVERS.items()
+)

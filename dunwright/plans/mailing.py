@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.cohorts import TREATMENT, cohort_name
-from dunwright.operators.upserts import append_new
+from dunwright.functions.ordering import ascending
+from dunwright.operators.upserts import KeyedTable, append_new
 from dunwright.plans.campaign import Campaign
 from dunwright.session import scratch_folder
 from dunwright.sources.formats import FileFormat, delimited_text
@@ -19,6 +21,8 @@ from dunwright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+LIST_SCHEMA = "document_no string, sent_date date, added boolean"
+
 
 def cohort_files(spark: SparkSession, path: str) -> StoredTable:
     """An exported audience: a `cohort=treatment` folder for the vendor and a `cohort=control` folder to keep."""
@@ -36,18 +40,25 @@ def export_cohorts(audience: DataFrame, path: str, config: CampaignConfig = DEFA
     return export
 
 
-def stored_cohorts(tables: Tables, config: CampaignConfig = DEFAULT, path: str | None = None) -> DataFrame:
-    """The export at `path`. Without a path, the audience is selected and exported to a scratch folder."""
+def stored_cohorts(
+    tables: Tables, config: CampaignConfig = DEFAULT, path: str | None = None
+) -> tuple[DataFrame, CampaignConfig]:
+    """The export at `path`, and `config` with the date on which that export is mailed.
+
+    The export's own date holds unless `config` names another than the default one, as when letters went out late.
+    Without a path, the audience is selected and exported to a scratch folder.
+    """
     if not path:
         audience = Campaign(tables, config).audience()
-        return export_cohorts(audience, scratch_folder(tables.spark, "cohorts"), config).read()
+        return export_cohorts(audience, scratch_folder(tables.spark, "cohorts"), config).read(), config
     export = cohort_files(tables.spark, path)
     if not export.exists():
         raise InputError(f"There is no finished export at {path}.")
-    # Letters may go out later than planned, but more often the wrong settings have been given.
-    if (planned := (export.progress() or {}).get("mailing_date")) != str(config.mailing_date):
-        log.warning("The export at %s was made for a mailing on %s, not %s.", path, planned, config.mailing_date)
-    return export.read()
+    planned = CampaignConfig.from_settings(export.progress() or {}).mailing_date
+    if config.mailing_date in (planned, DEFAULT.mailing_date):
+        return export.read(), replace(config, mailing_date=planned)
+    log.warning("The export at %s was made for a mailing on %s, not %s.", path, planned, config.mailing_date)
+    return export.read(), config
 
 
 def write_vendor_text(cohorts: DataFrame, path: str, dialect: FileFormat | None = None) -> StoredTable:
@@ -62,16 +73,16 @@ def record_mailing(
 ) -> DataFrame:
     """Add the treated accounts to the suppression list at `path`, and return the stored list.
 
-    The list first takes up the entries of `sent_letters` that it lacks, each with its earliest date. Entries
-    are never changed, so recording a mailing again adds nothing. `added` marks the entries of this mailing.
+    The list first takes up what `sent_letters` has and it lacks. Every entry keeps the earliest date that it has
+    ever been given, so recording a mailing again changes nothing. `added` marks the entries of this mailing.
     """
-    stored = StoredTable(audience.sparkSession, path)
+    stored = KeyedTable(audience.sparkSession, path, LIST_SCHEMA, ["document_no"], [ascending("sent_date")])
     given = sent_letters.where("document_no IS NOT NULL").groupBy("document_no")
-    append_new(stored, given.agg(F.min("sent_date").alias("sent_date"), F.lit(False).alias("added")), ["document_no"])
     mailed = audience.where("JA_RECEBEU = 1").select(
         F.col("DOCUMENTO_DE_ORIGEM").cast("string").alias("document_no"),
         F.lit(config.mailing_date).alias("sent_date"),
         F.lit(True).alias("added"),
     )
-    append_new(stored, mailed, ["document_no"])
+    for entries in (given.agg(F.min("sent_date").alias("sent_date"), F.lit(False).alias("added")), mailed):
+        append_new(stored, entries, ["document_no", "sent_date"])
     return stored.read().withColumn("added", F.col("added") & (F.col("sent_date") == config.mailing_date))

@@ -7,7 +7,8 @@ that work on an exported audience take its folder as `cohorts`, and without one
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.operators import caps, contacts, delivery, eligibility, suppression
 from dunwright.plans import mailing, runs
 from dunwright.plans.campaign import Campaign
+from dunwright.plans.scenarios import Scenarios, audience_differences, one_test_waived
 from dunwright.quality.numbers import require_readable_numbers
 from dunwright.session import scratch_folder
 from dunwright.sources.formats import delimited_text
@@ -76,7 +78,7 @@ def vendor_text_export(
 
     Fields are quoted where needed, so names with separators, quotes or line breaks arrive whole.
     """
-    exported = mailing.stored_cohorts(tables_of(spark, source), config, cohorts)
+    exported, _ = mailing.stored_cohorts(tables_of(spark, source), config, cohorts)
     output = output or scratch_folder(spark, "vendor-text")
     return mailing.write_vendor_text(exported, output, delimited_text(separator)).read()
 
@@ -94,7 +96,7 @@ def sent_letters_merge(
     members are not added. Returns one row per entry; `added` marks those of this mailing.
     """
     tables = tables_of(spark, source)
-    audience = mailing.stored_cohorts(tables, config, cohorts)
+    audience, config = mailing.stored_cohorts(tables, config, cohorts)
     return mailing.record_mailing(audience, tables["sent_letters"], output or scratch_folder(spark, "mailed"), config)
 
 
@@ -115,17 +117,33 @@ def campaign_backfill(
 
 
 def campaign_waves(
-    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: CampaignConfig = DEFAULT,
+    output: str | None = None,
+    mailing_dates: Mapping[int, date] | Iterable[tuple[int, date]] = (),
 ) -> DataFrame:
     """Run the campaigns in order, each leaving out the accounts that earlier ones mailed.
 
     Returns one row per run and selected person. Somebody can come back with another account, so `earlier_letters`
-    counts the letters that they have had in earlier waves.
+    counts the letters that they have had in earlier waves. A run that `mailing_dates` does not name is mailed as
+    long after its master snapshot as the configured one.
     """
-    stored = runs.waves(tables_of(spark, source), output or scratch_folder(spark, "waves"), config)
+    stored = runs.waves(tables_of(spark, source), output or scratch_folder(spark, "waves"), config, dict(mailing_dates))
     return runs.summary_of(spark, stored, WAVE_SCHEMA)
 
 
+def rule_change_impact(
+    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, scenarios: Scenarios | None = None
+) -> DataFrame:
+    """Who would enter the audience, leave it or change account if the settings were changed.
+
+    One row per scenario and affected person. A scenario can change any setting; by default there is one for each
+    test that can be waived. Nothing is stored, so a trial touches neither an audience nor the suppression list.
+    """
+    return audience_differences(tables_of(spark, source), scenarios or one_test_waived(config), config)
+
+
 def eligible_contracts(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The overdue card and renegotiated debts that reach their minimum and are still collected out of court.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,19 @@ def backfill(
     return stored
 
 
-def waves(tables: Tables, output: str, base: CampaignConfig = DEFAULT) -> dict[int, StoredTable]:
+def waves(
+    tables: Tables, output: str, base: CampaignConfig = DEFAULT, mailing_dates: Mapping[int, date] | None = None
+) -> dict[int, StoredTable]:
     """Store the members of every run, leaving out the accounts that an earlier run has treated.
 
     Suppression is a run's last step and never changes which debt a person is ranked by. The costly part
     is therefore an ordinary backfill, and only the suppression goes run by run. The list's commit names
     the last finished run, and a restart continues after it.
+
+    A run's letters are listed under its entry in `mailing_dates`. Without one, they go out as long after its master
+    snapshot as those of `base` do.
     """
-    spark = tables.spark
+    spark, configs = tables.spark, run_configs(tables["campaign_runs"], base)
     mailed = StoredTable(spark, f"{output}/suppression_list")
     if not mailed.exists():
         entries = tables["sent_letters"].where("document_no IS NOT NULL").distinct()
@@ -84,14 +90,22 @@ def waves(tables: Tables, output: str, base: CampaignConfig = DEFAULT) -> dict[i
         wave = stored[run_id] = StoredTable(spark, f"{output}/waves/run-{run_id}")
         finished = mailed.progress()
         if finished is None or run_id > finished:
+            sent_date = (mailing_dates or {}).get(run_id) or _usual_mailing_date(run_id, configs[run_id], base)
             wave.replace(_next_wave(selected.read(), mailed.read()))
-            entry = ["string(account_no) AS document_no", "date(NULL) AS sent_date", "person_root", "run_id"]
+            entry = ["string(account_no) AS document_no", f"DATE '{sent_date}' AS sent_date", "person_root", "run_id"]
             mailed.append(wave.read().where("treated = 1").selectExpr(*entry), run_id)
         elif not wave.exists():
             raise InputError(f"Run {run_id} cannot be added, because the later run {finished} has been mailed.")
     return stored
 
 
+def _usual_mailing_date(run_id: int, run: CampaignConfig, base: CampaignConfig) -> date:
+    try:
+        return base.mailing_date + (date.fromisoformat(run.master_snapshot) - date.fromisoformat(base.master_snapshot))
+    except ValueError as mistake:
+        raise InputError(f"Run {run_id} needs a mailing date, as a master snapshot is not a date.") from mistake
+
+
 def _next_wave(selected: DataFrame, mailed: DataFrame) -> DataFrame:
     by_earlier_runs = mailed.where("run_id IS NOT NULL")
     letters = by_earlier_runs.groupBy("person_root").agg(F.count("*").cast("int").alias("earlier_letters"))

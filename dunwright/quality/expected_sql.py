@@ -128,6 +128,8 @@ MAILING_PROBLEMS = f"""
         ("placeholder_id", "person_root = 999999999"),
         ("id_was_cut", "person_root > 999999999"),
         ("no_name", "trim(coalesce(bpf_name, ncor_name, ''), ' ') = ''"),
+        ("unusable_phone", "len(digits) NOT IN (10, 11) OR list_unique(digits) = 1"),
+        ("unusable_email", "address NOT LIKE '%@%' OR address LIKE '%.invalid'"),
         (
             "no_real_contact",
             """(len(digits) IN (10, 11) AND list_unique(digits) > 1) IS NOT TRUE
@@ -149,3 +151,39 @@ NOTICE_NAME_AGREEMENT = f"""
     JOIN (SELECT DISTINCT {integer("contract_key")} AS key, {_PLAIN_NAME} AS ncor_name FROM notices_ncor) USING (key)
     WHERE bpf_name <> '' AND ncor_name <> ''
 """
+
+STABILITY_INDEXES = " UNION ALL ".join(
+    f"""(
+        WITH pairs AS (
+            SELECT snapshot_day AS later, lag(snapshot_day) OVER in_time AS earlier, lag(cuts) OVER in_time AS cuts
+            FROM (
+                SELECT snapshot_day, [ordered[(len(ordered) * k + 9) // 10] FOR k IN range(1, 10)] AS cuts
+                FROM (
+                    SELECT snapshot_day, list({column} ORDER BY {column}) FILTER ({column} IS NOT NULL) AS ordered
+                    FROM portfolio WHERE snapshot_day IS NOT NULL GROUP BY snapshot_day
+                )
+            )
+            WINDOW in_time AS (ORDER BY snapshot_day) QUALIFY earlier IS NOT NULL
+        ),
+        bins AS (
+            SELECT later, {bin} AS bin, count(*) FILTER (snapshot_day = later) AS new,
+                count(*) FILTER (snapshot_day = earlier) AS old
+            FROM pairs JOIN portfolio ON snapshot_day IN (earlier, later) GROUP BY later, bin
+        ),
+        shares AS (
+            SELECT *, (new + 0.5) / (sum(new) OVER pair + count(*) OVER pair / 2) AS a,
+                (old + 0.5) / (sum(old) OVER pair + count(*) OVER pair / 2) AS b
+            FROM bins WINDOW pair AS (PARTITION BY later)
+        )
+        SELECT later AS snapshot_day, '{column}' AS column_name, count(*) AS bins,
+            sum((a - b) * ln(a / b)) AS stability_index, coalesce(sum(new) FILTER (old = 0), 0)::BIGINT AS unseen_rows
+        FROM shares GROUP BY later
+    )"""
+    for column, bin in (
+        *((text, text) for text in ("person_type", "managing_area", "product", "franchise", "channel", "block_code")),
+        *(
+            (value, f"if({value} IS NULL, NULL, len([cut FOR cut IN cuts IF cut < {value}]))")
+            for value in ("days_overdue", "book_balance")
+        ),
+    )
+)

@@ -18,12 +18,14 @@ from dunwright.operators.suppression import listed_accounts
 def mailing_preflight(members: DataFrame, sent_letters: DataFrame) -> DataFrame:
     """One row per selected person and `problem` with the record that the vendor would get."""
     root = F.col("person_root")
-    reachable = is_real_phone(phone_digits(F.col("phone"))) | is_real_email(plain_email(F.col("email")))
+    real_phone, real_email = is_real_phone(phone_digits(F.col("phone"))), is_real_email(plain_email(F.col("email")))
     must_hold = {
         "placeholder_id": root != PLACEHOLDER_ROOT,
         "id_was_cut": root < 10**ROOT_DIGITS,
         "no_name": F.trim(F.coalesce("bpf_name", "ncor_name")) != "",
-        "no_real_contact": reachable,
+        "unusable_phone": F.isnull("phone") | real_phone,
+        "unusable_email": F.isnull("email") | real_email,
+        "no_real_contact": real_phone | real_email,
         "nothing_owed": F.col("current_balance") > 0,
         "no_overdue_date": F.col("last_overdue_date").isNotNull(),
         "mailed_under_padded_number": F.col("exact").isNull(),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.plans.campaign import Campaign
-from dunwright.quality import identity, links, numbers, preflight, snapshots
+from dunwright.quality import drift, identity, links, numbers, preflight, snapshots
 from dunwright.session import scratch_folder
-from dunwright.sources.tables import Source, read_tables, tables_of
+from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
 
 def numeric_text_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -56,13 +56,13 @@ def balance_reconciliation(spark: SparkSession, source: Source, config: Campaign
     return links.balance_reconciliation(*read_tables(spark, source, "portfolio", "contracts"), config)
 
 
-def notice_identity_mismatch(spark: SparkSession, source: Source) -> DataFrame:
+def notice_identity_mismatch(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The notices that match a contract but name another taxpayer.
 
     The text feed is matched on the contract alone, so a letter could carry such a stranger's name. Returns one row
     per contract and named root.
     """
-    return identity.notice_identity_mismatch(*read_tables(spark, source, "notices_ncor", "portfolio"))
+    return identity.notice_identity_mismatch(*read_tables(spark, source, "notices_ncor", "portfolio"), config)
 
 
 def mailing_preflight(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -80,3 +80,12 @@ def notice_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
     A letter may carry either name, so a low `similarity` deserves a look. Case, accents and spacing are ignored.
     """
     return identity.notice_name_agreement(*read_tables(spark, source, "notices_bpf", "notices_ncor"))
+
+
+def portfolio_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each column that decides eligibility has shifted since the snapshot before.
+
+    A recoded label or a rescaled balance changes the audience without any error. A `stability_index` above about
+    0.1 deserves a look, and so do `unseen_rows`, which have values that the earlier snapshot lacks.
+    """
+    return drift.portfolio_drift(read_table(spark, source, "portfolio"))

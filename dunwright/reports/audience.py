@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.functions.cohorts import cohort_name
+from dunwright.operators.contracts import ACCOUNT_KEY, open_contracts
 from dunwright.operators.delivery import has_tax_id, with_cohort
 from dunwright.operators.eligibility import on_snapshot, passing
 from dunwright.operators.keyed import lookup, union_all
 from dunwright.operators.numbering import number_by_class
 from dunwright.operators.selection import apply_account_caps, is_cleared
-from dunwright.operators.suppression import with_mailed_flag, without_mailed
+from dunwright.operators.suppression import without_mailed
 from dunwright.operators.timeline import pair_successive
 from dunwright.plans.campaign import Campaign
 from dunwright.session import materialize
@@ -24,8 +25,8 @@ FUNNEL_STAGES = ("snapshot", "eligible", "ranked", "notified", "under_caps", "au
 def audience_funnel(campaign: Campaign) -> DataFrame:
     """How many people each stage of the campaign keeps, and how many it loses."""
     tables, config = campaign.tables, campaign.config
-    candidates = materialize(campaign.candidates(), "candidates")
-    base = with_mailed_flag(campaign.chosen_debts(candidates), tables["sent_letters"])
+    candidates = materialize(campaign.candidates(flag_mailed=True), "candidates")
+    base = campaign.chosen_debts(candidates)
     selected = is_cleared() & has_tax_id() & ~F.col("mailed")
     people = F.count_distinct("person_root")
     counts = union_all(
@@ -49,9 +50,10 @@ def audience_funnel(campaign: Campaign) -> DataFrame:
 def person_outcomes(campaign: Campaign) -> DataFrame:
     """For every person of the snapshot, the step that left them out, or else their cohort."""
     tables, config = campaign.tables, campaign.config
-    candidates = materialize(campaign.candidates(), "candidates")
+    candidates = materialize(campaign.candidates(flag_mailed=True), "candidates")
     snapshot = on_snapshot(tables["portfolio"], config.portfolio_snapshot)
-    base = with_mailed_flag(campaign.chosen_debts(candidates), tables["sent_letters"])
+    base = campaign.chosen_debts(candidates)
+    under_contract = open_contracts(tables["contracts"], config).select(*ACCOUNT_KEY).distinct()
     after_ranking = (
         F.when(F.col("notified") == 0, "not_notified")
         .when(~is_cleared(), "over_interest_cap")
@@ -63,6 +65,7 @@ def person_outcomes(campaign: Campaign) -> DataFrame:
     stages = [
         (snapshot, F.lit("no_eligible_account")),
         (passing(snapshot, config), F.lit("no_active_contract")),
+        (lookup(campaign.holdings(), under_contract, ACCOUNT_KEY, "left_semi"), F.lit("no_customer")),
         (candidates, F.lit("joint_holder_preferred")),
         (apply_account_caps(candidates), F.lit("no_contact")),
         (with_cohort(base, F.lit(config.salt), config), after_ranking),
@@ -78,14 +81,15 @@ def person_outcomes(campaign: Campaign) -> DataFrame:
 def passed_over_contracts(campaign: Campaign) -> DataFrame:
     """The notified, unmailed accounts that get no letter only because their holder's largest debt failed."""
     sent_letters = campaign.tables["sent_letters"]
-    candidates = materialize(campaign.candidates(), "candidates")
+    candidates = materialize(campaign.candidates(flag_mailed=True), "candidates")
     reason = (
         F.when(F.col("notified") == 0, "not_notified")
         .when(F.col("vq_breach") == 1, "cap")
         .when(F.col("mailed"), "already_sent")
     )
     failed = (
-        with_mailed_flag(campaign.chosen_debts(candidates).where("npc_breach = 0"), sent_letters)
+        campaign.chosen_debts(candidates)
+        .where("npc_breach = 0")
         .select("person_root", F.col("account_no").alias("top_account_no"), reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

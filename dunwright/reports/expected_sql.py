@@ -33,6 +33,8 @@ PERSON_OUTCOMES = f"""
         WHEN notified = 1 THEN if(person_root < 0, 'no_tax_id', 'already_sent')
         WHEN person_root IN (SELECT person_root FROM after_account_caps) THEN 'no_contact'
         WHEN person_root IN (SELECT person_root FROM eligible) THEN 'joint_holder_preferred'
+        WHEN person_root IN (SELECT person_root FROM accounts JOIN open_contracts USING (account_no, product_code))
+            THEN 'no_customer'
         WHEN person_root IN (SELECT person_root FROM accounts) THEN 'no_active_contract'
         ELSE 'no_eligible_account' END AS outcome
     FROM (SELECT DISTINCT person_root FROM portfolio WHERE snapshot_day = 20260109 AND person_root IS NOT NULL)
@@ -175,13 +177,16 @@ ROLL_RATES = f"""
     FROM moves GROUP BY snapshot_day, band_from, band_to
 """
 
-ARREARS_VINTAGES = f"""
-    WITH {_MONTHLY_MOVES},
+ARREARS_VINTAGES = """
+    WITH monthly AS (
+        SELECT account_no, snapshot_day, max(days_overdue) AS days, max(book_balance) AS balance
+        FROM portfolio WHERE account_no IS NOT NULL AND abs(snapshot_day % 100) = 9 GROUP BY ALL
+    ),
     vintages AS (
         SELECT *, count(*) OVER (PARTITION BY vintage) AS size
         FROM (SELECT account_no, min(snapshot_day) AS vintage FROM monthly GROUP BY account_no)
     )
-    SELECT vintage, snapshot_day, count(*) AS accounts, count(*) FILTER (band = 'campaign') AS in_campaign_range,
+    SELECT vintage, snapshot_day, count(*) AS accounts, count(*) FILTER (days BETWEEN 90 AND 364) AS in_campaign_range,
         coalesce(sum(balance), 0) AS balance, count(*) / size AS remaining_share
     FROM monthly JOIN vintages USING (account_no) GROUP BY vintage, size, snapshot_day
 """
@@ -308,3 +313,47 @@ CAP_STATUS_PERIODS = f"""
     )
     GROUP BY account_no, breach, ended_on
 """
+
+ELIGIBLE_BY_LOCATION = f"""
+    {WITH_DEFAULT_RUN},
+    located AS (
+        SELECT DISTINCT ON (account_no) account_no, round(c.current_balance, 2) AS balance,
+            billing_state, billing_city, segment_code,
+            (SELECT count(*) FROM members m WHERE m.account_no = e.account_no AND treated = 1) AS treated,
+            (SELECT count(*) FROM members m WHERE m.account_no = e.account_no AND treated = 0) AS control
+        FROM eligible e JOIN contracts c ON account_no = {integer("contract_no")} // 10000
+            AND e.product_code = {integer("c.product_code")} AND e.customer_key = c.customer_key
+        WHERE snapshot_day = '20260115' AND in_litigation = 'N' AND writeoff_reason = '00'
+        ORDER BY balance DESC, billing_state, billing_city, segment_code
+    )
+    SELECT MAP {{0: 'segment', 1: 'city', 3: 'state', 7: 'total'}}[grouping(billing_state, billing_city, segment_code)]
+            AS grain,
+        billing_state, billing_city, segment_code, count(*) AS accounts, coalesce(sum(balance), 0) AS debt,
+        coalesce(sum(treated), 0)::BIGINT AS n_treatment, coalesce(sum(control), 0)::BIGINT AS n_control
+    FROM located GROUP BY ROLLUP (billing_state, billing_city, segment_code)
+"""
+
+LETTER_WITHDRAWALS = f"""
+    {WITH_DEFAULT_RUN},
+    mailed AS (SELECT DISTINCT account_no FROM members WHERE treated = 1),
+    arrears AS (SELECT account_no, snapshot_day::BIGINT AS day, block_code FROM portfolio WHERE day > 20260116),
+    masters AS (
+        SELECT {integer("contract_no")} // 10000 AS account_no, {integer("snapshot_day")} AS day, *
+        FROM contracts WHERE day > 20260116
+    ),
+    findings (account_no, day, reason, last) AS (
+        SELECT *, 'left_arrears', (SELECT max(day) FROM arrears)
+        FROM (FROM mailed, (SELECT DISTINCT day FROM arrears) EXCEPT SELECT account_no, day FROM arrears)
+        UNION ALL
+        SELECT account_no, day, 'blocked', (SELECT max(day) FROM arrears) FROM arrears GROUP BY 1, 2
+        HAVING count(*) = count_if(block_code IN ('H', 'T', 'C', 'Y'))
+        UNION ALL
+        SELECT account_no, day, 'litigation', (SELECT max(day) FROM masters) FROM masters GROUP BY 1, 2
+        HAVING count(*) = count_if(in_litigation = 'S')
+        UNION ALL
+        SELECT account_no, day, 'closed', (SELECT max(day) FROM masters) FROM masters GROUP BY 1, 2
+        HAVING count(*) = count_if(writeoff_reason <> '00')
+    )
+    SELECT account_no, reason, min(day) AS first_day, max(day) AS last_day, max(day) = max(last) AS still_holds
+    FROM findings SEMI JOIN mailed USING (account_no) GROUP BY ALL
+"""

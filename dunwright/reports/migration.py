@@ -32,8 +32,7 @@ def overdue_band(days: Column, config: CampaignConfig = DEFAULT) -> Column:
 
 
 def _monthly_rows(portfolio: DataFrame, day_of_month: int) -> DataFrame:
-    known = portfolio.where("account_no IS NOT NULL AND days_overdue IS NOT NULL")
-    return known.where(F.abs(F.col("snapshot_day") % 100) == day_of_month)
+    return portfolio.where(F.isnotnull("account_no") & (F.abs(F.col("snapshot_day") % 100) == day_of_month))
 
 
 def _moves(monthly: DataFrame, months: list[int | None], config: CampaignConfig) -> DataFrame:
@@ -54,7 +53,7 @@ def roll_rates(
     portfolio: DataFrame, config: CampaignConfig = DEFAULT, day_of_month: int = MONTHLY_SNAPSHOT_DAY
 ) -> DataFrame:
     """Per monthly snapshot and band, the share of accounts found in each band a month later."""
-    monthly = _monthly_rows(portfolio, day_of_month)
+    monthly = _monthly_rows(portfolio, day_of_month).dropna(subset="days_overdue")
     moves = _moves(monthly, calendar_of(monthly, "snapshot_day"), config)
     in_band = F.sum("accounts").over(Window.partitionBy("snapshot_day", "band_from"))
     return moves.withColumn("roll_rate", F.col("accounts") / in_band)
@@ -67,6 +66,7 @@ def arrears_vintages(
 
     An account's vintage is the first monthly snapshot that shows it, so the oldest vintage also holds all
     earlier debts. Comparing vintages at the same age tells whether new arrears are getting harder to collect.
+    An account whose days overdue are unknown is present all the same.
     """
     account_months = (
         _monthly_rows(portfolio, day_of_month)
@@ -94,7 +94,7 @@ def arrears_forecast(
     This is a Markov chain that nobody new enters. Spark counts the moves; only the four-by-four table of
     counts and the starting vector are collected.
     """
-    monthly = _monthly_rows(portfolio, day_of_month)
+    monthly = _monthly_rows(portfolio, day_of_month).dropna(subset="days_overdue")
     months = calendar_of(monthly, "snapshot_day")
     # An empty month after the last makes the same pass count the accounts that the forecast starts from.
     moves = _moves(monthly, [*months, None], config).withColumn("is_start", F.col("snapshot_day").isin(months[-1:]))

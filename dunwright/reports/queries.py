@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.operators.eligibility import from_snapshot
-from dunwright.plans import runs
+from dunwright.plans import mailing, runs
 from dunwright.plans.campaign import Campaign
-from dunwright.reports import audience, caps, contacts, migration, notices, portfolio
+from dunwright.reports import audience, caps, contacts, locations, migration, notices, portfolio, withdrawals
 from dunwright.session import scratch_folder
 from dunwright.sources.tables import Source, read_table, read_tables, tables_of
 
@@ -178,13 +178,13 @@ def notice_feed_overlap(spark: SparkSession, source: Source) -> DataFrame:
     return notices.feed_overlap(*read_tables(spark, source, "notices_bpf", "notices_ncor"))
 
 
-def cooldown_violations(spark: SparkSession, source: Source) -> DataFrame:
+def cooldown_violations(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
     """The letters that went out less than 30 days after another communication about their account.
 
     One row per such letter, with the notice or letter that it followed. The campaign only skips one month of one
     feed, so it does not rule these out.
     """
-    return notices.cooldown_violations(*read_tables(spark, source, "sent_letters", "notices_ncor"))
+    return notices.cooldown_violations(*read_tables(spark, source, "sent_letters", "notices_ncor"), config=config)
 
 
 def cap_status_as_of(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -203,3 +203,23 @@ def cap_status_periods(spark: SparkSession, source: Source, config: CampaignConf
     current one.
     """
     return caps.status_periods(read_table(spark, source, "cap_vq"), config)
+
+
+def eligible_by_location(spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The eligible accounts, their debt and the audience by billing state, city and segment, with subtotals.
+
+    An account counts once, where its largest contract is billed, so finer rows add up to coarser ones.
+    """
+    return locations.eligible_by_location(Campaign(tables_of(spark, source), config))
+
+
+def letter_withdrawals(
+    spark: SparkSession, source: Source, config: CampaignConfig = DEFAULT, cohorts: str | None = None
+) -> DataFrame:
+    """The mailed accounts that have since left arrears, been closed, gone to court or been blocked for contact.
+
+    One row per account and `reason`, with its first and last snapshot. Withdraw the notice where it `still_holds`.
+    """
+    tables = tables_of(spark, source)
+    mailed, config = mailing.stored_cohorts(tables, config, cohorts)
+    return withdrawals.letter_withdrawals(mailed, tables["portfolio"], tables["contracts"], config)

@@ -7,12 +7,13 @@ import pytest
 
 from dunwright import Campaign, StoredTable, Tables
 from dunwright.config import DEFAULT
+from dunwright.measurement.attribution import payment_attribution
 from dunwright.operators.delivery import VENDOR_LAYOUT
 from dunwright.operators.notices import went_out
 from dunwright.plans import expected_sql, mailing, queries, runs
 from dunwright.quality.numbers import UnreadableNumbers, offending_rows, require_readable_numbers
 from dunwright.session import materialize
-from tests.building import RUNS, frame, write_tables
+from tests.building import RUNS, frame, instant, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -85,6 +86,19 @@ def test_letters_that_were_sent_elsewhere_meanwhile_join_the_stored_list(spark,
     assert rows_of(merged) == [("1", date(2025, 10, 1), False), ("2", None, False)]
 
 
+def test_an_entry_keeps_the_earliest_date_that_any_merge_has_brought(spark, audience, output):
+    october, december = date(2025, 10, 1), date(2025, 12, 1)
+    for entries in ([("1", None), ("2", december)], [("1", december), ("2", october)], [("1", None)]):
+        mailing.record_mailing(audience.where("JA_RECEBEU = 0"), frame(spark, "sent_letters", entries), output)
+    assert rows_of(StoredTable(spark, output).read()) == [("1", december, False), ("2", october, False)]
+
+
+def test_a_mailing_is_recorded_under_the_date_of_its_export(spark, audience, messy, output):
+    mailing.export_cohorts(audience, f"{output}/cohorts", replace(DEFAULT, mailing_date=date(2026, 2, 16)))
+    merged = queries.sent_letters_merge(spark, messy, cohorts=f"{output}/cohorts")
+    assert rows_of(merged.where("added").select("sent_date").distinct()) == [(date(2026, 2, 16),)]
+
+
 def test_a_recorded_mailing_suppresses_the_next_run(spark, audience, messy, output):
     mailing.record_mailing(audience, Tables(spark, messy)["sent_letters"], output)
     tables = Tables(spark, messy, {"sent_letters": f"stored:{output}"})
@@ -126,6 +140,13 @@ def test_waves_continue_with_the_first_unfinished_run(spark, messy, output, stop
     assert_matches_sql(queries.campaign_waves(spark, messy, output=output), messy, expected_sql.CAMPAIGN_WAVES)
     assert first_wave.folders() == folders
 
+    letters = StoredTable(spark, f"{output}/suppression_list").read().where("run_id IS NOT NULL")
+    dates = dict(letters.select("run_id", "sent_date").collect())
+    assert (dates[1], dates[9]) == (date(2026, 1, 16), date(2026, 2, 16))
+    account, paid_at = int(letters.where("run_id = 9").first().document_no), instant("2026-02-20")
+    credited = payment_attribution(frame(spark, "payments", [(1, account, 5, None, paid_at, paid_at)]), letters)
+    assert rows_of(credited, "letter_date") == [(date(2026, 2, 16),)]
+
     squeezed_in = frame(spark, "campaign_runs", [*RUNS, (3, *RUNS[0][1:])])
     with pytest.raises(ValueError, match="Run 3 cannot be added"):
         runs.waves(Tables(spark, messy, {"campaign_runs": squeezed_in}), output)

@@ -54,7 +54,6 @@ STATEMENTS = {
     steps.feed_outside_cooldown: plans_sql.FEED_OUTSIDE_COOLDOWN,
     steps.feed_without_copies: plans_sql.FEED_WITHOUT_COPIES,
     steps.feed_keys_as_integers: plans_sql.FEED_KEYS_AS_INTEGERS,
-    steps.keys_as_text: plans_sql.KEYS_AS_TEXT,
     steps.bpf_matches: plans_sql.BPF_MATCHES,
     steps.ncor_matches: plans_sql.NCOR_MATCHES,
     steps.notified_flags: plans_sql.NOTIFIED_FLAGS,
@@ -110,8 +109,24 @@ STATEMENTS = {
     measurement.control_contamination: measurement_sql.CONTROL_CONTAMINATION,
     measurement.bucket_uniformity: measurement_sql.BUCKET_UNIFORMITY,
     measurement.payment_attribution: measurement_sql.PAYMENT_ATTRIBUTION,
+    plans.rule_change_impact: plans_sql.AUDIENCE_UNDER_WAIVERS,
+    loads.strict_typed_load: loads_sql.DELIVERY_VERDICTS,
+    quality.portfolio_drift: quality_sql.STABILITY_INDEXES,
+    reports.eligible_by_location: reports_sql.ELIGIBLE_BY_LOCATION,
+    reports.letter_withdrawals: reports_sql.LETTER_WITHDRAWALS,
 }
 
+# Queries that must refuse the messy tables.
+STRICT_STATEMENTS = {steps.strict_contract_keys: plans_sql.STRICT_CONTRACT_KEYS}
+
+
+@pytest.mark.parametrize("query", STRICT_STATEMENTS, ids=lambda query: query.__name__)
+def test_strict_query_gives_what_its_statement_says_or_stops(spark, sample, messy, empty, query):
+    for folder in (sample, empty):
+        assert_matches_sql(query(spark, folder), folder, STRICT_STATEMENTS[query])
+    with pytest.raises(Exception, match=r"Unreadable number in contracts\.\w+: '"):
+        query(spark, messy).collect()
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_gives_what_its_statement_says(spark, sample, messy, empty, query):

@@ -1,6 +1,7 @@
 """The loads keep their promises when they are repeated, stopped or fed in pieces."""
 
 import random
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -139,10 +140,11 @@ def test_small_batches_leave_a_large_table_unwritten(spark, output):
         table.upsert(batch(size, number), number)
     assert len(files.folders()) == 3
     assert rows_of(table.read().groupBy("value").count()) == [(0, 19_997), (1, 1), (2, 2)]
-    for number, size in enumerate([15_000, 1], start=3):
+    initial_load = files.folders()[0]
+    for number, size in enumerate([15_000, 1, 1, 1, 1, 1], start=3):
         table.upsert(batch(size, number), number)
-    assert len(files.folders()) == 1
-    assert rows_of(table.read().groupBy("value").count()) == [(0, 5000), (3, 14_999), (4, 1)]
+    assert files.folders()[:-1] == [initial_load]
+    assert rows_of(files.read().groupBy("value").count()) == [(0, 5000), (3, 14_999), (8, 1)]
 
 
 def test_merging_snapshots_one_by_one_gives_the_whole_history(spark, messy, output, stopped_before_commit):
@@ -171,3 +173,49 @@ def test_every_unreadable_value_is_quarantined_with_its_row(spark, tmp_path, out
     row = '{"customer_key":"K1","phone":null,"score":"7,5","ref_date":"soon"}'
     quarantined = rows_of(StoredTable(spark, output).read())
     assert quarantined == [("phones", "ref_date", "soon", row), ("phones", "score", "7,5", row)]
+
+
+def test_a_feed_load_parses_no_old_file_and_takes_up_a_passed_cooldown(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "november [1].txt").write_text(FEED)
+    queries.ncor_feed_load(spark, str(landing), output)
+    # The old file changes but keeps its size, so its new key would show if it were parsed again.
+    (landing / "november [1].txt").write_text(FEED.replace("70000", "11111"))
+    (landing / "december.txt").write_text("9;101;202510;;\n")
+    assert rows_of(queries.ncor_feed_load(spark, str(landing), output), "contract_id") == [(None,), (9,), (70000,)]
+    later = queries.ncor_feed_load(spark, str(landing), output, replace(DEFAULT, cooldown_month=202602))
+    assert rows_of(later, "contract_id") == [(None,), (8,), (9,), (70000,)]
+
+
+def test_a_daily_load_quarantines_rows_without_a_day(spark, tmp_path, output):
+    rows = [{"snapshot_day": day, "account_no": 1, "person_root": 1} for day in (1, 2, None)]
+    totals = queries.portfolio_snapshot_load(spark, write_tables(tmp_path / "in", {"portfolio": rows}), output, since=2)
+    assert rows_of(totals) == [(None, 1, 0, 1, 0, 0), (2, 1, 0, 0, 1, 0)]
+    assert rows_of(StoredTable(spark, f"{output}/quarantine").read(), "reason") == [("no_snapshot_day",)]
+
+
+def test_a_small_day_is_one_file_however_many_tasks_there_are(spark, sample, output, configure):
+    configure({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = queries.portfolio_snapshot_load(spark, sample, output).where("rows_loaded > 0").count()
+    assert len(StoredTable(spark, f"{output}/snapshots").read().inputFiles()) == days
+
+
+def test_a_delivery_is_stored_whole_or_not_at_all(spark, output, stopped_before_commit):
+    def load(day: str, *codes: str):
+        tables = Tables(spark, None, {"customers": frame(spark, "customers", [("K1", code, day) for code in codes])})
+        return queries.strict_typed_load(spark, tables, DEFAULT, output, ["customers", day])
+
+    def stored():
+        return rows_of(StoredTable(spark, f"{output}/customers").read(), "snapshot_day", "holder_code")
+
+    assert rows_of(load("007", " 01", "1", None)) == [("customers", "007", 3, 0, "loaded", 3, 2)]
+    load("a/b c", "2")
+    before = stored()
+    with pytest.raises(UnreadableNumbers, match="customers.holder_code in 1 rows, such as 'X'"):
+        load("007", "3", "X")
+    with stopped_before_commit("customers"):
+        load("007", "3")
+    assert stored() == before
+    load("007", "3")
+    assert stored() == [("007", 3), ("a/b c", 2)]

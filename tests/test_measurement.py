@@ -18,6 +18,7 @@ from dunwright.plans.queries import export_cohorts
 from dunwright.session import small_table
 from tests.building import frame, instant
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.test_campaign_rules import Case
 
 
 @pytest.fixture(scope="module")
@@ -46,17 +47,28 @@ def test_an_export_must_exist_and_should_be_measured_from_its_own_mailing(spark,
     assert "a mailing on 2026-01-16, not 2026-02-16" in caplog.text
 
 
-def test_an_effect_of_the_detectable_size_is_found_four_times_in_five(spark):
-    members = spark.range(4000).toDF("account_no")
-    ledger = [(n, n, 5, None, instant("2026-01-15"), instant("2026-01-15")) for n in range(0, 4000, 2)]
-    sized = experiment_power(members, frame(spark, "payments", ledger), treated_percents=[20])
-    plan = sized.where("metric = 'paid'").first()
-
+@pytest.mark.parametrize("metric", ["paid", "recovered"])
+def test_an_effect_of_the_detectable_size_is_found_four_times_in_five(spark, metric):
     chance = np.random.default_rng(0)
-    treated = chance.binomial(800, plan.baseline + plan.detectable_uplift, 20_000) / 800
-    control = chance.binomial(3200, plan.baseline, 20_000) / 3200
-    errors = np.sqrt(treated * (1 - treated) / 800 + control * (1 - control) / 3200)
-    assert np.mean(treated - control > 1.96 * errors) == pytest.approx(0.8, abs=0.02)
+
+    def amounts(*shape: int) -> np.ndarray:
+        """What debts bring in a period: mostly nothing or an instalment, but now and then a settlement."""
+        return chance.choice([0, 500, 60_000], shape, p=[0.6, 0.3, 0.1])
+
+    # Today's members have not settled, so only the debts of an earlier snapshot show how results vary.
+    usual = Case().rows["portfolio"][0] | {"snapshot_day": 20251109}
+    portfolio = frame(spark, "portfolio", [usual | {"person_root": n, "account_no": n} for n in range(20_000)])
+    paid_at, too_late = instant("2025-12-15"), instant("2026-01-16")
+    ledger = [(n, n, int(amount), None, paid_at, paid_at) for n, amount in enumerate(amounts(20_000)) if amount]
+    ledger += [(-1, 0, 10**9, None, too_late, too_late), (-2, 0, 10**9, None, paid_at, too_late)]
+    members = spark.range(-4000, 0).toDF("account_no")
+    sized = experiment_power(members, portfolio, frame(spark, "payments", ledger), treated_percents=[20])
+    uplift = sized.where(f"metric = '{metric}'").first().detectable_uplift
+
+    results = amounts(3000, 4000) if metric == "recovered" else amounts(3000, 4000) > 0
+    treated, control = results[:, :800] + uplift, results[:, 800:]
+    errors = np.sqrt(treated.var(axis=1) / 800 + control.var(axis=1) / 3200)
+    assert np.mean(treated.mean(axis=1) - control.mean(axis=1) > 1.96 * errors) == pytest.approx(0.8, abs=0.02)
 
 
 def test_every_holder_of_a_settled_account_has_left_arrears(spark):
