@@ -66,7 +66,8 @@ class RepeatedLines:
     def documents(self) -> DataFrame:
         """The rows with all their columns and the later copies deleted, without those that lose every line."""
         emptied = (F.size("removed") > 0) & (F.btrim(F.col("row")[self._text_column], F.lit(MARGIN + "\n")) == "")
-        return self._edited.where(~emptied).select("row.*")
+        # A filter would be pushed below the edit, which would then be computed twice.
+        return self._edited.select(F.inline(F.when(~emptied, F.array("row"))))
 
     def report(self) -> DataFrame:
         """Every row's id and remaining text, and the `removed` spans of its lines, which count from 0."""

@@ -13,6 +13,9 @@ from dunwright.llm.arrays import HASH_BASE, bounds_of, code_points, powers, scra
 
 BLANK = ord(" ")
 
+# A worker keeps the hash weights for layouts of up to this many characters.
+USUAL_LENGTH = 1 << 21
+
 
 class Words:
     """The runs of letters and combining marks in some texts.
@@ -31,7 +34,7 @@ class Words:
         self.text_starts = bounds_of([len(string) + 1 for string in strings]) + 1
         self.bounds = self.starts.searchsorted(self.text_starts)
 
-        rising, self._falling = _hash_weights(len(folded).bit_length())
+        rising, self._falling = _usual_weights() if len(folded) <= USUAL_LENGTH else _hash_weights(len(folded))
         self._sums = np.zeros(len(folded) + 1, np.uint64)
         np.multiply(folded, rising[: len(folded)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)
@@ -41,9 +44,13 @@ class Words:
         return scrambled((self._sums[ends] - self._sums[starts]) * self._falling[starts])
 
 
-@functools.lru_cache(maxsize=2)
-def _hash_weights(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return powers(HASH_BASE, 1 << bits), powers(pow(HASH_BASE, -1, 1 << 64), 1 << bits)
+def _hash_weights(length: int) -> tuple[np.ndarray, np.ndarray]:
+    return powers(HASH_BASE, length), powers(pow(HASH_BASE, -1, 1 << 64), length)
+
+
+@functools.cache
+def _usual_weights() -> tuple[np.ndarray, np.ndarray]:
+    return _hash_weights(USUAL_LENGTH)
 
 
 @functools.cache
