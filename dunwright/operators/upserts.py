@@ -31,8 +31,8 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         order: Sequence[SortTerm] = (),
     ):
-        super().__init__(spark, path)
-        self.create(schema, keys, order)
+        super().__init__(spark, path, keys=keys, order=order)
+        self.create(schema)
 
     def upsert(self, rows: DataFrame, progress: Any = None) -> None:
         """Apply a batch. Applying it again changes nothing."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dunwright.config import DEFAULT, CampaignConfig
 from dunwright.functions.cohorts import TREATMENT, cohort_name
 from dunwright.functions.ordering import ascending
-from dunwright.operators.upserts import KeyedTable, append_new
+from dunwright.operators.upserts import append_new
 from dunwright.plans.campaign import Campaign
 from dunwright.session import scratch_folder
 from dunwright.sources.formats import FileFormat, delimited_text
@@ -21,8 +21,6 @@ from dunwright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-LIST_SCHEMA = "document_no string, sent_date date, added boolean"
-
 
 def cohort_files(spark: SparkSession, path: str) -> StoredTable:
     """An exported audience: a `cohort=treatment` folder for the vendor and a `cohort=control` folder to keep."""
@@ -76,7 +74,7 @@ def record_mailing(
     The list first takes up what `sent_letters` has and it lacks. Every entry keeps the earliest date that it has
     ever been given, so recording a mailing again changes nothing. `added` marks the entries of this mailing.
     """
-    stored = KeyedTable(audience.sparkSession, path, LIST_SCHEMA, ["document_no"], [ascending("sent_date")])
+    stored = StoredTable(audience.sparkSession, path, keys=["document_no"], order=[ascending("sent_date")])
     given = sent_letters.where("document_no IS NOT NULL").groupBy("document_no")
     mailed = audience.where("JA_RECEBEU = 1").select(
         F.col("DOCUMENTO_DE_ORIGEM").cast("string").alias("document_no"),

@@ -67,22 +67,31 @@ def _commit_file(number: int) -> str:
 
 
 class StoredTable:
-    """A table of files that changes in atomic steps, optionally divided by one column."""
+    """A table of files that changes in atomic steps, optionally divided by one column.
+
+    `keys` and `order` are recorded with the table's first commit. Of rows with equal keys, the order picks one.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: FileFormat = PARQUET,
+        keys: Sequence[str] = (),
+        order: Sequence[SortTerm] = (),
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._partition_by = partition_by
         self._format = file_format
-        self._known = _Commit()
+        self._known = _Commit(keys=keys, order=order)
 
-    def create(self, schema: StructType | str, keys: Sequence[str] = (), order: Sequence[SortTerm] = ()) -> StoredTable:
-        """Start the table without rows, unless it exists already. Of rows with equal `keys`, `order` picks one."""
+    def create(self, schema: StructType | str) -> StoredTable:
+        """Start the table without rows, unless it exists already."""
         if not self.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Commit(1, fields.jsonValue(), keys=keys, order=order))
+            self._publish(replace(self._known, number=1, schema=fields.jsonValue()))
         return self
 
     def exists(self) -> bool:
