@@ -13,13 +13,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dunwright.llm.arrays import binary_items, bounds_of, code_points, flat_bytes, ranges
 from dunwright.llm.piece_model import NO_PIECE, MergeScores, PieceTable, UnigramScores, viterbi
-from dunwright.llm.tasks import Columns, per_row, whole_text
+from dunwright.llm.tasks import Columns, chunks, per_row, per_task, whole_text
 from dunwright.llm.tokenizing import ENCODING_CHUNK_BYTES, TOKEN_ID, Vocabulary, WordwiseEncoder
 
 # What stands for a space in a piece.
@@ -58,6 +58,28 @@ def decode_pieces(ids: Column | str, model: Vocabulary) -> Column:
     return per_row(decode, "text string", F.coalesce(ids, F.lit(b"")), budget=ENCODING_CHUNK_BYTES)["text"]
 
 
+def encode_and_verify(
+    docs: DataFrame, model: Vocabulary, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Every row's `doc_id`, its `ids` as `encode_pieces` gives them, and whether they survive a `round_trip`.
+
+    Both directions run in one worker, chunk by chunk, which takes far less memory than chaining the two columns.
+    Each row is treated alone, whatever its id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            codec = codec_for(shared.value)
+            for part in chunks(batch["text"], ENCODING_CHUNK_BYTES):
+                ids, bounds = codec.encode(batch["text"][part])
+                same = list(map(str.__eq__, codec.decode(ids, bounds), batch["text"][part].to_pylist()))
+                yield {"doc_id": batch["doc_id"][part], "ids": binary_items(ids, bounds), "round_trip": same}
+
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
+    return per_task(rows, verify, "doc_id long, ids binary, round_trip boolean")
+
+
 @functools.lru_cache(maxsize=1)
 def codec_for(model: Vocabulary) -> PieceCodec:
     """This worker's codec for a model."""

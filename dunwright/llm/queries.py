@@ -14,10 +14,9 @@ from dunwright.llm.extraction import fit_extractor
 from dunwright.llm.language import LanguageFilter, fit_language_filter
 from dunwright.llm.line_dedup import RepeatedLines
 from dunwright.llm.packing import pack_documents
-from dunwright.llm.pieces import decode_pieces, encode_pieces
+from dunwright.llm.pieces import encode_and_verify
 from dunwright.llm.quality import fit_quality
 from dunwright.llm.simhash import NearDuplicates
-from dunwright.llm.tasks import whole_text
 from dunwright.llm.token_files import read_token_files, write_token_files
 from dunwright.llm.tokenizing import TOKEN_ID, Vocabulary
 from dunwright.llm.toxicity import ToxicityModel, fit_toxicity
@@ -115,13 +114,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, their checksum, and whether they decode to its text."""
     model = Vocabulary.read(spark, PIECE_MODEL, tokenizer_dir)
-    docs = corpus_table(spark, folder)
-    encoded = docs.select("doc_id", F.md5(whole_text("text")).alias("md5"), encode_pieces("text", model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.expr(f"octet_length(ids) div {TOKEN_ID.itemsize}").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"),
-        (F.md5(decode_pieces("ids", model)) == F.col("md5")).alias("round_trip"),
+    return encode_and_verify(corpus_table(spark, folder), model).selectExpr(
+        "doc_id", f"octet_length(ids) div {TOKEN_ID.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32", "round_trip"
     )
 
 

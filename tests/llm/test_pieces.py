@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from dunwright.llm import queries
 from dunwright.llm.arrays import bounds_of
-from dunwright.llm.pieces import BPE, UNIGRAM, PieceCodec, decode_pieces, encode_pieces
+from dunwright.llm.pieces import BPE, UNIGRAM, PieceCodec, decode_pieces, encode_and_verify, encode_pieces
 from dunwright.llm.tokenizing import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, as_ids, documents, prose, with_clashing_columns
 
@@ -74,6 +74,13 @@ def test_odd_and_long_texts_survive_a_round_trip(spark, model):
     assert docs.limit(0).collect() == []
 
 
+def test_a_text_that_the_model_changes_fails_its_round_trip(spark, model):
+    docs = with_clashing_columns(documents(spark, [None, "a b", "a b", "a▁b"], [None, 1, 1, 2]))
+    found = encode_and_verify(docs, model).collect()
+    assert [(row.doc_id, row.round_trip) for row in found] == [(None, True), (1, True), (1, True), (2, False)]
+    assert found[1].ids == found[3].ids and encode_and_verify(docs.limit(0), model).collect() == []
+
+
 def test_the_job_gives_the_library_ids(spark, sample, model):
     library, expected = SentencePieceProcessor(model_proto=model.content), []
     for row in queries.corpus_table(spark, sample).collect():
