@@ -13,13 +13,14 @@ import sys
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from dunwright.llm.arrays import binary_items, bounds_of, flat_bytes
+from dunwright.llm.arrays import binary_items, bounds_of, flat_bytes, ranges
 from dunwright.sources.files import Folder
 
 TOKEN_ID = np.dtype("<u4")
@@ -31,6 +32,9 @@ ENCODING_CHUNK_BYTES = 4 << 20
 CACHE_BYTES = 160 << 20
 ENTRY_BYTES = 130
 
+# A call to the library costs more than a word does, so it gets this many words, or texts, at once.
+PER_CALL = 256
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -78,7 +82,7 @@ class WordwiseEncoder:
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._forget_newest()
         found = list(map(self._known.get, words))
         if missing := [place for place, ids in enumerate(found) if ids is None]:
             encoded = binary_items(*self._encode_words([words[place].decode() for place in missing]))
@@ -87,6 +91,12 @@ class WordwiseEncoder:
                 self._known_bytes += ENTRY_BYTES + len(words[place]) + len(ids)
         return pa.array(found, pa.large_binary())
 
+    def _forget_newest(self) -> None:
+        """Free a quarter of the room. Frequent words turn up early, so the newest are the least likely to return."""
+        while self._known_bytes > 0.75 * CACHE_BYTES:
+            word, ids = self._known.popitem()
+            self._known_bytes -= ENTRY_BYTES + len(word) + len(ids)
+
 
 def _as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -106,16 +116,37 @@ def encoder_for(vocabulary: Vocabulary) -> WordwiseEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        groups = (words[first : first + 256] for first in range(0, len(words), 256))
-        ids = [one.ids for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids)))
+    by_word = WordwiseEncoder(functools.partial(_encode_joined, tokenizer), _word_ends())
+    whole = WordwiseEncoder(functools.partial(_encode_apart, tokenizer), np.zeros((256, 256), bool))
+    marks = string.punctuation + " \n"
+    trial = pa.array(["".join(f"It{mark}s 10{mark} e{mark}{mark}g\n\n  Né{mark}\t" for mark in marks)])
+    return by_word if np.array_equal(by_word.encode(trial)[0], whole.encode(trial)[0]) else whole
+
+
+def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    groups = (texts[first : first + PER_CALL] for first in range(0, len(texts), PER_CALL))
+    ids = [one.ids for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids)))
 
-    by_word = WordwiseEncoder(encode_words, _word_ends())
-    trial = "".join(f"It{mark}s 10{mark} e{mark}{mark}g\n\n  Né{mark}\t" for mark in string.punctuation + " \n")
-    if np.array_equal(by_word.encode(pa.array([trial]))[0], encode_words([trial])[0]):
-        return by_word
-    return WordwiseEncoder(encode_words, np.zeros((256, 256), bool))
+
+def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_encode_apart`, but words that start with a blank and end without one are strung together.
+
+    They meet at cuts of `_word_ends`, so each keeps its ids, and the tokens' offsets tell whose they are.
+    """
+    can_join = np.array([word[0] in " \n" and word[-1].isalnum() for word in words])
+    joined, apart = np.flatnonzero(can_join), np.flatnonzero(~can_join)
+    apart_ids, apart_bounds = _encode_apart(tokenizer, [words[place] for place in apart])
+    ids, sizes = [apart_ids], [np.diff(apart_bounds)]
+    for first in range(0, len(joined), PER_CALL):
+        group = [words[place] for place in joined[first : first + PER_CALL].tolist()]
+        encoding = tokenizer.encode("".join(group), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        ids.append(np.array(encoding.ids, TOKEN_ID))
+        sizes.append(np.diff(token_starts.searchsorted(bounds_of(list(map(len, group))))))
+
+    sizes, in_order = np.concatenate(sizes), np.argsort(np.concatenate([apart, joined]))
+    return np.concatenate(ids)[ranges(bounds_of(sizes)[in_order], sizes[in_order])], bounds_of(sizes[in_order])
 
 
 def _word_ends() -> np.ndarray:
