@@ -13,10 +13,10 @@ import numpy as np
 from dunwright.llm.arrays import bounds_of
 
 # What a node's tag and attributes suggest, one bit each. Furniture is whatever surrounds an article.
-FURNITURE_TAG, FURNITURE_NAME, HEADER, ARTICLE, MAIN, CONTENT_NAME, HEADLINE, HEADING, PROSE, LIST, MARKED = (
-    1 << bit for bit in range(11)
+FURNITURE_TAG, FURNITURE_NAME, FORM, HEADER, ARTICLE, MAIN, CONTENT_NAME, HEADLINE, HEADING, PROSE, LIST, MARKED = (
+    1 << bit for bit in range(12)
 )
-FURNITURE = FURNITURE_TAG | FURNITURE_NAME
+FURNITURE = FURNITURE_TAG | FURNITURE_NAME | FORM
 
 # The attribute that marks the main text in a training page. No feature depends on it.
 MARK = "data-main-text"
@@ -29,13 +29,16 @@ def _each(names: str, cue: int) -> dict[str, int]:
 # The elements that start a block, with their cues. Custom elements do so too; all others are inline.
 BLOCKS = (
     _each("address body center details div fieldset figure hgroup hr legend section summary", 0)
-    | _each("aside dialog footer form menu nav search", FURNITURE_TAG)
+    | _each("aside dialog footer menu nav search", FURNITURE_TAG)
     | _each("caption dd dl dt li ol table tbody td tfoot th thead tr ul", LIST)
     | _each("blockquote figcaption p pre", PROSE)
     | _each("h2 h3 h4 h5 h6", HEADING)
-    | {"h1": HEADLINE, "header": HEADER, "article": ARTICLE, "main": MAIN}
+    | {"h1": HEADLINE, "form": FORM, "header": HEADER, "article": ARTICLE, "main": MAIN}
 )
 
+# Inline elements that count as a block where they stand between blocks and are named like furniture.
+INLINE_BOXES = frozenset({"ins", "small", "span"})
+
 # Words that are customary in class names, ids and roles.
 NAME_CUES = (
     _each("article body content entry main post prose story text", CONTENT_NAME)
@@ -50,6 +53,8 @@ NAME_CUES = (
 )
 NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Names are often run together with a word for a place or a container, as in "topnav" or "commentlist".
+NAME_AFFIXES = re.compile("^(top|bottom|left|right|side|sub|main|site|page)|(bar|box|list|area|block|slot|wrap(per)?)$")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is never text of the page.
@@ -93,7 +98,10 @@ class Blocks:
 
 @functools.lru_cache(maxsize=10_000)
 def _name_cues(names: str) -> int:
-    return functools.reduce(int.__or__, (NAME_CUES.get(word.lower(), 0) for word in NAME_WORD.findall(names)), 0)
+    cues = 0
+    for word in map(str.lower, NAME_WORD.findall(names)):
+        cues |= NAME_CUES.get(word) or NAME_CUES.get(NAME_AFFIXES.sub("", word), 0)
+    return cues
 
 
 def _attribute_cues(attributes: list[tuple[str, str | None]]) -> int:
@@ -142,8 +150,9 @@ class _PageReader(HTMLParser):
             self._end_run()
             if tag != "hr":
                 cues = (BLOCKS[tag] if tag in BLOCKS else _name_cues(tag)) | _attribute_cues(attributes)
-                self._open.append((tag, self._add_node(cues)))
-                self._open_tags[tag] += 1
+                self._start_block(tag, cues)
+        elif tag in INLINE_BOXES and self._is_between_blocks() and _attribute_cues(attributes) & FURNITURE:
+            self._start_block(tag, FURNITURE_NAME)
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
         elif tag == "br":
@@ -156,7 +165,7 @@ class _PageReader(HTMLParser):
             if tag == self._unseen[0]:
                 self._unseen.pop()
             # A landmark's end also ends a control that was left open inside it.
-            elif self._open_tags[tag] and BLOCKS.get(tag, 0) & (FURNITURE_TAG | HEADER | ARTICLE | MAIN):
+            elif self._open_tags[tag] and BLOCKS.get(tag, 0) & (FURNITURE | HEADER | ARTICLE | MAIN):
                 self._unseen.clear()
                 self.handle_endtag(tag)
         elif tag == "a":
@@ -172,6 +181,14 @@ class _PageReader(HTMLParser):
             if self._in_link:
                 self._link_chars += len(data.strip())
 
+    def _is_between_blocks(self) -> bool:
+        in_text_block = BLOCKS.get(self._open[-1][0], 0) & (PROSE | HEADING | HEADLINE)
+        return not in_text_block and not any(map(str.strip, self._run))
+
+    def _start_block(self, tag: str, cues: int) -> None:
+        self._open.append((tag, self._add_node(cues)))
+        self._open_tags[tag] += 1
+
     def _add_node(self, cues: int) -> int:
         node, parent = len(self._nodes), self._open[-1][1]
         _, depth, _, inherited, _, _ = self._nodes[parent]

@@ -49,6 +49,7 @@ FEATURES = {
     "in_furniture": -1,
     "in_header": 0,
     "in_article": 1,
+    "in_titled_article": 1,
     "in_main": 1,
     "in_content": 1,
     "depth_in_core": 0,
@@ -123,18 +124,21 @@ def describe(blocks: Blocks) -> np.ndarray:
     headline = (blocks.cues & dom.HEADLINE != 0) & ~in_furniture
     headlines_before, chars_before = bounds_of(headline)[1:], bounds_of(blocks.chars)[:-1]
 
-    # The core has the most clear text directly under it. The story is the lowest block above that with a headline.
-    core = _best_of_page(blocks, np.bincount(parent, own_clear, len(blocks)))
+    # The core has the most clear text directly under it, within an article that has a headline if there is one.
+    # The story is the lowest block around the core that has a headline.
+    titled_article = (blocks.cues & dom.ARTICLE != 0) & (total(headline) > 0)
+    may_be_core = _under(blocks, titled_article) | (total(titled_article)[root] == 0)
+    core = _best_of_page(blocks, np.bincount(parent, own_clear, len(blocks)) * may_be_core)
     holds_core = _within(blocks, core, np.arange(len(blocks)))
     story = _best_of_page(blocks, (holds_core & (total(headline) > 0)) * blocks.depth)
 
     def has(cue: int) -> np.ndarray:
         return blocks.cues & cue != 0
 
-    def inside(cue: int) -> np.ndarray:
-        """1 at, above or below such an element, -1 beside one, and 0 on a page that has none outside furniture."""
-        holds = total(has(cue) & ~in_furniture & (clear > 0)) > 0
-        return np.where(holds | (blocks.inherited & cue != 0), 1, -1) * holds[root]
+    def inside(elements: np.ndarray) -> np.ndarray:
+        """1 at, above or below such an element, -1 beside one, and 0 on a page that has none with clear text."""
+        holds = total(elements & (clear > 0)) > 0
+        return np.where(holds | _under(blocks, elements), 1, -1) * holds[root]
 
     features = {
         "is_furniture": has(dom.FURNITURE),
@@ -153,9 +157,10 @@ def describe(blocks: Blocks) -> np.ndarray:
         "depth": blocks.depth,
         "in_furniture": in_furniture,
         "in_header": _under(blocks, has(dom.HEADER) & ~holds_core),
-        "in_article": inside(dom.ARTICLE),
-        "in_main": inside(dom.MAIN),
-        "in_content": inside(dom.CONTENT_NAME),
+        "in_article": inside(has(dom.ARTICLE)),
+        "in_titled_article": inside(titled_article),
+        "in_main": inside(has(dom.MAIN)),
+        "in_content": inside(has(dom.CONTENT_NAME)),
         "depth_in_core": _depth_under(blocks, core),
         "depth_in_story": _depth_under(blocks, story),
         "siblings": np.bincount(parent, minlength=len(blocks))[parent],
@@ -195,8 +200,8 @@ def _in_furniture(blocks: Blocks) -> np.ndarray:
     """Which nodes lie in furniture. What holds the headline and a good part of the page only sounds like it."""
     chars, headlines = blocks.subtree_sums(blocks.chars), blocks.subtree_sums(blocks.cues & dom.HEADLINE != 0)
     share = _ratio(chars, chars[blocks.root])
-    is_wrapper = np.where(headlines > 0, share > 0.2, (share == 1) & (blocks.cues & dom.FURNITURE_TAG == 0))
-    return _under(blocks, (blocks.cues & dom.FURNITURE != 0) & ~is_wrapper)
+    is_wrapper = np.where(headlines > 0, share > 0.2, (share == 1) & (blocks.cues & dom.FORM == 0))
+    return _under(blocks, blocks.cues & np.where(is_wrapper, dom.FURNITURE_TAG, dom.FURNITURE) != 0)
 
 
 def fit_extractor(
@@ -239,5 +244,7 @@ def _examples(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
         unlabelled = blocks.subtree_sums(is_main)[blocks.root] == 0
         is_main |= unlabelled & has_text & allowed & (blocks.inherited & cue != 0)
     labels = blocks.subtree_sums(is_main) > 0
-    usable = labels[blocks.root] & (blocks.subtree_sums(has_text) > 0)
+    # A mark on an empty element says that the page has no main text.
+    is_labelled = labels | (blocks.subtree_sums(blocks.cues & dom.MARKED) > 0)
+    usable = is_labelled[blocks.root] & (blocks.subtree_sums(has_text) > 0)
     return describe(blocks)[usable], labels[usable].astype(np.int32)

@@ -2,7 +2,8 @@
 
 A crawl's own markup labels only the pages that use `<article>` or `<main>`, which are the easy ones. These pages
 add what those cannot teach: layouts without such tags or telling names, furniture inside an article, comments
-that are longer than it, and wrappers with misleading names. Their words are filler, as only lengths matter.
+that are longer than it, wrappers with misleading names, and pages without an article. Their words are filler, as
+only lengths matter.
 """
 
 from __future__ import annotations
@@ -139,7 +140,7 @@ class _Composer:
         return self._box(self._maybe(0.9, headline) + body + after, "post article story content item", tag)
 
     def page(self) -> str:
-        middle = self._article()
+        middle = f"<article {MARK}></article>" if self._chance(0.05) else self._article()
         if self._chance(0.05):
             return middle
         middle = self._maybe(0.2, self._advert()) + middle + self._maybe(0.3, self._related())

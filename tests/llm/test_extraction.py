@@ -31,6 +31,10 @@ LAYOUTS = {
     f"<h2>Part two</h2><p>{TWO}<form><p>{NOISE}<input></form><p>Short.<footer>{NOISE}</footer>{COMMENTS}</article>",
     "misleading wrappers": f"<body class='no-sidebar'><form><nav>{LINKS}</nav><div class='has-comments'>"
     f"<div class='content'>{STORY}</div></div><footer>{NOISE}</footer></form>",
+    "unnamed comments": f"<article>{STORY}</article><section><div><p>{ONE * 3}</p></div><div><p>{TWO}</p></div>",
+    "headline in a sidebar": f"<article>{STORY}</article><aside><h1>More</h1><p>{ONE * 3}</p></aside>",
+    "inline and joined names": f"<div id='maincontent'>{STORY}<span class='ad'>{NOISE}</span>"
+    f"<div class='adbox'>{NOISE}</div><div id='commentlist'><p>{ONE}</p></div></div>",
     "bare": STORY,
 }
 
@@ -45,6 +49,11 @@ def test_the_article_is_found_in_any_layout(extractor, layout):
     assert extractor.extract([LAYOUTS[layout]]) == [f"The title\n{ONE}\nPart two\n{TWO}\nShort."]
 
 
+def test_a_page_with_an_empty_article_has_no_text(extractor):
+    page = f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div><article><h1></h1></article><footer>{NOISE}</footer>"
+    assert extractor.extract([page]) == [""]
+
+
 def test_blocks_are_decoded_and_tidied():
     page = (
         "<title>No</title><style>p{}</style><script>x='</p>'</script><!-- no --><![if no]>"
