@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import io
+import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +88,12 @@ def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray]
     return totals
 
 
+def task_files(folder: str) -> fs.FileSystem:
+    """A shared folder, given by its full Hadoop address, as a file system that code in a task can use."""
+    files, path = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
+    return fs.SubTreeFileSystem(path, files)
+
+
 def _prepare(fields: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     _supply_library(SparkSession.active())
     schema = StructType.fromDDL(fields)

@@ -13,23 +13,20 @@ the escaped ids (32 bits), and a byte per document that is 1 if its id is null.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunwright.llm import simple8b
 from dunwright.llm.arrays import binary_items, bounds_of, slices_within
 from dunwright.llm.frames import with_partition_start
-from dunwright.llm.tasks import Columns, chunks, per_task, whole_text
+from dunwright.llm.tasks import Columns, chunks, per_task, task_files, whole_text
 from dunwright.llm.tokenizing import ENCODING_CHUNK_BYTES, Vocabulary, encoder_for
 from dunwright.session import shuffle_tasks
 from dunwright.sources.files import Folder
@@ -99,11 +96,11 @@ def write_token_files(
                 yield batch["partition"][0].as_py(), batch["doc_id"][part].to_pylist(), np.diff(bounds), ids
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        (files, path), attempt, start = _open_shards(root), uuid.uuid4().hex[:12], 0
-        files.create_dir(path)
+        files, attempt, start = task_files(root), uuid.uuid4().hex[:12], 0
+        files.create_dir("shards")
         for number, (partition, shard) in enumerate(_gather_shards(tokenized(batches), shard_tokens)):
             name, n_tokens = f"{partition:07d}-{number:05d}-{attempt}.s8b", int(shard.lengths.sum())
-            with files.open_output_stream(f"{path}/{name}") as stream:
+            with files.open_output_stream(f"shards/{name}") as stream:
                 shard.write(stream)
             yield {
                 "partition": [partition],
@@ -144,9 +141,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     root = Folder(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, path = _open_shards(root)
+        files = task_files(root)
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            with files.open_input_file(f"{path}/{listed['shard']}") as stream:
+            with files.open_input_file(f"shards/{listed['shard']}") as stream:
                 shard = Shard.parse(stream.read())
             bounds = bounds_of(shard.lengths)
             for part in slices_within(shard.lengths, DECODED_AT_ONCE):
@@ -161,8 +158,3 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest, _ = with_partition_start(spark.read.schema(MANIFEST).parquet(f"{root}/manifest"), F.sum("n_tokens"))
     shards = manifest.selectExpr("shard", "partition_start + start_in_partition AS start")
     return per_task(shards.repartitionByRange(shuffle_tasks(spark), "start"), read, DOCUMENT)
-
-
-def _open_shards(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop address, and the path of the shards in it."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", f"{root}/shards"), safe=":/@"))
