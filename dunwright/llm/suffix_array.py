@@ -41,9 +41,10 @@ def suffix_array(sequences: DataFrame) -> tuple[DataFrame, int]:
     apart (Manber and Myers, 1993). Appending leaves finished names comparable, so a sequence drops out as soon as
     its last tie is broken. Equal suffixes stand in the order of their sequences.
     """
-    suffixes = sequences.selectExpr(
+    # `tied` is set first, or each suffix would be handed a copy of its whole sequence to compute it from.
+    suffixes = sequences.withColumn("tied", F.size("symbols") > FIRST_SPAN).selectExpr(
         "sequence",
-        f"size(symbols) > {FIRST_SPAN} AS tied",
+        "tied",
         f"""inline(transform(symbols, (symbol, at) -> struct(
             at AS offset,
             size(symbols) - at AS length,
