@@ -25,11 +25,6 @@ def date_of_day(day: Column) -> Column:
     return date_in_month(divide_whole(day, 100), day % 100)
 
 
-def month_of(day: Column) -> Column:
-    """The yyyyMM month of a date."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -42,6 +42,13 @@ def test_settings_are_converted_and_checked():
         CampaignConfig(min_days_overdue=400)
 
 
+def test_mailing_dates_and_scenarios_are_parsed(tmp_path):
+    (tmp_path / "trials.toml").write_text("[younger]\nmin_days_overdue = 60")
+    waves = build_parser().parse_args(["campaign-waves", "--mailing-dates", "2=2026-02-20"])
+    trial = build_parser().parse_args(["rule-change-impact", "--scenarios", str(tmp_path / "trials.toml")])
+    assert (waves.mailing_dates, trial.scenarios) == ([(2, date(2026, 2, 20))], {"younger": {"min_days_overdue": 60}})
+
+
 def test_options_select_the_run(spark, messy, output):
     run = "--portfolio-snapshot 20260209 --master-snapshot 20260215 --cooldown-month 202601 --notices-since 202504"
     config = ["--config", str(REPOSITORY / "campaign.example.toml"), "--salt", "campaign_b", *run.split()]

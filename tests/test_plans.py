@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright import Campaign, Tables
-from dunwright.operators.keyed import lookup, lookup_all
+from dunwright.operators.keyed import lookup, lookup_all, lookup_salted
 from dunwright.plans.campaign import CAMPAIGN_TABLES
 from dunwright.plans.queries import best_email
 from dunwright.reports import queries as reports
@@ -80,6 +80,14 @@ def test_a_hot_key_is_split_when_the_table_turns_out_empty(lopsided, how):
     assert max(hot_rows.values()) < hot_rows.total() / 4
 
 
+def test_a_key_of_known_size_is_split_without_adaptive_execution(lopsided, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = lopsided.groupBy("key").count()
+    joined = lookup_salted(lopsided, sizes, "key", sizes, total=100_000)
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 10_000
+
+
 def test_rows_without_a_key_are_not_sent_into_a_join(spark, sample):
     joined = lookup_all(spark.range(5).toDF("account_no"), Tables(spark, sample)["cap_vq"], ["account_no"])
     scans = [line for line in plan_of(joined).splitlines() if "FileScan" in line]
