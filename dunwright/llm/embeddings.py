@@ -5,12 +5,14 @@ By the Cauchy-Schwarz inequality the cosine of two vectors lies within `e + e' +
 of codes are multiplied to find the vectors that may have a partner. Only those are fetched in full, and only the
 pairs that the bound leaves undecided are computed in double precision.
 
-Every pair of distinct vectors is screened, so the work grows with the square of their number.
+Every pair of distinct vectors is screened, so the work grows with the square of their number. Storage does not:
+each tile is written once to the shared folder, and only the tiles' names are paired.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 
 from dunwright.llm.forests import Forest
 from dunwright.llm.frames import LAST_ID, ranked
-from dunwright.llm.tasks import Columns, per_group
+from dunwright.llm.tasks import Columns, per_group, task_files
 from dunwright.operators.components import label_clusters
 from dunwright.operators.keyed import lookup
-from dunwright.session import collect_small, materialize, small_table
+from dunwright.session import collect_small, materialize, scratch_folder, small_table
+from dunwright.sources.files import Folder
 
 # The side of the squares in which a pair of tiles is multiplied.
 SQUARE = 1024
@@ -81,15 +84,20 @@ def _usable(vector: Column) -> Column:
 def _find_links(nodes: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
     """Per pair of tiles, each linked `node`, the rows it links with there, and the least node it connects to."""
     tiled, n_pairs = _assign_tiles(nodes, tile_bytes)
-    tiles = per_group(tiled.groupBy("dims", "tile"), _code_tile, "dims int, tiles int, tile int, codes binary")
+    folder = Folder(nodes.sparkSession, scratch_folder(nodes.sparkSession, "tiles")).uri()
+    tiles = per_group(
+        tiled.groupBy("dims", "tile"),
+        lambda members: _store_tile(members, folder),
+        "dims int, tiles int, tile int, file string",
+    )
     paired = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other").selectExpr(
-        "dims", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile", "codes"
+        "dims", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile", "file"
     )
     # A pair of tiles is few bytes but much work, so its tasks must not be merged for being small.
     tasks = min(max(2 * n_pairs, 1), MAX_TASKS)
     suspects = per_group(
         paired.repartition(tasks, *TILE_PAIR).groupBy(*TILE_PAIR),
-        lambda pair: _screen(pair, threshold),
+        lambda pair: _screen(pair, folder, threshold),
         "dims int, low_tile int, high_tile int, node long",
     )
     in_full = suspects.join(tiled.select("node", "tile", "copies", "vector"), "node")
@@ -166,14 +174,22 @@ def _matrix(members: pa.RecordBatch) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _code_tile(members: pa.RecordBatch) -> Columns:
-    codes = quantise(members["node"].to_numpy(), _matrix(members)).tobytes()
-    return {name: members[name][:1] for name in ("dims", "tiles", "tile")} | {"codes": [codes]}
+def _store_tile(members: pa.RecordBatch, folder: str) -> Columns:
+    """Write a tile's codes under a new name, so that a repeated task cannot spoil the file of an earlier one."""
+    file = uuid.uuid4().hex
+    with task_files(folder).open_output_stream(file) as stream:
+        stream.write(quantise(members["node"].to_numpy(), _matrix(members)).tobytes())
+    return {name: members[name][:1] for name in ("dims", "tiles", "tile")} | {"file": [file]}
+
+
+def _read_tile(folder: str, file: str, dims: int) -> np.ndarray:
+    with task_files(folder).open_input_file(file) as stream:
+        return np.frombuffer(stream.read(), _record(dims))
 
 
-def _screen(pair: pa.RecordBatch, threshold: float) -> Columns:
+def _screen(pair: pa.RecordBatch, folder: str, threshold: float) -> Columns:
     """The nodes of one or two tiles that may have a partner in the other."""
-    tiles = [np.frombuffer(codes, _record(pair["dims"][0].as_py())) for codes in pair["codes"].to_pylist()]
+    tiles = [_read_tile(folder, tile["file"], tile["dims"]) for tile in pair.to_pylist()]
     suspected = [np.zeros(len(tile), bool) for tile in tiles]
     for rows, columns, _ in possible_pairs(tiles[0], tiles[-1], threshold):
         suspected[0][rows] = suspected[-1][columns] = True
