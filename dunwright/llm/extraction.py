@@ -24,7 +24,7 @@ from dunwright.llm.layouts import composed_page
 from dunwright.llm.tasks import Columns, chunks, per_row, per_task, whole_text
 from dunwright.session import materialize
 
-COMPOSED_PAGES = 600
+COMPOSED_PAGES = 1000
 TREES, DEPTH = 40, 6
 
 # With -1, a higher value can never make a block likelier to be kept; with 1, never less likely.
@@ -40,7 +40,7 @@ FEATURES = {
     "chars": 0,
     "chars_per_block": 0,
     "link_density": -1,
-    "share_of_clear_text": 0,
+    "share_of_clear_text": 1,
     "clear_density": 1,
     "holds_headline": 0,
     "holds_core": 1,
@@ -129,7 +129,7 @@ def describe(blocks: Blocks) -> np.ndarray:
     titled_article = (blocks.cues & dom.ARTICLE != 0) & (total(headline) > 0)
     may_be_core = _under(blocks, titled_article) | (total(titled_article)[root] == 0)
     core = _best_of_page(blocks, np.bincount(parent, own_clear, len(blocks)) * may_be_core)
-    holds_core = _within(blocks, core, np.arange(len(blocks)))
+    holds_core = _within(blocks, core, np.arange(len(blocks))) & (clear > 0)
     story = _best_of_page(blocks, (holds_core & (total(headline) > 0)) * blocks.depth)
 
     def has(cue: int) -> np.ndarray:

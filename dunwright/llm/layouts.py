@@ -140,9 +140,11 @@ class _Composer:
         return self._box(self._maybe(0.9, headline) + body + after, "post article story content item", tag)
 
     def page(self) -> str:
-        middle = f"<article {MARK}></article>" if self._chance(0.05) else self._article()
-        if self._chance(0.05):
-            return middle
+        if self._chance(0.1):
+            plain_text = f"<div {MARK}>{self._words(self._paragraph_words)}</div>"
+            return self._random.choice((plain_text, self._several(self._passage, 3), self._article()))
+        is_empty = self._semantic and self._named and self._chance(0.15)
+        middle = f"<article {MARK}></article>" if is_empty else self._article()
         middle = self._maybe(0.2, self._advert()) + middle + self._maybe(0.3, self._related())
         middle += self._maybe(0.5, self._comments())
         middle = self._box(middle, "main content column", "main") if self._chance(0.5) else middle
