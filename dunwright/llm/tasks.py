@@ -29,7 +29,10 @@ from dunwright.sources.files import Folder
 Columns = Mapping[str, Any]
 
 # Working arrays are some tens of times larger than the text they describe, so text is taken in small chunks.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
+
+# Spark's own limit for a batch sent to Python is 64 MB, of which an executor holds several copies per task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -95,7 +98,11 @@ def task_files(folder: str) -> fs.FileSystem:
 
 
 def _prepare(fields: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
-    _supply_library(SparkSession.active())
+    """Ready the session for Python tasks, and return a result's schema with what makes its batches."""
+    spark = SparkSession.active()
+    _supply_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
     return schema, lambda columns: pa.RecordBatch.from_pydict(columns, arrow_schema)

@@ -17,6 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,14 +27,15 @@ from dunwright.sources.files import Folder
 TOKEN_ID = np.dtype("<u4")
 
 # Larger chunks repeat more of their words, and encoding needs less memory per byte than other text work.
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 3 << 20
 
-# What one worker may spend on remembered words, and what Python needs per word besides its content.
-CACHE_BYTES = 160 << 20
-ENTRY_BYTES = 130
+# What one worker may spend on remembered words and their ids, and in how many pieces it may hold them.
+CACHE_BYTES = 32 << 20
+CACHE_PIECES = 256
 
 # A call to the library costs more than a word does, so it gets this many words, or texts, at once.
 PER_CALL = 256
+NEW_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,7 @@ class WordwiseEncoder:
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], may_cut: np.ndarray):
         self._encode_words = encode_words
         self._may_cut = may_cut.ravel()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of some texts, each followed by `end_id` if that is given."""
@@ -74,32 +75,32 @@ class WordwiseEncoder:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_items(data, word_bounds).dictionary_encode()
-        id_bytes, id_bounds = flat_bytes(self._ids_of(_as_list(words.dictionary)).take(words.indices))
+        id_bytes, id_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         ids, bounds = id_bytes.view(TOKEN_ID), id_bounds[word_bounds.searchsorted(bounds)] // TOKEN_ID.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._forget_newest()
-        found = list(map(self._known.get, words))
-        if missing := [place for place, ids in enumerate(found) if ids is None]:
-            encoded = binary_items(*self._encode_words([words[place].decode() for place in missing]))
-            for place, ids in zip(missing, _as_list(encoded), strict=True):
-                found[place] = self._known[words[place]] = ids
-                self._known_bytes += ENTRY_BYTES + len(words[place]) + len(ids)
-        return pa.array(found, pa.large_binary())
-
-    def _forget_newest(self) -> None:
-        """Free a quarter of the room. Frequent words turn up early, so the newest are the least likely to return."""
-        while self._known_bytes > 0.75 * CACHE_BYTES:
-            word, ids = self._known.popitem()
-            self._known_bytes -= ENTRY_BYTES + len(word) + len(ids)
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The known words probe these few, so no large hash table is ever built."""
+        words = words.cast(pa.binary())
+        places = pc.index_in(self._known["word"], value_set=words)
+        ids, found = self._known["ids"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        for first in range(0, len(missing), NEW_WORDS_AT_ONCE):
+            new = words.take(missing[first : first + NEW_WORDS_AT_ONCE])
+            spelt = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            ids.append(binary_items(*self._encode_words(spelt)).cast(pa.binary()))
+            self._remember(pa.table({"word": new, "ids": ids[-1]}))
+        in_order = np.argsort(np.concatenate([found, missing]))
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(in_order).cast(pa.large_binary())
+
+    def _remember(self, entries: pa.Table) -> None:
+        """When room runs out the newest quarter goes: frequent words turn up early, so those seldom return."""
+        known = pa.concat_tables([self._known, entries])
+        while known.nbytes > CACHE_BYTES and len(known):
+            known = known[: 3 * len(known) // 4]
+        self._known = known.combine_chunks() if known["word"].num_chunks > CACHE_PIECES else known
 
 
 @functools.lru_cache(maxsize=1)

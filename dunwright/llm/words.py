@@ -10,11 +10,12 @@ import pyarrow as pa
 import regex
 
 from dunwright.llm.arrays import HASH_BASE, bounds_of, code_points, powers, scrambled
+from dunwright.llm.tasks import CHUNK_BYTES
 
 BLANK = ord(" ")
 
-# A worker keeps the hash weights for layouts of up to this many characters.
-USUAL_LENGTH = 1 << 21
+# A worker keeps the hash weights for a chunk of text and the blanks between its texts.
+USUAL_LENGTH = CHUNK_BYTES + (1 << 16)
 
 
 class Words:
