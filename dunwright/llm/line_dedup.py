@@ -96,7 +96,11 @@ def _recurring_stretches(docs: DataFrame) -> DataFrame:
 
 def _earlier_runs(stretches: DataFrame) -> DataFrame:
     """Per document, `runs` of [first non-blank line, number of lines] that have occurred before."""
-    repeats = earlier_repeats(stretches.select("sequence", "symbols")).join(stretches.drop("symbols"), "sequence")
+    # A stretch that equals an earlier one is a single run, so only the first of its kind enters the suffix array.
+    originals = materialize(stretches.groupBy("symbols").agg(F.min("sequence").alias("sequence")), "line-sequences")
+    copies = stretches.selectExpr("sequence", "0 AS offset", "size(symbols) AS repeat")
+    found = earlier_repeats(originals).unionByName(copies.join(originals, "sequence", "left_anti"))
+    repeats = found.join(stretches.drop("symbols"), "sequence")
     return repeats.groupBy(*DOCUMENT).agg(F.expr("collect_list(array(first + offset, repeat))").alias("runs"))
 
 
