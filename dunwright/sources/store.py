@@ -106,6 +106,10 @@ class StoredTable:
         """The folders that hold the current rows of the given partitions, or of the whole table."""
         return [f"{self._root.path}/{name}" for name in self._folder_names(self._last_commit(), partitions)]
 
+    def folder_sizes(self) -> list[int]:
+        """The bytes in each current folder, oldest first."""
+        return [sum(self._root.file_sizes(f"{name}/*").values()) for name in self._last_commit().folders]
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes. They can go whenever no job is running."""
         used = {name.split("/")[0] for name in self._last_commit().folders}
