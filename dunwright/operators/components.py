@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,9 @@ from dunwright.session import materialize, materialize_counted
 # After one pass the hub of a star is its first node, so a second pass in the same order swallows it whole.
 PASSES_PER_ORDER = 2
 
+# A task connects no more edges than this at once, which bounds its memory.
+EDGES_AT_ONCE = 1 << 19
+
 
 def edges_of_shared(listings: DataFrame, node: str, value: str) -> DataFrame:
     """Edges from a `node` to a `lower` one that connect all nodes listing the same value.
@@ -30,6 +37,7 @@ class _Pass:
     """One pass's stored `node`, `label` and `degree`. The degrees tell which nodes need salt in a join."""
 
     merges: DataFrame
+    n_nodes: int
     n_edges: int
 
     def labels(self) -> DataFrame:
@@ -45,24 +53,61 @@ def component_labels(edges: DataFrame) -> tuple[DataFrame, int]:
     Also returns the number of nodes. Each pass merges every node into the first of its neighbours and itself,
     and keeps only the edges between different merged nodes. Stars, however large, vanish at once. The order is
     then drawn anew, so that a chain of n nodes takes about log n passes however it is numbered (Bögeholz, Brand
-    and Todor, "In-database Connected Component Analysis", 2020). Each pass is written to the shared folder,
+    and Todor, "In-database Connected Component Analysis", 2020). Before a pass, each task turns its own edges
+    into stars, which spares the many last passes over few edges. Each pass is written to the shared folder,
     which cuts the lineage and survives the loss of executors.
     """
-    edges, n_edges = materialize_counted(edges, "components")
+    edges, n_edges = materialize_counted(_local_stars(edges, EDGES_AT_ONCE), "components")
     if not n_edges:
         return edges.select("node", F.col("lower").alias("label")).limit(0), 0
 
     passes: list[_Pass] = []
     while n_edges:
-        merges = materialize(_merges(edges, order=len(passes) // PASSES_PER_ORDER), "merges")
-        passes.append(_Pass(merges, n_edges))
-        edges, n_edges = materialize_counted(_contracted(edges, passes[-1]), "components")
+        merges, n_nodes = materialize_counted(_merges(edges, order=len(passes) // PASSES_PER_ORDER), "merges")
+        passes.append(_Pass(merges, n_nodes, n_edges))
+        edges, n_edges = materialize_counted(_local_stars(_contracted(edges, passes[-1]), EDGES_AT_ONCE), "components")
 
-    labels = passes.pop().labels()
-    for earlier in reversed(passes):
+    *earlier_passes, last = passes
+    labels = last.labels()
+    for earlier in reversed(earlier_passes):
         followed = earlier.join(earlier.labels(), labels.toDF("label", "final_label"), "label", "left")
         labels = followed.select("node", F.coalesce("final_label", "label").alias("label"))
-    return materialize_counted(labels, "components")
+    return materialize(labels, "components") if earlier_passes else labels, passes[0].n_nodes
+
+
+def _local_stars(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Edges that connect the same nodes: within each block of a task's edges, from a node to the least it reaches.
+
+    This needs no shuffle and never adds an edge (Lattanzi et al., "Filtering", 2011). The functions are nested
+    so that they travel with the task, and executors need no copy of this library.
+    """
+
+    def stars(block: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(block["node"].chunks + block["lower"].chunks)
+        nodes = ends.unique().sort()
+        pairs, least = pc.index_in(ends, nodes).to_numpy().astype(np.int64).reshape(2, -1), np.arange(len(nodes))
+        while pairs.size:
+            np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(further := least[least], least):
+                least = further
+            pairs = least[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        leaves = np.flatnonzero(least != np.arange(len(nodes)))
+        return pa.record_batch({"node": nodes.take(leaves), "lower": nodes.take(least[leaves])}, schema=block.schema)
+
+    def block_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            block = pa.Table.from_batches([*waiting, batch])
+            while len(block) >= edges_at_once:
+                yield stars(block[:edges_at_once])
+                block = block[edges_at_once:]
+            waiting = block.to_batches() if len(block) else []
+        if waiting:
+            yield stars(pa.Table.from_batches(waiting))
+
+    both_ends = edges.select("node", "lower")
+    return both_ends.mapInArrow(block_by_block, both_ends.schema)
 
 
 def _merges(edges: DataFrame, order: int) -> DataFrame:

@@ -24,7 +24,7 @@ from dunwright.operators.numbering import number_by_class
 from dunwright.operators.timeline import join_in_period, pair_successive, stretches
 from dunwright.plans.expected_sql import LARGEST_PER_PERSON
 from dunwright.reports.queries import contact_clusters, order_by_flag
-from dunwright.session import materialize, small_table
+from dunwright.session import small_table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -125,7 +125,9 @@ def least_reachable(nodes, groups) -> dict:
     return least
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("edges_at_once", [7, components.EDGES_AT_ONCE])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", edges_at_once)
     chance = random.Random(3)
     chain = chance.sample(range(300), 300)
     pairs = [*zip(chain, chain[1:]), *((1999, leaf) for leaf in range(1000, 1500))]
@@ -137,15 +139,21 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 
 
 @pytest.mark.parametrize(
-    ("node", "lower", "most_passes"),
-    [("id + 1", "0L", 1), ("500L", "id", 2), ("id + 1", "id", 18)],
-    ids=["star around the least node", "star around the greatest node", "chain in rising order"],
+    ("node", "lower", "edges_at_once", "most_passes"),
+    [
+        pytest.param("id + 1", "0L", 1, 1, id="star around the least node"),
+        pytest.param("500L", "id", 1, 2, id="star around the greatest node"),
+        pytest.param("id + 1", "id", 1, 18, id="chain in rising order"),
+        pytest.param("id + 1", "id", 500, 2, id="chain that tasks shorten"),
+        pytest.param("concat('é', id + 1)", "concat('é', id)", 500, 2, id="chain of texts that tasks shorten"),
+    ],
 )
-def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, most_passes):
-    monkeypatch.setattr(components, "materialize", written := Mock(wraps=materialize))
-    labels, _ = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
-    assert rows_of(labels.groupBy("label").count(), "count") == [(501,)]
-    assert written.call_count <= most_passes
+def test_a_component_of_500_nodes_takes_few_passes(spark, monkeypatch, node, lower, edges_at_once, most_passes):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", edges_at_once)
+    monkeypatch.setattr(components, "_merges", passes := Mock(wraps=components._merges))
+    labels, n_nodes = components.component_labels(spark.range(500).selectExpr(f"{node} AS node", f"{lower} AS lower"))
+    assert rows_of(labels.groupBy("label").count(), "count") == [(501,)] == [(n_nodes,)]
+    assert passes.call_count <= most_passes
 
 
 def test_contact_clusters_follow_every_chain(spark, any_tables):
