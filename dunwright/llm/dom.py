@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 
@@ -26,7 +26,7 @@ def _each(names: str, cue: int) -> dict[str, int]:
     return dict.fromkeys(names.split(), cue)
 
 
-# The elements that start a block, with their cues. Custom elements do so too; all others are inline.
+# The elements that start a block, with their cues. So do custom elements between blocks; all others are inline.
 BLOCKS = (
     _each("address body center details div fieldset figure hgroup hr legend section summary", 0)
     | _each("aside dialog footer menu nav search", FURNITURE_TAG)
@@ -123,7 +123,8 @@ class _PageReader(HTMLParser):
         super().__init__()
         self._nodes, self._texts = nodes, texts
         self._open: list[tuple[str, int]] = [("", len(nodes))]
-        self._open_tags: Counter[str] = Counter()
+        # An entry for each open block of a tag: how many inline elements of that same tag are open inside it.
+        self._open_tags: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._unseen: list[str] = []
@@ -144,7 +145,7 @@ class _PageReader(HTMLParser):
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.append(tag)
-        elif tag in BLOCKS or "-" in tag:
+        elif tag in BLOCKS or ("-" in tag and self._is_between_blocks()):
             while self._open[-1][0] in IMPLIED_ENDS.get(tag, ("p",)):
                 self._end_block()
             self._end_run()
@@ -153,6 +154,8 @@ class _PageReader(HTMLParser):
                 self._start_block(tag, cues)
         elif tag in INLINE_BOXES and self._is_between_blocks() and _attribute_cues(attributes) & FURNITURE:
             self._start_block(tag, FURNITURE_NAME)
+        elif self._open_tags[tag]:
+            self._open_tags[tag][-1] += 1
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
         elif tag == "br":
@@ -170,6 +173,8 @@ class _PageReader(HTMLParser):
                 self.handle_endtag(tag)
         elif tag == "a":
             self._in_link = False
+        elif self._open_tags[tag] and self._open_tags[tag][-1]:
+            self._open_tags[tag][-1] -= 1
         elif self._open_tags[tag]:
             while self._end_block() != tag:
                 pass
@@ -187,7 +192,7 @@ class _PageReader(HTMLParser):
 
     def _start_block(self, tag: str, cues: int) -> None:
         self._open.append((tag, self._add_node(cues)))
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(0)
 
     def _add_node(self, cues: int) -> int:
         node, parent = len(self._nodes), self._open[-1][1]
@@ -208,5 +213,5 @@ class _PageReader(HTMLParser):
         self._end_run(node if node == len(self._nodes) - 1 else None)
         self._nodes[node][-2] = len(self._nodes)
         self._open.pop()
-        self._open_tags[tag] -= 1
+        self._open_tags[tag].pop()
         return tag

@@ -63,6 +63,16 @@ def test_blocks_are_decoded_and_tidied():
     assert list(filter(None, dom.Blocks([page]).texts)) == ["a & bold c", "loose", "one", "two", "after", "<p> é"]
 
 
+def test_a_custom_element_inside_running_text_does_not_split_it():
+    page = "<p>Posted <time-ago>today</time-ago> by us.</p><story-box>one</story-box><story-box>two</story-box>"
+    assert list(filter(None, dom.Blocks([page]).texts)) == ["Posted today by us.", "one", "two"]
+
+
+def test_an_advert_lasts_until_its_own_end_tag():
+    blocks = dom.Blocks(["<div><span class='ad'>Buy <span>this</span> now</span><p>Story</p></div>"])
+    assert list(filter(None, itertools.compress(blocks.texts, blocks.inherited & dom.FURNITURE == 0))) == ["Story"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> </nav> <svg> <li> <a <![ <!-- --> &# ; > text".split())))
 def test_broken_markup_never_fails(extractor, parts):
