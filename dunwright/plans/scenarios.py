rule_change_impact: share scans and shuffles between scenarios

Symptom: Every scenario ran as a job of its own, so the portfolio, contracts, customers, notice feeds and suppression list were each read and reduced six times.
Evidence: On 0.10 GB it read 17,819,457 rows, wrote and read 545 MB of shuffle, and reused none of its 128 exchanges.
Fix: Cut the portfolio and contracts down once to the rows that any scenario can use, and plan up to eight selections together so that Spark reuses what they have in common.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 811 s, shuffle 5.02 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 279 MB; at 6 GB of input CPU 3129 -> 2305 s, shuffle 33.07 -> 21.88 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 6.52 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 901 -> 766 s, shuffle 4.24 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 169 -> 212 MB.

@@ -2,48 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunwright.config import DEFAULT, WAIVABLE_TESTS, CampaignConfig
+from dunwright.operators.eligibility import portfolio_rules
 from dunwright.operators.keyed import union_all
 from dunwright.plans.campaign import CAMPAIGN_TABLES, Campaign, Lookups
 from dunwright.session import in_parallel, materialize
+from dunwright.sources.tables import Tables
 
 # Each scenario's name, and the settings that it changes, written as in a configuration file.
 Scenarios = Mapping[str, Mapping[str, Any]]
 
+# A plan is optimized again after every stage, so the driver's work grows with the square of the runs that it holds.
+RUNS_PER_PLAN = 8
+
 
 def one_test_waived(config: CampaignConfig = DEFAULT) -> Scenarios:
     """A scenario for each test that can be waived."""
     return {test: {"waived_tests": [*config.waived_tests, test]} for test in WAIVABLE_TESTS}
 
 
+def _narrowed(tables: Tables, runs: Sequence[CampaignConfig]) -> Tables:
+    """The same tables, with the portfolio and the contracts cut down in one scan each to what any run can use."""
+    day = F.col("snapshot_day")
+
+    def eligible(run: CampaignConfig) -> Column:
+        return reduce(operator.and_, portfolio_rules(run).values(), day == run.portfolio_snapshot)
+
+    usable = {
+        "portfolio": reduce(operator.or_, map(eligible, runs)),
+        "contracts": reduce(operator.or_, (day == run.master_snapshot for run in runs)),
+    }
+    stored = in_parallel(tables.spark, lambda name: materialize(tables[name].where(usable[name]), name), usable)
+    whole = {name: tables[name] for name in CAMPAIGN_TABLES}
+    return Tables(tables.spark, locations=whole | dict(zip(usable, stored, strict=True)))
+
+
 def audience_differences(tables: Tables, scenarios: Scenarios, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Per scenario, the people who would enter the audience, leave it, or be written to about another account.
 
     The whole selection is run again for each, because an admitted debt can displace the chosen one and then fail.
-    The runs go side by side and share the reduced contact and cap tables. Only scratch tables are written.
+    The runs are planned together, so that Spark reuses the scans and shuffles that their settings leave alike.
+    Only scratch tables are written.
     """
     trials = [CampaignConfig.from_settings(config.as_settings() | dict(changes)) for changes in scenarios.values()]
+    # The run with the present settings is the one without a name.
+    runs = {None: config} | dict(zip(scenarios, trials, strict=True))
     tables.open(CAMPAIGN_TABLES)
     shared = Lookups.of(tables, config).materialized()
+    narrowed = _narrowed(tables, list(runs.values()))
 
-    def select(trial: CampaignConfig) -> DataFrame:
+    def select(name: str | None) -> DataFrame:
+        trial = runs[name]
         same_caps = (trial.vq_safe_text, trial.npc_safe_text) == (config.vq_safe_text, config.npc_safe_text)
-        people = Campaign(tables, trial, shared if same_caps else None).selected()
-        return materialize(people.select("person_root", "account_no", "current_balance", "treated"), "scenario")
+        people = Campaign(narrowed, trial, shared if same_caps else None).selected()
+        scenario = F.lit(name).cast("string").alias("scenario")
+        return people.select(scenario, "person_root", "account_no", "current_balance", "treated")
+
+    def select_together(names: Sequence[str | None]) -> DataFrame:
+        return materialize(union_all(*map(select, names)), "scenario")
 
     def side(people: DataFrame, name: str) -> DataFrame:
-        return people.toDF("person_root", f"account_{name}", f"debt_{name}", f"treated_{name}")
+        return people.toDF("scenario", "person_root", f"account_{name}", f"debt_{name}", f"treated_{name}")
 
-    present, *changed = in_parallel(tables.spark, select, [config, *trials])
-    before = side(present, "before").withColumn("scenario", F.explode(F.lit(list(scenarios))))
-    named = zip(scenarios, changed, strict=True)
-    after = union_all(*(side(rows, "after").withColumn("scenario", F.lit(name)) for name, rows in named))
+    groups = [list(runs)[first : first + RUNS_PER_PLAN] for first in range(0, len(runs), RUNS_PER_PLAN)]
+    chosen = union_all(*in_parallel(tables.spark, select_together, groups))
+    before = side(chosen.where("scenario IS NULL"), "before").withColumn("scenario", F.explode(F.lit(list(scenarios))))
+    after = side(chosen.where("scenario IS NOT NULL"), "after")
     kind = F.when(F.isnull("account_before"), "entered").when(F.isnull("account_after"), "left").otherwise("switched")
     return (
         before.join(after, ["scenario", "person_root"], "full")

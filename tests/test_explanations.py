@@ -8,7 +8,7 @@ from math import log
 
 import pytest
 
-from dunwright import CampaignConfig
+from dunwright import Campaign, CampaignConfig, Tables
 from dunwright.measurement.design import control_contamination
 from dunwright.plans import queries as plans
 from dunwright.quality.drift import portfolio_drift
@@ -16,7 +16,7 @@ from dunwright.quality.queries import mailing_preflight
 from dunwright.reports import queries as reports
 from dunwright.reports.migration import arrears_vintages
 from dunwright.reports.withdrawals import letter_withdrawals
-from dunwright.session import small_table
+from dunwright.session import in_parallel, small_table
 from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.test_campaign_rules import BREACH, Case, debt
@@ -126,6 +126,29 @@ def test_codes_and_keys_can_be_changed_in_a_settings_file(spark, tmp_path):
     ]
 
 
+def test_scenarios_choose_from_dirty_tables_as_runs_of_their_own_would(spark, messy, monkeypatch):
+    monkeypatch.setattr("dunwright.plans.scenarios.RUNS_PER_PLAN", 2)
+    scenarios = {
+        "later": {"portfolio_snapshot": 20260209, "master_snapshot": "20260215"},
+        "looser": {"waived_tests": ["days", "litigation"], "vq_safe_text": "1200.50"},
+    }
+
+    def accounts(settings: dict) -> dict:
+        campaign = Campaign(Tables(spark, messy), CampaignConfig.from_settings(settings))
+        return dict(rows_of(campaign.selected(), "person_root", "account_no"))
+
+    before, *afters = in_parallel(spark, accounts, [{}, *scenarios.values()])
+    expected = [
+        (name, root, before.get(root), after.get(root))
+        for name, after in zip(scenarios, afters, strict=True)
+        for root in sorted(before | after)
+        if before.get(root) != after.get(root)
+    ]
+    changes = plans.rule_change_impact(spark, messy, scenarios=scenarios)
+    assert {name for name, *_ in expected} == set(scenarios)
+    assert rows_of(changes, "scenario", "person_root", "account_before", "account_after") == expected
+
+
 def test_labels_can_be_changed_in_a_settings_file(spark, tmp_path):
     settings = 'holder_types = {1 = "holder"}\nother_holder_type = "other"\nnotice_band = "1 - 10"\nvendor_group = 5'
     config = CampaignConfig.from_settings(tomllib.loads(settings))

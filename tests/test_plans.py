@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from dunwright import Campaign, Tables
 from dunwright.operators.keyed import lookup, lookup_all, lookup_salted
+from dunwright.plans import scenarios
 from dunwright.plans.campaign import CAMPAIGN_TABLES
-from dunwright.plans.queries import best_email
+from dunwright.plans.queries import best_email, rule_change_impact
 from dunwright.reports import queries as reports
+from dunwright.session import materialize
 from dunwright.sources.store import StoredTable
 
 
@@ -38,6 +40,20 @@ def test_the_campaign_reads_each_table_once_and_stays_parallel(spark, sample):
     assert "IsNotNull(customer_key)" in next(line for line in plan.splitlines() if "/contracts.parquet" in line)
 
 
+def test_scenarios_share_the_scans_of_their_tables(spark, sample, monkeypatch):
+    scanned = Counter()
+
+    def run_and_store(rows: DataFrame, purpose: str) -> DataFrame:
+        result = rows.toArrow()
+        scanned.update(re.findall(r"/(\w+)\.parquet", plan_of(rows).partition("== Initial Plan ==")[0]))
+        return materialize(spark.createDataFrame(result, rows.schema), purpose)
+
+    monkeypatch.setattr(scenarios, "materialize", run_and_store)
+    rule_change_impact(spark, sample, scenarios={test: {"waived_tests": [test]} for test in ("days", "writeoff")})
+    tables = ("portfolio", "contracts", "customers", "notices_bpf", "notices_ncor", "sent_letters")
+    assert scanned == dict.fromkeys(tables, 1)
+
+
 def test_the_best_addresses_take_two_scans(spark, sample):
     assert plan_of(best_email(spark, sample)).count("/emails.parquet") == 2
 
