match_notices: shuffle debts once per address and name join

Symptom: Each of the four banded joins shuffled the ever wider debt rows twice, and shuffled its whole table once more only to learn which keys are crowded.
Evidence: On 0.09 GB it wrote 170 MB of shuffle and read 205 MB in 48 exchanges; 38 MB went into dealing out by band rows that nearly all need none.
Fix: Broadcast the most crowded keys, 10,000 at most, so that both sides know their bands before the shuffle. Addresses and names then take one join each, with the second feed first, before a hot customer multiplies rows.
Effect: at 1 GB of input CPU 450 -> 423 s, shuffle 1.76 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 115 -> 115 MB; at 6 GB of input CPU 1408 -> 931 s, shuffle 10.36 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 498 -> 381 s, shuffle 1.50 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -87,4 +87,5 @@ def with_every_contact(rows: DataFrame, current: DataFrame, phones: DataFrame, e
     """Keep the rows of `current` customers, with their phone and once for each distinct best-ranked address."""
     phone_book = current.join(preferred_phone(phones), "customer_key", "left")
     addresses = _tied_addresses(emails).select("customer_key", "email")
-    return lookup_all(lookup(rows, phone_book, ["customer_key"], "inner"), addresses, ["customer_key"])
+    with_phone = lookup(rows, phone_book, ["customer_key"], "inner")
+    return lookup_all(with_phone, addresses, ["customer_key"], use_all_tasks=False)

@@ -17,6 +17,10 @@ GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # A salted key is cut into parts of which this many make up one task's even share.
 SALTS_PER_TASK = 4
 
+# So many of a table's most crowded keys are cut into bands, which bounds what is broadcast. Any other key has
+# a smaller share of the table than one in so many, and is joined whole.
+BANDED_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", provided: Column | None = None
@@ -64,31 +68,55 @@ def lookup_salted(
 
 
 def lookup_all(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", band_size: int = 16
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    band_size: int = 16,
+    use_all_tasks: bool = True,
 ) -> DataFrame:
     """A left or inner join to a distinct `table` that may have many rows per key, or most under one key.
 
     Adaptive execution does not notice a key that is small going in and large coming out. So a key with more than
-    `band_size` squared rows in `table` is cut into bands of about `band_size`. A first `lookup` gives each of `rows`
-    its matches, or for such a key the numbers of its bands. The rows are then dealt out by band and get the rest.
+    `band_size` squared rows in `table` is cut into bands of about `band_size`, and each of its `rows` is copied to
+    every band. A copy then makes only a few pairs, and a task's input tells how much work it has.
+
+    With `use_all_tasks`, the bands are dealt out to all of the session's tasks however few bytes they hold, which
+    takes a second shuffle of all `rows`. Without it, one `lookup` does, and adaptive execution sizes the tasks.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
     values = [name for name in table.columns if name not in keys]
     matches = _with_keys(table, keys).select(*keys, F.struct(*values).alias("_values"))
     bands = matches.groupBy(*keys).agg(F.ceil(F.count("*") / band_size).alias("_bands"))
-    crowded = bands.where(F.col("_bands") > band_size)
-    sized = lookup(matches, crowded, keys)
+    crowded = bands.where(F.col("_bands") > band_size).orderBy(F.desc("_bands"), *keys).limit(BANDED_KEYS)
+    own_band = "pmod(xxhash64(_values), _bands) AS _band"
+    banded = matches.join(F.broadcast(crowded), list(keys), "left").selectExpr(*keys, own_band, "_values")
+    pair = _pair_in_all_tasks if use_all_tasks else _pair_in_one_lookup
+    # A band may happen to be empty, but a crowded key is never without a match.
+    joined = pair(rows, banded, crowded, keys, how).where("_band < 0 OR _values IS NOT NULL")
+    return joined.selectExpr(*rows.columns, *(f"_values.{name} AS {name}" for name in values))
+
 
+def _pair_in_one_lookup(
+    rows: DataFrame, banded: DataFrame, crowded: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join by key and band. A key that is not crowded has the single band -1."""
+    sized = rows.join(F.broadcast(crowded), list(keys), "left")
+    copies = sized.selectExpr(*rows.columns, "explode_outer(sequence(0, _bands - 1)) AS _band")
+    return lookup(copies.fillna(-1, ["_band"]), banded.fillna(-1, ["_band"]), [*keys, "_band"], how)
+
+
+def _pair_in_all_tasks(
+    rows: DataFrame, banded: DataFrame, crowded: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A first `lookup` gives each row its matches, or its key's bands. It is then dealt out by band for the rest."""
+    tasks = shuffle_tasks(rows.sparkSession)
     every_band = crowded.selectExpr(*keys, "explode(sequence(0, _bands - 1)) AS _band")
-    visits = lookup(rows, union_all(sized.where("_bands IS NULL").drop("_bands"), every_band), keys, how)
+    visits = lookup(rows, union_all(banded.where("_band IS NULL"), every_band), keys, how)
     # Rows that need no band get a negative one, which matches nothing and keeps them spread.
     band = F.coalesce("_band", -1 - F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_TASK * tasks)))
     dealt = visits.withColumn("_band", band).repartition(tasks, *keys, "_band")
-    own_band = "pmod(xxhash64(_values), _bands) AS _band"
-    banded = sized.where("_bands IS NOT NULL").selectExpr(*keys, own_band, "_values AS _more")
-    # A band may happen to be empty, but a crowded key is never without a match.
-    joined = dealt.join(banded, [*keys, "_band"], "left").where("_band < 0 OR _more IS NOT NULL")
-    return joined.selectExpr(*rows.columns, *(f"coalesce(_more, _values).{name} AS {name}" for name in values))
+    rest = banded.where("_band IS NOT NULL").withColumnRenamed("_values", "_more")
+    return dealt.join(rest, [*keys, "_band"], "left").withColumn("_values", F.coalesce("_more", "_values"))
 
 
 def join_nulls_equal(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

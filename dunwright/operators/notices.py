@@ -79,7 +79,7 @@ def _least_names(names: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_every_name(debts: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each debt a row for every distinct name that a feed gives for it, or one without a name."""
-    return lookup_all(debts, names.distinct(), keys)
+    return lookup_all(debts, names.distinct(), keys, use_all_tasks=False)
 
 
 def with_notified(debts: DataFrame) -> DataFrame:

@@ -75,8 +75,9 @@ class Campaign:
             accounts.select(*selection.HOLDING_KEY, "book_balance")
             .distinct()
             .transform(contracts.join_contracts, tables["contracts"], config)
-            .transform(contacts.with_every_contact, current, tables["phones"], tables["emails"])
+            # Few debts share a person and contract, so this join goes before those that a hot key multiplies.
             .transform(notices.with_every_name, notices.bpf_names(tables["notices_bpf"], config), notices.BPF_KEY)
+            .transform(contacts.with_every_contact, current, tables["phones"], tables["emails"])
             .transform(notices.with_every_name, notices.ncor_names(tables["notices_ncor"], config), notices.NCOR_KEY)
             .transform(notices.with_notified)
             .select(*contracts.DEBT_COLUMNS, "email", "phone", "bpf_name", "ncor_name", "in_bpf", "in_ncor", "notified")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunwright.functions.ordering import ascending, descending, latest
-from dunwright.operators import components
+from dunwright.operators import components, keyed
 from dunwright.operators.keyed import (
     GROUP_LIMIT_SETTING,
     first_per_key,
@@ -43,6 +43,17 @@ def test_banding_crowded_keys_changes_no_match(spark, how, band_size):
     assert rows_of(lookup_all(rows, table, ["k"], how, band_size)) == rows_of(rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("use_all_tasks", [True, False])
+def test_nulls_copies_and_crowded_keys_without_bands_are_joined_as_usual(spark, monkeypatch, how, use_all_tasks):
+    monkeypatch.setattr(keyed, "BANDED_KEYS", 2)
+    rows = small_table(spark, [(k, x) for k in (None, 0, 1, 2, 3, 4, 5) for x in (None, 1, 1)], "k int, x int")
+    sizes = {None: 9, 0: 9, 1: 6, 2: 6, 3: 6, 4: 0}
+    table = small_table(spark, [(k, y) for k, size in sizes.items() for y in (None, *range(size))], "k int, y int")
+    for known in (table, table.limit(0)):
+        assert rows_of(lookup_all(rows, known, ["k"], how, 1, use_all_tasks)) == rows_of(rows.join(known, "k", how))
+
+
 def test_counted_copies_are_restored(spark):
     rows = small_table(spark, [(None,)] * 4 + [(value,) for value in range(9) for _ in range(value)], "value int")
     assert rows_of(restore_copies(rows.groupBy("value").count(), "count", chunk=3)) == rows_of(rows)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunwright import Campaign, Tables
-from dunwright.operators.keyed import lookup, lookup_all, lookup_salted
+from dunwright.operators.keyed import BANDED_KEYS, lookup, lookup_all, lookup_salted
 from dunwright.plans import scenarios
 from dunwright.plans.campaign import CAMPAIGN_TABLES
-from dunwright.plans.queries import best_email, rule_change_impact
+from dunwright.plans.queries import best_email, match_notices, rule_change_impact
 from dunwright.reports import queries as reports
 from dunwright.session import materialize
 from dunwright.sources.store import StoredTable
@@ -58,6 +58,15 @@ def test_the_best_addresses_take_two_scans(spark, sample):
     assert plan_of(best_email(spark, sample)).count("/emails.parquet") == 2
 
 
+def test_debts_are_shuffled_once_for_their_addresses_and_for_each_feed(spark, sample):
+    matches = match_notices(spark, sample)
+    matches.collect()
+    plan = plan_of(matches).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange .*", plan)
+    assert len(shuffles) <= 27 and sum("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles) <= 1
+    assert plan.count("- BroadcastExchange ") <= plan.count(f"TakeOrderedAndProject(limit={BANDED_KEYS},")
+
+
 def test_a_snapshot_is_read_from_its_own_folder_only(spark, sample, output):
     StoredTable(spark, output, partition_by="snapshot_day").replace(Tables(spark, sample)["portfolio"])
     plan = plan_of(Campaign(Tables(spark, sample, {"portfolio": f"stored:{output}"})).eligible_contracts())
@@ -118,6 +127,15 @@ def test_a_key_that_is_crowded_on_both_sides_is_paired_by_many_tasks(spark, conf
     assert sum(per_task) == 400 * 3000 + 1600 and max(per_task) < sum(per_task) / 10
 
 
+@pytest.mark.parametrize("matches", [3, 300], ids=["few matches", "crowded table"])
+def test_a_single_lookup_spreads_the_pairs_of_a_hot_key(spark, lopsided, matches):
+    table = spark.range(matches).selectExpr("0L AS key", "id")
+    joined = lookup_all(lopsided, table, ["key"], use_all_tasks=False)
+    counted = joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("pairs"), F.max("value"))
+    per_task = [task.pairs for task in counted.collect()]
+    assert sum(per_task) == 33_334 * matches and max(per_task) < sum(per_task) / 4
+
+
 def test_a_crowded_account_does_not_multiply(spark, sample):
     plain, seven = Tables(spark, sample), F.lit(7).cast("long")
     crowded = {
