@@ -27,6 +27,10 @@ LATE_AFTER = timedelta(hours=24)
 # An account's payments are spread over this many keys of the join, and its letters are copied to each.
 ACCOUNT_SALTS = 16
 
+# A slot of time is this many times as long as a letter's reach. One letter in so many reaches into a second slot,
+# and needs all its copies again there.
+REACHES_PER_SLOT = 4
+
 
 def track_daily_recovery(payments: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """The money received and reversed per UTC day and payment method.
@@ -55,27 +59,25 @@ def match_letter_payments(
     """Every pair of a letter and a positive payment on its account in the `reach_days` after it.
 
     Both inputs are streams, and either side of a pair may come first. A pair is appended by the batch in which its
-    second side is seen for the first time, and so exactly once. Time is cut into slots as long as a letter's reach,
-    and the slot is part of the key, so a row meets only the nearby part of its account's history.
+    second side is seen for the first time, and so exactly once. Time is cut into slots of a few reaches, and slot
+    and salt make up the `lane` in the key, so a row meets only the nearby part of its account's history.
     """
 
     def slot(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / (reach_days + 1))
+        return F.floor(F.unix_date(day) / (REACHES_PER_SLOT * (reach_days + 1)))
 
-    letters = (
-        dated_letters(sent_letters)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.sequence(slot("sent_date"), slot(F.date_add("sent_date", reach_days)))))
-        .withColumn("salt", F.explode(F.lit(list(range(ACCOUNT_SALTS)))))
-    )
+    first_lane = slot("sent_date") * ACCOUNT_SALTS
+    last_lane = (slot(F.date_add("sent_date", reach_days)) + 1) * ACCOUNT_SALTS - 1
+    every_lane = F.explode(F.sequence(first_lane, last_lane))
+    letters = dated_letters(sent_letters).dropDuplicates().withColumn("lane", every_lane)
     paid = (
         payments.where("amount > 0 AND account_no IS NOT NULL")
         .select("payment_id", "account_no", "amount", utc_date(F.col("paid_at")).alias("day"))
         .dropDuplicates(["payment_id"])
-        .withColumns({"slot": slot("day"), "salt": F.pmod(F.hash("payment_id"), F.lit(ACCOUNT_SALTS))})
+        .withColumn("lane", slot("day") * ACCOUNT_SALTS + F.pmod(F.hash("payment_id"), F.lit(ACCOUNT_SALTS)))
     )
     pairs = (
-        paid.join(letters, ["account_no", "slot", "salt"])
+        paid.join(letters, ["account_no", "lane"])
         .select("payment_id", "sent_date", "account_no", "amount", F.datediff("day", "sent_date").alias("days_after"))
         .where(F.col("days_after").between(0, reach_days))
     )

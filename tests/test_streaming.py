@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -11,6 +11,7 @@ import pytest
 from dunwright.config import DEFAULT
 from dunwright.operators import upserts
 from dunwright.streaming import queries, runner
+from dunwright.streaming.payments import ACCOUNT_SALTS
 from tests.building import instant, write_file, write_tables
 from tests.comparing import rows_of
 
@@ -132,6 +133,20 @@ def test_letters_and_payments_match_whichever_comes_first(deliver):
     assert result == [(1, january, 7, 5, 30), (1, march, 7, 5, 0), (3, march, 7, 6, 1)]
 
 
+def test_a_busy_account_is_matched_in_full_with_few_copies_of_its_letters(spark, tmp_path, output):
+    days = [date(1969, 8, 1) + timedelta(number) for number in range(248)]
+    letters = [("7", day) for day in days]
+    paid = [payment(number, "1.00", day.isoformat()) for number, day in enumerate(days)]
+    unusable = [payment(-1, None, "1970-01-01"), payment(-2, "1.00", "1970-01-01", account=None)]
+    write_file(tmp_path / "sent_letters" / "0.parquet", "sent_letters", letters * 2 + [(None, days[0]), ("7", None)])
+    write_file(tmp_path / "payments" / "0.parquet", "payments", paid * 2 + unusable)
+
+    found = rows_of(queries.stream_letter_payments(spark, str(tmp_path), output), "payment_id", "sent_date")
+    assert found == [(number, sent) for number, day in enumerate(days) for sent in days if 0 <= (day - sent).days <= 30]
+    copies = spark.read.format("statestore").option("joinSide", "right").load(f"{output}/checkpoint").count()
+    assert ACCOUNT_SALTS * len(days) <= copies <= 1.25 * ACCOUNT_SALTS * len(days)
+
+
 def test_a_watching_job_takes_up_files_until_it_is_stopped(spark, tmp_path, output):
     (tmp_path / "phones").mkdir()
     write_file(tmp_path / "upload.parquet", "phones", [("K1", "first", None, None)])
